@@ -12,7 +12,8 @@ _CLAUSE_END = r"[.,;:!?](?=\s|\z)|[¡¿\n\t]|\s-\s"
 
 def fold_case(text: ColumnOrName) -> Column:
     """Text in a form that is the same for all spellings that differ only in case; null is empty."""
-    return F.lower(F.upper(F.coalesce(text, F.lit(""))))
+    # Upper case first, which makes "ß" and "SS" alike. Spark would drop it directly inside lower.
+    return F.lower(F.coalesce(F.upper(text), F.lit("")))
 
 
 def words(text: ColumnOrName) -> Column:

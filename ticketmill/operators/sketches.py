@@ -54,6 +54,7 @@ def frequent_elements(rows: DataFrame, share: float = 0.005) -> DataFrame:
     if not 0.0025 <= share <= 1:
         raise ValueError("share must be between 0.0025 and 1 for the sketch to resolve it")
     cut = 0.9 * share
+    # Combining no sketches at all is an error; grouping by a constant gives no row instead.
     return (
         rows.where(F.col("inc_element").isNotNull())
         .withColumn("merge_task", F.spark_partition_id() % _MERGE_TASKS)
@@ -62,6 +63,7 @@ def frequent_elements(rows: DataFrame, share: float = 0.005) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(inc_element, {_COUNTERS})").alias("sketch"),
             F.count("*").alias("total_rows"),
         )
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {_COUNTERS})").alias("sketch"),
             F.sum("total_rows").alias("total_rows"),

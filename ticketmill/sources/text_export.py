@@ -4,6 +4,8 @@ Each export is a new version below the export folder and takes the place of the
 it is complete. Readers never see half an export, or a month left over from an earlier one.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +26,6 @@ _FORMAT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Spark reads text equal to nullValue as null even when quoted. By default that is empty text, so
-# name a character that a spreadsheet cell cannot hold instead.
-_READING = {"multiLine": True, "nullValue": "￿", "mode": "FAILFAST"}
 # Text with line breaks makes a file unsplittable, so files are kept to a size that suits one task.
 _ROWS_PER_FILE = 1_000_000
 
@@ -50,5 +49,9 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
     versions = VersionedFolder(spark, folder).versions()
     if not versions:
         raise FileNotFoundError(f"{folder} holds no complete export.")
-    reader = spark.read.schema(schema(EXPORT, **{_FOLDER: TEXT})).options(**_FORMAT, **_READING)
+    # Spark reads a field equal to nullValue as null even when it is quoted. By default that is
+    # empty text, so name a text that cannot occur instead.
+    reader = spark.read.schema(schema(EXPORT, **{_FOLDER: TEXT})).options(
+        **_FORMAT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex
+    )
     return reader.csv(escape_glob(versions[-1].path)).drop(_FOLDER)
