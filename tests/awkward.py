@@ -132,7 +132,13 @@ def _reports(dice: random.Random) -> list[tuple[str, datetime, dict]]:
 
 def _grid(path: str, modified_at: datetime, sheets: dict) -> list[dict]:
     return [
-        {"file_path": path, "modified_at": modified_at, "sheet_name": tab, "row_no": n, "cells": row}
+        {
+            "file_path": path,
+            "modified_at": modified_at,
+            "sheet_name": tab,
+            "row_no": n,
+            "cells": row,
+        }
         for tab, rows in sheets.items()
         for n, row in enumerate(rows, 1)
     ]

@@ -54,7 +54,9 @@ def arrow_table(rows: Sequence[dict], columns: StructType) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(columns))
 
 
-def frame(spark: SparkSession, rows: Sequence[dict], columns: StructType = REPORT_ROWS) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Sequence[dict], columns: StructType = REPORT_ROWS
+) -> DataFrame:
     """A DataFrame of ``rows``; columns that a row does not mention are null."""
     return spark.createDataFrame(arrow_table(rows, columns), columns)
 
@@ -87,10 +89,15 @@ def file_row(path: str, content: bytes, modified_at: datetime = datetime(2022, 2
 
 def report_sheets(tickets: Sequence[dict], banner_rows: int = 1) -> dict[str, list[list]]:
     """The three sheets of a monthly report, as rows of cells."""
+
+    def data_rows(kind: str) -> list[list]:
+        listed = [cells for cells in tickets if cells["sheet_kind"] == kind]
+        return [[cells.get(name) for name in SHEET_COLUMNS[kind]] for cells in listed]
+
     return {
         tab: [["Monthly report", None, "2022"] for _ in range(banner_rows)]
         + [[name.title() for name in SHEET_COLUMNS[kind]]]
-        + [[t.get(name) for name in SHEET_COLUMNS[kind]] for t in tickets if t["sheet_kind"] == kind]
+        + data_rows(kind)
         for kind, tab in SHEET_NAMES.items()
     }
 
@@ -138,7 +145,8 @@ def workbook_from_xml(
     # Parts are numbered against the order of the tabs, as happens when tabs are dragged about.
     members = [f"xl/worksheets/sheet{len(sheets) - n}.xml" for n in range(len(sheets))]
     tabs = "".join(
-        f'<sheet name={quoteattr(tab)} sheetId="{n + 1}" r:id="rId{n}"/>' for n, tab in enumerate(sheets)
+        f'<sheet name={quoteattr(tab)} sheetId="{n + 1}" r:id="rId{n}"/>'
+        for n, tab in enumerate(sheets)
     )
     parts = {
         "_rels/.rels": links([("officeDocument", "xl/workbook.xml")]),

@@ -40,6 +40,7 @@ def test_from_an_upload_to_the_dashboard_and_beyond(spark, run, map_file, tmp_pa
         session.conf.set("spark.ticketmill.jdbc.url", database.url)
         run("publish", *warehouse, session=session)
         assert database.read(SUMMARY_INCIDENTS).count() == 11
+        assert run("dashboard", *request, session=session) == run("dashboard", *warehouse, *request)
 
 
 def test_adopting_existing_tables(spark, run, awkward_dir, tmp_path):
@@ -57,3 +58,27 @@ def test_checking_a_workbook_writes_its_summaries(spark, run, map_file, tmp_path
 def test_queries_are_listed_and_run_by_name(run, awkward_dir):
     assert [line.split()[0] for line in run("list").splitlines()] == list(all_queries())
     assert "copy.xlsx.bak" in run("run", "latest_file", "--data", awkward_dir)
+
+
+def test_a_query_takes_parameters_and_keeps_its_tables(spark, run, awkward_dir, tmp_path):
+    data = ("--data", awkward_dir)
+    period = ("--set", "first_day=2022-03-01", "--set", "last_day=2022-03-01")
+    run("run", "backlog_daily", *data, *period, "--output", tmp_path / "out")
+    assert spark.read.parquet(str(tmp_path / "out")).select("report_date").distinct().count() == 1
+    with pytest.raises(SystemExit, match="first_day, last_day"):
+        run("run", "backlog_daily", *data, "--set", "day=2022-03-01")
+
+    request = {"start_date": "2020-01-01", "end_date": "2023-01-01", "customer_group": ["b"]}
+    shown = run("run", "request_incidents", *data, "--set", f"request={json.dumps(request)}")
+    assert " b|" in shown and "ALVORETH" not in shown
+
+    warehouse = ("--warehouse", tmp_path / "warehouse")
+    run("run", "grid_incident_rows", *data, *warehouse)
+    assert "wrong_width" in run("show", "rejected_uploads", *warehouse)
+
+
+def test_all_feeds_run_side_by_side(spark, run, awkward_dir, map_file, tmp_path):
+    run("feed", "--data", awkward_dir, "--departments", map_file, "--warehouse", tmp_path)
+    tables = Warehouse(spark, tmp_path).tables
+    for name in ("incidents", "raised", "rejected_rows", "compliance", "alerts"):
+        assert not tables[name].read().isEmpty()

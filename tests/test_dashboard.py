@@ -93,7 +93,13 @@ def test_empty_weeks_are_absent(respond):
 
 def test_an_unknown_granularity_means_days_in_date_order(respond):
     trend = respond("2022-01-01", "2022-02-01", ["A"], "year")["cause_raised_TS"]
-    assert trend["clean_date"] == ["03-01-2022", "10-01-2022", "31-01-2022", "01-02-2022", "02-02-2022"]
+    assert trend["clean_date"] == [
+        "03-01-2022",
+        "10-01-2022",
+        "31-01-2022",
+        "01-02-2022",
+        "02-02-2022",
+    ]
 
 
 def test_bounds_are_compared_with_month_starts(respond):
@@ -114,7 +120,12 @@ def test_missing_outcomes_are_null_or_zero_as_the_charts_expect(respond):
 
 
 @pytest.mark.parametrize(
-    ("start", "groups"), [("2022-01-01", []), ("2022-01-01", ["a", None]), ("' OR ''='", ["A"]), (None, None)]
+    ("start", "groups"), [
+        ("2022-01-01", []),
+        ("2022-01-01", ["a", None]),
+        ("' OR ''='", ["A"]),
+        (None, None),
+    ]
 )
 def test_a_request_that_matches_nothing_still_gets_every_result(respond, start, groups):
     response = respond(start, "2022-02-01", groups, None)
@@ -148,7 +159,9 @@ def as_front_end_reads_it(value):
     if not isinstance(value, dict):
         return value
     if "series" in value:
-        return {line["name"]: line["counts"] for line in value["series"]} | {"clean_date": value["clean_date"]}
+        return {line["name"]: line["counts"] for line in value["series"]} | {
+            "clean_date": value["clean_date"]
+        }
     names = {name: name.replace("sla_", "SLA_").replace("_ts", "_TS") for name in value}
     names |= {name: name.capitalize() for name in value if name[1].isdigit()}
     return {names[name]: as_front_end_reads_it(item) for name, item in value.items()}
@@ -167,7 +180,9 @@ def test_the_documents_of_saved_requests_hold_their_results(spark, data_dir):
 
 def test_a_single_request_is_answered_like_a_saved_one(spark, tmp_path):
     saved = records(dashboard.EXAMPLE_REQUEST.as_table(spark))
-    data_dir = builders.write_tables(tmp_path, **awkward_tables(seed=2) | {"dashboard_requests": saved})
+    data_dir = builders.write_tables(
+        tmp_path, **awkward_tables(seed=2) | {"dashboard_requests": saved}
+    )
     parts = tuples(dashboard.dashboard_response_json(spark, data_dir))
 
     assert {key: json.loads(body) for key, _, body in parts} == documents_by_sql(data_dir)[0]

@@ -8,7 +8,13 @@ from tests.builders import frame, ticket
 from tests.comparison import tuples
 from tests.example_month import TICKETS
 from ticketmill.jobs.dashboard import dashboard_response
-from ticketmill.jobs.publish import SUMMARY_INCIDENTS, SUMMARY_RAISED, publish_reports
+from ticketmill.jobs.load import load_report_rows
+from ticketmill.jobs.publish import (
+    SUMMARY_INCIDENTS,
+    SUMMARY_RAISED,
+    publish_reports,
+    publish_warehouse,
+)
 from ticketmill.schemas import TEXT, schema
 from ticketmill.sources.database import Database, SqlTable, embedded_database
 from ticketmill.sources.tables import read_table
@@ -62,10 +68,34 @@ def test_a_rerun_completes_both_tables(spark, database, departments, monkeypatch
 
     raised, incidents = database.read(SUMMARY_RAISED), database.read(SUMMARY_INCIDENTS)
     assert tuples(incidents.where("backlog_indicator = 'backlog'"), "incident_code") == [("I10",)]
-    response = dashboard_response(raised, incidents, "2022-01-01", "2022-02-01", ["A", "B", "O'x"], "month")
+    response = dashboard_response(
+        raised, incidents, "2022-01-01", "2022-02-01", ["A", "B", "O'x"], "month"
+    )
     assert json.loads(response)["summary_data"][0] == {"key": "total_raised", "value": 10}
 
 
+def test_publishing_sends_only_what_has_changed(
+    spark, database, departments, warehouse, monkeypatch
+):
+    upsert, sent = Database.upsert, {}
+
+    def count_and_upsert(self, table, rows):
+        sent[table.name] = rows.count()
+        upsert(self, table, rows)
+
+    monkeypatch.setattr(Database, "upsert", count_and_upsert)
+    load_report_rows(frame(spark, TICKETS), departments, warehouse)
+    publish_warehouse(warehouse, database)
+    load_report_rows(frame(spark, [ticket("I11")]), departments, warehouse)
+    publish_warehouse(warehouse, database)
+    assert sent == {"summary_all_incidents": 1, "summary_raised": 0}
+    columns = SUMMARY_INCIDENTS.schema.names
+    assert tuples(database.read(SUMMARY_INCIDENTS)) == tuples(warehouse.incidents.read(), *columns)
+
+    publish_warehouse(warehouse, database, everything=True)
+    assert sent == {"summary_all_incidents": 11, "summary_raised": 7}
+
+
 def test_settings_come_from_the_session_and_are_not_shown(spark):
     session = spark.newSession()
     assert Database.from_session(session) is None

@@ -29,7 +29,18 @@ DATES = [
         ["2022", "2024", "22", "0000", "0001", "1582", "9999", "20220"],
     )
 ]
-CLOCKS = ["", " 9:5", " 02:30", "\t\n 23:59", " 24:00", " 9:60", " 9:05:00", " 9:05 ", " 9:05\n", "9:05"]
+CLOCKS = [
+    "",
+    " 9:5",
+    " 02:30",
+    "\t\n 23:59",
+    " 24:00",
+    " 9:60",
+    " 9:05:00",
+    " 9:05 ",
+    " 9:05\n",
+    "9:05",
+]
 
 
 def test_times_are_read_as_python_reads_them(spark):

@@ -2,11 +2,16 @@
 
 import random
 
+import pytest
+
 from tests.builders import frame
 from tests.comparison import assert_same_rows, tuples
 from ticketmill.operators.graphs import chain_roots, connected_components
 from ticketmill.schemas import TEXT, schema
 
+# From tasks that see one edge at a time, so that joins do all the work, to ones that see them all.
+pytestmark = pytest.mark.parametrize("edges_per_block", [1, 40, 10_000])
+
 
 def shapes() -> dict[str, str]:
     """A long path, a star, loops of several lengths with a tail, and a random tangle."""
@@ -14,13 +19,13 @@ def shapes() -> dict[str, str]:
     return {
         **{f"path{n}": f"path{n + 1}" for n in range(300)},
         **{f"ray{n}": "hub" for n in range(400)},
-        **{f"loop{size}-{n}": f"loop{size}-{(n + 1) % size}" for size in (1, 2, 3, 8) for n in range(size)},
+        **{f"loop{k}-{n}": f"loop{k}-{(n + 1) % k}" for k in (1, 2, 3, 8) for n in range(k)},
         "tail": "loop3-0",
         **{f"any{n}": f"any{dice.randrange(220)}" for n in range(200)},
     }
 
 
-def test_chains_end_at_their_root_or_nowhere(spark):
+def test_chains_end_at_their_root_or_nowhere(spark, edges_per_block):
     parents = shapes()
     expected = []
     for node, parent in parents.items():
@@ -30,10 +35,11 @@ def test_chains_end_at_their_root_or_nowhere(spark):
         expected.append((node, parent, *((None, None) if root in parents else (root, hops))))
 
     rows = [{"node": node, "parent": parent} for node, parent in parents.items()]
-    assert_same_rows(tuples(chain_roots(frame(spark, rows, schema(node=TEXT, parent=TEXT)))), expected)
+    links = frame(spark, rows, schema(node=TEXT, parent=TEXT))
+    assert_same_rows(tuples(chain_roots(links, edges_per_block)), expected)
 
 
-def test_components_are_the_sets_that_edges_connect(spark):
+def test_components_are_the_sets_that_edges_connect(spark, edges_per_block):
     edges = list(shapes().items())
     edges += [(b, a) for a, b in edges[::3]]
     sets: dict[str, frozenset] = {}
@@ -44,6 +50,6 @@ def test_components_are_the_sets_that_edges_connect(spark):
 
     rows = frame(spark, [{"a": a, "b": b} for a, b in edges], schema(a=TEXT, b=TEXT))
     found: dict[str, list] = {}
-    for node, component in tuples(connected_components(rows), "node", "component"):
+    for node, component in tuples(connected_components(rows, edges_per_block), "node", "component"):
         found.setdefault(component, []).append(node)
     assert sorted(found.values()) == sorted(map(sorted, set(sets.values())))

@@ -11,6 +11,7 @@ from tests.comparison import assert_same_rows, tuples
 from ticketmill.operators.precedence import ASCENDING, DESCENDING
 from ticketmill.schemas import INT, TEXT, schema
 from ticketmill.sources.keyed_table import KeyedTable, TableSpec
+from ticketmill.sources.versions import ConcurrentWriteError, VersionedFolder
 
 COLUMNS = schema(key=TEXT, shelf=INT, stamp=INT, value=TEXT)
 SPEC = TableSpec(COLUMNS, ("key",), {"stamp": DESCENDING}, partition_by=("shelf",))
@@ -56,7 +57,9 @@ def test_a_small_upsert_writes_only_its_rows(spark, table, rows, many, tmp_path)
 
 @pytest.mark.parametrize("direction", [DESCENDING, ASCENDING])
 def test_a_series_of_upserts_equals_a_dictionary(spark, rows, tmp_path, direction):
-    table = KeyedTable(spark, str(tmp_path / "table"), TableSpec(COLUMNS, ("key",), {"stamp": direction}))
+    table = KeyedTable(
+        spark, str(tmp_path / "table"), TableSpec(COLUMNS, ("key",), {"stamp": direction})
+    )
     sign = 1 if direction is DESCENDING else -1
     dice, expected = random.Random(3), {}
     for batch_no in range(6):
@@ -103,7 +106,10 @@ def test_compaction_changes_no_row_and_disturbs_no_reader(table, rows, many, tmp
     table.compact()
     assert kinds_of_write(tmp_path)[-1] == "snapshot"
     assert tuples(table.read()) == tuples(reader)
-    assert [Path(path).name for path in table.superseded()] == ["00000000-snapshot", "00000001-changes"]
+    assert [Path(path).name for path in table.superseded()] == [
+        "00000000-snapshot",
+        "00000001-changes",
+    ]
 
 
 def test_an_adopted_table_is_neither_copied_nor_changed(spark, table, rows, many, tmp_path):
@@ -116,3 +122,32 @@ def test_an_adopted_table_is_neither_copied_nor_changed(spark, table, rows, many
     assert tuples(spark.read.parquet(source), *COLUMNS.names) == tuples(many)
     with pytest.raises(ValueError, match="already holds"):
         table.adopt(source)
+
+
+def test_rows_written_since_a_version(table, rows, many):
+    assert table.version() is None
+    table.upsert(many)
+    table.upsert(rows(("1", 0, 2, "first")))
+    table.upsert(rows(("1", 0, 3, "second"), ("2", 0, 0, "stale")))
+    assert tuples(table.read_since(0)) == [("1", 0, 3, "second")]
+    assert table.read_since(table.version()).isEmpty()
+    table.compact()
+    assert table.read_since(1).count() == 5000
+
+
+def test_the_effect_of_the_last_batch_can_still_be_read_after_compaction(table, rows, many):
+    table.upsert(many)
+    table.upsert(rows(("1", 0, 2, "new"), ("2", 0, 0, "stale"), ("x", 0, 0, "new")), label="feed.0")
+    table.compact()
+    assert table.superseded() == []
+    replaced, written = table.effect_of("feed.0")
+    assert tuples(replaced, "key", "stamp") == [("1", 1)]
+    assert tuples(written, "key", "stamp") == [("1", 2), ("x", 0)]
+
+
+def test_a_write_that_another_overtook_is_refused(spark, table, rows, tmp_path):
+    folder = VersionedFolder(spark, tmp_path / "table")
+    with pytest.raises(ConcurrentWriteError), folder.new_version("snapshot") as slow:
+        rows(("a", 0, 1, "slow")).write.parquet(slow.path)
+        table.upsert(rows(("b", 0, 1, "quick")))
+    assert tuples(table.read(), "value") == [("quick",)]

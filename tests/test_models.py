@@ -27,7 +27,9 @@ def ask(data_dir, sql):
 
 def test_breach_risk_ranks_breaches_above_the_rest(spark, sample_dir):
     scored = predictions.sla_breach_risk(spark, sample_dir).toArrow().to_pandas()
-    new = ask(sample_dir, "SELECT incident_code FROM stored_incidents WHERE clean_date >= '2022-01-01'")
+    new = ask(
+        sample_dir, "SELECT incident_code FROM stored_incidents WHERE clean_date >= '2022-01-01'"
+    )
     assert sorted(scored.incident_code) == sorted(code for (code,) in new)
     assert scored.breach_probability.between(0, 1).all()
 
@@ -49,9 +51,13 @@ def test_breach_risk_ignores_the_outcomes_of_scored_incidents(spark, awkward_dir
 
 
 def test_breach_risk_without_breaches_or_without_a_past(spark, awkward_dir):
-    incidents = read_table(spark, awkward_dir, "stored_incidents").withColumn("sla_met", F.lit(True))
+    incidents = read_table(spark, awkward_dir, "stored_incidents").withColumn(
+        "sla_met", F.lit(True)
+    )
     incidents.observe(Observation(), F.count("*")).count()
-    unblemished = tuples(outcomes.breach_risk(incidents, datetime(2022, 2, 1)), "breach_probability")
+    unblemished = tuples(
+        outcomes.breach_risk(incidents, datetime(2022, 2, 1)), "breach_probability"
+    )
     assert all(0 <= risk < 0.05 for (risk,) in unblemished)
     untrained = tuples(outcomes.breach_risk(incidents, datetime(2000, 1, 1)), "breach_probability")
     assert untrained == [(None,)] * incidents.count()
@@ -62,14 +68,17 @@ def test_resolution_estimates_beat_each_prioritys_median(spark, sample_dir):
     later = f"SELECT incident_code, priority, hours FROM {RESOLVED} WHERE resolved >= '2023-01-01'"
     assert tuples(result.drop("predicted_hours")) == sorted(ask(sample_dir, later))
 
-    medians = f"SELECT priority, median(hours) FROM {RESOLVED} WHERE resolved < '2023-01-01' GROUP BY 1"
+    medians = f"""
+        SELECT priority, median(hours) FROM {RESOLVED} WHERE resolved < '2023-01-01' GROUP BY 1"""
     scored = result.toArrow().to_pandas()
 
     def error(hours):
         return np.abs(np.log1p(scored.actual_hours) - np.log1p(hours)).mean()
 
     assert (scored.predicted_hours >= 0).all()
-    assert error(scored.predicted_hours) <= 0.9 * error(scored.priority.map(dict(ask(sample_dir, medians))))
+    assert error(scored.predicted_hours) <= 0.9 * error(
+        scored.priority.map(dict(ask(sample_dir, medians)))
+    )
 
 
 def test_resolution_estimates_ignore_when_scored_tickets_were_resolved(spark):
@@ -78,7 +87,9 @@ def test_resolution_estimates_ignore_when_scored_tickets_were_resolved(spark):
         ticket(f"N{year}", resolution_tstamp=f"01/06/{year} 00:00", support_group="unseen")
         for year in (2023, 2030)
     ]
-    first, second = tuples(outcomes.resolution_estimate(frame(spark, past + new), SPLIT), "predicted_hours")
+    first, second = tuples(
+        outcomes.resolution_estimate(frame(spark, past + new), SPLIT), "predicted_hours"
+    )
     assert first == second and 1 < first[0] < 10
 
 
@@ -154,7 +165,11 @@ def test_a_steady_weekly_rhythm_is_forecast_exactly_whatever_follows(spark):
     monday = date(2022, 2, 28)
     week = [9, 5, 5, 5, 4, 0, 0]
     rows = [
-        {"customer_company_group": "A", "clean_date": monday + timedelta(days=n), "total_raised": count}
+        {
+            "customer_company_group": "A",
+            "clean_date": monday + timedelta(days=n),
+            "total_raised": count,
+        }
         for n, count in [*((n, week[n % 7]) for n in range(-56, 0) if week[n % 7]), (1, 1000)]
     ]
     rows.append({"customer_company_group": "new", "clean_date": monday, "total_raised": 1})
@@ -165,15 +180,21 @@ def test_a_steady_weekly_rhythm_is_forecast_exactly_whatever_follows(spark):
 
 def test_themes_are_the_complaints_and_not_the_pleasantries(spark):
     complaints = {"la impresora no imprime": "Impresión", "el disco está lleno": None}
-    frames = ["{}", "Buenos días, {}", "{} en EQ-0042. Muchas gracias", "Ayer {}. Muchas gracias"] * 3
+    frames = ["{}", "Buenos días, {}", "{} en EQ-0042. Muchas gracias", "Ayer {}. Muchas gracias"]
     rows = [
-        ticket(f"{n}-{complaint}", "raised", incident_description=text.format(complaint), inc_type=cause)
+        ticket(
+            f"{n}-{complaint}",
+            "raised",
+            incident_description=text.format(complaint),
+            inc_type=cause,
+        )
         for complaint, cause in complaints.items()
-        for n, text in enumerate(frames)
+        for n, text in enumerate(frames * 3)
     ]
     rows.append(ticket("silent", "raised"))
     found = themes.monthly_themes(themes.ticket_themes(frame(spark, rows)))
-    assert tuples(found, "theme", "month_year", "tickets", "tickets_without_cause", "main_cause") == [
+    columns = ("theme", "month_year", "tickets", "tickets_without_cause", "main_cause")
+    assert tuples(found, *columns) == [
         (None, date(2022, 1, 1), 1, 1, None),
         ("disco lleno", date(2022, 1, 1), 12, 12, None),
         ("impresora no imprime", date(2022, 1, 1), 12, 0, "Impresión"),
@@ -182,6 +203,7 @@ def test_themes_are_the_complaints_and_not_the_pleasantries(spark):
 
 def test_every_ticket_is_counted_under_one_theme(spark, sample_dir):
     months = records(predictions.description_themes(spark, sample_dir))
-    tickets = read_report_rows(spark, sample_dir, "raised").agg(F.count_distinct("incident_code")).first()[0]
+    raised = read_report_rows(spark, sample_dir, "raised")
+    tickets = raised.agg(F.count_distinct("incident_code")).first()[0]
     assert sum(month["tickets"] for month in months) == tickets
     assert sum(month["tickets"] for month in months if month["theme"]) >= 0.7 * tickets

@@ -52,9 +52,12 @@ def test_distinct_counts_of_many_values_and_of_none(spark):
 def test_frequent_elements_of_the_sheet(spark, data_dir):
     with connect(data_dir) as connection:
         counts = connection.sql(
-            "SELECT inc_element, count(*) FROM raised_sheet WHERE inc_element IS NOT NULL GROUP BY 1"
+            "SELECT inc_element, count(*) FROM raised_sheet"
+            " WHERE inc_element IS NOT NULL GROUP BY 1"
         ).fetchall()
-    assert_frequent_elements(tuples(patterns.frequent_elements_approx(spark, data_dir)), dict(counts))
+    assert_frequent_elements(
+        tuples(patterns.frequent_elements_approx(spark, data_dir)), dict(counts)
+    )
 
 
 def test_frequent_elements_among_far_more_than_the_sketch_can_hold(spark):

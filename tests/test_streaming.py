@@ -25,7 +25,7 @@ class Feed:
     def __init__(self, spark, folder: Path):
         self.spark, self.inbox, self.tables = spark, folder / "inbox", awkward_tables(seed=3)
         self.data_dir = write_tables(folder / "whole", **self.tables)
-        self.warehouse = inputs.scratch_warehouse(spark, self.data_dir)
+        self.warehouse = inputs.open_warehouse(spark, self.data_dir)
         for rows in self.tables.values():
             random.Random(0).shuffle(rows)
 
@@ -46,8 +46,8 @@ class Feed:
             if 1 <= number <= len(stop_after):
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
                     die_after_writing(self.warehouse.tables[stop_after[number - 1]], patch)
-                    start().awaitTermination()
-            start().awaitTermination()
+                    feeds.wait_for(*start())
+            feeds.wait_for(*start())
 
 
 def die_after_writing(table, patch) -> None:
@@ -69,7 +69,9 @@ def test_incident_feed(spark, feed, monkeypatch):
     departments = inputs.departments(spark, feed.data_dir)
 
     def start():
-        return feeds.feed_incidents(feed.rows("closed", "backlog"), departments, feed.warehouse)
+        rows = feed.rows("closed", "backlog")
+        incidents = feeds.feed_incidents(rows, departments, feed.warehouse)
+        return [incidents, feeds.feed_rejects(rows, feed.warehouse)]
 
     feed.run(start, monkeypatch, "incidents", "rejected_rows")
     table = inputs.incident_table(feed.warehouse)
@@ -79,14 +81,17 @@ def test_incident_feed(spark, feed, monkeypatch):
 
 
 def test_raised_feed_counts_no_row_twice(feed, monkeypatch):
-    feed.run(lambda: feeds.feed_raised(feed.rows("raised"), feed.warehouse), monkeypatch, "raised")
+    def start():
+        return [feeds.feed_raised(feed.rows("raised"), feed.warehouse)]
+
+    feed.run(start, monkeypatch, "raised")
     table = inputs.raised_table(feed.warehouse)
     assert_matches_sql(table, live_sql.STREAM_RAISED_UPSERT, feed.data_dir)
 
 
 def test_compliance_feed_takes_back_replaced_rows(feed, monkeypatch):
     def start():
-        return feeds.feed_compliance(feed.rows("closed", "backlog"), feed.warehouse)
+        return [feeds.feed_compliance(feed.rows("closed", "backlog"), feed.warehouse)]
 
     feed.run(start, monkeypatch, "compliance", "outcomes")
     table = views.live_compliance(feed.warehouse)
@@ -95,7 +100,7 @@ def test_compliance_feed_takes_back_replaced_rows(feed, monkeypatch):
 
 def test_alert_feed_keeps_the_earliest_report(feed, monkeypatch):
     def start():
-        return feeds.feed_overdue_alerts(feed.rows("backlog"), feed.warehouse)
+        return [feeds.feed_overdue_alerts(feed.rows("backlog"), feed.warehouse)]
 
     feed.run(start, monkeypatch, "alerts")
     table = views.overdue_alerts(feed.warehouse)
@@ -110,7 +115,11 @@ def test_a_watched_folder_loads_late_files_without_undoing_newer_ones(
     def catch_up():
         feeds.watch_upload_folder(str(folder), map_file, warehouse).awaitTermination()
 
-    upload(folder / "a" / "may.xlsx", report([ticket("I1"), ticket("I1", "raised")]), datetime(2022, 5, 1))
+    upload(
+        folder / "a" / "may.xlsx",
+        report([ticket("I1"), ticket("I1", "raised")]),
+        datetime(2022, 5, 1),
+    )
     upload(folder / "a" / "junk.xlsx", b"made-up junk", datetime(2022, 5, 2))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         die_after_writing(warehouse.raised, patch)
@@ -125,3 +134,21 @@ def test_a_watched_folder_loads_late_files_without_undoing_newer_ones(
     assert states == [("I1", "closed"), ("I2", "backlog")]
     assert tuples(warehouse.raised.read(), "total_raised") == [(1,)]
     assert tuples(warehouse.rejected_uploads.read(), "problem") == [("empty",), ("unreadable",)]
+
+
+def test_a_correction_under_the_same_name_is_loaded_once(warehouse, map_file, tmp_path):
+    def catch_up():
+        feeds.wait_for(feeds.watch_upload_folder(str(tmp_path / "in"), map_file, warehouse))
+
+    upload(tmp_path / "in" / "a.xlsx", report([ticket("I1", "backlog")]), datetime(2022, 3, 1))
+    catch_up()
+    # This moment falls in the hour that the session's zone repeats when summer time ends.
+    corrected_at = datetime(2022, 10, 30, 0, 30)
+    upload(tmp_path / "in" / "a.xlsx", report([ticket("I1")]), corrected_at)
+    catch_up()
+    states = tuples(warehouse.incidents.read(), "backlog_indicator", "modified_at")
+    assert states == [("closed", corrected_at)]
+
+    version = warehouse.incidents.version()
+    catch_up()
+    assert warehouse.incidents.version() == version

@@ -11,7 +11,18 @@ from ticketmill.schemas import INCIDENTS
 from ticketmill.sources.text_export import export_incidents, read_export
 
 TEXTS = [None, "", " ", " a ", "a,b", '"', '""', 'a"b', "a\nb", "a\r\nb", "\r", "\n", "\t", "a\\"]
-TEXTS += ['\\"', "\\N", "NULL", "null", "#note", "ñ😀", "\ufeffa", "a\x00b", "\uffff", "incident_code"]
+TEXTS += [
+    '\\"',
+    "\\N",
+    "NULL",
+    "null",
+    "#note",
+    "ñ😀",
+    "\ufeffa",
+    "a\x00b",
+    "\uffff",
+    "incident_code",
+]
 
 
 def incident(code, month=3, **values):
@@ -29,7 +40,9 @@ def test_any_text_survives_in_the_first_a_middle_and_the_last_column(spark, tmp_
 
 
 def test_a_second_export_replaces_the_first(spark, tmp_path):
-    first = export_incidents(frame(spark, [incident("A", 1), incident("B", 2)], INCIDENTS), str(tmp_path))
+    first = export_incidents(
+        frame(spark, [incident("A", 1), incident("B", 2)], INCIDENTS), str(tmp_path)
+    )
     months = sorted(path.name for path in Path(first).iterdir() if path.is_dir())
     assert months == ["opened_month=2022-01", "opened_month=2022-02"]
 

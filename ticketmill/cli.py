@@ -2,37 +2,51 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.jobs import dashboard, load, maintain, publish, summarise
-from ticketmill.plans.catalog import all_queries
+from ticketmill.operators.requests import Request
+from ticketmill.plans.catalog import Query, all_queries
+from ticketmill.policy import BACKLOG, CLOSED, RAISED
 from ticketmill.schemas import CALENDAR
 from ticketmill.session import build_session
 from ticketmill.sources.database import SETTINGS_PREFIX, Database
 from ticketmill.sources.department_map import read_departments
+from ticketmill.sources.tables import stream_report_rows
 from ticketmill.sources.text_export import export_incidents
 from ticketmill.sources.warehouse import Warehouse
-from ticketmill.streaming.feeds import watch_upload_folder
+from ticketmill.streaming import feeds
 
 _OPTIONS = {
-    "--warehouse": {"required": True, "help": "folder of the stored tables"},
-    "--uploads": {"required": True, "help": "folder to which workbooks are uploaded"},
-    "--departments": {"required": True, "help": "department map: an xlsx file or a Parquet table"},
+    "--warehouse": {"help": "folder of the stored tables"},
+    "--uploads": {"help": "folder to which workbooks are uploaded"},
+    "--departments": {"help": "department map: an xlsx file or a Parquet table"},
+    "--skip-rows": {"type": int, "default": 0, "help": "top rows that are never the header"},
     "--every": {"help": 'keep polling at this interval, such as "5 minutes"'},
-    "--incidents": {"required": True, "help": "existing incident table in Parquet"},
-    "--raised": {"required": True, "help": "existing daily rollup in Parquet"},
-    "--start": {"required": True, "help": "first month, as yyyy-MM-dd"},
-    "--end": {"required": True, "help": "last month, as yyyy-MM-dd"},
-    "--group": {"required": True, "action": "append", "help": "customer group; may be repeated"},
+    "--incidents": {"help": "existing incident table in Parquet"},
+    "--raised": {"help": "existing daily rollup in Parquet"},
+    "--start": {"help": "first month, as yyyy-MM-dd"},
+    "--end": {"help": "last month, as yyyy-MM-dd"},
+    "--group": {"action": "append", "help": "customer group; may be repeated"},
     "--granularity": {"choices": ["day", "week", "month"], "default": "day"},
     "--calendar": {"help": "calendar table in Parquet; by default weeks start on Monday"},
-    "--to": {"required": True, "help": "folder for the export"},
-    "--data": {"required": True, "help": "folder of input tables"},
-    "--output": {"help": "new folder for the result in Parquet; by default its first rows are shown"},
+    "--to": {"help": "folder for the export"},
+    "--data": {"help": "folder of input tables"},
+    "--output": {"help": "new folder for the result in Parquet; by default a few rows are shown"},
+    "--set": {"action": "append", "default": [], "help": "a parameter, such as as_of=2023-01-01"},
     "workbooks": {"nargs": "+", "help": "xlsx files"},
     "query": {"choices": list(all_queries()), "metavar": "query", "help": "a name from 'list'"},
+    "table": {"help": "a table of the warehouse, such as rejected_rows"},
+}
+_PARSERS = {
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    int: int,
+    Request: Request.from_json,
 }
 
 
@@ -42,33 +56,40 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if options.command == "list":
         for name, query in all_queries().items():
             print(f"{name:30}{_summary(query)}")
-    else:
-        options.action(spark or build_session(), options)
+        return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("ticketmill").setLevel(logging.INFO)
+    options.action(spark or build_session(), options)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ticketmill", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def command(name: str, action: Callable, *options: str) -> None:
+    def command(name: str, action: Callable, required: str, optional: str = "") -> None:
         subparser = commands.add_parser(name, help=_summary(action), description=_summary(action))
         subparser.set_defaults(action=action)
-        for option in options:
+        for option in required.split():
+            subparser.add_argument(option, **_OPTIONS[option]).required = True
+        for option in optional.split():
             subparser.add_argument(option, **_OPTIONS[option])
 
-    loading = ("--uploads", "--departments", "--warehouse")
-    request = ("--start", "--end", "--group", "--granularity", "--calendar")
-    command("adopt", _adopt, "--incidents", "--raised", "--warehouse")
-    command("check", _check, "workbooks", "--departments", "--output")
-    command("load-latest", _load_latest, *loading)
-    command("backfill", _backfill, *loading)
-    command("watch", _watch, *loading, "--every")
-    command("dashboard", _dashboard, "--warehouse", *request)
-    command("remap", _remap, "--departments", "--warehouse")
+    loading = "--uploads --departments --warehouse"
+    request = "--start --end --group"
+    command("adopt", _adopt, "--incidents --raised --warehouse")
+    command("check", _check, "workbooks --departments", "--output")
+    command("load-latest", _load_latest, loading, "--skip-rows")
+    command("backfill", _backfill, loading, "--skip-rows")
+    command("watch", _watch, loading, "--every")
+    command("feed", _feed, "--data --departments --warehouse", "--every")
+    command("dashboard", _dashboard, request, "--granularity --calendar --warehouse")
+    command("show", _show, "table --warehouse", "--output")
+    command("remap", _remap, "--departments --warehouse")
     command("compact", _compact, "--warehouse")
-    command("export", _export, "--warehouse", "--to")
+    command("export", _export, "--warehouse --to")
     command("publish", _publish, "--warehouse")
-    command("run", _run, "query", "--data", "--output")
+    command("republish", _republish, "--warehouse")
+    command("run", _run, "query --data", "--output --warehouse --set")
     commands.add_parser("list", help="List the ready-made queries.")
     return parser
 
@@ -83,41 +104,67 @@ def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check and summarise workbooks without loading them."""
     summaries = summarise.summarise_paths(spark, options.workbooks, options.departments)
-    _deliver(summaries.overview(), options.output and f"{options.output}/overview")
     if options.output:
-        _deliver(summaries.incidents, f"{options.output}/incidents")
-        _deliver(summaries.raised, f"{options.output}/raised")
-        _deliver(summaries.rejected, f"{options.output}/rejected")
+        summaries.write(options.output)
+    _deliver(summaries.overview(), None)
 
 
 def _load_latest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the most recently uploaded workbook."""
-    warehouse = Warehouse(spark, options.warehouse)
-    load.load_latest_upload(options.uploads, options.departments, warehouse)
+    places = options.uploads, options.departments, Warehouse(spark, options.warehouse)
+    load.load_latest_upload(*places, skip_rows=options.skip_rows)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load every workbook of a folder."""
-    warehouse = Warehouse(spark, options.warehouse)
-    load.load_upload_folder(options.uploads, options.departments, warehouse)
+    places = options.uploads, options.departments, Warehouse(spark, options.warehouse)
+    load.load_upload_folder(*places, skip_rows=options.skip_rows)
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load the workbooks that have arrived since the last time."""
-    warehouse = Warehouse(spark, options.warehouse)
-    stream = watch_upload_folder(options.uploads, options.departments, warehouse, every=options.every)
-    stream.awaitTermination()
+    """Load the workbooks that have arrived or changed since the last time."""
+    places = options.uploads, options.departments, Warehouse(spark, options.warehouse)
+    feeds.wait_for(feeds.watch_upload_folder(*places, every=options.every))
+
+
+def _feed(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply newly arrived sheet rows to both tables, live compliance and overdue alerts."""
+    warehouse, every = Warehouse(spark, options.warehouse), options.every
+    departments = read_departments(spark, options.departments)
+
+    def rows(*kinds: str) -> DataFrame:
+        return stream_report_rows(spark, options.data, *kinds)
+
+    feeds.wait_for(
+        feeds.feed_incidents(rows(CLOSED, BACKLOG), departments, warehouse, every=every),
+        feeds.feed_raised(rows(RAISED), warehouse, every=every),
+        feeds.feed_rejects(rows(CLOSED, BACKLOG, RAISED), warehouse, every=every),
+        feeds.feed_compliance(rows(CLOSED, BACKLOG), warehouse, every=every),
+        feeds.feed_overdue_alerts(rows(BACKLOG), warehouse, every=every),
+    )
 
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Print the JSON that answers one dashboard request."""
-    warehouse = Warehouse(spark, options.warehouse)
-    tables = warehouse.raised.read(), warehouse.incidents.read()
+    """Print the JSON that answers one request, from a warehouse or else from the database."""
+    if options.warehouse:
+        warehouse = Warehouse(spark, options.warehouse)
+        tables = warehouse.raised.read(), warehouse.incidents.read()
+    else:
+        database = _database(spark)
+        tables = database.read(publish.SUMMARY_RAISED), database.read(publish.SUMMARY_INCIDENTS)
     request = options.start, options.end, options.group, options.granularity
     calendar = spark.read.schema(CALENDAR).parquet(options.calendar) if options.calendar else None
     print(dashboard.dashboard_response(*tables, *request, calendar))
 
 
+def _show(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show a table of the warehouse, or copy it out as plain Parquet."""
+    tables = Warehouse(spark, options.warehouse).tables
+    if options.table not in tables:
+        raise SystemExit(f"The tables are: {', '.join(tables)}.")
+    _deliver(tables[options.table].read(), options.output)
+
+
 def _remap(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring the stored department names in line with the department map."""
     departments = read_departments(spark, options.departments)
@@ -139,17 +186,41 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Upsert both tables into the database named by spark.ticketmill.jdbc.url."""
-    database = Database.from_session(spark)
-    if database is None:
-        raise SystemExit(f"Set {SETTINGS_PREFIX}url, and {SETTINGS_PREFIX}user and so on as needed.")
+    """Upsert what has changed in both tables into the database."""
+    publish.publish_warehouse(Warehouse(spark, options.warehouse), _database(spark))
+
+
+def _republish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Upsert both tables whole, as after the database was restored."""
     warehouse = Warehouse(spark, options.warehouse)
-    publish.publish_summaries(warehouse.incidents.read(), warehouse.raised.read(), database)
+    publish.publish_warehouse(warehouse, _database(spark), everything=True)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
-    _deliver(all_queries()[options.query](spark, options.data), options.output)
+    query = all_queries()[options.query]
+    settings = dict(setting.partition("=")[::2] for setting in options.set)
+    if options.warehouse:
+        settings["warehouse_dir"] = options.warehouse
+    _deliver(query(spark, options.data, **_arguments(query, settings)), options.output)
+
+
+def _arguments(query: Query, settings: dict[str, str]) -> dict[str, object]:
+    """The settings as values of the types that the query declares."""
+    parameters = dict(list(inspect.signature(query).parameters.items())[2:])
+    if not settings.keys() <= parameters.keys():
+        raise SystemExit(f"{query.__name__} takes: {', '.join(parameters) or 'no parameters'}.")
+    return {
+        name: _PARSERS.get(parameters[name].annotation, str)(text)
+        for name, text in settings.items()
+    }
+
+
+def _database(spark: SparkSession) -> Database:
+    database = Database.from_session(spark)
+    if database is None:
+        raise SystemExit(f"Name the database in {SETTINGS_PREFIX}url.")
+    return database
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:

@@ -18,7 +18,4 @@ def named(columns: dict[str, Column]) -> list[Column]:
 
 def first_that_applies(conditions: dict[str, Column]) -> Column:
     """The key of the first condition that holds, null if none does."""
-    result = F
-    for label, condition in conditions.items():
-        result = result.when(condition, label)
-    return result
+    return F.coalesce(*[F.when(condition, label) for label, condition in conditions.items()])

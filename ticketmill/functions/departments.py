@@ -13,7 +13,8 @@ def split_department(text: ColumnOrName) -> dict[str, Column]:
     The text is cut at every spaced opening bracket and every closing one, so with several
     bracketed parts the first is the code. Text without brackets has a null code.
     """
-    pieces = F.split(text, r" \(|\)", 3)
+    # Splitting at a single character needs no regular expression, so both cuts are made alike.
+    pieces = F.split(F.replace(text, F.lit(" ("), F.lit(")")), r"\)", 3)
     return {"department_desc": F.get(pieces, 0), "department_code": F.get(pieces, 1)}
 
 

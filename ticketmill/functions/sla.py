@@ -9,10 +9,9 @@ from ticketmill.policy import BACKLOG, CLOSED, PRIORITIES, SLA_MET, SLA_NOT_MET
 
 def _attribute(priority: ColumnOrName, name: str) -> Column:
     priority = as_column(priority)
-    result = F
-    for known in PRIORITIES:
-        result = result.when(priority == known.name, getattr(known, name))
-    return result
+    return F.coalesce(
+        *[F.when(priority == known.name, getattr(known, name)) for known in PRIORITIES]
+    )
 
 
 def sla_threshold(priority: ColumnOrName) -> Column:

@@ -13,29 +13,35 @@ from pyspark.sql import functions as F
 from ticketmill.functions import ColumnOrName, as_column
 
 # Day, month and year; a one-digit day may be padded with a space.
-_DAY_FIRST = r"(?: (?=\d/))?(\d\d?)/(\d\d?)/(?!0000)(\d{4})"
+_DAY_FIRST = r"\A(?: (?=\d/))?(\d\d?)/(\d\d?)/(?!0000)(\d{4})"
+_DATE = rf"{_DAY_FIRST}\z"
+_TIME = rf"{_DAY_FIRST}\s+((?:[01]?\d|2[0-3]):[0-5]?\d)\z"
+_PADDED_TIME = r"\A\d\d/\d\d/(?!0000)\d{4} (?:[01]\d|2[0-3]):[0-5]\d\z"
+_ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _EPOCH = datetime(1970, 1, 1)
 
 
-def _rearranged(text: ColumnOrName, pattern: str, iso: str) -> Column:
-    """``text`` in ISO order, in one pass. Other text leaves the groups empty and will not cast."""
-    return F.regexp_replace(text, rf"(?s)\A(?:{pattern}\z|.*)", iso)
-
-
 def parse_timestamp(text: ColumnOrName) -> Column:
     """Read ``d/M/yyyy H:m``, padded or not. Anything else, seconds included, gives null."""
-    iso = _rearranged(text, rf"{_DAY_FIRST}\s+(\d\d?:\d\d?)", "$3-$2-$1 $4")
+    text = as_column(text)
+    # Nearly all times are padded, and cutting by position costs half as much as by pattern.
+    day, month, year, clock = (text.substr(*part) for part in ((1, 2), (4, 2), (7, 4), (11, 6)))
+    by_position = F.concat(year, F.lit("-"), month, F.lit("-"), day, clock)
+    by_pattern = F.regexp_replace(text, _TIME, "$3-$2-$1 $4")
+    iso = F.when(text.rlike(_PADDED_TIME), by_position).when(text.rlike(_TIME), by_pattern)
     return iso.try_cast("timestamp_ntz")
 
 
 def parse_date(text: ColumnOrName) -> Column:
     """Read ``d/M/yyyy``, padded or not. Anything else gives null."""
-    return _rearranged(text, _DAY_FIRST, "$3-$2-$1").try_cast("date")
+    text = as_column(text)
+    return F.when(text.rlike(_DATE), F.regexp_replace(text, _DATE, "$3-$2-$1")).try_cast("date")
 
 
 def parse_iso_date(text: ColumnOrName) -> Column:
     """Read exactly ``yyyy-MM-dd``. Anything else gives null."""
-    return _rearranged(text, r"(?!0000)(\d{4}-\d\d-\d\d)", "$1").try_cast("date")
+    text = as_column(text)
+    return F.when(text.rlike(_ISO_DATE), text).try_cast("date")
 
 
 def wall_clock(moment: datetime) -> Column:
@@ -73,6 +79,21 @@ def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.floor(seconds_between(start, end) / 3600)
 
 
+def office_hours_between(start: ColumnOrName, end: ColumnOrName, opens: int, closes: int) -> Column:
+    """Like :func:`hours_between`, on a clock that runs Monday to Friday between two full hours."""
+    working_day = (closes - opens) * 3600
+
+    def office_seconds(time: ColumnOrName) -> Column:
+        day = day_of(time)
+        weekday = F.weekday(day)
+        days_before = F.floor(F.unix_date(week_of(day)) / 7) * 5 + F.least(weekday, F.lit(5))
+        since_opening = seconds_between(day.cast("timestamp_ntz"), time) - opens * 3600
+        today = F.least(F.greatest(since_opening, F.lit(0)), F.lit(working_day))
+        return days_before * working_day + F.when(weekday < 5, today).otherwise(0)
+
+    return F.floor((office_seconds(end) - office_seconds(start)) / 3600)
+
+
 def minute_number(time: ColumnOrName) -> Column:
     """Wall-clock minutes since 1970, for range frames and time slots."""
     return F.floor(seconds_between(wall_clock(_EPOCH), time) / 60)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ticketmill.operators import grids, reports
 from ticketmill.operators.uploads import has_workbook_name, inspect_workbooks
+from ticketmill.schemas import UPLOAD_KEY
 from ticketmill.session import run_together, scratch_space
 from ticketmill.sources.department_map import read_departments
 from ticketmill.sources.uploads import read_latest_upload, read_uploads
@@ -19,18 +20,42 @@ from ticketmill.sources.warehouse import Warehouse
 from ticketmill.sources.workbooks import decode_workbooks
 
 
-def load_latest_upload(upload_folder: str, department_map: str, warehouse: Warehouse) -> None:
+def load_latest_upload(
+    upload_folder: str, department_map: str, warehouse: Warehouse, *, skip_rows: int = 0
+) -> None:
     """The upload handler: load the newest file. If it is unsound, no older file is tried."""
-    spark = warehouse.spark
-    departments = read_departments(spark, department_map)
-    load_workbooks(read_latest_upload(spark, upload_folder), departments, warehouse)
+    newest = read_latest_upload(warehouse.spark, upload_folder)
+    departments = read_departments(warehouse.spark, department_map)
+    load_workbooks(newest, departments, warehouse, skip_rows=skip_rows)
 
 
-def load_upload_folder(upload_folder: str, department_map: str, warehouse: Warehouse) -> None:
+def load_upload_folder(
+    upload_folder: str, department_map: str, warehouse: Warehouse, *, skip_rows: int = 0
+) -> None:
     """The backfill: load every file, with the same result as loading them one by one."""
+    files = read_uploads(warehouse.spark, upload_folder)
+    departments = read_departments(warehouse.spark, department_map)
+    load_workbooks(files, departments, warehouse, rewrite=True, skip_rows=skip_rows)
+
+
+def load_overwritten_uploads(upload_folder: str, department_map: str, warehouse: Warehouse) -> None:
+    """Load what a file stream misses: corrections under a known path, and files without bytes."""
     spark = warehouse.spark
-    departments = read_departments(spark, department_map)
-    load_workbooks(read_uploads(spark, upload_folder), departments, warehouse, rewrite=True)
+    seen = reports.union_all(warehouse.loaded_uploads.read(), warehouse.rejected_uploads.read())
+    known_paths = seen.select("file_path", F.lit(True).alias("is_known")).distinct()
+    with scratch_space(spark) as scratch:
+        missed = scratch.save(
+            read_uploads(spark, upload_folder)
+            .join(seen, list(UPLOAD_KEY), "anti")
+            .join(known_paths, "file_path", "left")
+            .where(F.col("is_known") | (F.col("file_size") == 0))
+            .select(*UPLOAD_KEY)
+        )
+        (earliest,) = missed.agg(F.min("modified_at")).first()
+        if earliest:
+            recent = read_uploads(spark, upload_folder, since=earliest)
+            files = recent.join(missed, list(UPLOAD_KEY), "semi")
+            load_workbooks(files, read_departments(spark, department_map), warehouse)
 
 
 def decode_uploads(files: DataFrame) -> DataFrame:
@@ -64,19 +89,20 @@ def load_grids(
 ) -> None:
     """Load the sound uploads of a cell grid and set the others aside."""
     with scratch_space(warehouse.spark) as scratch:
-        uploads = scratch.save(grids.inspect_grids(grid, skip_rows=skip_rows))
-        _load_inspected(grid, uploads.withColumn("error", F.lit(None)), departments, warehouse, rewrite)
+        inspected = scratch.save(grids.inspect_grids(grid, skip_rows=skip_rows))
+        _load_inspected(grid, inspected, departments, warehouse, rewrite)
 
 
 def load_report_rows(
     rows: DataFrame, departments: DataFrame, warehouse: Warehouse, *, rewrite: bool = False
 ) -> None:
     """Load report rows of all three kinds into both summary tables."""
+    incidents = reports.incident_fact(rows, departments)
     run_together(
         warehouse.spark,
         lambda: quarantine(rows, warehouse),
         lambda: warehouse.raised.upsert(reports.raised_daily(rows), rewrite=rewrite),
-        lambda: warehouse.incidents.upsert(reports.incident_fact(rows, departments), rewrite=rewrite),
+        lambda: warehouse.incidents.upsert(incidents, rewrite=rewrite),
     )
 
 
@@ -84,10 +110,11 @@ def load_incidents(
     rows: DataFrame, departments: DataFrame, warehouse: Warehouse, *, rewrite: bool = False
 ) -> None:
     """Load closed and backlog rows into the incident table."""
+    incidents = reports.incident_fact(rows, departments)
     run_together(
         warehouse.spark,
         lambda: quarantine(rows, warehouse),
-        lambda: warehouse.incidents.upsert(reports.incident_fact(rows, departments), rewrite=rewrite),
+        lambda: warehouse.incidents.upsert(incidents, rewrite=rewrite),
     )
 
 
@@ -105,12 +132,22 @@ def quarantine(rows: DataFrame, warehouse: Warehouse) -> None:
     warehouse.rejected_rows.upsert(reports.rejected_rows(rows))
 
 
+def set_aside(uploads: DataFrame, warehouse: Warehouse) -> None:
+    """Keep the inspected uploads that have a problem. Only workbooks come with an ``error``."""
+    rejected = uploads.where(F.col("problem").isNotNull())
+    if "error" not in rejected.columns:
+        rejected = rejected.withColumn("error", F.lit(None))
+    warehouse.rejected_uploads.upsert(rejected)
+
+
 def _load_inspected(
     grid: DataFrame, uploads: DataFrame, departments: DataFrame, warehouse: Warehouse, rewrite: bool
 ) -> None:
     rows = grids.report_rows(grid, uploads)
     run_together(
         warehouse.spark,
-        lambda: warehouse.rejected_uploads.upsert(uploads.where(F.col("problem").isNotNull())),
+        lambda: set_aside(uploads, warehouse),
         lambda: load_report_rows(rows, departments, warehouse, rewrite=rewrite),
     )
+    # This goes last, so that an upload is only listed once all its rows are in.
+    warehouse.loaded_uploads.upsert(uploads.where(F.col("problem").isNull()))

@@ -33,6 +33,13 @@ class WorkbookSummaries:
     raised: DataFrame
     rejected: DataFrame
 
+    def write(self, folder: str) -> None:
+        """Write the overview, both summaries and the rejected rows as tables in a new folder."""
+        self.overview().write.parquet(f"{folder}/overview")
+        self.incidents.write.parquet(f"{folder}/incidents")
+        self.raised.write.parquet(f"{folder}/raised")
+        self.rejected.write.parquet(f"{folder}/rejected")
+
     def overview(self) -> DataFrame:
         """One row of counts per file; the counts are null if the file has a problem."""
         contributions = [
@@ -75,7 +82,7 @@ def summarise_workbooks(files: DataFrame, departments: DataFrame) -> WorkbookSum
 def summarise_paths(
     spark: SparkSession, paths: Sequence[str], department_map: str
 ) -> WorkbookSummaries:
-    """Summarise the workbooks at ``paths``. One that does not exist has the problem ``not_found``."""
+    """Summarise the workbooks at ``paths``. An absent one has the problem ``not_found``."""
     found = {path: Location(spark, path).exists() for path in paths}
     files = read_uploads(spark, [path for path in found if found[path]])
     summaries = summarise_workbooks(files, read_departments(spark, department_map))

@@ -31,17 +31,19 @@ def raised_forecast(
         "weeks_ago", F.floor((F.datediff(start, "clean_date") - 1) / 7)
     )
     weighted = F.col("total_raised") * F.pow(F.lit(decay), "weeks_ago")
+    weekday = F.weekday("clean_date")
     by_weekday = F.array(
-        *[default_zero(F.sum(F.when(F.weekday("clean_date") == day, weighted))) for day in _WEEKDAYS]
+        *[default_zero(F.sum(F.when(weekday == day, weighted))) for day in _WEEKDAYS]
     )
     rhythm = F.struct(by_weekday.alias("by_weekday"), F.sum(weighted).alias("total"))
     weeks = F.greatest(F.max("weeks_ago") + 1, F.lit(_MIN_HISTORY_WEEKS))
     level = F.sum(weighted) * (1 - decay) / (1 - F.pow(F.lit(decay), weeks))
 
-    weekday = F.weekday("clean_date")
     own, common = F.col("own"), F.col("common")
     common_share = default_zero(F.try_divide(common["by_weekday"][weekday], common["total"]))
-    share = (own["by_weekday"][weekday] + common_share * _RHYTHM_PRIOR) / (own["total"] + _RHYTHM_PRIOR)
+    share = (own["by_weekday"][weekday] + common_share * _RHYTHM_PRIOR) / (
+        own["total"] + _RHYTHM_PRIOR
+    )
     end = F.lit(first_day + timedelta(days=days - 1))
     return (
         past.groupBy(GROUP)
@@ -50,5 +52,10 @@ def raised_forecast(
         .withColumn("common", past.agg(rhythm).scalar())
         .select(*RAISED_KEY, (F.col("level") * share).alias("forecast_raised"))
         .join(raised.where(F.col("clean_date").between(start, end)), list(RAISED_KEY), "left")
-        .select(GROUP, "clean_date", default_zero("total_raised").alias("actual_raised"), "forecast_raised")
+        .select(
+            GROUP,
+            "clean_date",
+            default_zero("total_raised").alias("actual_raised"),
+            "forecast_raised",
+        )
     )

@@ -99,7 +99,9 @@ def _fit_and_predict(
     # once anyone has used an Observation there. A session of its own is safe from that.
     with scratch_space(past.sparkSession.newSession()) as scratch:
         # Tickets that look alike are fitted as one weighted example.
-        examples = scratch.save(past.where("label IS NOT NULL").groupBy(*attributes, "label").count())
+        examples = scratch.save(
+            past.where("label IS NOT NULL").groupBy(*attributes, "label").count()
+        )
         tickets = examples.agg(F.sum("count")).first()[0]
         if not tickets:
             return new.withColumn("estimate", F.lit(None).cast("double"))

@@ -33,7 +33,9 @@ def ticket_themes(raised_rows: DataFrame, min_tickets: int = 5) -> DataFrame:
         .select("phrase", "support", F.col("phrase").alias("theme"))
     )
     candidates = phrases.join(themes, "phrase", "left").where("is_first OR theme IS NOT NULL")
-    chosen = first_per_key(candidates, ["incident_code"], {"support": DESCENDING, "theme": ASCENDING})
+    chosen = first_per_key(
+        candidates, ["incident_code"], {"support": DESCENDING, "theme": ASCENDING}
+    )
     return chosen.select("incident_code", "month_year", "inc_type", "theme")
 
 
@@ -86,7 +88,9 @@ def _phrases(tickets: DataFrame) -> DataFrame:
         )"""
 
     def variants(phrase):
-        shortened = [F.regexp_replace(phrase, end, "") for end in (r"^\S+ (?=\S+ )", r"(?<= \S{1,99}) \S+$")]
+        shortened = [
+            F.regexp_replace(phrase, end, "") for end in (r"^\S+ (?=\S+ )", r"(?<= \S{1,99}) \S+$")
+        ]
         return F.array(phrase, *shortened)
 
     return (

@@ -39,9 +39,9 @@ def suggest_teams(closed_rows: DataFrame, split: datetime, suggestions: int = 3)
         F.array(*[F.concat(F.lit(f"{name}="), name) for name in _ROUTING_FIELDS])
     )
     terms = F.concat(_description_terms(), F.flatten(F.array_repeat(fields, _FIELD_WEIGHT)))
-    return _rank_labels(closed_rows, "support_group", terms, split).select(
-        "incident_code", "support_group", F.slice("ranking", 1, suggestions).alias("suggested_groups")
-    )
+    ranked = _rank_labels(closed_rows, "support_group", terms, split)
+    suggested = F.slice("ranking", 1, suggestions).alias("suggested_groups")
+    return ranked.select("incident_code", "support_group", suggested)
 
 
 def _description_terms() -> Column:
@@ -65,7 +65,9 @@ def _rank_labels(rows: DataFrame, label: str, terms: Column, split: datetime) ->
     if not labels:
         return others.withColumn("ranking", F.array().cast("array<string>"))
     if len(labels) > _MAX_LABELS:
-        raise ValueError(f"{label} has over {_MAX_LABELS} values, too many to be a list of classes.")
+        raise ValueError(
+            f"{label} has over {_MAX_LABELS} values, too many to be a list of classes."
+        )
     # With no terms at all, the labels are ranked by how common they are.
     vocabulary = vocabulary[: _MAX_WEIGHTS // len(labels)] or [""]
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")

@@ -82,7 +82,9 @@ def recurring_incidents(raised_rows: DataFrame, within_hours: int = 168) -> Data
     repeats = (
         tickets.groupBy(*_FAULT, "minute")
         .count()
-        .withColumn("block", F.explode(F.sequence(own_block, F.floor((minute + reach) / block_minutes))))
+        .withColumn(
+            "block", F.explode(F.sequence(own_block, F.floor((minute + reach) / block_minutes)))
+        )
         .withColumns(
             {
                 "forerunners": until(1) - until(reach + 1),

@@ -110,8 +110,9 @@ def closed_by_outcome(incidents: DataFrame, requests: Requests) -> DataFrame:
         "timed": F.count("time_to_resolution"),
         "hours": F.sum("time_to_resolution"),
     }
+    closed = incidents.where(is_closed())
     return summarise_for_requests(
-        incidents.where(is_closed()), requests, "month_year_closed", ["priority", "sla_met"], measures
+        closed, requests, "month_year_closed", ["priority", "sla_met"], measures
     )
 
 
@@ -257,22 +258,28 @@ def breakdown_lines(
     members = incidents.select("*", F.inline(F.array(*memberships)))
     daily = _opened(members, requests, "clean_date", "breakdown", "name", "ranked")
     ranked = {name: F.sum(F.when(F.col("ranked"), F.col(name))) for name in INCIDENT_COUNTS}
-    chart = Window.partitionBy("request_id", "breakdown")
-    buckets = F.flatten(F.collect_list(F.col("points.x")).over(chart))
-    return (
+    chart = ["request_id", "breakdown"]
+    # All lines added together make one more, without a name, whose points are the chart's axis.
+    lines = (
         calendar_bucket(daily, calendar)
-        .groupBy("request_id", "breakdown", "name", F.col("bucket_date").alias("x"))
+        .withColumnRenamed("bucket_date", "x")
+        .groupingSets([[*chart, "x", "name"], [*chart, "x"]], *chart, "x", "name")
         .agg(F.sum("total_incidents").alias("y"), *named(ranked))
-        .repartition("request_id", "breakdown")
-        .groupBy("request_id", "breakdown", "name")
+        .repartition(*chart)
+        .groupBy(*chart, "name")
         .agg(F.collect_list(F.struct("x", "y")).alias("points"), *sums(*INCIDENT_COUNTS))
-        .withColumn("axis", F.sort_array(F.array_distinct(buckets)))
+    )
+    dates = F.sort_array("points.x")
+    axis = F.struct(dates.alias("dates"), F.transform(dates, format_label).alias("labels"))
+    shared_axis = F.any_value(F.when(F.col("name").isNull(), axis), True)
+    return (
+        lines.withColumn("axis", shared_axis.over(Window.partitionBy(*chart)))
+        .where(F.col("name").isNotNull())
         .select(
-            "request_id",
-            "breakdown",
+            *chart,
             "name",
-            F.transform("axis", format_label).alias("clean_date"),
-            zero_filled("points", "axis").alias("counts"),
+            F.col("axis.labels").alias("clean_date"),
+            zero_filled("points", "axis.dates").alias("counts"),
             *INCIDENT_COUNTS,
         )
     )

@@ -1,80 +1,89 @@
-"""Graph algorithms as sequences of joins.
+"""Graph algorithms as sequences of joins. Nodes are text.
 
-Both need a number of passes that is logarithmic in the longest path, and each pass works only on
-what is still unsettled. Passes are saved to shared storage, which keeps plans short and lets the
-work survive lost executors. Neighbours are aggregated and never listed, so a node may have any
+Tasks first settle what they can see of the graph, and joins settle what spans tasks. At worst the
+number of passes is logarithmic in the longest path, and each works only on what is still open.
+Passes are saved to shared storage, which keeps plans short and lets the work survive lost
+executors. Edges are dealt out by both ends and neighbours are never listed, so a node may have any
 degree.
 """
 
-import itertools
+import functools
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketmill.operators import subgraphs
 from ticketmill.operators.reports import union_all
 from ticketmill.session import Scratch
 
+cloudpickle.register_pickle_by_value(subgraphs)
 
-def chain_roots(links: DataFrame) -> DataFrame:
+# How many edges a task holds in memory at once.
+EDGES_PER_BLOCK = 1_000_000
+
+
+def chain_roots(links: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """Follow ``node`` to ``parent`` links to the ``root`` that has no parent, counting ``hops``.
 
     A node has one link at most. Root and hops are null if the chain runs into a loop.
 
-    Each pass doubles the distance covered (pointer jumping). A finite chain has a node at every
-    depth up to its own, so a pass that settles no node leaves nothing but loops.
+    Each pass doubles the distance covered (pointer jumping). Of a finite chain's open nodes, the
+    one nearest the root always settles, so a pass that settles none leaves nothing but loops.
     """
     scratch = Scratch(links.sparkSession)
-    pending = scratch.save(
-        links.selectExpr("node", "parent", "parent AS root", "1L AS hops", "false AS settled")
+    followed = _in_ranges(scratch.save(links), "node", "parent").mapInArrow(
+        functools.partial(subgraphs.follow_links, limit=edges_per_block),
+        "node string, parent string, root string, hops long",
     )
+    pending = scratch.save(followed.withColumn("settled", F.lit(False)))
     settled: list[DataFrame] = []
     while True:
-        ahead = union_all(pending, *settled).selectExpr(
-            "node AS root", "root AS next_root", "hops AS next_hops", "settled AS next_settled"
-        )
-        jumped = pending.join(ahead, "root", "left").selectExpr(
-            "node",
-            "parent",
-            "coalesce(next_root, root) AS root",
-            "hops + coalesce(next_hops, 0) AS hops",
-            "coalesce(next_settled, true) AS settled",
-        )
-        state = scratch.save(jumped)
+        state = scratch.save(_jump(pending, union_all(pending, *settled)))
         any_settled, all_settled = state.agg(F.max("settled"), F.min("settled")).first()
         if all_settled or not any_settled:
-            return union_all(state, *settled).selectExpr(
-                "node", "parent", "IF(settled, root, NULL) AS root", "IF(settled, hops, NULL) AS hops"
-            )
+            ends = [F.when(F.col("settled"), F.col(name)).alias(name) for name in ("root", "hops")]
+            return union_all(state, *settled).select("node", "parent", *ends)
         settled.append(state.where("settled"))
         pending = state.where("NOT settled")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """Give every ``node`` of the undirected edges ``(a, b)`` a ``component``: one of its members.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into whichever of
-    itself and its neighbours hashes lowest, and the merged graph is treated likewise until it has
-    no edges. The hash changes with each pass but is fixed, so results are repeatable. The merges
-    are then composed from the last and smallest to the first.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the one that
+    hashes lowest of those it is seen to be connected to, and the merged graph is treated likewise
+    until it has no edges. The merges are then composed from the last and smallest to the first.
     """
     scratch = Scratch(edges.sparkSession)
     merges: list[DataFrame] = []
-    for seed in itertools.count():
-        edges = scratch.save(_simple_edges(edges))
-        if merges and edges.isEmpty():
-            break
-        lower = F.least(*[F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab"])
-        merge = scratch.save(
-            edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("lower"))
-            .groupBy("node")
-            .agg(F.min("lower")["node"].alias("component"))
-        )
+    edges = scratch.save(_simple_edges(edges))
+    while not merges or not edges.isEmpty():
+        merge = scratch.save(_contraction(edges, len(merges), edges_per_block))
         merges.append(merge)
-        edges = _relabel(_relabel(edges, "a", merge), "b", merge)
+        edges = scratch.save(_simple_edges(_relabel(_relabel(edges, "a", merge), "b", merge)))
     components = merges.pop()
     for merge in reversed(merges):
-        components = _relabel(merge, "component", components)
-    return scratch.save(components)
+        components = scratch.save(_relabel(merge, "component", components))
+    return components
+
+
+def _in_ranges(edges: DataFrame, *ends: str) -> DataFrame:
+    return edges.select(*ends).repartitionByRange(*ends).sortWithinPartitions(*ends)
+
+
+def _jump(pending: DataFrame, known: DataFrame) -> DataFrame:
+    """Move each ``root`` on to where its own chain has got. One that has no link is final."""
+    ahead = known.selectExpr(
+        "node AS root", "root AS next_root", "hops AS next_hops", "settled AS next_settled"
+    )
+    return pending.join(ahead, "root", "left").selectExpr(
+        "node",
+        "parent",
+        "coalesce(next_root, root) AS root",
+        "hops + coalesce(next_hops, 0) AS hops",
+        "coalesce(next_settled, true) AS settled",
+    )
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
@@ -82,6 +91,21 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     return ends.where(F.col("a") != F.col("b")).distinct()
 
 
+def _contraction(edges: DataFrame, seed: int, edges_per_block: int) -> DataFrame:
+    """The ``component`` into which each ``node`` merges in one pass."""
+    ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in "ab"}
+    return (
+        _in_ranges(edges, "a", "b")
+        .withColumns(ranks)
+        .mapInArrow(
+            functools.partial(subgraphs.elect_leaders, limit=edges_per_block),
+            "node string, leader string, rank long",
+        )
+        .groupBy("node")
+        .agg(F.min(F.struct("rank", "leader"))["leader"].alias("component"))
+    )
+
+
 def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by what they were merged into, if anything."""
     renaming = merge.select(F.col("node").alias(column), F.col("component").alias("merged"))

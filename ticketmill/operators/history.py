@@ -19,6 +19,12 @@ from ticketmill.session import materialize
 TRACKED_COLUMNS = ("backlog_indicator", "priority", "support_group", "inc_type")
 
 
+def states_over_time(rows: DataFrame) -> DataFrame:
+    """The closed or backlog row that counts for each incident at each upload time, scored."""
+    scored = reports.scored_incidents(rows)
+    return first_per_key(scored, ["incident_code", "modified_at"], LATEST_STATE)
+
+
 def upsert_change_log(fact: DataFrame, stored: DataFrame) -> DataFrame:
     """Per upload, how many incidents it inserted, closed, reopened, corrected or left unchanged.
 
@@ -51,7 +57,7 @@ def incident_history(rows: DataFrame) -> DataFrame:
     timeline = Window.partitionBy("incident_code").orderBy("modified_at")
     state = F.struct(*TRACKED_COLUMNS)
     return (
-        _states_over_time(rows)
+        states_over_time(rows)
         .withColumn("changed", ~state.eqNullSafe(F.lag(state).over(timeline)))
         .where("changed")
         .select(
@@ -71,7 +77,7 @@ def sla_as_reported(rows: DataFrame) -> DataFrame:
     is. Running sums of those steps give every past state from one pass over the rows.
     """
     timeline = Window.partitionBy("incident_code").orderBy("modified_at")
-    versions = _states_over_time(rows).select(
+    versions = states_over_time(rows).select(
         "modified_at",
         F.lead("modified_at").over(timeline).alias("replaced_at"),
         F.when(is_closed(), F.col("month_year_closed")).alias("month_year_closed"),
@@ -114,7 +120,9 @@ def sla_as_reported(rows: DataFrame) -> DataFrame:
 
 def reverted_closures(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Incidents once reported or stored as closed whose latest report has them in the backlog."""
-    scored = reports.scored_incidents(rows).select("incident_code", "backlog_indicator", *UPLOAD_KEY)
+    scored = reports.scored_incidents(rows).select(
+        "incident_code", "backlog_indicator", *UPLOAD_KEY
+    )
     once_closed = stored.where(is_closed()).select("incident_code", "backlog_indicator")
     order = {name: way for name, way in LATEST_STATE.items() if name != "row_no"}
     # At most two rows per code remain: its latest closed one and its latest backlog one.
@@ -125,7 +133,9 @@ def reverted_closures(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return (
         latest.withColumn("overruled", F.lead(F.struct("modified_at")).over(newest_first))
         .where(is_backlog() & F.col("overruled").isNotNull())
-        .select("incident_code", *UPLOAD_KEY, F.col("overruled.modified_at").alias("last_closed_upload"))
+        .select(
+            "incident_code", *UPLOAD_KEY, F.col("overruled.modified_at").alias("last_closed_upload")
+        )
     )
 
 
@@ -142,12 +152,6 @@ def raised_restatements(daily: DataFrame, stored: DataFrame) -> DataFrame:
     ).where(F.col("previous_total") != F.col("new_total"))
 
 
-def _states_over_time(rows: DataFrame) -> DataFrame:
-    """The row that counts for each incident at each upload time."""
-    scored = reports.scored_incidents(rows)
-    return first_per_key(scored, ["incident_code", "modified_at"], LATEST_STATE)
-
-
 def _in_force_at(periods: DataFrame, times: DataFrame) -> DataFrame:
     """Pair each period, ``since`` up to ``until``, with the ``as_of`` times inside it.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.operators.graphs import chain_roots, connected_components
+from ticketmill.operators.joins import join_summary
 from ticketmill.operators.precedence import latest_tickets
 
 # An incident code, and the phrase with which a desk closes a ticket as a duplicate of one.
@@ -33,6 +34,6 @@ def related_incident_clusters(rows: DataFrame) -> DataFrame:
     clusters = members.groupBy("component").agg(
         F.min("node").alias("cluster_code"), F.count("*").alias("cluster_size")
     )
-    return members.join(clusters, "component").select(
+    return join_summary(members, clusters, ["component"]).select(
         F.col("node").alias("incident_code"), "cluster_code", "cluster_size"
     )

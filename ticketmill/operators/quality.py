@@ -132,9 +132,8 @@ def vanished_backlog(rows: DataFrame) -> DataFrame:
         .select("incident_code")
         .distinct()
     )
-    listings = first_per_key(
-        backlog.where(F.col("incident_code").isNotNull()), ["incident_code", *UPLOAD_KEY], LATEST_ROW
-    )
+    coded = backlog.where(F.col("incident_code").isNotNull())
+    listings = first_per_key(coded, ["incident_code", *UPLOAD_KEY], LATEST_ROW)
     recency = F.struct(latest_report - F.col("modified_at"), "file_path")
     return (
         listings.join(accounted_for, "incident_code", "anti")

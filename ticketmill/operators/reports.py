@@ -18,6 +18,10 @@ from ticketmill.operators.departments import lookup_department
 from ticketmill.policy import RAISED
 from ticketmill.schemas import GROUP, INCIDENTS, ORIGIN, RAISED_ROLLUP, UPLOAD_KEY
 
+# The columns of a report row on which each summary depends.
+RAISED_INPUTS = ("sheet_kind", *UPLOAD_KEY, "incident_code", GROUP, "creation_tstamp", "priority")
+INCIDENT_INPUTS = (*RAISED_INPUTS, "row_no", "resolution_tstamp", "inc_type", "client_dept")
+
 
 def union_all(*parts: DataFrame) -> DataFrame:
     """All rows of ``parts``, repeats included. Columns that a part lacks are null."""
@@ -35,11 +39,13 @@ def union_sheets(sheets: Mapping[str, DataFrame]) -> DataFrame:
     return rows if RAISED in sheets else rows.withColumn("urgency", F.lit(None).cast("string"))
 
 
-def with_parsed_times(rows: DataFrame) -> DataFrame:
-    """Replace the two time texts by times, null where they are not valid."""
-    return rows.withColumns(
-        {name: parse_timestamp(name) for name in ("creation_tstamp", "resolution_tstamp")}
-    )
+def with_required(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Set a column to a costly ``value`` and keep the rows in which it is not null.
+
+    Spark would copy the expression into the filter and compute it twice. It never moves a filter
+    below the generator that makes its column.
+    """
+    return rows.withColumn(name, F.explode(F.array(value))).where(F.col(name).isNotNull())
 
 
 def scored_incidents(rows: DataFrame) -> DataFrame:
@@ -52,8 +58,8 @@ def scored_incidents(rows: DataFrame) -> DataFrame:
         ~_is_raised() & F.col("incident_code").isNotNull() & is_known_priority("priority")
     )
     return (
-        with_parsed_times(candidates)
-        .where(F.col("creation_tstamp").isNotNull())
+        with_required(candidates, "creation_tstamp", parse_timestamp("creation_tstamp"))
+        .withColumn("resolution_tstamp", parse_timestamp("resolution_tstamp"))
         .withColumnRenamed("sheet_kind", "backlog_indicator")
         .withColumns(
             {
@@ -76,10 +82,8 @@ def incident_fact(rows: DataFrame, departments: DataFrame) -> DataFrame:
 
 def countable_raised(rows: DataFrame) -> DataFrame:
     """The raised rows that have a customer group and a valid creation day, ``clean_date``."""
-    dated = rows.where(_is_raised()).withColumn(
-        "clean_date", day_of(parse_timestamp("creation_tstamp"))
-    )
-    return dated.where(F.col(GROUP).isNotNull() & F.col("clean_date").isNotNull())
+    grouped = rows.where(_is_raised() & F.col(GROUP).isNotNull())
+    return with_required(grouped, "clean_date", day_of(parse_timestamp("creation_tstamp")))
 
 
 def raised_daily(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ with month starts, so a mid-month start leaves that month out and a mid-month en
 A request with a missing or malformed part matches nothing and affects no other request.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -29,6 +30,12 @@ class Request:
         if isinstance(self.customer_groups, str):
             raise TypeError("customer_groups is a list of names, not one name")
 
+    @classmethod
+    def from_json(cls, body: str) -> "Request":
+        """The request in the form that the front end posts it."""
+        values = json.loads(body)
+        return cls(*map(values.get, ("start_date", "end_date", "customer_group", "granularity")))
+
     def in_months(self, month_column: str) -> Column:
         """Whether a month lies within the bounds, both included."""
         bounds = [parse_iso_date(_text(bound)) for bound in (self.start_date, self.end_date)]

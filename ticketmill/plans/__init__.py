@@ -1,8 +1,8 @@
 """Ready-made queries over a folder of tables.
 
 Each query is a function ``(spark, data_dir) -> DataFrame``, where ``data_dir`` holds the tables of
-:data:`ticketmill.schemas.TABLES` as ``<name>.parquet``. Queries never change ``data_dir``: those
-that load reports write to a scratch warehouse in the session's checkpoint folder.
+:data:`ticketmill.schemas.TABLES` as ``<name>.parquet``. Queries never change ``data_dir``. Those
+that write tables put them in ``warehouse_dir``, or else in the session's checkpoint folder.
 
 The ``*_sql`` module beside each group of queries states the same results independently in DuckDB
 SQL. The tests compare the two.

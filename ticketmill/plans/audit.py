@@ -5,19 +5,23 @@ from pyspark.sql import DataFrame, SparkSession
 from ticketmill.jobs.maintain import rebuild_history
 from ticketmill.operators import history, quality
 from ticketmill.plans.ingest import incident_fact, raised_daily
-from ticketmill.plans.inputs import departments, scratch_warehouse, stored_incidents, stored_raised
+from ticketmill.plans.inputs import departments, open_warehouse, stored_incidents, stored_raised
 from ticketmill.policy import BACKLOG, CLOSED
 from ticketmill.sources.tables import read_report_rows, read_table, read_tables
 
 
 def upsert_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many incidents each upload inserted, closed, reopened, corrected or left unchanged."""
-    return history.upsert_change_log(incident_fact(spark, data_dir), stored_incidents(spark, data_dir))
+    return history.upsert_change_log(
+        incident_fact(spark, data_dir), stored_incidents(spark, data_dir)
+    )
 
 
-def incident_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_history(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Write and return each incident's versions of state, priority, team and cause."""
-    warehouse = scratch_warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     rebuild_history(read_report_rows(spark, data_dir, CLOSED, BACKLOG), warehouse)
     return warehouse.history.read()
 
@@ -35,7 +39,9 @@ def reverted_closures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raised_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily raised counts that a later upload replaced with a different number."""
-    return history.raised_restatements(raised_daily(spark, data_dir), stored_raised(spark, data_dir))
+    return history.raised_restatements(
+        raised_daily(spark, data_dir), stored_raised(spark, data_dir)
+    )
 
 
 def sheet_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,12 +56,16 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raised_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the dashboard's headline counts and its breakdowns disagree."""
-    return quality.raised_reconciliation(stored_raised(spark, data_dir), stored_incidents(spark, data_dir))
+    return quality.raised_reconciliation(
+        stored_raised(spark, data_dir), stored_incidents(spark, data_dir)
+    )
 
 
 def untracked_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets raised but never followed up, or followed up without having been raised."""
-    return quality.untracked_incidents(read_report_rows(spark, data_dir), stored_incidents(spark, data_dir))
+    return quality.untracked_incidents(
+        read_report_rows(spark, data_dir), stored_incidents(spark, data_dir)
+    )
 
 
 def vanished_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

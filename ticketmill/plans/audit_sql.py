@@ -27,9 +27,7 @@ UPSERT_CHANGE_LOG = f"""
 INCIDENT_HISTORY = f"""
     WITH reported AS (
         SELECT *, [backlog_indicator, priority, support_group, inc_type] AS tracked
-        FROM {shared.scored()}
-        QUALIFY row_number() OVER (
-            PARTITION BY incident_code, modified_at ORDER BY {shared.LATEST_STATE}) = 1),
+        FROM {shared.STATES}),
     changes AS (
         SELECT * FROM reported
         QUALIFY tracked IS DISTINCT FROM
@@ -110,7 +108,8 @@ RAISED_RECONCILIATION = """
     FULL JOIN (
         SELECT month_year_opened, customer_company_group, count(*) AS n
         FROM stored_incidents GROUP BY ALL) i
-        ON r.month_year = i.month_year_opened AND r.customer_company_group = i.customer_company_group
+        ON r.month_year = i.month_year_opened
+            AND r.customer_company_group = i.customer_company_group
     WHERE difference <> 0"""
 
 UNTRACKED_INCIDENTS = f"""
@@ -151,6 +150,7 @@ CALENDAR_GAPS = """
     SELECT cal_date, date_trunc('week', cal_date)::DATE AS week_date,
         date_trunc('month', cal_date)::DATE AS month_date,
         (SELECT count(*) FROM stored_incidents WHERE clean_date = cal_date) AS incidents,
-        (SELECT coalesce(sum(total_raised), 0)::BIGINT FROM stored_raised WHERE clean_date = cal_date)
+        (SELECT coalesce(sum(total_raised), 0)::BIGINT FROM stored_raised
+            WHERE clean_date = cal_date)
             AS total_raised
     FROM days ANTI JOIN calendar_table USING (cal_date)"""

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketmill.operators import charts, payload
+from ticketmill.jobs.load import load_report_rows
+from ticketmill.operators import charts, comparison, payload
 from ticketmill.operators.charts import CAUSE, DEPARTMENT
 from ticketmill.operators.requests import Request
-from ticketmill.sources.tables import read_table, read_tables
+from ticketmill.plans.inputs import departments, open_warehouse
+from ticketmill.sources.tables import read_report_rows, read_table, read_tables
 
 EXAMPLE_REQUEST = Request(
     "2021-10-01", "2022-03-01", ("GRUPO ALVORETH", "BRISQUENA CARGA", "O'DRAVEK HANDLING"), "week"
@@ -86,6 +88,23 @@ def dashboard_response_json(
     return payload.result_bodies(results).drop("request_id")
 
 
+def dashboard_after_load(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """From end to end: load all sheet rows, then answer every saved request from the warehouse."""
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
+    load_report_rows(read_report_rows(spark, data_dir), departments(spark, data_dir), warehouse)
+    raised, incidents = warehouse.raised.read(), warehouse.incidents.read()
+    requests = read_table(spark, data_dir, "dashboard_requests")
+    return payload.dashboard_payload(raised, incidents, requests, _calendar(spark, data_dir))
+
+
+def period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved request's volume, compliance and mean hours beside those of the period before."""
+    tables = read_tables(spark, data_dir, "stored_raised", "stored_incidents", "dashboard_requests")
+    return comparison.period_comparison(*tables)
+
+
 def _raised_and_requests(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "stored_raised", "dashboard_requests")
 

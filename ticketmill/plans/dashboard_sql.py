@@ -7,6 +7,9 @@ from ticketmill.plans.shared_sql import (
     REQUESTED_CLOSED,
     REQUESTED_OPENED,
     REQUESTED_RAISED,
+    loaded_incidents,
+    loaded_raised,
+    valid_bound,
 )
 
 _DEPARTMENT = "coalesce(department_name, 'No Department Specified')"
@@ -149,3 +152,33 @@ DASHBOARD_PAYLOAD = f"""
         {_trend("cause_lines")} AS cause_raised_ts,
         {_listed("cause_ranking", _RANKED)} AS cause_raised_total
     FROM dashboard_requests r"""
+
+DASHBOARD_AFTER_LOAD = f"""
+    WITH loaded_incidents AS ({loaded_incidents()}), loaded_raised AS ({loaded_raised()})
+    SELECT * FROM ({DASHBOARD_PAYLOAD.replace("stored_", "loaded_")})"""
+
+
+def _period_figures(prefix: str, first: str, last: str) -> str:
+    def of(table: str, month: str, measure: str) -> str:
+        return f"""(
+            SELECT {measure} FROM {table}
+            WHERE list_contains(customer_group, customer_company_group)
+                AND year({month}) * 12 + month({month}) BETWEEN {first} AND {last})"""
+
+    raised = ("stored_raised", "month_year")
+    closed = ("(FROM stored_incidents WHERE backlog_indicator = 'closed')", "month_year_closed")
+    return f"""
+        {of(*raised, "coalesce(sum(total_raised), 0)::BIGINT")} AS {prefix}total_raised,
+        {of(*closed, "count(*)")} AS {prefix}closed_incidents,
+        {of(*closed, "100 * avg((sla_met IS TRUE)::INTEGER)")} AS {prefix}met_pct,
+        {of(*closed, "avg(time_to_resolution)")} AS {prefix}mttr"""
+
+
+PERIOD_COMPARISON = f"""
+    SELECT request_id, {_period_figures("", "first_no", "last_no")},
+        {_period_figures("previous_", "2 * first_no - last_no - 1", "first_no - 1")}
+    FROM (
+        SELECT *, {valid_bound("start_date")} AS starts, {valid_bound("end_date")} AS ends,
+            year(starts) * 12 + month(starts) + (day(starts) > 1)::INTEGER AS first_no,
+            year(ends) * 12 + month(ends) AS last_no
+        FROM dashboard_requests)"""

@@ -5,7 +5,6 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketmill.functions.measures import default_zero
 from ticketmill.jobs import load, maintain, publish
 from ticketmill.jobs.summarise import summarise_workbooks
 from ticketmill.operators import grids, reports, uploads
@@ -13,13 +12,13 @@ from ticketmill.plans.inputs import (
     both_tables_by_day,
     departments,
     incident_table,
+    open_warehouse,
     raised_table,
-    scratch_warehouse,
     stored_incidents,
     stored_raised,
 )
 from ticketmill.policy import BACKLOG, CLOSED, RAISED
-from ticketmill.schemas import GROUP, ORIGIN
+from ticketmill.schemas import ORIGIN
 from ticketmill.session import Scratch, materialize
 from ticketmill.sources import text_export, workbooks
 from ticketmill.sources.database import Database, embedded_database
@@ -54,13 +53,17 @@ def upload_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.upload_inventory(read_table(spark, data_dir, "workbook_files"))
 
 
-def grid_incident_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def grid_incident_rows(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The data rows of the sheet grids, named by position.
 
-    Uploads with a flawed layout give no rows; :func:`skipped_grid_uploads` says which and why.
+    Uploads with a flawed layout give no rows. They go to ``rejected_uploads`` with their problem.
     """
     grid = read_table(spark, data_dir, "sheet_grids")
-    return grids.report_rows(grid, grids.inspect_grids(grid))
+    inspected = materialize(grids.inspect_grids(grid))
+    load.set_aside(inspected, open_warehouse(spark, data_dir, warehouse_dir))
+    return grids.report_rows(grid, inspected)
 
 
 def skipped_grid_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,98 +83,106 @@ def raised_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.raised_daily(read_report_rows(spark, data_dir, RAISED))
 
 
-def incident_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the report rows that cannot be loaded, and list each with its reason and origin."""
-    warehouse = scratch_warehouse(spark, data_dir)
+def incident_rejects(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Quarantine the report rows that cannot be loaded, each with its reason and origin."""
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     load.quarantine(read_report_rows(spark, data_dir), warehouse)
     rejected = warehouse.rejected_rows.read()
     return rejected.select("sheet_kind", *ORIGIN.names, "incident_code", "reason", "bad_value")
 
 
-def ingest_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_incidents(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Upsert all closed and backlog rows by incident code, and return the incident table."""
-    warehouse = scratch_warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     rows = read_report_rows(spark, data_dir, CLOSED, BACKLOG)
     load.load_incidents(rows, departments(spark, data_dir), warehouse, rewrite=True)
     return incident_table(warehouse)
 
 
-def ingest_raised(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_raised(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Upsert the daily counts of all raised rows, and return the rollup."""
-    warehouse = scratch_warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     load.load_raised(read_report_rows(spark, data_dir, RAISED), warehouse, rewrite=True)
     return raised_table(warehouse)
 
 
-def ingest_sheet_grids(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_sheet_grids(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Load the sheet grids into both tables, and return the two side by side per day and group."""
-    warehouse = scratch_warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     grid = read_table(spark, data_dir, "sheet_grids")
     load.load_grids(grid, departments(spark, data_dir), warehouse)
     return both_tables_by_day(warehouse)
 
 
-def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_workbooks(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Load every sound workbook into both tables, and return the incident table."""
-    warehouse = scratch_warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     files = read_table(spark, data_dir, "workbook_files")
     load.load_workbooks(files, departments(spark, data_dir), warehouse)
     return incident_table(warehouse)
 
 
-def ingest_latest_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_latest_workbook(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Load the newest upload, if it is sound, into both tables, and return the incident table."""
-    warehouse = scratch_warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     newest = uploads.only_latest_file(read_table(spark, data_dir, "workbook_files"))
     load.load_workbooks(newest, departments(spark, data_dir), warehouse)
     return incident_table(warehouse)
 
 
-def summarise_local_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each workbook strictly and count its two summaries, without loading anything."""
+def summarise_local_workbooks(
+    spark: SparkSession, data_dir: str, summary_dir: str | None = None
+) -> DataFrame:
+    """Check each workbook strictly and count its two summaries, without loading anything.
+
+    The summaries themselves are written to ``summary_dir``, if one is given.
+    """
     files = read_table(spark, data_dir, "workbook_files")
-    return summarise_workbooks(files, departments(spark, data_dir)).overview()
+    summaries = summarise_workbooks(files, departments(spark, data_dir))
+    if summary_dir:
+        summaries.write(summary_dir)
+    return summaries.overview()
 
 
-def department_remap(spark: SparkSession, data_dir: str) -> DataFrame:
+def department_remap(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Give all stored incidents their current department names, and list those that changed."""
-    return maintain.remap_departments(departments(spark, data_dir), scratch_warehouse(spark, data_dir))
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
+    return maintain.remap_departments(departments(spark, data_dir), warehouse)
 
 
-def incident_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_text_export(
+    spark: SparkSession, data_dir: str, export_dir: str | None = None
+) -> DataFrame:
     """Export the incident table as CSV, one folder per month, and read the export back."""
-    folder = Scratch(spark).path
+    folder = export_dir or Scratch(spark).path
     text_export.export_incidents(stored_incidents(spark, data_dir), folder)
     return text_export.read_export(spark, folder)
 
 
-def database_upsert(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+def database_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the stored tables and then the sheets into a database, and count what it holds.
 
-    The database is the given one, else the one in the session's ``spark.ticketmill.jdbc.*``
-    settings, else a throwaway embedded one, which needs a local session.
+    The database is the one in the session's ``spark.ticketmill.jdbc.*`` settings. Without them it
+    is a throwaway embedded one, which needs a local session.
     """
-    database = database or Database.from_session(spark)
-    with nullcontext(database) if database else embedded_database(spark) as target:
-        publish.publish_summaries(stored_incidents(spark, data_dir), stored_raised(spark, data_dir), target)
-        publish.publish_reports(read_report_rows(spark, data_dir), departments(spark, data_dir), target)
-        contents = [
-            target.read(table).select(
-                F.lit(table.name).alias("table_name"),
-                F.col(month).alias("month_year"),
-                GROUP,
-                F.col(measure).alias("measure"),
-            )
-            for table, month, measure in (
-                (publish.SUMMARY_INCIDENTS, "month_year_opened", "time_to_resolution"),
-                (publish.SUMMARY_RAISED, "month_year", "total_raised"),
-            )
-        ]
-        monthly = reports.union_all(*contents).groupBy("table_name", "month_year")
-        return materialize(
-            monthly.agg(
-                F.count("*").alias("row_count"),
-                F.count_distinct(GROUP).alias("customer_groups"),
-                default_zero(F.sum("measure")).alias("measure_sum"),
-            )
-        )
+    stored = stored_incidents(spark, data_dir), stored_raised(spark, data_dir)
+    rows = read_report_rows(spark, data_dir)
+    configured = Database.from_session(spark)
+    with nullcontext(configured) if configured else embedded_database(spark) as database:
+        publish.publish_summaries(*stored, database)
+        publish.publish_reports(rows, departments(spark, data_dir), database)
+        return materialize(publish.monthly_contents(database))

@@ -69,7 +69,8 @@ INCIDENT_REJECTS = f"""
 
 UPLOAD_INVENTORY = """
     SELECT file_path, modified_at, file_size, folder,
-        row_number() OVER (PARTITION BY folder ORDER BY modified_at DESC, file_path) = 1 AS is_newest,
+        row_number() OVER (PARTITION BY folder ORDER BY modified_at DESC, file_path) = 1
+            AS is_newest,
         CASE WHEN file_size > 0 THEN nullif(
             first_value(file_path) OVER (PARTITION BY file_bytes ORDER BY modified_at, file_path),
             file_path) END AS copy_of

@@ -28,11 +28,17 @@ def stored_raised(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stored_raised")
 
 
-def scratch_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse that starts from the two stored tables without copying or changing them."""
-    warehouse = Warehouse(spark, Scratch(spark).path)
-    warehouse.incidents.adopt(table_path(data_dir, "stored_incidents"))
-    warehouse.raised.adopt(table_path(data_dir, "stored_raised"))
+def open_warehouse(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> Warehouse:
+    """The warehouse in ``warehouse_dir``, or a scratch one that lasts as long as the session.
+
+    A new warehouse starts from the two stored tables, without copying or changing them.
+    """
+    warehouse = Warehouse(spark, warehouse_dir or Scratch(spark).path)
+    for name in ("incidents", "raised"):
+        if warehouse.tables[name].version() is None:
+            warehouse.tables[name].adopt(table_path(data_dir, f"stored_{name}"))
     return warehouse
 
 

@@ -11,7 +11,8 @@ STREAM_SLA_COMPLIANCE = f"""
     WHERE backlog_indicator = 'closed' AND resolved IS NOT NULL GROUP BY ALL"""
 
 STREAM_OVERDUE_ALERTS = f"""
-    SELECT incident_code, customer_company_group, support_group, priority, modified_at AS alerted_at,
+    SELECT incident_code, customer_company_group, support_group, priority,
+        modified_at AS alerted_at,
         {shared.hours("created", "modified_at")} - sla_threshold AS hours_over
     FROM {shared.scored()}
     WHERE backlog_indicator = 'backlog' AND resolved IS NULL AND hours_over > 0

@@ -10,7 +10,8 @@ RAISED_SPIKES = """
     WITH baselines AS (
         SELECT d.customer_company_group, d.clean_date, d.total_raised,
             coalesce(sum(b.total_raised), 0) AS total,
-            28 * coalesce(sum(b.total_raised::HUGEINT * b.total_raised), 0) - total * total AS spread
+            28 * coalesce(sum(b.total_raised::HUGEINT * b.total_raised), 0) - total * total
+                AS spread
         FROM stored_raised d
         LEFT JOIN stored_raised b ON b.customer_company_group = d.customer_company_group
             AND b.clean_date BETWEEN d.clean_date - 28 AND d.clean_date - 1
@@ -73,7 +74,8 @@ CRITICAL_DOWNTIME = """
 DUPLICATE_CHAIN_ROOTS = f"""
     WITH RECURSIVE links AS (
         SELECT incident_code, regexp_extract(
-            resolution_description, '(?i:duplicado de )(INC[0-9]{{12}})([^0-9]|$)', 1) AS parent_code
+            resolution_description, '(?i:duplicado de )(INC[0-9]{{12}})([^0-9]|$)', 1)
+            AS parent_code
         FROM {shared.latest_tickets("closed")} WHERE parent_code <> ''),
     rooted(code, root_code, hops) AS (
         SELECT incident_code, parent_code, 1::BIGINT FROM links

@@ -15,7 +15,9 @@ REPORT_SPLIT = datetime(2023, 1, 1)
 FORECAST_START = date(2022, 3, 1)
 
 
-def sla_breach_risk(spark: SparkSession, data_dir: str, split: datetime = STORED_SPLIT) -> DataFrame:
+def sla_breach_risk(
+    spark: SparkSession, data_dir: str, split: datetime = STORED_SPLIT
+) -> DataFrame:
     """Each new incident's probability of breaching its SLA."""
     return outcomes.breach_risk(stored_incidents(spark, data_dir), split)
 

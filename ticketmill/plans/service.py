@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketmill.operators import backlog, durations, service_levels
+from ticketmill.operators import backlog, durations, handling, service_levels
 from ticketmill.operators.precedence import LATEST_STATE
 from ticketmill.operators.reports import scored_incidents
 from ticketmill.operators.upsert import upsert
@@ -47,6 +47,23 @@ def sla_threshold_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     return service_levels.threshold_scenarios(stored_incidents(spark, data_dir))
 
 
+def office_hours_compliance(
+    spark: SparkSession, data_dir: str, opens: int = 8, closes: int = 18
+) -> DataFrame:
+    """Monthly compliance beside what it would be if nights and weekends did not count."""
+    return service_levels.office_hours_compliance(stored_incidents(spark, data_dir), opens, closes)
+
+
+def priority_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets whose priority was changed, and the SLA breaches that this avoided or caused."""
+    return handling.priority_changes(read_report_rows(spark, data_dir, CLOSED, BACKLOG))
+
+
+def team_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which support teams pass tickets to which, and how often those still meet their SLA."""
+    return handling.team_handoffs(read_report_rows(spark, data_dir, CLOSED, BACKLOG))
+
+
 def worst_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five worst SLA breaches of each customer group and priority."""
     return service_levels.worst_breaches(stored_incidents(spark, data_dir))

@@ -65,11 +65,60 @@ SLA_THRESHOLD_SCENARIOS = """
         AND time_to_resolution IS NOT NULL
     GROUP BY priority, limit_pct"""
 
+OFFICE_HOURS_COMPLIANCE = f"""
+    WITH days AS (
+        SELECT *, least(creation_tstamp, resolution_tstamp) AS earlier,
+            greatest(creation_tstamp, resolution_tstamp) AS later,
+            unnest(generate_series(earlier::DATE, later::DATE, INTERVAL 1 DAY)) AS midnight
+        FROM {_JUDGED} WHERE resolution_tstamp IS NOT NULL),
+    timed AS (
+        SELECT incident_code, month_year_closed, priority, sla_threshold, sla_met,
+            time_to_resolution,
+            floor(sum(
+                (isodow(midnight) <= 5)::INTEGER * if(earlier = creation_tstamp, 1, -1) * greatest(
+                    0, epoch(least(later, midnight + INTERVAL 18 HOUR))
+                        - epoch(greatest(earlier, midnight + INTERVAL 8 HOUR)))
+            ) / 3600) AS office_hours
+        FROM days GROUP BY ALL)
+    SELECT month_year_closed, priority, count(*) AS closed_incidents,
+        100 * avg(sla_met::INTEGER) AS met_pct, avg(time_to_resolution) AS mttr,
+        100 * avg((office_hours <= sla_threshold)::INTEGER) AS office_met_pct,
+        avg(office_hours) AS office_mttr
+    FROM timed GROUP BY ALL"""
+
+PRIORITY_CHANGES = f"""
+    WITH states AS {shared.STATES}
+    SELECT early.priority AS first_priority, late.priority AS last_priority, count(*) AS incidents,
+        count(late.sla_met) FILTER (late.backlog_indicator = 'closed') AS closed_incidents,
+        count(*) FILTER (late.backlog_indicator = 'closed' AND late.sla_met
+            AND late.time_to_resolution > early.sla_threshold) AS breaches_avoided,
+        count(*) FILTER (late.backlog_indicator = 'closed' AND NOT late.sla_met
+            AND late.time_to_resolution <= early.sla_threshold) AS breaches_caused
+    FROM (
+        SELECT * FROM states
+        QUALIFY modified_at = min(modified_at) OVER (PARTITION BY incident_code)) early
+    JOIN {shared.winners("states")} late USING (incident_code)
+    WHERE early.priority <> late.priority GROUP BY ALL"""
+
+TEAM_HANDOFFS = f"""
+    WITH states AS {shared.STATES}
+    SELECT from_group, to_group, count(*) AS handoffs, count(outcome) AS closed_handoffs,
+        count(*) FILTER (outcome) AS met_handoffs, 100 * avg(outcome::INTEGER) AS met_pct
+    FROM (
+        SELECT incident_code, support_group AS to_group,
+            lag(support_group) OVER (PARTITION BY incident_code ORDER BY modified_at) AS from_group
+        FROM states WHERE support_group IS NOT NULL)
+    JOIN (
+        SELECT incident_code, if(backlog_indicator = 'closed', sla_met, NULL) AS outcome
+        FROM {shared.winners("states")}) USING (incident_code)
+    WHERE from_group <> to_group GROUP BY ALL"""
+
 WORST_BREACHES = """
     SELECT customer_company_group, priority,
         row_number() OVER (
             PARTITION BY customer_company_group, priority
-            ORDER BY time_to_resolution - sla_threshold DESC, incident_code)::INTEGER AS breach_rank,
+            ORDER BY time_to_resolution - sla_threshold DESC, incident_code)::INTEGER
+            AS breach_rank,
         incident_code, inc_type, time_to_resolution - sla_threshold AS hours_over,
         count(*) OVER (PARTITION BY customer_company_group, priority) AS breaches
     FROM stored_incidents

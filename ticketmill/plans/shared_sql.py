@@ -85,6 +85,13 @@ def scored(rows: str = REPORT_ROWS) -> str:
             AND {THRESHOLD} IS NOT NULL)"""
 
 
+# The usable row that counts for each incident at each upload time.
+STATES = f"""(
+    SELECT * FROM {scored()}
+    QUALIFY row_number() OVER (
+        PARTITION BY incident_code, modified_at ORDER BY {LATEST_STATE}) = 1)"""
+
+
 def fact(rows: str = REPORT_ROWS) -> str:
     """The incident columns and the origin of every usable row."""
     return f"""(
@@ -94,13 +101,15 @@ def fact(rows: str = REPORT_ROWS) -> str:
             created AS creation_tstamp, resolved AS resolution_tstamp, priority, inc_type,
             time_to_resolution, sla_threshold, sla_met, backlog_indicator,
             file_path, modified_at, row_no
-        FROM {scored(rows)} LEFT JOIN {DEPARTMENTS} d ON d.department_code = {department_piece(2)})"""
+        FROM {scored(rows)}
+        LEFT JOIN {DEPARTMENTS} d ON d.department_code = {department_piece(2)})"""
 
 
 def daily(rows: str = REPORT_ROWS) -> str:
     """Raised counts per upload, day and customer group."""
     return f"""(
-        SELECT file_path, modified_at, {month("created")} AS month_year, created::DATE AS clean_date,
+        SELECT file_path, modified_at, {month("created")} AS month_year,
+            created::DATE AS clean_date,
             customer_company_group, count(incident_code) AS total_raised, {PRIORITY_COUNTS}
         FROM {timed(rows)}
         WHERE sheet_kind = 'raised' AND created IS NOT NULL AND customer_company_group IS NOT NULL
@@ -132,17 +141,18 @@ def loaded_raised(rows: str = REPORT_ROWS) -> str:
                 ORDER BY modified_at DESC, file_path) = 1)
         SELECT * EXCLUDE (file_path, modified_at), file_path FROM won
         UNION ALL
-        SELECT *, NULL FROM stored_raised ANTI JOIN won USING (clean_date, customer_company_group)"""
+        SELECT *, NULL FROM stored_raised
+        ANTI JOIN won USING (clean_date, customer_company_group)"""
 
 
-def _bound(text: str) -> str:
+def valid_bound(text: str) -> str:
     return f"""CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
         AND {text} >= '0001' THEN try_cast({text} AS DATE) END"""
 
 
 def in_months(month_column: str) -> str:
     """Whether a month lies within a request's bounds."""
-    return f"{month_column} BETWEEN {_bound('start_date')} AND {_bound('end_date')}"
+    return f"{month_column} BETWEEN {valid_bound('start_date')} AND {valid_bound('end_date')}"
 
 
 def requested(table: str, month_column: str) -> str:

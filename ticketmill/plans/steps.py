@@ -21,6 +21,7 @@ from ticketmill.schemas import (
     RAISED_ROLLUP,
     UPLOAD_KEY,
 )
+from ticketmill.session import materialize
 from ticketmill.sources.tables import read_report_rows, read_table
 
 
@@ -33,7 +34,7 @@ def latest_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def promote_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grid rows that are taken as data once banners and headers are dropped, still as cells."""
     grid = read_table(spark, data_dir, "sheet_grids")
-    return grids.rows_below_header(grid, grids.inspect_grids(grid))
+    return grids.rows_below_header(grid, materialize(grids.inspect_grids(grid)))
 
 
 def union_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +109,9 @@ def request_incidents(
 
 def calendar_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket into which each day's incidents fall, at each of the three granularities."""
-    days = stored_incidents(spark, data_dir).groupBy("clean_date").agg(F.count("*").alias("incidents"))
+    days = stored_incidents(spark, data_dir).groupBy("clean_date").agg(
+        F.count("*").alias("incidents")
+    )
     each = days.withColumn("granularity", F.explode(F.lit(["day", "week", "month"])))
     return calendar.calendar_bucket(each, read_table(spark, data_dir, "calendar_table"))
 

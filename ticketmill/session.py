@@ -29,7 +29,9 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session tuned for these jobs. Results are the same in any other session."""
-    builder = SparkSession.builder.appName("ticketmill").config(map=_SETTINGS | dict(settings or {}))
+    builder = SparkSession.builder.appName("ticketmill").config(
+        map=_SETTINGS | dict(settings or {})
+    )
     return (builder.master(master) if master else builder).getOrCreate()
 
 

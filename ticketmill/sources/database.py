@@ -8,6 +8,7 @@ to ignore case or trailing spaces when they compare text, and the hash keeps suc
 also cuts any table into even index ranges, for bounded transactions and for parallel reads.
 """
 
+import hashlib
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -94,6 +95,11 @@ class Database:
         }
         return cls(spark, settings.pop("url"), settings) if "url" in settings else None
 
+    @property
+    def fingerprint(self) -> str:
+        """A short name that tells databases apart without showing their URLs."""
+        return hashlib.sha256(self.url.encode()).hexdigest()[:12]
+
     def read(self, table: SqlTable) -> DataFrame:
         """The table, read over several connections. Filters and projections are pushed down."""
         rows = self.spark.read.jdbc(
@@ -143,9 +149,10 @@ class Database:
         """
         columns = _stored_columns(table)
         same_key = " AND ".join(f"s.{name} = {table.name}.{name}" for name in (_HASH, *table.key))
-        needs_cast = self._dialect.staged_text != self._dialect.text
+        text = self._dialect.text
+        needs_cast = self._dialect.staged_text != text
         values = [
-            f"CAST({c.name} AS {self._dialect.text})" if needs_cast and c.dataType == TEXT else c.name
+            f"CAST({c.name} AS {text})" if needs_cast and c.dataType == TEXT else c.name
             for c in columns
         ]
         return [
@@ -191,7 +198,9 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
         raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach.")
     java = spark._jvm.java
     # Derby would otherwise leave a log file in the working directory.
-    java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    java.lang.System.setProperty(
+        "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+    )
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:

@@ -12,6 +12,7 @@ writes that report's rows, not the table. A write that stops half way has no mar
 keep seeing the previous state and the job can simply be repeated. One job may write at a time.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -20,9 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticketmill.operators.precedence import DESCENDING, Order, first_per_key
-from ticketmill.operators.upsert import prevailing_rows, upsert, without_keys
+from ticketmill.operators.upsert import prevailing_rows, upsert, with_keys, without_keys
 from ticketmill.schemas import INT, ORIGIN, schema
 from ticketmill.sources.filesystem import Location, escape_glob
+from ticketmill.sources.tables import empty_table
 from ticketmill.sources.versions import Version, VersionedFolder
 
 _ADOPTED, _SNAPSHOT, _CHANGES = "adopted", "snapshot", "changes"
@@ -47,9 +49,21 @@ class TableSpec:
 
 
 class _State(NamedTuple):
+    """The versions that make up the table: the last whole one and the changes since."""
+
     base: Version | None
     changes: list[Version]
 
+    @classmethod
+    def after(cls, versions: Sequence[Version]) -> "_State":
+        state = cls(None, [])
+        for version in versions:
+            if version.kind == _CHANGES:
+                state.changes.append(version)
+            else:
+                state = cls(version, [])
+        return state
+
 
 class KeyedTable:
     """A Parquet table with one row per key."""
@@ -63,6 +77,23 @@ class KeyedTable:
         """The table as it stands. The result is unaffected by later writes."""
         return self._read(self._state())
 
+    def version(self) -> int | None:
+        """The number of the latest write; ``None`` before the first."""
+        return max((version.number for version in self._folder.versions()), default=None)
+
+    def read_since(self, version: int) -> DataFrame:
+        """The current rows that were written after ``version``: all, if a snapshot was."""
+        later = [write for write in self._folder.versions() if write.number > version]
+        return self._read(_State.after(later))
+
+    def effect_of(self, label: str) -> tuple[DataFrame, DataFrame]:
+        """The rows that a labelled write replaced, and the rows that it wrote."""
+        versions = self._folder.versions()
+        position = [version.label for version in versions].index(label)
+        written = self._read(_State.after([versions[position]]))
+        before = self._read(_State.after(versions[:position]))
+        return with_keys(before, written, self.spec.key), written
+
     def adopt(self, path: str) -> None:
         """Start from the Parquet table at ``path``, which is read in place and never changed.
 
@@ -83,9 +114,10 @@ class KeyedTable:
         micro-batch harmless. ``rewrite`` asks for a snapshot at once, which is cheaper when
         ``rows`` are a large part of the table.
         """
-        if label and self.has_write(label):
+        versions = self._folder.versions()
+        if label and any(version.label == label for version in versions):
             return
-        state = self._state()
+        state = _State.after(versions)
         merge = (self._read(state), self._conform(rows), self.spec.key, self.spec.precedence)
         if rewrite or self._needs_snapshot(state):
             self.replace(upsert(*merge), label=label)
@@ -110,23 +142,18 @@ class KeyedTable:
         if state.changes:
             self.replace(self._read(state))
 
-    def has_write(self, label: str) -> bool:
-        """Whether a write with this label has been completed."""
-        return any(version.label == label for version in self._folder.versions())
-
     def superseded(self) -> list[str]:
-        """Folders that new readers no longer need. They are left to a retention policy."""
-        base = self._state().base
-        return [old.path for old in self._folder.versions() if old.number < base.number]
+        """Folders that new readers no longer need. They are left to a retention policy.
+
+        A stream may replay its last batch, so that write and the state before it are still needed.
+        """
+        versions = self._folder.versions()
+        labelled = [position for position, version in enumerate(versions) if version.label]
+        base = _State.after(versions[: labelled[-1]] if labelled else versions).base
+        return [old.path for old in versions if base and old.number < base.number]
 
     def _state(self) -> _State:
-        state = _State(None, [])
-        for version in self._folder.versions():
-            if version.kind == _CHANGES:
-                state.changes.append(version)
-            else:
-                state = _State(version, [])
-        return state
+        return _State.after(self._folder.versions())
 
     def _needs_snapshot(self, state: _State) -> bool:
         if state.base is None or len(state.changes) >= _MAX_PENDING_WRITES:
@@ -137,11 +164,7 @@ class KeyedTable:
         return pending > _MAX_PENDING_SHARE * Location(self.spark, self._files(state.base)).size()
 
     def _read(self, state: _State) -> DataFrame:
-        if state.base is None:
-            return self._conform(self.spark.range(0).limit(0), fill=self.spec.schema.names)
-        absent = ORIGIN.names if state.base.kind == _ADOPTED else []
-        stored = StructType([column for column in self.spec.schema if column.name not in absent])
-        rows = self._conform(self._scan(stored, self._files(state.base)), fill=absent)
+        rows = self._read_base(state.base)
         if not state.changes:
             return rows
         paths = [change.path for change in state.changes]
@@ -150,10 +173,17 @@ class KeyedTable:
             latest = first_per_key(changes, self.spec.key, {"_version": DESCENDING})
         return without_keys(rows, changes, self.spec.key).unionByName(latest.drop("_version"))
 
+    def _read_base(self, base: Version | None) -> DataFrame:
+        if base is None:
+            return empty_table(self.spark, self.spec.schema)
+        absent = ORIGIN.names if base.kind == _ADOPTED else []
+        stored = StructType([column for column in self.spec.schema if column.name not in absent])
+        return self._conform(self._scan(stored, self._files(base)), fill=absent)
+
     def _scan(self, columns: StructType, *paths: str) -> DataFrame:
         return self.spark.read.schema(columns).parquet(*map(escape_glob, paths))
 
-    def _conform(self, rows: DataFrame, fill: list[str] | tuple = ()) -> DataFrame:
+    def _conform(self, rows: DataFrame, fill: Sequence[str] = ()) -> DataFrame:
         """``rows`` with exactly the table's columns and types; those in ``fill`` are null."""
         return rows.selectExpr(
             *[

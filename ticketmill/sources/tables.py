@@ -1,6 +1,7 @@
 """Reading the input tables of a data folder, in batch or as streams, with declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ticketmill.operators.reports import union_sheets
 from ticketmill.policy import SHEET_NAMES
@@ -20,6 +21,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def empty_table(spark: SparkSession, columns: StructType) -> DataFrame:
+    """A table that Spark knows to be empty, and so drops from the plans that use it."""
+    nulls = [f"CAST(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in columns]
+    return spark.range(0).limit(0).selectExpr(*nulls)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of :data:`ticketmill.schemas.TABLES`."""
     schema = TABLES[name]

@@ -5,31 +5,36 @@ the session's time zone.
 """
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketmill.operators.uploads import latest_file
 from ticketmill.schemas import WORKBOOK_FILES
 from ticketmill.sources.filesystem import Location, escape_glob
-from ticketmill.sources.tables import FILE_STREAM_OPTIONS
+from ticketmill.sources.tables import FILE_STREAM_OPTIONS, empty_table
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
-def read_uploads(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Every file at or below ``paths``. Content is only fetched if ``file_bytes`` is used."""
+def read_uploads(
+    spark: SparkSession, paths: str | Sequence[str], since: datetime | None = None
+) -> DataFrame:
+    """Every file at or below ``paths``, or only those modified at or after ``since``.
+
+    Content is only fetched if ``file_bytes`` is used, and never for a file before ``since``.
+    """
     paths = [paths] if isinstance(paths, str) else list(paths)
     if not paths:
-        return spark.createDataFrame([], WORKBOOK_FILES)
-    scan = _scan(spark, paths)
-    return _as_uploads(scan).unionByName(_empty_files(scan))
-
-
-def read_empty_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below ``folder`` that have no bytes, which a file stream never delivers."""
-    return _empty_files(_scan(spark, [folder]))
+        return empty_table(spark, WORKBOOK_FILES)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = _with_empty_files(reader.load([escape_glob(path) for path in paths]))
+    if since:
+        files = files.where(F.col("modificationTime") >= since.replace(tzinfo=UTC))
+    return _as_uploads(files)
 
 
 def read_latest_upload(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,17 +44,12 @@ def read_latest_upload(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below ``folder`` as a stream. Each path is delivered once."""
+    """The files below ``folder`` as a stream. Each path is delivered once, if it has any bytes."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     reader = reader.options(recursiveFileLookup=True, **FILE_STREAM_OPTIONS)
     return _as_uploads(reader.load(escape_glob(folder)))
 
 
-def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load([escape_glob(path) for path in paths])
-
-
 def _utc_wall_clock(instant: Column) -> Column:
     since_epoch = F.unix_millis(instant) * F.expr("INTERVAL 1 MILLISECOND")
     return F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch
@@ -64,16 +64,22 @@ def _as_uploads(scan: DataFrame) -> DataFrame:
     )
 
 
-def _empty_files(scan: DataFrame) -> DataFrame:
-    """Spark lists files without bytes but leaves them out of a scan; they must still be judged."""
+def _with_empty_files(scan: DataFrame) -> DataFrame:
+    """Spark lists files without bytes but leaves them out of a scan; they must still be judged.
+
+    Only names are handled here, from the listing that the session already holds.
+    """
     spark = scan.sparkSession
-    uris = [(unquote(uri).replace("file:///", "file:/", 1),) for uri in scan.inputFiles()]
-    skipped = spark.createDataFrame(uris, "path string").join(scan.select("path"), "path", "anti")
-    stamped = [(path, Location(spark, path).modified_millis()) for (path,) in skipped.collect()]
-    empty = spark.createDataFrame(stamped, "path string, millis long").select(
+    listed = [unquote(uri).replace("file:///", "file:/", 1) for uri in scan.inputFiles()]
+    if len(listed) == scan.count():
+        return scan
+    skipped = spark.createDataFrame(pa.table({"path": listed})).join(scan, "path", "anti")
+    paths = skipped.toArrow()["path"]
+    millis = pa.array([Location(spark, path).modified_millis() for path in paths.to_pylist()])
+    empty = spark.createDataFrame(pa.table({"path": paths, "millis": millis.cast("int64")})).select(
         "path",
         F.timestamp_millis("millis").alias("modificationTime"),
         F.lit(0).cast("long").alias("length"),
         F.lit(b"").alias("content"),
     )
-    return _as_uploads(empty)
+    return scan.unionByName(empty)

@@ -1,5 +1,6 @@
 """Replacing a folder's content safely: write a new numbered version, then mark it complete."""
 
+import logging
 import posixpath
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +13,12 @@ from ticketmill.sources.filesystem import Location
 _MARKER = "_COMPLETE"
 _NUMBERED = "[0-9]" * 8 + "-*"
 
+_log = logging.getLogger(__name__)
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another job changed a table during this write, which was dropped and can be repeated."""
+
 
 class Version(NamedTuple):
     """One write, in a folder called ``<number>-<kind>`` or ``<number>-<kind>-<label>``."""
@@ -42,9 +49,16 @@ class VersionedFolder:
 
     @contextmanager
     def new_version(self, kind: str, label: str = "") -> Iterator[Version]:
-        """An unused place to write to, marked complete if the block ends without an error."""
+        """An unused place to write to, marked complete if the block ends without an error.
+
+        This is no lock, but a write that another one overtook is refused rather than undoing it.
+        """
+        before = self.versions()
         begun = Location(self.spark, self.path).glob(_NUMBERED)
         number = Version.at(begun[-1]).number + 1 if begun else 0
         version = Version.at(f"{self.path}/{number:08}-{kind}" + (f"-{label}" if label else ""))
         yield version
+        if set(self.versions()) - set(before):
+            raise ConcurrentWriteError(f"{self.path} was changed by another job.")
         Location(self.spark, f"{version.path}/{_MARKER}").create()
+        _log.info("Wrote %s", version.path)

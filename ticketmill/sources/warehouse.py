@@ -39,6 +39,7 @@ _RAISED = TableSpec(
     partition_by=("month_year",),
     sort_by=(GROUP, "clean_date"),
 )
+_LOADED_UPLOADS = TableSpec(UPLOAD, UPLOAD_KEY)
 _REJECTED_UPLOADS = TableSpec(schema(UPLOAD, problem=TEXT, error=TEXT), UPLOAD_KEY)
 _REJECTED_ROWS = TableSpec(
     schema(
@@ -103,6 +104,7 @@ class Warehouse:
     Attributes:
         incidents: the current state of every incident.
         raised: raised incidents per day and customer group.
+        loaded_uploads: files whose rows have reached all tables.
         rejected_uploads: files that were not loaded, with their problem.
         rejected_rows: report rows that were not loaded, with all their cells and a reason.
         history: the versions of each incident, with validity periods.
@@ -117,6 +119,7 @@ class Warehouse:
         self.tables: dict[str, KeyedTable] = {}
         self.incidents = self._table("incidents", _INCIDENTS)
         self.raised = self._table("raised", _RAISED)
+        self.loaded_uploads = self._table("loaded_uploads", _LOADED_UPLOADS)
         self.rejected_uploads = self._table("rejected_uploads", _REJECTED_UPLOADS)
         self.rejected_rows = self._table("rejected_rows", _REJECTED_ROWS)
         self.history = self._table("history", _HISTORY)
@@ -125,7 +128,7 @@ class Warehouse:
         self.alerts = self._table("alerts", _ALERTS)
 
     def checkpoint(self, feed: str) -> str:
-        """Where a stream records its progress: beside the tables, whose state it must match."""
+        """Where a feed records its progress: beside the tables, whose state it must match."""
         return f"{self.root}/checkpoints/{feed}"
 
     def _table(self, name: str, spec: TableSpec) -> KeyedTable:

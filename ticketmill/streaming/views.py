@@ -9,7 +9,7 @@ from ticketmill.sources.warehouse import Warehouse
 
 
 def live_compliance(warehouse: Warehouse) -> DataFrame:
-    """Compliance per customer group and closing month, less those whose incidents all moved away."""
+    """Compliance per customer group and closing month, where any incident still counts."""
     counts = warehouse.compliance.read().where(F.col("closed_incidents") > 0)
     return counts.withColumn("met_pct", percentage("met_incidents", "closed_incidents"))
 
@@ -17,4 +17,6 @@ def live_compliance(warehouse: Warehouse) -> DataFrame:
 def overdue_alerts(warehouse: Warehouse) -> DataFrame:
     """Every alert so far, with the time of the upload that first showed the ticket overdue."""
     alerts = warehouse.alerts.read().withColumnRenamed("modified_at", "alerted_at")
-    return alerts.select("incident_code", GROUP, "support_group", "priority", "alerted_at", "hours_over")
+    return alerts.select(
+        "incident_code", GROUP, "support_group", "priority", "alerted_at", "hours_over"
+    )
