@@ -1,11 +1,13 @@
 """Comparing Spark results with DuckDB's and with rows written out in a test."""
 
+import importlib.util
 import math
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from ticketmill.plans.catalog import all_queries
 from ticketmill.schemas import TABLES
 
 
@@ -20,6 +22,14 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def statement(query: str) -> str | None:
+    """The DuckDB SQL that lies beside a ready-made query, if it has any."""
+    module = f"{all_queries()[query].__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), query.upper(), None)
+
+
 def records(frame: DataFrame) -> list[dict]:
     """The rows as plain dictionaries, nested values included."""
     return frame.toArrow().to_pylist()

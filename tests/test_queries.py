@@ -1,22 +1,13 @@
 """Every ready-made query against its DuckDB statement, and on tables without rows."""
 
-import importlib
-
 import pytest
 
-from tests.comparison import assert_matches_sql, records
+from tests.comparison import assert_matches_sql, records, statement
 from ticketmill.plans.catalog import all_queries
 
 QUERIES = all_queries()
 
 
-def statement(name: str) -> str | None:
-    module = f"{QUERIES[name].__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), name.upper(), None)
-
-
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement(name)])
 def test_query_matches_its_sql(spark, request, name, tables):

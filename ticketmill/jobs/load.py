@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.operators import grids, reports
+from ticketmill.operators.frames import union_all
 from ticketmill.operators.uploads import has_workbook_name, inspect_workbooks
 from ticketmill.schemas import UPLOAD_KEY
 from ticketmill.session import run_together, scratch_space
@@ -41,7 +42,7 @@ def load_upload_folder(
 def load_overwritten_uploads(upload_folder: str, department_map: str, warehouse: Warehouse) -> None:
     """Load what a file stream misses: corrections under a known path, and files without bytes."""
     spark = warehouse.spark
-    seen = reports.union_all(warehouse.loaded_uploads.read(), warehouse.rejected_uploads.read())
+    seen = union_all(warehouse.loaded_uploads.read(), warehouse.rejected_uploads.read())
     known_paths = seen.select("file_path", F.lit(True).alias("is_known")).distinct()
     with scratch_space(spark) as scratch:
         missed = scratch.save(

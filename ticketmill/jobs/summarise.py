@@ -10,6 +10,7 @@ from ticketmill.functions import named
 from ticketmill.functions.measures import default_zero
 from ticketmill.jobs.load import decode_uploads
 from ticketmill.operators import grids, reports
+from ticketmill.operators.frames import union_all
 from ticketmill.operators.uploads import inspect_workbooks
 from ticketmill.session import materialize
 from ticketmill.sources.department_map import read_departments
@@ -60,7 +61,7 @@ class WorkbookSummaries:
             for name in part.columns[1:]
         }
         return (
-            reports.union_all(self.files, *contributions)
+            union_all(self.files, *contributions)
             .groupBy("file_path")
             .agg(F.max("problem").alias("problem"), *named(counts))
         )

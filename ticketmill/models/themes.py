@@ -6,12 +6,14 @@ reduced to its content words, that many tickets contain and that some consist of
 """
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketmill.functions.measures import percentage, sums
 from ticketmill.functions.text import clauses, words
 from ticketmill.functions.times import month_of, parse_timestamp
+from ticketmill.operators.frames import union_all
+from ticketmill.operators.joins import join_summary
 from ticketmill.operators.precedence import ASCENDING, DESCENDING, first_per_key, latest_tickets
 from ticketmill.session import materialize
 
@@ -19,24 +21,26 @@ _LANGUAGES = ("spanish", "english")
 # Stop words that change what a complaint means.
 _NEGATIONS = {"no", "sin", "not"}
 _MIN_STANDALONE_SHARE = 0.005
+_TICKET = ("incident_code", "month_year", "inc_type")
 
 
 def ticket_themes(raised_rows: DataFrame, min_tickets: int = 5) -> DataFrame:
     """Every ticket with its month, its cause and its commonest ``theme``, null if it has none."""
-    phrases = materialize(_phrases(latest_tickets(raised_rows)))
-    themes = (
-        phrases.where(F.col("phrase").isNotNull())
-        .groupBy("phrase")
-        .agg(F.count("*").alias("support"), F.count_if("standalone").alias("standalone"))
+    tickets = materialize(_with_phrases(latest_tickets(raised_rows)))
+    uses = tickets.select(*_TICKET, "sole_phrase", F.explode("phrases").alias("theme"))
+    themes = materialize(
+        uses.groupBy("theme")
+        .agg(
+            F.count("*").alias("support"),
+            F.count_if(F.col("theme") == F.col("sole_phrase")).alias("standalone"),
+        )
         .where(F.col("support") >= min_tickets)
-        .where(F.col("standalone") >= F.col("support") * _MIN_STANDALONE_SHARE)
-        .select("phrase", "support", F.col("phrase").alias("theme"))
-    )
-    candidates = phrases.join(themes, "phrase", "left").where("is_first OR theme IS NOT NULL")
-    chosen = first_per_key(
-        candidates, ["incident_code"], {"support": DESCENDING, "theme": ASCENDING}
     )
-    return chosen.select("incident_code", "month_year", "inc_type", "theme")
+    candidates = join_summary(uses, themes, ["theme"], count="support", spread_by="incident_code")
+    complaints = candidates.where(F.col("standalone") >= F.col("support") * _MIN_STANDALONE_SHARE)
+    commonest_first = {"support": DESCENDING, "theme": ASCENDING}
+    choices = union_all(complaints, tickets.select(*_TICKET))
+    return first_per_key(choices, ["incident_code"], commonest_first).select(*_TICKET, "theme")
 
 
 def monthly_themes(tickets: DataFrame) -> DataFrame:
@@ -73,38 +77,31 @@ def monthly_themes(tickets: DataFrame) -> DataFrame:
     )
 
 
-def _phrases(tickets: DataFrame) -> DataFrame:
-    """One row per ticket and distinct phrase; a ticket without words has one null phrase.
-
-    Each clause is also offered without its first and without its last word, so that "since
-    yesterday the printer jams" meets "the printer jams".
-    """
+def _with_phrases(tickets: DataFrame) -> DataFrame:
+    """Each ticket's distinct ``phrases``, and its ``sole_phrase`` if it has just one clause."""
     stop_words = {w for name in _LANGUAGES for w in StopWordsRemover.loadDefaultStopWords(name)}
     listed = ", ".join(f'"{word}"' for word in sorted(stop_words - _NEGATIONS))
-    content = f"""
-        filter(
-            transform(clauses, clause -> array_join(filter(clause, w -> w NOT IN ({listed})), ' ')),
-            phrase -> phrase != ''
-        )"""
-
-    def variants(phrase):
-        shortened = [
-            F.regexp_replace(phrase, end, "") for end in (r"^\S+ (?=\S+ )", r"(?<= \S{1,99}) \S+$")
-        ]
-        return F.array(phrase, *shortened)
-
+    content = F.expr(
+        f"transform(clauses, clause -> filter(clause, word -> word NOT IN ({listed})))"
+    )
+    only_clause = F.when(F.size("clauses") == 1, F.array_join(F.get("clauses", 0), " "))
     return (
         tickets.withColumn("clauses", F.transform(clauses("incident_description"), words))
-        .withColumn("whole", F.array_distinct(F.expr(content)))
+        .withColumn("clauses", F.filter(content, lambda clause: F.size(clause) > 0))
+        .withColumn("month_year", month_of(parse_timestamp("creation_tstamp")))
         .select(
-            "incident_code",
-            month_of(parse_timestamp("creation_tstamp")).alias("month_year"),
-            "inc_type",
-            (F.size("whole") == 1).alias("one_clause"),
-            F.array_distinct(F.flatten(F.transform("whole", variants))).alias("phrases"),
+            *_TICKET,
+            only_clause.alias("sole_phrase"),
+            F.array_distinct(F.flatten(F.transform("clauses", _phrasings))).alias("phrases"),
         )
-        .select("*", F.posexplode_outer("phrases").alias("position", "phrase"))
-        .withColumn("is_first", F.coalesce("position", F.lit(0)) == 0)
-        .withColumn("standalone", F.col("one_clause") & F.col("is_first"))
-        .drop("phrases", "position", "one_clause")
     )
+
+
+def _phrasings(clause: Column) -> Column:
+    """A clause as text; from three words on, also without its first and without its last.
+
+    That lets "since yesterday the printer jams" meet "the printer jams".
+    """
+    whole = F.array_join(clause, " ")
+    shortened = [F.array_join(F.slice(clause, start, F.size(clause) - 1), " ") for start in (1, 2)]
+    return F.when(F.size(clause) >= 3, F.array(whole, *shortened)).otherwise(F.array(whole))

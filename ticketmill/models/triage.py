@@ -29,7 +29,7 @@ _FIELD_WEIGHT = 4
 
 def infer_causes(raised_rows: DataFrame, split: datetime) -> DataFrame:
     """The likeliest cause of each ticket that has none or was uploaded from ``split`` on."""
-    ranked = _rank_labels(raised_rows, "inc_type", _description_terms(), split)
+    ranked = _rank_labels(raised_rows, "inc_type", _description_terms(), split, 1)
     return ranked.select("incident_code", "inc_type", F.get("ranking", 0).alias("predicted_cause"))
 
 
@@ -39,8 +39,8 @@ def suggest_teams(closed_rows: DataFrame, split: datetime, suggestions: int = 3)
         F.array(*[F.concat(F.lit(f"{name}="), name) for name in _ROUTING_FIELDS])
     )
     terms = F.concat(_description_terms(), F.flatten(F.array_repeat(fields, _FIELD_WEIGHT)))
-    ranked = _rank_labels(closed_rows, "support_group", terms, split)
-    suggested = F.slice("ranking", 1, suggestions).alias("suggested_groups")
+    ranked = _rank_labels(closed_rows, "support_group", terms, split, suggestions)
+    suggested = F.col("ranking").alias("suggested_groups")
     return ranked.select("incident_code", "support_group", suggested)
 
 
@@ -48,8 +48,10 @@ def _description_terms() -> Column:
     return F.array_distinct(words("incident_description"))
 
 
-def _rank_labels(rows: DataFrame, label: str, terms: Column, split: datetime) -> DataFrame:
-    """Learn from labelled tickets uploaded before ``split``; rank all labels for the others."""
+def _rank_labels(
+    rows: DataFrame, label: str, terms: Column, split: datetime, top: int
+) -> DataFrame:
+    """Learn from labelled tickets uploaded before ``split``; give the others a ``ranking``."""
     is_example = F.col(label).isNotNull() & (F.col("modified_at") < wall_clock(split))
     tickets = materialize(
         latest_tickets(rows).select(
@@ -73,10 +75,17 @@ def _rank_labels(rows: DataFrame, label: str, terms: Column, split: datetime) ->
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
     indexer = StringIndexerModel.from_labels(labels, label, "label")
     model = NaiveBayes(smoothing=0.5).fit(counter.transform(indexer.transform(examples)))
-    scored = model.transform(counter.transform(others)).withColumns(
-        {"score": vector_to_array("rawPrediction"), "name": F.lit(labels)}
+    scored = model.transform(counter.transform(others))
+    return scored.withColumn("scores", vector_to_array("rawPrediction")).withColumn(
+        "ranking", _best(F.lit(labels), F.col("scores"), top)
     )
-    return scored.withColumn("ranking", F.sort_array(F.arrays_zip("score", "name"), False)["name"])
+
+
+def _best(labels: Column, scores: Column, top: int) -> Column:
+    """The ``top`` labels by score, ties in their given order. Only plain numbers are sorted."""
+    highest = F.array_distinct(F.slice(F.reverse(F.sort_array(scores)), 1, top))
+    holders = F.transform(highest, lambda score: F.filter(labels, lambda _, n: scores[n] == score))
+    return F.slice(F.flatten(holders), 1, top)
 
 
 def _commonest(rows: DataFrame, value: Column, at_least: int, limit: int) -> list[str]:

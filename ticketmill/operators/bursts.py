@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ticketmill.functions import named
 from ticketmill.functions.measures import default_zero, sums
 from ticketmill.functions.times import minute_number, parse_timestamp, time_of_minute
+from ticketmill.operators.frames import with_required
 from ticketmill.operators.precedence import latest_tickets
 from ticketmill.policy import CRITICAL
 from ticketmill.schemas import GROUP
@@ -182,12 +183,9 @@ def critical_downtime(incidents: DataFrame) -> DataFrame:
 
 def _fault_tickets(raised_rows: DataFrame) -> DataFrame:
     """The tickets, as last reported, that name a customer, an element and a creation ``minute``."""
-    return (
-        latest_tickets(raised_rows)
-        .withColumn("creation_tstamp", parse_timestamp("creation_tstamp"))
-        .dropna(subset=[*_FAULT, "creation_tstamp"])
-        .withColumn("minute", minute_number("creation_tstamp"))
-    )
+    tickets = latest_tickets(raised_rows).dropna(subset=list(_FAULT))
+    timed = with_required(tickets, "creation_tstamp", parse_timestamp("creation_tstamp"))
+    return timed.withColumn("minute", minute_number("creation_tstamp"))
 
 
 def _merge_runs(

@@ -25,7 +25,7 @@ from ticketmill.functions.sla import (
 )
 from ticketmill.functions.times import format_label
 from ticketmill.operators.calendar import calendar_bucket
-from ticketmill.operators.reports import union_all
+from ticketmill.operators.frames import union_all
 from ticketmill.operators.requests import Requests, request_ids, summarise_for_requests
 from ticketmill.policy import (
     CRITICAL,

@@ -7,7 +7,7 @@ from ticketmill.functions import named
 from ticketmill.functions.measures import default_zero, percentage
 from ticketmill.functions.times import format_iso, month_number, month_of, parse_iso_date
 from ticketmill.operators.charts import closed_by_outcome
-from ticketmill.operators.reports import union_all
+from ticketmill.operators.frames import union_all
 from ticketmill.operators.requests import summarise_for_requests
 
 

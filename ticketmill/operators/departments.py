@@ -1,13 +1,13 @@
 """Giving incidents their department names.
 
-``departments`` is always the result of :func:`current_departments`. Joins with it carry no
-broadcast hint: Spark broadcasts the map while its measured size is under the session's limit, and
-otherwise shuffles and splits hot codes.
+``departments`` is always the result of :func:`current_departments`.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketmill.operators.joins import as_lookup
+
 
 def current_departments(org_map: DataFrame) -> DataFrame:
     """One row per code, as exact text. Its last row gives the name, even a null one."""
@@ -20,7 +20,7 @@ def current_departments(org_map: DataFrame) -> DataFrame:
 
 def lookup_department(rows: DataFrame, departments: DataFrame) -> DataFrame:
     """Set ``department_name`` from ``department_code``; null where the map lacks the code."""
-    return rows.drop("department_name").join(departments, "department_code", "left")
+    return rows.drop("department_name").join(as_lookup(departments), "department_code", "left")
 
 
 def renamed_incidents(incidents: DataFrame, departments: DataFrame) -> DataFrame:

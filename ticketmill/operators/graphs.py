@@ -8,19 +8,21 @@ degree.
 """
 
 import functools
+import math
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketmill.operators import subgraphs
-from ticketmill.operators.reports import union_all
-from ticketmill.session import Scratch
+from ticketmill.operators.frames import union_all
+from ticketmill.session import Scratch, estimated_bytes
 
 cloudpickle.register_pickle_by_value(subgraphs)
 
 # How many edges a task holds in memory at once.
 EDGES_PER_BLOCK = 1_000_000
+_STORED_BYTES_PER_TASK = 16 * 2**20
 
 
 def chain_roots(links: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
@@ -32,7 +34,8 @@ def chain_roots(links: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> Dat
     one nearest the root always settles, so a pass that settles none leaves nothing but loops.
     """
     scratch = Scratch(links.sparkSession)
-    followed = _in_ranges(scratch.save(links), "node", "parent").mapInArrow(
+    links = scratch.save(links.select("node", "parent"))
+    followed = _in_ranges(links, links.sparkSession.sparkContext.defaultParallelism).mapInArrow(
         functools.partial(subgraphs.follow_links, limit=edges_per_block),
         "node string, parent string, root string, hops long",
     )
@@ -59,17 +62,21 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     merges: list[DataFrame] = []
     edges = scratch.save(_simple_edges(edges))
     while not merges or not edges.isEmpty():
-        merge = scratch.save(_contraction(edges, len(merges), edges_per_block))
+        stars = scratch.save(_stars(edges, len(merges), edges_per_block))
+        merge = stars.where("is_lowest").select("node", "component")
         merges.append(merge)
-        edges = scratch.save(_simple_edges(_relabel(_relabel(edges, "a", merge), "b", merge)))
+        links = stars.selectExpr("leader AS a", "component AS b").distinct()
+        edges = scratch.save(_simple_edges(_relabel(links, "a", merge)))
     components = merges.pop()
     for merge in reversed(merges):
         components = scratch.save(_relabel(merge, "component", components))
     return components
 
 
-def _in_ranges(edges: DataFrame, *ends: str) -> DataFrame:
-    return edges.select(*ends).repartitionByRange(*ends).sortWithinPartitions(*ends)
+def _in_ranges(edges: DataFrame, at_least: int) -> DataFrame:
+    """A saved table of edges, dealt out in ranges of nodes to as many tasks as its size needs."""
+    tasks = max(at_least, math.ceil(estimated_bytes(edges) / _STORED_BYTES_PER_TASK))
+    return edges.repartitionByRange(tasks, *edges.columns).sortWithinPartitions(*edges.columns)
 
 
 def _jump(pending: DataFrame, known: DataFrame) -> DataFrame:
@@ -91,18 +98,28 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     return ends.where(F.col("a") != F.col("b")).distinct()
 
 
-def _contraction(edges: DataFrame, seed: int, edges_per_block: int) -> DataFrame:
-    """The ``component`` into which each ``node`` merges in one pass."""
-    ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in "ab"}
+def _stars(edges: DataFrame, pass_no: int, edges_per_block: int) -> DataFrame:
+    """Edges from ``node`` to ``leader`` that connect the same nodes as ``edges`` do.
+
+    A node has one leader per block that it occurs in, however many neighbours it has. The lowest
+    of them is the ``component`` into which it merges.
+    """
+    ranks = {f"{end}_rank": F.xxhash64(F.lit(pass_no), end) for end in "ab"}
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    lowest_first = Window.partitionBy("node").orderBy("rank", "leader")
     return (
-        _in_ranges(edges, "a", "b")
+        _in_ranges(edges, cores if pass_no == 0 else 1)
         .withColumns(ranks)
         .mapInArrow(
             functools.partial(subgraphs.elect_leaders, limit=edges_per_block),
             "node string, leader string, rank long",
         )
-        .groupBy("node")
-        .agg(F.min(F.struct("rank", "leader"))["leader"].alias("component"))
+        .select(
+            "node",
+            "leader",
+            F.first("leader").over(lowest_first).alias("component"),
+            (F.row_number().over(lowest_first) == 1).alias("is_lowest"),
+        )
     )
 
 

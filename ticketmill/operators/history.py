@@ -12,6 +12,7 @@ from ticketmill.functions.measures import percentage
 from ticketmill.functions.sla import is_backlog, is_closed
 from ticketmill.functions.times import month_number
 from ticketmill.operators import reports
+from ticketmill.operators.frames import union_all
 from ticketmill.operators.precedence import AS_APPLIED, LATEST_STATE, first_per_key, sort_keys
 from ticketmill.schemas import INCIDENTS, RAISED_KEY, UPLOAD_KEY
 from ticketmill.session import materialize
@@ -31,7 +32,7 @@ def upsert_change_log(fact: DataFrame, stored: DataFrame) -> DataFrame:
     Each row is compared with the version that it replaced, so nothing is replayed.
     """
     reported = first_per_key(fact, ["incident_code", *UPLOAD_KEY], LATEST_STATE).drop("row_no")
-    versions = reports.union_all(reported, stored.select(*INCIDENTS.names))
+    versions = union_all(reported, stored.select(*INCIDENTS.names))
     content = F.struct(*[name for name in INCIDENTS.names if name != "incident_code"])
     timeline = Window.partitionBy("incident_code").orderBy(*sort_keys(AS_APPLIED))
     before = F.col("before")
@@ -127,7 +128,7 @@ def reverted_closures(rows: DataFrame, stored: DataFrame) -> DataFrame:
     order = {name: way for name, way in LATEST_STATE.items() if name != "row_no"}
     # At most two rows per code remain: its latest closed one and its latest backlog one.
     latest = first_per_key(
-        reports.union_all(scored, once_closed), ["incident_code", "backlog_indicator"], order
+        union_all(scored, once_closed), ["incident_code", "backlog_indicator"], order
     )
     newest_first = Window.partitionBy("incident_code").orderBy(*sort_keys(order))
     return (
@@ -141,7 +142,7 @@ def reverted_closures(rows: DataFrame, stored: DataFrame) -> DataFrame:
 
 def raised_restatements(daily: DataFrame, stored: DataFrame) -> DataFrame:
     """Every daily count that an upload replaced with a different number."""
-    versions = reports.union_all(daily, stored.select(*RAISED_KEY, "total_raised"))
+    versions = union_all(daily, stored.select(*RAISED_KEY, "total_raised"))
     timeline = Window.partitionBy(*RAISED_KEY).orderBy(*sort_keys(AS_APPLIED))
     return versions.select(
         *RAISED_KEY,

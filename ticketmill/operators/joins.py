@@ -1,21 +1,58 @@
-"""Handing a figure per key back to the rows of that key, however many one key has."""
+"""Joins that hold up when one key has a third of the rows.
+
+Nothing is broadcast before its size has been checked, and each join has another way beyond that.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ticketmill.session import broadcast_threshold, estimated_bytes
+
+# How large, as stored, a table that people keep by hand may be and still go to every executor.
+LOOKUP_LIMIT_BYTES = 4 * 2**20
+
 
-from ticketmill.session import materialize
+def is_small_lookup(table: DataFrame) -> bool:
+    """Whether a department map, a calendar or a list of requests may be broadcast."""
+    return estimated_bytes(table) <= LOOKUP_LIMIT_BYTES
+
+
+def as_lookup(table: DataFrame) -> DataFrame:
+    """``table``, ready to be joined onto far more rows.
+
+    A small one is broadcast. A large one loses any partitioning that it has, because adaptive
+    execution only splits a hot key when both sides are shuffled for the join itself.
+    """
+    return F.broadcast(table) if is_small_lookup(table) else table.hint("rebalance")
 
 
 def join_summary(
-    rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    summary: DataFrame,
+    key: Sequence[str],
+    *,
+    count: str,
+    spread_by: str,
+    how: str = "inner",
 ) -> DataFrame:
-    """Join ``rows`` to ``summary``, an aggregate with one row per ``key``.
+    """Hand the figures of each key back to its rows. A window would do that in one task per key.
 
-    A window would send all rows of a key to one task. So would a join straight onto the
-    aggregation, whose partitioning Spark reuses and then cannot split. The summary is therefore
-    saved first, which also measures it. Within ``spark.sql.autoBroadcastJoinThreshold`` it is
-    broadcast and ``rows`` stay where they are. Beyond that, both sides are shuffled and adaptive
-    execution spreads a hot key over several tasks.
+    ``summary`` is a saved table with one row per key, whose column ``count`` says how many of
+    ``rows`` have that key. While it is within the session's broadcast threshold, ``rows`` stay
+    where they are. Beyond that, a key with more than one task's share is salted: its rows are
+    dealt out by their column ``spread_by``, and each part meets its own copy of the summary row.
     """
-    return rows.join(materialize(summary), list(key), how)
+    key, spark = list(key), rows.sparkSession
+    if estimated_bytes(summary) <= broadcast_threshold(spark):
+        return rows.join(summary, key, how)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shares = F.col(count) * tasks / summary.agg(F.sum(count)).scalar()
+    parted = summary.withColumn("_parts", F.ceil(shares))
+    # Fewer than ``tasks`` keys can each have more than one task's share.
+    hot = F.broadcast(parted.where(F.col("_parts") > 1).select(*key, "_parts"))
+    salt = F.pmod(F.xxhash64(spread_by), F.coalesce("_parts", F.lit(1)))
+    salted = rows.join(hot, key, "left").withColumn("_salt", salt).drop("_parts")
+    copies = parted.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+    return salted.join(copies, [*key, "_salt"], how).drop("_salt", "_parts")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ticketmill.operators.graphs import chain_roots, connected_components
 from ticketmill.operators.joins import join_summary
 from ticketmill.operators.precedence import latest_tickets
+from ticketmill.session import materialize
 
 # An incident code, and the phrase with which a desk closes a ticket as a duplicate of one.
 _CODE = r"(INC[0-9]{12})(?![0-9])"
@@ -31,9 +32,10 @@ def related_incident_clusters(rows: DataFrame) -> DataFrame:
         F.explode(F.regexp_extract_all(text, F.lit(_CODE))).alias("b"),
     )
     members = connected_components(mentions)
-    clusters = members.groupBy("component").agg(
-        F.min("node").alias("cluster_code"), F.count("*").alias("cluster_size")
-    )
-    return join_summary(members, clusters, ["component"]).select(
-        F.col("node").alias("incident_code"), "cluster_code", "cluster_size"
+    clusters = materialize(
+        members.groupBy("component").agg(
+            F.min("node").alias("cluster_code"), F.count("*").alias("cluster_size")
+        )
     )
+    named = join_summary(members, clusters, ["component"], count="cluster_size", spread_by="node")
+    return named.select(F.col("node").alias("incident_code"), "cluster_code", "cluster_size")

@@ -10,8 +10,9 @@ from ticketmill.functions.sla import is_known_priority
 from ticketmill.functions.times import parse_timestamp
 from ticketmill.operators import grids
 from ticketmill.operators.calendar import calendar_spanning
+from ticketmill.operators.frames import union_all
+from ticketmill.operators.joins import as_lookup
 from ticketmill.operators.precedence import ASCENDING, DESCENDING, LATEST_ROW, first_per_key
-from ticketmill.operators.reports import union_all
 from ticketmill.policy import BACKLOG, CLOSED, RAISED
 from ticketmill.schemas import GROUP, UPLOAD_KEY
 from ticketmill.session import materialize
@@ -161,7 +162,7 @@ def unmapped_departments(rows: DataFrame, departments: DataFrame) -> DataFrame:
     unnamed = (
         rows.where((F.col("sheet_kind") != RAISED) & F.col("client_dept").isNotNull())
         .withColumn("department_code", code)
-        .join(departments.withColumn("listed", F.lit(True)), "department_code", "left")
+        .join(as_lookup(departments.withColumn("listed", F.lit(True))), "department_code", "left")
         .where(F.col("department_name").isNull())
         .withColumn("reason", reason)
     )

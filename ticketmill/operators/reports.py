@@ -4,7 +4,6 @@
 (``file_path``, ``modified_at``, ``row_no``). Workbooks, grids and tables all lead to this form.
 """
 
-import functools
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +14,7 @@ from ticketmill.functions.departments import split_department
 from ticketmill.functions.sla import is_known_priority, priority_counts, sla_met, sla_threshold
 from ticketmill.functions.times import day_of, hours_between, month_of, parse_timestamp
 from ticketmill.operators.departments import lookup_department
+from ticketmill.operators.frames import union_all, with_required
 from ticketmill.policy import RAISED
 from ticketmill.schemas import GROUP, INCIDENTS, ORIGIN, RAISED_ROLLUP, UPLOAD_KEY
 
@@ -23,11 +23,6 @@ RAISED_INPUTS = ("sheet_kind", *UPLOAD_KEY, "incident_code", GROUP, "creation_ts
 INCIDENT_INPUTS = (*RAISED_INPUTS, "row_no", "resolution_tstamp", "inc_type", "client_dept")
 
 
-def union_all(*parts: DataFrame) -> DataFrame:
-    """All rows of ``parts``, repeats included. Columns that a part lacks are null."""
-    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-
-
 def tag_source(sheet: DataFrame, kind: str) -> DataFrame:
     """Mark rows with the kind of sheet that they came from."""
     return sheet.withColumn("sheet_kind", F.lit(kind))
@@ -39,15 +34,6 @@ def union_sheets(sheets: Mapping[str, DataFrame]) -> DataFrame:
     return rows if RAISED in sheets else rows.withColumn("urgency", F.lit(None).cast("string"))
 
 
-def with_required(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Set a column to a costly ``value`` and keep the rows in which it is not null.
-
-    Spark would copy the expression into the filter and compute it twice. It never moves a filter
-    below the generator that makes its column.
-    """
-    return rows.withColumn(name, F.explode(F.array(value))).where(F.col(name).isNotNull())
-
-
 def scored_incidents(rows: DataFrame) -> DataFrame:
     """The usable closed and backlog rows, with their dates, duration and SLA outcome.
 

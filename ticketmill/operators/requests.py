@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ticketmill.functions import named
 from ticketmill.functions.times import parse_iso_date
+from ticketmill.operators.joins import is_small_lookup
 from ticketmill.schemas import GROUP
 
 
@@ -104,12 +105,12 @@ def summarise_for_requests(
     covered = (F.col(GROUP) == F.col("requested_group")) & F.col(month_column).between(
         F.col("first_month"), F.col("last_month")
     )
-    return (
-        rows.join(scopes, covered, "semi")
-        .groupBy(GROUP, month_column, *dimensions)
-        .agg(*named(measures))
-        .join(scopes, covered)
-    )
+    if is_small_lookup(requests):
+        # Dropping what nobody asks for only pays while that needs no shuffle of its own.
+        scopes = F.broadcast(scopes)
+        rows = rows.join(scopes, covered, "semi")
+    summaries = rows.groupBy(GROUP, month_column, *dimensions).agg(*named(measures))
+    return summaries.join(scopes, covered)
 
 
 def _text(value: str | None) -> Column:

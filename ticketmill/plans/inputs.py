@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ticketmill.functions.measures import sums, sums_or_zero
 from ticketmill.functions.sla import is_closed
 from ticketmill.operators.departments import current_departments
-from ticketmill.operators.reports import union_all
+from ticketmill.operators.frames import union_all
 from ticketmill.schemas import INCIDENTS, RAISED_COUNTS, RAISED_KEY, RAISED_ROLLUP
 from ticketmill.session import Scratch
 from ticketmill.sources.tables import read_table, table_path

@@ -17,6 +17,10 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load has more generated classes than the default keeps, and streams repeat it each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, every stream has its own class loader and compiles the same code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -96,6 +100,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).save(rows)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with, which for a saved table is that of its files. Runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if it is switched off."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan out to all cores before costly per-row work, unless it already fills them."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
