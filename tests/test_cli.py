@@ -82,3 +82,11 @@ def test_all_feeds_run_side_by_side(spark, run, awkward_dir, map_file, tmp_path)
     tables = Warehouse(spark, tmp_path).tables
     for name in ("incidents", "raised", "rejected_rows", "compliance", "alerts"):
         assert not tables[name].read().isEmpty()
+
+
+def test_a_mistyped_path_is_an_error_and_not_an_empty_result(run, map_file, tmp_path):
+    nowhere = tmp_path / "nowhere"
+    with pytest.raises(SystemExit, match="nowhere does not exist"):
+        run("show", "incidents", "--warehouse", nowhere)
+    with pytest.raises(SystemExit, match="nowhere does not exist"):
+        run("backfill", "--uploads", nowhere, "--departments", map_file, "--warehouse", tmp_path)

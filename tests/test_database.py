@@ -12,10 +12,11 @@ from ticketmill.jobs.load import load_report_rows
 from ticketmill.jobs.publish import (
     SUMMARY_INCIDENTS,
     SUMMARY_RAISED,
+    import_summaries,
     publish_reports,
     publish_warehouse,
 )
-from ticketmill.schemas import TEXT, schema
+from ticketmill.schemas import DATE, LONG, TEXT, schema
 from ticketmill.sources.database import Database, SqlTable, embedded_database
 from ticketmill.sources.tables import read_table
 
@@ -96,6 +97,32 @@ def test_publishing_sends_only_what_has_changed(
     assert sent == {"summary_all_incidents": 11, "summary_raised": 7}
 
 
+@pytest.mark.parametrize("months", [0, 1, 3, 13])
+def test_a_table_made_elsewhere_is_read_whole_but_not_written(spark, database, months):
+    table = SqlTable("legacy", schema(id=LONG, opened=DATE), ("id",), "opened")
+    rows = spark.range(months + 1).selectExpr(
+        "id", "add_months(DATE '2021-01-01', int(nullif(id, 0))) AS opened"
+    )
+    as_text = rows.selectExpr("id AS ID", "string(opened) AS OPENED")
+    as_text.dropna().write.option("createTableColumnTypes", "OPENED VARCHAR(10)").jdbc(
+        database.url, "legacy"
+    )
+    as_text.where("OPENED IS NULL").drop("OPENED").write.jdbc(database.url, "legacy", "append")
+
+    assert tuples(database.read(table)) == tuples(rows)
+    with pytest.raises(ValueError, match="can only be read"):
+        database.upsert(table, rows)
+
+
+def test_importing_keeps_what_uploads_wrote(spark, database, departments, warehouse):
+    publish_reports(frame(spark, TICKETS), departments, database)
+    load_report_rows(frame(spark, [ticket("I11")]), departments, warehouse)
+    import_summaries(database, warehouse)
+    incidents = warehouse.incidents.read()
+    assert (incidents.count(), warehouse.raised.read().count()) == (11, 7)
+    assert tuples(incidents.where("backlog_indicator = 'backlog'"), "incident_code") == [("I10",)]
+
+
 def test_settings_come_from_the_session_and_are_not_shown(spark):
     session = spark.newSession()
     assert Database.from_session(session) is None

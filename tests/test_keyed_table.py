@@ -10,6 +10,7 @@ from tests.builders import frame
 from tests.comparison import assert_same_rows, tuples
 from ticketmill.operators.precedence import ASCENDING, DESCENDING
 from ticketmill.schemas import INT, TEXT, schema
+from ticketmill.sources import keyed_table
 from ticketmill.sources.keyed_table import KeyedTable, TableSpec
 from ticketmill.sources.versions import ConcurrentWriteError, VersionedFolder
 
@@ -151,3 +152,13 @@ def test_a_write_that_another_overtook_is_refused(spark, table, rows, tmp_path):
         rows(("a", 0, 1, "slow")).write.parquet(slow.path)
         table.upsert(rows(("b", 0, 1, "quick")))
     assert tuples(table.read(), "value") == [("quick",)]
+
+
+def test_many_small_changes_are_merged_without_a_snapshot(table, rows, many, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_PENDING_WRITES", 2)
+    table.upsert(many)
+    for stamp, key in enumerate("1121", 2):
+        table.upsert(rows((key, 0, stamp, "new")))
+    assert kinds_of_write(tmp_path) == ["snapshot", *["changes"] * 3, "merged", "changes"]
+    assert tuples(table.read().where("stamp > 1"), "key", "stamp") == [("1", 5), ("2", 4)]
+    assert table.read().count() == 5000

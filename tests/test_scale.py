@@ -9,11 +9,12 @@ from tests.builders import frame
 from tests.comparison import assert_matches_sql, assert_same_rows, statement, tuples
 from tests.example_month import TICKETS
 from ticketmill.jobs.load import load_report_rows
-from ticketmill.operators import charts, joins
+from ticketmill.operators import charts, grids, joins, reports
 from ticketmill.operators.requests import Request
 from ticketmill.plans import dashboard, ingest, steps
 from ticketmill.plans.catalog import all_queries
 from ticketmill.session import Scratch, materialize
+from ticketmill.sources.tables import read_table
 
 
 def plan_of(result) -> str:
@@ -40,6 +41,7 @@ def as_if_large(spark, monkeypatch):
         "unmapped_departments",
         "dashboard_payload",
         "period_comparison",
+        "recurring_incidents",
         "related_incident_clusters",
     ],
 )
@@ -90,6 +92,24 @@ def test_one_request_reads_only_its_months_and_groups(spark, departments, wareho
     assert "In(customer_company_group, [A,B])" in plan
 
 
+def test_a_filter_reaches_pending_changes_too(spark, sample_dir, departments, warehouse):
+    warehouse.incidents.adopt(f"{sample_dir}/stored_incidents.parquet")
+    for _ in range(2):
+        load_report_rows(frame(spark, TICKETS), departments, warehouse)
+    plan = plan_of(warehouse.incidents.read().where("inc_type = 'Red'"))
+    assert plan.count("EqualTo(inc_type,Red)") == 3 and "Window" not in plan
+
+
+def test_the_widest_stage_is_small_enough_for_the_jvm_to_compile(spark, awkward_dir):
+    grid = read_table(spark, awkward_dir, "sheet_grids")
+    rows = grids.report_rows(grid, materialize(grids.inspect_grids(grid)))
+    rejected = reports.rejected_rows(rows)
+    rejected.collect()
+    code = spark._jvm.PythonSQLUtils.explainString(rejected._jdf.queryExecution(), "codegen")
+    # HotSpot interprets any method of more than 8,000 bytes.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8000
+
+
 def test_validation_decodes_each_file_once(spark, awkward_dir):
     assert plan_of(ingest.workbook_validation(spark, awkward_dir)).count("MapInArrow") == 1
 

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests.awkward import awkward_tables
 from tests.builders import arrow_table, report, ticket, upload, write_tables
 from tests.comparison import assert_matches_sql, tuples
+from ticketmill.jobs.load import load_upload_folder
 from ticketmill.plans import inputs, live_sql
 from ticketmill.schemas import TABLES
 from ticketmill.sources.tables import stream_report_rows
@@ -152,3 +153,12 @@ def test_a_correction_under_the_same_name_is_loaded_once(warehouse, map_file, tm
     version = warehouse.incidents.version()
     catch_up()
     assert warehouse.incidents.version() == version
+
+
+def test_a_watch_does_not_repeat_a_backfill(warehouse, map_file, tmp_path):
+    upload(tmp_path / "in" / "a.xlsx", report([ticket("I1")]), datetime(2022, 3, 1))
+    load_upload_folder(str(tmp_path / "in"), map_file, warehouse)
+    version = warehouse.incidents.version()
+    upload(tmp_path / "in" / "b.xlsx", report([ticket("I2")]), datetime(2022, 2, 1))
+    feeds.wait_for(feeds.watch_upload_folder(str(tmp_path / "in"), map_file, warehouse))
+    assert tuples(warehouse.incidents.read_since(version), "incident_code") == [("I2",)]

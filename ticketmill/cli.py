@@ -59,7 +59,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ticketmill").setLevel(logging.INFO)
-    options.action(spark or build_session(), options)
+    try:
+        options.action(spark or build_session(), options)
+    except FileNotFoundError as error:
+        raise SystemExit(str(error)) from error
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -77,6 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     loading = "--uploads --departments --warehouse"
     request = "--start --end --group"
     command("adopt", _adopt, "--incidents --raised --warehouse")
+    command("import", _import, "--warehouse")
     command("check", _check, "workbooks --departments", "--output")
     command("load-latest", _load_latest, loading, "--skip-rows")
     command("backfill", _backfill, loading, "--skip-rows")
@@ -101,6 +105,11 @@ def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse.raised.adopt(options.raised)
 
 
+def _import(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy the two summary tables of an existing database into a warehouse."""
+    publish.import_summaries(_database(spark), Warehouse(spark, options.warehouse))
+
+
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check and summarise workbooks without loading them."""
     summaries = summarise.summarise_paths(spark, options.workbooks, options.departments)
@@ -147,7 +156,7 @@ def _feed(spark: SparkSession, options: argparse.Namespace) -> None:
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the JSON that answers one request, from a warehouse or else from the database."""
     if options.warehouse:
-        warehouse = Warehouse(spark, options.warehouse)
+        warehouse = Warehouse.existing(spark, options.warehouse)
         tables = warehouse.raised.read(), warehouse.incidents.read()
     else:
         database = _database(spark)
@@ -159,7 +168,7 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show a table of the warehouse, or copy it out as plain Parquet."""
-    tables = Warehouse(spark, options.warehouse).tables
+    tables = Warehouse.existing(spark, options.warehouse).tables
     if options.table not in tables:
         raise SystemExit(f"The tables are: {', '.join(tables)}.")
     _deliver(tables[options.table].read(), options.output)
@@ -168,13 +177,13 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> None:
 def _remap(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring the stored department names in line with the department map."""
     departments = read_departments(spark, options.departments)
-    renamed = maintain.remap_departments(departments, Warehouse(spark, options.warehouse))
+    renamed = maintain.remap_departments(departments, Warehouse.existing(spark, options.warehouse))
     print(f"{renamed.count()} incidents changed department")
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fold pending changes into snapshots, and list the folders that are no longer read."""
-    for table in Warehouse(spark, options.warehouse).tables.values():
+    for table in Warehouse.existing(spark, options.warehouse).tables.values():
         table.compact()
         for folder in table.superseded():
             print(folder)
@@ -182,17 +191,18 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export the incident table as CSV, and print where it went."""
-    print(export_incidents(Warehouse(spark, options.warehouse).incidents.read(), options.to))
+    warehouse = Warehouse.existing(spark, options.warehouse)
+    print(export_incidents(warehouse.incidents.read(), options.to))
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Upsert what has changed in both tables into the database."""
-    publish.publish_warehouse(Warehouse(spark, options.warehouse), _database(spark))
+    publish.publish_warehouse(Warehouse.existing(spark, options.warehouse), _database(spark))
 
 
 def _republish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Upsert both tables whole, as after the database was restored."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = Warehouse.existing(spark, options.warehouse)
     publish.publish_warehouse(warehouse, _database(spark), everything=True)
 
 

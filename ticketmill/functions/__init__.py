@@ -1,5 +1,7 @@
 """Column expressions. All are built from Spark built-ins and run inside the JVM."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,15 @@ def named(columns: dict[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def case(branches: Iterable[tuple[Column, object]]) -> Column:
+    """The value of the first ``(condition, value)`` whose condition holds, null if none does."""
+    first, *others = branches
+    result = F.when(*first)
+    for branch in others:
+        result = result.when(*branch)
+    return result
+
+
 def first_that_applies(conditions: dict[str, Column]) -> Column:
     """The key of the first condition that holds, null if none does."""
-    return F.coalesce(*[F.when(condition, label) for label, condition in conditions.items()])
+    return case((condition, label) for label, condition in conditions.items())

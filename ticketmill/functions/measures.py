@@ -29,6 +29,11 @@ def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.try_divide(as_column(part) * 100.0, whole)
 
 
+def repeatable(estimate: ColumnOrName) -> Column:
+    """An estimate without its last digits, which vary with the order in which tasks finish."""
+    return F.round(estimate, 6)
+
+
 def _rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int) -> Column:
     """Divides integers as decimals, so that an exact half always goes away from zero."""
     ratio = F.try_divide(

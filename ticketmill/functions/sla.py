@@ -3,15 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ticketmill.functions import ColumnOrName, as_column
+from ticketmill.functions import ColumnOrName, as_column, case
 from ticketmill.policy import BACKLOG, CLOSED, PRIORITIES, SLA_MET, SLA_NOT_MET
 
 
 def _attribute(priority: ColumnOrName, name: str) -> Column:
     priority = as_column(priority)
-    return F.coalesce(
-        *[F.when(priority == known.name, getattr(known, name)) for known in PRIORITIES]
-    )
+    return case((priority == known.name, getattr(known, name)) for known in PRIORITIES)
 
 
 def sla_threshold(priority: ColumnOrName) -> Column:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.operators import grids, reports
-from ticketmill.operators.frames import union_all
 from ticketmill.operators.uploads import has_workbook_name, inspect_workbooks
 from ticketmill.schemas import UPLOAD_KEY
 from ticketmill.session import run_together, scratch_space
@@ -39,10 +38,15 @@ def load_upload_folder(
     load_workbooks(files, departments, warehouse, rewrite=True, skip_rows=skip_rows)
 
 
+def load_unseen_uploads(files: DataFrame, department_map: str, warehouse: Warehouse) -> None:
+    """Load those of ``files`` that no job has yet loaded or set aside."""
+    unseen = files.join(warehouse.seen_uploads(), list(UPLOAD_KEY), "anti")
+    load_workbooks(unseen, read_departments(warehouse.spark, department_map), warehouse)
+
+
 def load_overwritten_uploads(upload_folder: str, department_map: str, warehouse: Warehouse) -> None:
     """Load what a file stream misses: corrections under a known path, and files without bytes."""
-    spark = warehouse.spark
-    seen = union_all(warehouse.loaded_uploads.read(), warehouse.rejected_uploads.read())
+    spark, seen = warehouse.spark, warehouse.seen_uploads()
     known_paths = seen.select("file_path", F.lit(True).alias("is_known")).distinct()
     with scratch_space(spark) as scratch:
         missed = scratch.save(
@@ -130,7 +134,7 @@ def load_raised(rows: DataFrame, warehouse: Warehouse, *, rewrite: bool = False)
 
 def quarantine(rows: DataFrame, warehouse: Warehouse) -> None:
     """Keep the report rows that cannot be loaded, with all their cells and a reason."""
-    warehouse.rejected_rows.upsert(reports.rejected_rows(rows))
+    warehouse.rejected_rows.put(reports.rejected_rows(rows))
 
 
 def set_aside(uploads: DataFrame, warehouse: Warehouse) -> None:
@@ -138,7 +142,7 @@ def set_aside(uploads: DataFrame, warehouse: Warehouse) -> None:
     rejected = uploads.where(F.col("problem").isNotNull())
     if "error" not in rejected.columns:
         rejected = rejected.withColumn("error", F.lit(None))
-    warehouse.rejected_uploads.upsert(rejected)
+    warehouse.rejected_uploads.put(rejected)
 
 
 def _load_inspected(
@@ -151,4 +155,4 @@ def _load_inspected(
         lambda: load_report_rows(rows, departments, warehouse, rewrite=rewrite),
     )
     # This goes last, so that an upload is only listed once all its rows are in.
-    warehouse.loaded_uploads.upsert(uploads.where(F.col("problem").isNull()))
+    warehouse.loaded_uploads.put(uploads.where(F.col("problem").isNull()))

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.functions.measures import default_zero
+from ticketmill.functions.measures import default_zero, repeatable
 from ticketmill.schemas import GROUP, RAISED_KEY
 
 _WEEKDAYS = range(7)
@@ -41,16 +41,15 @@ def raised_forecast(
 
     own, common = F.col("own"), F.col("common")
     common_share = default_zero(F.try_divide(common["by_weekday"][weekday], common["total"]))
-    share = (own["by_weekday"][weekday] + common_share * _RHYTHM_PRIOR) / (
-        own["total"] + _RHYTHM_PRIOR
-    )
+    on_weekday = own["by_weekday"][weekday] + common_share * _RHYTHM_PRIOR
+    share = on_weekday / (own["total"] + _RHYTHM_PRIOR)
     end = F.lit(first_day + timedelta(days=days - 1))
     return (
         past.groupBy(GROUP)
         .agg(level.alias("level"), rhythm.alias("own"))
         .withColumn("clean_date", F.explode(F.sequence(start, end)))
         .withColumn("common", past.agg(rhythm).scalar())
-        .select(*RAISED_KEY, (F.col("level") * share).alias("forecast_raised"))
+        .select(*RAISED_KEY, repeatable(F.col("level") * share).alias("forecast_raised"))
         .join(raised.where(F.col("clean_date").between(start, end)), list(RAISED_KEY), "left")
         .select(
             GROUP,

@@ -5,7 +5,6 @@ fixed size, so the model does not grow with the customers or elements, and a nul
 simply contributes nothing.
 """
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.ml import Estimator
@@ -16,6 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketmill.functions.measures import repeatable
 from ticketmill.functions.times import wall_clock
 from ticketmill.operators.precedence import latest_tickets
 from ticketmill.operators.reports import scored_incidents
@@ -51,7 +51,7 @@ def breach_risk(incidents: DataFrame, split: datetime) -> DataFrame:
         described.where(~is_past),
         _RISK_ATTRIBUTES,
         LogisticRegression(family="binomial"),
-        lambda: vector_to_array("probability")[1],
+        vector_to_array("probability")[1],
     )
     return scored.select("incident_code", F.col("estimate").alias("breach_probability"), "breached")
 
@@ -75,7 +75,7 @@ def resolution_estimate(closed_rows: DataFrame, split: datetime) -> DataFrame:
         tickets.where("NOT is_past"),
         _DURATION_ATTRIBUTES,
         LinearRegression(solver="l-bfgs"),
-        lambda: F.expm1(F.greatest("prediction", F.lit(0.0))),
+        F.expm1(F.greatest("prediction", F.lit(0.0))),
     )
     return scored.select(
         "incident_code", "priority", "actual_hours", F.col("estimate").alias("predicted_hours")
@@ -91,7 +91,7 @@ def _fit_and_predict(
     new: DataFrame,
     attributes: tuple[str, ...],
     learner: Estimator,
-    estimate: Callable[[], Column],
+    estimate: Column,
 ) -> DataFrame:
     """``new`` with an ``estimate`` learnt from the ``label`` of ``past``; null if there is none."""
     hasher = FeatureHasher(inputCols=list(attributes), outputCol="features", numFeatures=_FEATURES)
@@ -113,4 +113,4 @@ def _fit_and_predict(
             tol=1e-4,
         )
         model = learner.fit(hasher.transform(examples))
-    return model.transform(hasher.transform(new)).withColumn("estimate", estimate())
+    return model.transform(hasher.transform(new)).withColumn("estimate", repeatable(estimate))

@@ -12,9 +12,11 @@ from ticketmill.functions import named
 from ticketmill.functions.measures import default_zero, sums
 from ticketmill.functions.times import minute_number, parse_timestamp, time_of_minute
 from ticketmill.operators.frames import with_required
+from ticketmill.operators.joins import join_summary
 from ticketmill.operators.precedence import latest_tickets
 from ticketmill.policy import CRITICAL
 from ticketmill.schemas import GROUP
+from ticketmill.session import materialize
 
 _FAULT = (GROUP, "inc_element")
 _BLOCK_MINUTES = 28 * 24 * 60
@@ -71,32 +73,34 @@ def recurring_incidents(raised_rows: DataFrame, within_hours: int = 168) -> Data
     """
     reach = within_hours * 60
     block_minutes = max(_BLOCK_MINUTES, reach)
-    tickets = _fault_tickets(raised_rows)
+    listed = ["incident_code", *_FAULT, "creation_tstamp"]
+    tickets = materialize(_fault_tickets(raised_rows).select(*listed, "minute"))
     minute = F.col("minute")
     own_block = F.floor(minute / block_minutes)
+    blocks_reached = F.sequence(own_block, F.floor((minute + reach) / block_minutes))
     timeline = Window.partitionBy(*_FAULT, "block").orderBy("minute")
 
     def until(minutes_ago: int) -> Column:
         frame = timeline.rangeBetween(Window.unboundedPreceding, -minutes_ago)
         return default_zero(F.sum("count").over(frame))
 
-    repeats = (
+    is_repeat = F.col("forerunners") > 0
+    minutes = materialize(
         tickets.groupBy(*_FAULT, "minute")
         .count()
-        .withColumn(
-            "block", F.explode(F.sequence(own_block, F.floor((minute + reach) / block_minutes)))
-        )
+        .withColumn("block", F.explode(blocks_reached))
         .withColumns(
             {
                 "forerunners": until(1) - until(reach + 1),
                 "minutes_since_last": minute - F.lag(minute).over(timeline),
             }
         )
-        .where((F.col("block") == own_block) & (F.col("forerunners") > 0))
-    )
-    return tickets.join(repeats, [*_FAULT, "minute"]).select(
-        "incident_code", *_FAULT, "creation_tstamp", "forerunners", "minutes_since_last"
+        # A crowded minute stays even without forerunners, so that the join knows to split it.
+        .where((F.col("block") == own_block) & (is_repeat | (F.col("count") > 1)))
     )
+    key = [*_FAULT, "minute"]
+    counted = join_summary(tickets, minutes, key, count="count", spread_by="incident_code")
+    return counted.where(is_repeat).select(*listed, "forerunners", "minutes_since_last")
 
 
 def incident_storms(raised_rows: DataFrame, gap_minutes: int = 30, at_least: int = 3) -> DataFrame:

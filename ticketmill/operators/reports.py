@@ -1,7 +1,8 @@
 """From report rows to the two summaries, and the rows that neither can use.
 
 *Report rows* are the named text columns of a sheet, with ``sheet_kind`` and their origin
-(``file_path``, ``modified_at``, ``row_no``). Workbooks, grids and tables all lead to this form.
+(``file_path``, ``modified_at``, ``row_no``), which together identify a row. Workbooks, grids and
+tables all lead to this form.
 """
 
 from collections.abc import Mapping

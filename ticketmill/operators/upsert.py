@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.operators.precedence import DESCENDING, Order, first_per_key
@@ -41,17 +41,21 @@ def prevailing_rows(
 
 def with_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``."""
-    return _join_keys(rows, others, key, "semi")
+    return rows.join(_as_others(others, *key), _same_key(key), "semi")
 
 
-def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``."""
-    return _join_keys(rows, others, key, "anti")
+def not_replaced(rows: DataFrame, others: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+    """The rows whose key does not occur in ``others`` with a higher ``version``."""
+    is_later = F.col(f"_other_{version}") > F.col(version)
+    return rows.join(_as_others(others, *key, version), [*_same_key(key), is_later], "anti")
 
 
-def _join_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    keys = others.select(*[F.col(name).alias(f"_other_{name}") for name in key])
-    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key], how)
+def _as_others(others: DataFrame, *columns: str) -> DataFrame:
+    return others.select(*[F.col(name).alias(f"_other_{name}") for name in columns])
+
+
+def _same_key(key: Sequence[str]) -> list[Column]:
+    return [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key]
 
 
 def _winners(

@@ -109,9 +109,8 @@ def request_incidents(
 
 def calendar_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket into which each day's incidents fall, at each of the three granularities."""
-    days = stored_incidents(spark, data_dir).groupBy("clean_date").agg(
-        F.count("*").alias("incidents")
-    )
+    incidents = stored_incidents(spark, data_dir)
+    days = incidents.groupBy("clean_date").agg(F.count("*").alias("incidents"))
     each = days.withColumn("granularity", F.explode(F.lit(["day", "week", "month"])))
     return calendar.calendar_bucket(each, read_table(spark, data_dir, "calendar_table"))
 

@@ -27,15 +27,16 @@ _SETTINGS = {
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# The usual size of a Parquet row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session tuned for these jobs. Results are the same in any other session."""
-    builder = SparkSession.builder.appName("ticketmill").config(
-        map=_SETTINGS | dict(settings or {})
-    )
+    settings = _SETTINGS | dict(settings or {})
+    builder = SparkSession.builder.appName("ticketmill").config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -111,9 +112,9 @@ def broadcast_threshold(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores before costly per-row work, unless it already fills them."""
+    """Deal a scan out to all cores before costly per-row work, unless it is sure to fill them."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * _ROW_GROUP_BYTES else rows
 
 
 def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

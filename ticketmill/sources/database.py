@@ -13,12 +13,14 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from ticketmill.functions.times import month_of
 from ticketmill.schemas import LONG, TEXT, schema
 from ticketmill.session import is_single_process
 
@@ -28,11 +30,15 @@ _HASH = "key_hash"
 
 @dataclass(frozen=True)
 class SqlTable:
-    """The name, columns and key of a table. Key values must not be null."""
+    """The name, columns and key of a table, and the column of its months, if it has one.
+
+    Key values must not be null.
+    """
 
     name: str
     schema: StructType
     key: tuple[str, ...]
+    month: str | None = None
 
 
 @dataclass(frozen=True)
@@ -101,13 +107,13 @@ class Database:
         return hashlib.sha256(self.url.encode()).hexdigest()[:12]
 
     def read(self, table: SqlTable) -> DataFrame:
-        """The table, read over several connections. Filters and projections are pushed down."""
-        rows = self.spark.read.jdbc(
-            self.url,
-            table.name,
-            predicates=_hash_ranges(self.connections),
-            properties={**self.properties, "preferTimestampNTZ": "true", "fetchsize": "10000"},
-        )
+        """The table, read over several connections. Filters and projections are pushed down.
+
+        A table that another program made has no ``key_hash`` and is cut by month instead. Its
+        dates and times may be ISO text.
+        """
+        parts = _hash_ranges(self.connections) if self._is_hashed(table) else self._periods(table)
+        rows = self._scan(table.name, parts)
         return rows.select(*[F.col(c.name).cast(c.dataType).alias(c.name) for c in table.schema])
 
     def upsert(self, table: SqlTable, rows: DataFrame) -> None:
@@ -120,6 +126,8 @@ class Database:
         with self._connect() as connection:
             if not _exists(connection, table.name):
                 _transact(connection, self.create_statement(table))
+            elif not self._is_hashed(table):
+                raise ValueError(f"{table.name} has no {_HASH} column, so it can only be read.")
             _transact(connection, self.create_statement(table, staging))
             try:
                 self._stage(table, rows, staging)
@@ -170,6 +178,26 @@ class Database:
     def _dialect(self) -> _Dialect:
         return _DIALECTS[self._product]
 
+    def _scan(self, source: str, parts: list[str] | None = None) -> DataFrame:
+        properties = {**self.properties, "preferTimestampNTZ": "true", "fetchsize": "10000"}
+        return self.spark.read.jdbc(self.url, source, predicates=parts, properties=properties)
+
+    def _is_hashed(self, table: SqlTable) -> bool:
+        return _HASH in map(str.lower, self._scan(table.name).columns)
+
+    def _periods(self, table: SqlTable) -> list[str] | None:
+        """Conditions that cut a table at month starts and between them cover every row."""
+        month = table.month
+        if month is None:
+            return None
+        found = self._scan(f"(SELECT DISTINCT {month} FROM {table.name}) months")
+        starts = found.agg(F.sort_array(F.collect_set(month_of(month)))).first()[0]
+        cuts = [f"'{day}'" for day in starts[:: len(starts) // self.connections + 1][1:]]
+        if not cuts:
+            return None
+        between = [f"{month} >= {low} AND {month} < {high}" for low, high in pairwise(cuts)]
+        return [f"({month} < {cuts[0]} OR {month} IS NULL)", *between, f"{month} >= {cuts[-1]}"]
+
     def _stage(self, table: SqlTable, rows: DataFrame, staging: str) -> None:
         hashed = rows.select(F.xxhash64(*table.key).alias(_HASH), *table.schema.names)
         hashed.repartition(self.connections, _HASH).sortWithinPartitions(_HASH).write.jdbc(
@@ -221,7 +249,7 @@ def _stored_columns(table: SqlTable) -> StructType:
 def _hash_ranges(count: int) -> list[str]:
     """Conditions that cut the 64-bit hash values into ``count`` equal ranges."""
     edges = [2**64 * index // count - 2**63 for index in range(count + 1)]
-    return [f"{_HASH} BETWEEN {low} AND {high - 1}" for low, high in zip(edges, edges[1:])]
+    return [f"{_HASH} BETWEEN {low} AND {high - 1}" for low, high in pairwise(edges)]
 
 
 def _transact(connection, *statements: str) -> None:

@@ -23,6 +23,11 @@ class Location:
     def exists(self) -> bool:
         return self.fs.exists(self.handle)
 
+    def require(self) -> None:
+        """Fail with a plain message if there is nothing here."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.path} does not exist.")
+
     def is_file(self) -> bool:
         return self.fs.isFile(self.handle)
 

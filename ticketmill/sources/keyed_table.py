@@ -5,7 +5,8 @@ write goes to a new numbered folder, and counts only once a marker file has been
 
     00000000-adopted/     names an existing Parquet table to start from; nothing is copied
     00000001-changes/     the rows that one upsert inserted or replaced
-    00000002-snapshot/    the whole table
+    00000002-merged/      all changes so far in one, once there are many
+    00000003-snapshot/    the whole table
 
 The table is its last snapshot with the later changes laid over it. Loading one report therefore
 writes that report's rows, not the table. A write that stops half way has no marker, so readers
@@ -20,18 +21,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticketmill.operators.precedence import DESCENDING, Order, first_per_key
-from ticketmill.operators.upsert import prevailing_rows, upsert, with_keys, without_keys
+from ticketmill.operators.precedence import Order
+from ticketmill.operators.upsert import not_replaced, prevailing_rows, upsert, with_keys
 from ticketmill.schemas import INT, ORIGIN, schema
 from ticketmill.sources.filesystem import Location, escape_glob
 from ticketmill.sources.tables import empty_table
 from ticketmill.sources.versions import Version, VersionedFolder
 
-_ADOPTED, _SNAPSHOT, _CHANGES = "adopted", "snapshot", "changes"
+_ADOPTED, _SNAPSHOT, _CHANGES, _MERGED = "adopted", "snapshot", "changes", "merged"
 
-# Readers pay for pending changes, so beyond either limit the next upsert writes a snapshot.
-_MAX_PENDING_SHARE = 0.2
-_MAX_PENDING_WRITES = 256
+# Readers pay for pending changes. Large ones are folded into a snapshot; many small ones are only
+# merged, so that a stream of single reports never has to rewrite a huge table.
+MAX_PENDING_SHARE = 0.2
+MAX_PENDING_WRITES = 64
 
 
 @dataclass(frozen=True)
@@ -60,6 +62,8 @@ class _State(NamedTuple):
         for version in versions:
             if version.kind == _CHANGES:
                 state.changes.append(version)
+            elif version.kind == _MERGED:
+                state = cls(state.base, [version])
             else:
                 state = cls(version, [])
         return state
@@ -82,7 +86,7 @@ class KeyedTable:
         return max((version.number for version in self._folder.versions()), default=None)
 
     def read_since(self, version: int) -> DataFrame:
-        """The current rows that were written after ``version``: all, if a snapshot was."""
+        """The current rows that were written, or rewritten, after ``version``."""
         later = [write for write in self._folder.versions() if write.number > version]
         return self._read(_State.after(later))
 
@@ -103,8 +107,7 @@ class KeyedTable:
             raise ValueError(f"{self._folder.path} already holds a table.")
         with self._folder.new_version(_ADOPTED) as version:
             source = Location(self.spark, path)
-            if not source.exists():
-                raise FileNotFoundError(path)
+            source.require()
             self._source_note(version).create(source.fs.makeQualified(source.handle).toString())
 
     def upsert(self, rows: DataFrame, *, label: str = "", rewrite: bool = False) -> None:
@@ -119,12 +122,18 @@ class KeyedTable:
             return
         state = _State.after(versions)
         merge = (self._read(state), self._conform(rows), self.spec.key, self.spec.precedence)
-        if rewrite or self._needs_snapshot(state):
+        if rewrite or state.base is None:
             self.replace(upsert(*merge), label=label)
-            return
-        with self._folder.new_version(_CHANGES, label) as version:
-            changes = prevailing_rows(*merge).withColumn("_version", F.lit(version.number))
-            changes.write.parquet(version.path)
+        else:
+            self._add_changes(prevailing_rows(*merge), state, label)
+
+    def put(self, rows: DataFrame) -> None:
+        """Insert or replace ``rows``, whose keys must be unique, without comparing or shuffling."""
+        state = self._state()
+        if state.base is None:
+            self.replace(rows)
+        else:
+            self._add_changes(self._conform(rows), state)
 
     def replace(self, rows: DataFrame, *, label: str = "") -> None:
         """Make ``rows``, whose keys must be unique, the whole table."""
@@ -155,23 +164,31 @@ class KeyedTable:
     def _state(self) -> _State:
         return _State.after(self._folder.versions())
 
-    def _needs_snapshot(self, state: _State) -> bool:
-        if state.base is None or len(state.changes) >= _MAX_PENDING_WRITES:
-            return True
-        if not state.changes:
-            return False
-        pending = sum(Location(self.spark, change.path).size() for change in state.changes)
-        return pending > _MAX_PENDING_SHARE * Location(self.spark, self._files(state.base)).size()
+    def _add_changes(self, rows: DataFrame, state: _State, label: str = "") -> None:
+        """Write ``rows``, then tidy up if the changes before them had reached a limit."""
+        self._write_changes(rows, _CHANGES, label)
+        pending = sum(map(self._size, state.changes))
+        if pending and pending > MAX_PENDING_SHARE * self._size(state.base):
+            self.compact()
+        elif len(state.changes) >= MAX_PENDING_WRITES:
+            self._write_changes(self.read_since(state.base.number).hint("rebalance"), _MERGED)
+
+    def _write_changes(self, rows: DataFrame, kind: str, label: str = "") -> None:
+        with self._folder.new_version(kind, label) as version:
+            rows.withColumn("_version", F.lit(version.number)).write.parquet(version.path)
 
     def _read(self, state: _State) -> DataFrame:
-        rows = self._read_base(state.base)
+        """Every row that no later write replaced. Unlike a window, a join lets filters through."""
+        base = self._read_base(state.base)
         if not state.changes:
-            return rows
-        paths = [change.path for change in state.changes]
-        latest = changes = self._scan(schema(self.spec.schema, _version=INT), *paths)
-        if len(paths) > 1:
-            latest = first_per_key(changes, self.spec.key, {"_version": DESCENDING})
-        return without_keys(rows, changes, self.spec.key).unionByName(latest.drop("_version"))
+            return base
+        columns = schema(self.spec.schema, _version=INT)
+        *earlier, last = [change.path for change in state.changes]
+        rows = base.withColumn("_version", F.lit(-1))
+        if earlier:
+            rows = rows.unionByName(self._scan(columns, *earlier))
+        kept = not_replaced(rows, self._scan(columns, *earlier, last), self.spec.key, "_version")
+        return kept.unionByName(self._scan(columns, last)).drop("_version")
 
     def _read_base(self, base: Version | None) -> DataFrame:
         if base is None:
@@ -198,3 +215,6 @@ class KeyedTable:
 
     def _files(self, version: Version) -> str:
         return self._source_note(version).read_text() if version.kind == _ADOPTED else version.path
+
+    def _size(self, version: Version) -> int:
+        return Location(self.spark, self._files(version)).size()

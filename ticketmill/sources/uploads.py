@@ -30,6 +30,8 @@ def read_uploads(
     paths = [paths] if isinstance(paths, str) else list(paths)
     if not paths:
         return empty_table(spark, WORKBOOK_FILES)
+    for path in paths:
+        Location(spark, path).require()
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = _with_empty_files(reader.load([escape_glob(path) for path in paths]))
     if since:

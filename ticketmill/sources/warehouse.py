@@ -1,6 +1,6 @@
 """The warehouse: every table that the jobs keep, under one folder."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.operators.precedence import EARLIEST_ROW, LATEST_STATE, LATEST_UPLOAD
 from ticketmill.schemas import (
@@ -21,6 +21,7 @@ from ticketmill.schemas import (
     UPLOAD_KEY,
     schema,
 )
+from ticketmill.sources.filesystem import Location
 from ticketmill.sources.keyed_table import KeyedTable, TableSpec
 
 # Charts filter by opening month or by closing month, and always by customer group. The first
@@ -127,6 +128,16 @@ class Warehouse:
         self.outcomes = self._table("outcomes", _OUTCOMES)
         self.alerts = self._table("alerts", _ALERTS)
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """The warehouse at ``root``, for readers: a mistyped path must not look like no data."""
+        Location(spark, str(root)).require()
+        return cls(spark, root)
+
+    def seen_uploads(self) -> DataFrame:
+        """The uploads that have been loaded or set aside."""
+        return self.rejected_uploads.read().select(*UPLOAD_KEY).union(self.loaded_uploads.read())
+
     def checkpoint(self, feed: str) -> str:
         """Where a feed records its progress: beside the tables, whose state it must match."""
         return f"{self.root}/checkpoints/{feed}"
