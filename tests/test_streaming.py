@@ -35,7 +35,9 @@ class Feed:
             folder = self.inbox / f"{name}.parquet"
             folder.mkdir(parents=True, exist_ok=True)
             rows = self.tables[name][number::DELIVERIES]
-            pq.write_table(arrow_table(rows, TABLES[name]), folder / f"{number}.parquet")
+            # A running stream must never see half a file.
+            pq.write_table(arrow_table(rows, TABLES[name]), folder / "_arriving")
+            (folder / "_arriving").rename(folder / f"{number}.parquet")
 
     def rows(self, *kinds):
         return stream_report_rows(self.spark, str(self.inbox), *kinds)
@@ -162,3 +164,35 @@ def test_a_watch_does_not_repeat_a_backfill(warehouse, map_file, tmp_path):
     upload(tmp_path / "in" / "b.xlsx", report([ticket("I2")]), datetime(2022, 2, 1))
     feeds.wait_for(feeds.watch_upload_folder(str(tmp_path / "in"), map_file, warehouse))
     assert tuples(warehouse.incidents.read_since(version), "incident_code") == [("I2",)]
+
+
+def test_polling_takes_up_a_correction_although_no_new_file_arrives(
+    warehouse, map_file, tmp_path, monkeypatch
+):
+    path = upload(tmp_path / "in" / "a.xlsx", b"", datetime(2022, 3, 1))
+
+    def correct_then_stop(seconds):
+        if path.read_bytes():
+            raise InterruptedError
+        upload(path, report([ticket("I1")]), datetime(2022, 3, 2))
+
+    monkeypatch.setattr(feeds, "sleep", correct_then_stop)
+    with pytest.raises(InterruptedError):
+        feeds.poll_upload_folder(str(path.parent), map_file, warehouse, every=60)
+    assert tuples(warehouse.incidents.read(), "incident_code") == [("I1",)]
+
+
+def test_a_feed_that_is_left_running_takes_up_later_deliveries(feed):
+    feed.deliver(0)
+    running = feeds.feed_overdue_alerts(feed.rows("backlog"), feed.warehouse, every=1)
+    try:
+        running.processAllAvailable()
+        for number in range(1, DELIVERIES):
+            feed.deliver(number)
+        # The first call may be answered by a look at the folder that began before the deliveries.
+        running.processAllAvailable()
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    table = views.overdue_alerts(feed.warehouse)
+    assert_matches_sql(table, live_sql.STREAM_OVERDUE_ALERTS, feed.data_dir)

@@ -26,7 +26,7 @@ _OPTIONS = {
     "--uploads": {"help": "folder to which workbooks are uploaded"},
     "--departments": {"help": "department map: an xlsx file or a Parquet table"},
     "--skip-rows": {"type": int, "default": 0, "help": "top rows that are never the header"},
-    "--every": {"help": 'keep polling at this interval, such as "5 minutes"'},
+    "--every": {"type": int, "metavar": "SECONDS", "help": "keep polling at this interval"},
     "--incidents": {"help": "existing incident table in Parquet"},
     "--raised": {"help": "existing daily rollup in Parquet"},
     "--start": {"help": "first month, as yyyy-MM-dd"},
@@ -84,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     command("check", _check, "workbooks --departments", "--output")
     command("load-latest", _load_latest, loading, "--skip-rows")
     command("backfill", _backfill, loading, "--skip-rows")
-    command("watch", _watch, loading, "--every")
+    command("watch", _watch, loading, "--skip-rows --every")
     command("feed", _feed, "--data --departments --warehouse", "--every")
     command("dashboard", _dashboard, request, "--granularity --calendar --warehouse")
     command("show", _show, "table --warehouse", "--output")
@@ -133,7 +133,10 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the workbooks that have arrived or changed since the last time."""
     places = options.uploads, options.departments, Warehouse(spark, options.warehouse)
-    feeds.wait_for(feeds.watch_upload_folder(*places, every=options.every))
+    if options.every:
+        feeds.poll_upload_folder(*places, options.every, skip_rows=options.skip_rows)
+    else:
+        feeds.wait_for(feeds.watch_upload_folder(*places, skip_rows=options.skip_rows))
 
 
 def _feed(spark: SparkSession, options: argparse.Namespace) -> None:

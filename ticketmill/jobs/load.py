@@ -38,13 +38,18 @@ def load_upload_folder(
     load_workbooks(files, departments, warehouse, rewrite=True, skip_rows=skip_rows)
 
 
-def load_unseen_uploads(files: DataFrame, department_map: str, warehouse: Warehouse) -> None:
+def load_unseen_uploads(
+    files: DataFrame, department_map: str, warehouse: Warehouse, *, skip_rows: int = 0
+) -> None:
     """Load those of ``files`` that no job has yet loaded or set aside."""
     unseen = files.join(warehouse.seen_uploads(), list(UPLOAD_KEY), "anti")
-    load_workbooks(unseen, read_departments(warehouse.spark, department_map), warehouse)
+    departments = read_departments(warehouse.spark, department_map)
+    load_workbooks(unseen, departments, warehouse, skip_rows=skip_rows)
 
 
-def load_overwritten_uploads(upload_folder: str, department_map: str, warehouse: Warehouse) -> None:
+def load_overwritten_uploads(
+    upload_folder: str, department_map: str, warehouse: Warehouse, *, skip_rows: int = 0
+) -> None:
     """Load what a file stream misses: corrections under a known path, and files without bytes."""
     spark, seen = warehouse.spark, warehouse.seen_uploads()
     known_paths = seen.select("file_path", F.lit(True).alias("is_known")).distinct()
@@ -60,7 +65,8 @@ def load_overwritten_uploads(upload_folder: str, department_map: str, warehouse:
         if earliest:
             recent = read_uploads(spark, upload_folder, since=earliest)
             files = recent.join(missed, list(UPLOAD_KEY), "semi")
-            load_workbooks(files, read_departments(spark, department_map), warehouse)
+            departments = read_departments(spark, department_map)
+            load_workbooks(files, departments, warehouse, skip_rows=skip_rows)
 
 
 def decode_uploads(files: DataFrame) -> DataFrame:

@@ -80,14 +80,15 @@ def monthly_themes(tickets: DataFrame) -> DataFrame:
 def _with_phrases(tickets: DataFrame) -> DataFrame:
     """Each ticket's distinct ``phrases``, and its ``sole_phrase`` if it has just one clause."""
     stop_words = {w for name in _LANGUAGES for w in StopWordsRemover.loadDefaultStopWords(name)}
-    listed = ", ".join(f'"{word}"' for word in sorted(stop_words - _NEGATIONS))
-    content = F.expr(
-        f"transform(clauses, clause -> filter(clause, word -> word NOT IN ({listed})))"
-    )
+    ignored = sorted(stop_words - _NEGATIONS)
+
+    def content_words(clause: Column) -> Column:
+        return F.filter(words(clause), lambda word: ~word.isin(ignored))
+
+    content = F.transform(clauses("incident_description"), content_words)
     only_clause = F.when(F.size("clauses") == 1, F.array_join(F.get("clauses", 0), " "))
     return (
-        tickets.withColumn("clauses", F.transform(clauses("incident_description"), words))
-        .withColumn("clauses", F.filter(content, lambda clause: F.size(clause) > 0))
+        tickets.withColumn("clauses", F.filter(content, lambda clause: F.size(clause) > 0))
         .withColumn("month_year", month_of(parse_timestamp("creation_tstamp")))
         .select(
             *_TICKET,

@@ -14,7 +14,7 @@ from ticketmill.functions.times import month_number
 from ticketmill.operators import reports
 from ticketmill.operators.frames import union_all
 from ticketmill.operators.precedence import AS_APPLIED, LATEST_STATE, first_per_key, sort_keys
-from ticketmill.schemas import INCIDENTS, RAISED_KEY, UPLOAD_KEY
+from ticketmill.schemas import INCIDENTS, ORIGIN, RAISED_KEY, UPLOAD_KEY
 from ticketmill.session import materialize
 
 TRACKED_COLUMNS = ("backlog_indicator", "priority", "support_group", "inc_type")
@@ -29,23 +29,30 @@ def states_over_time(rows: DataFrame) -> DataFrame:
 def upsert_change_log(fact: DataFrame, stored: DataFrame) -> DataFrame:
     """Per upload, how many incidents it inserted, closed, reopened, corrected or left unchanged.
 
-    Each row is compared with the version that it replaced, so nothing is replayed.
+    Each row is compared with the version that it replaced, so nothing is replayed. Only a 64-bit
+    hash of the columns is shuffled for that, which overlooks one correction in 2**64.
     """
-    reported = first_per_key(fact, ["incident_code", *UPLOAD_KEY], LATEST_STATE).drop("row_no")
-    versions = union_all(reported, stored.select(*INCIDENTS.names))
-    content = F.struct(*[name for name in INCIDENTS.names if name != "incident_code"])
+    # A hash skips nulls, so it is also told where they are.
+    content = F.xxhash64(*INCIDENTS.names, *map(F.isnull, INCIDENTS.names)).alias("content")
+    state = ["incident_code", "backlog_indicator", content]
+    reported = first_per_key(
+        fact.select(*state, *ORIGIN.names), ["incident_code", *UPLOAD_KEY], LATEST_STATE
+    )
+    versions = union_all(reported, stored.select(*state))
     timeline = Window.partitionBy("incident_code").orderBy(*sort_keys(AS_APPLIED))
-    before = F.col("before")
-    moved = before["backlog_indicator"] != F.col("backlog_indicator")
+    before = {
+        f"{name}_before": F.lag(name).over(timeline) for name in ("backlog_indicator", "content")
+    }
+    moved = F.col("backlog_indicator_before") != F.col("backlog_indicator")
     effects = {
-        "inserted": before.isNull(),
+        "inserted": F.col("content_before").isNull(),
         "newly_closed": moved & is_closed(),
         "reopened": moved,
-        "corrected": before != content,
+        "corrected": F.col("content_before") != F.col("content"),
         "unchanged": F.lit(True),
     }
     return (
-        versions.withColumn("before", F.lag(content).over(timeline))
+        versions.withColumns(before)
         .where(F.col("modified_at").isNotNull())
         .select(*UPLOAD_KEY, first_that_applies(effects).alias("effect"))
         .groupBy(*UPLOAD_KEY)

@@ -1,4 +1,8 @@
-"""Loading reports: from workbooks, grids and sheet rows to the two summary tables."""
+"""Loading reports: from workbooks, grids and sheet rows to the two summary tables.
+
+The sheet tables hold about as much as is stored, so loading them writes the summaries anew. Grids
+and workbooks are a small part of the whole, so only the rows that they change are written.
+"""
 
 from contextlib import nullcontext
 
