@@ -1,5 +1,7 @@
 """Every ready-made query against its DuckDB statement, and on tables without rows."""
 
+import shutil
+
 import pytest
 
 from tests.comparison import assert_matches_sql, records, statement
@@ -24,3 +26,17 @@ def test_query_matches_its_sql(spark, request, name, tables):
 def test_query_without_sql_copes_with_empty_tables(spark, empty_dir, name):
     always_present = {"dashboard_response_json": 8, "distinct_incidents_approx": 1}
     assert len(records(QUERIES[name](spark, empty_dir))) == always_present.get(name, 0)
+
+
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        ("grid_incident_rows", ["sheet_grids"]),
+        ("ingest_raised", ["raised_sheet", "stored_raised"]),
+        ("stream_overdue_alerts", ["backlog_sheet"]),
+    ],
+)
+def test_a_query_that_writes_needs_only_its_own_inputs(spark, awkward_dir, tmp_path, name, tables):
+    for table in tables:
+        shutil.copy(f"{awkward_dir}/{table}.parquet", tmp_path)
+    assert_matches_sql(QUERIES[name](spark, str(tmp_path)), statement(name), awkward_dir)

@@ -21,7 +21,7 @@ def incident_history(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Write and return each incident's versions of state, priority, team and cause."""
-    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir, stored=[])
     rebuild_history(read_report_rows(spark, data_dir, CLOSED, BACKLOG), warehouse)
     return warehouse.history.read()
 

@@ -66,7 +66,7 @@ def grid_incident_rows(
     """
     grid = read_table(spark, data_dir, "sheet_grids")
     inspected = materialize(grids.inspect_grids(grid))
-    load.set_aside(inspected, open_warehouse(spark, data_dir, warehouse_dir))
+    load.set_aside(inspected, open_warehouse(spark, data_dir, warehouse_dir, stored=[]))
     return grids.report_rows(grid, inspected)
 
 
@@ -91,7 +91,7 @@ def incident_rejects(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Quarantine the report rows that cannot be loaded, each with its reason and origin."""
-    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir, stored=[])
     load.quarantine(read_report_rows(spark, data_dir), warehouse)
     rejected = warehouse.rejected_rows.read()
     return rejected.select("sheet_kind", *ORIGIN.names, "incident_code", "reason", "bad_value")
@@ -101,7 +101,7 @@ def ingest_incidents(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Upsert all closed and backlog rows by incident code, and return the incident table."""
-    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir, stored=["incidents"])
     rows = read_report_rows(spark, data_dir, CLOSED, BACKLOG)
     load.load_incidents(rows, departments(spark, data_dir), warehouse, rewrite=True)
     return incident_table(warehouse)
@@ -111,7 +111,7 @@ def ingest_raised(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Upsert the daily counts of all raised rows, and return the rollup."""
-    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir, stored=["raised"])
     load.load_raised(read_report_rows(spark, data_dir, RAISED), warehouse, rewrite=True)
     return raised_table(warehouse)
 
@@ -164,7 +164,7 @@ def department_remap(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Give all stored incidents their current department names, and list those that changed."""
-    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir, stored=["incidents"])
     return maintain.remap_departments(departments(spark, data_dir), warehouse)
 
 

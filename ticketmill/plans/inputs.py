@@ -1,5 +1,7 @@
 """The inputs and result views that several groups of queries share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,14 +31,18 @@ def stored_raised(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_warehouse(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    stored: Sequence[str] = ("incidents", "raised"),
 ) -> Warehouse:
     """The warehouse in ``warehouse_dir``, or a scratch one that lasts as long as the session.
 
-    A new warehouse starts from the two stored tables, without copying or changing them.
+    If they are new, its tables named in ``stored`` start from those of the data folder, which are
+    neither copied nor changed.
     """
     warehouse = Warehouse(spark, warehouse_dir or Scratch(spark).path)
-    for name in ("incidents", "raised"):
+    for name in stored:
         if warehouse.tables[name].version() is None:
             warehouse.tables[name].adopt(table_path(data_dir, f"stored_{name}"))
     return warehouse
