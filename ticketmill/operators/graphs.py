@@ -1,10 +1,10 @@
-"""Graph algorithms as sequences of joins. Nodes are text.
+"""Graph algorithms as sequences of joins. Nodes are text, bytes or numbers.
 
 Tasks first settle what they can see of the graph, and joins settle what spans tasks. At worst the
 number of passes is logarithmic in the longest path, and each works only on what is still open.
-Passes are saved to shared storage, which keeps plans short and lets the work survive lost
-executors. Edges are dealt out by both ends and neighbours are never listed, so a node may have any
-degree.
+Passes are saved to shared storage until the next has read them, which keeps plans short and lets
+the work survive lost executors. Edges are dealt out by both ends, neighbours are never listed and
+joins on a node with many of them are salted, so a node may have any degree.
 """
 
 import functools
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from ticketmill.operators import subgraphs
 from ticketmill.operators.frames import union_all
-from ticketmill.session import Scratch, estimated_bytes
+from ticketmill.operators.joins import join_salted
+from ticketmill.session import Scratch, estimated_bytes, materialize, scratch_space
 
 cloudpickle.register_pickle_by_value(subgraphs)
 
@@ -33,44 +34,58 @@ def chain_roots(links: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> Dat
     Each pass doubles the distance covered (pointer jumping). Of a finite chain's open nodes, the
     one nearest the root always settles, so a pass that settles none leaves nothing but loops.
     """
-    scratch = Scratch(links.sparkSession)
-    links = scratch.save(links.select("node", "parent"))
-    followed = _in_ranges(links, links.sparkSession.sparkContext.defaultParallelism).mapInArrow(
-        functools.partial(subgraphs.follow_links, limit=edges_per_block),
-        "node string, parent string, root string, hops long",
-    )
-    pending = scratch.save(followed.withColumn("settled", F.lit(False)))
-    settled: list[DataFrame] = []
-    while True:
-        state = scratch.save(_jump(pending, union_all(pending, *settled)))
-        any_settled, all_settled = state.agg(F.max("settled"), F.min("settled")).first()
-        if all_settled or not any_settled:
-            ends = [F.when(F.col("settled"), F.col(name)).alias(name) for name in ("root", "hops")]
-            return union_all(state, *settled).select("node", "parent", *ends)
-        settled.append(state.where("settled"))
-        pending = state.where("NOT settled")
-
-
-def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
+    spark, kind = links.sparkSession, links.schema["node"].dataType.simpleString()
+    with scratch_space(spark) as scratch:
+        links = scratch.save(links.select("node", "parent"))
+        followed = _in_ranges(links, spark.sparkContext.defaultParallelism).mapInArrow(
+            functools.partial(subgraphs.follow_links, limit=edges_per_block),
+            f"node {kind}, parent {kind}, root {kind}, hops long",
+        )
+        pending = scratch.save(followed.withColumn("settled", F.lit(False)))
+        settled: list[DataFrame] = []
+        while True:
+            state = scratch.save(_jump(pending, union_all(pending, *settled)))
+            any_settled, all_settled = state.agg(F.max("settled"), F.min("settled")).first()
+            if all_settled or not any_settled:
+                break
+            scratch.release(pending)
+            settled.append(scratch.save(state.where("settled")))
+            pending = scratch.save(state.where("NOT settled"))
+            scratch.release(state)
+        ends = [F.when(F.col("settled"), F.col(name)).alias(name) for name in ("root", "hops")]
+        return materialize(union_all(state, *settled).select("node", "parent", *ends))
+
+
+def connected_components(
+    edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK, scratch: Scratch | None = None
+) -> DataFrame:
     """Give every ``node`` of the undirected edges ``(a, b)`` a ``component``: one of its members.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the one that
-    hashes lowest of those it is seen to be connected to, and the merged graph is treated likewise
-    until it has no edges. The merges are then composed from the last and smallest to the first.
+    Every task runs a union-find on its own edges. Randomised contraction (Bögeholz, Brand and
+    Todor, 2020) unites the sets of different tasks: each node merges into the one that hashes
+    lowest of those it is seen to be connected to, and the merged graph is treated likewise until
+    it has no edges. The merges are then composed from the last and smallest to the first.
+
+    Only the result stays behind, in ``scratch`` if that is given.
     """
-    scratch = Scratch(edges.sparkSession)
-    merges: list[DataFrame] = []
+    scratch = scratch or Scratch(edges.sparkSession)
+    passes: list[DataFrame] = []
     edges = scratch.save(_simple_edges(edges))
-    while not merges or not edges.isEmpty():
-        stars = scratch.save(_stars(edges, len(merges), edges_per_block))
-        merge = stars.where("is_lowest").select("node", "component")
-        merges.append(merge)
+    while not passes or not edges.isEmpty():
+        stars = scratch.save(_stars(edges, len(passes), edges_per_block))
+        passes.append(stars)
+        scratch.release(edges)
         links = stars.selectExpr("leader AS a", "component AS b").distinct()
-        edges = scratch.save(_simple_edges(_relabel(links, "a", merge)))
-    components = merges.pop()
-    for merge in reversed(merges):
-        components = scratch.save(_relabel(merge, "component", components))
-    return components
+        edges = scratch.save(_simple_edges(_relabel(links, "a", stars)))
+    scratch.release(edges)
+    components = passes.pop()
+    for stars in reversed(passes):
+        merges = stars.where("is_lowest").select("node", "component")
+        composed = _relabel(merges, "component", components).withColumn("is_lowest", F.lit(True))
+        composed = scratch.save(composed)
+        scratch.release(stars, components)
+        components = composed
+    return components.where("is_lowest").select("node", "component")
 
 
 def _in_ranges(edges: DataFrame, at_least: int) -> DataFrame:
@@ -84,7 +99,7 @@ def _jump(pending: DataFrame, known: DataFrame) -> DataFrame:
     ahead = known.selectExpr(
         "node AS root", "root AS next_root", "hops AS next_hops", "settled AS next_settled"
     )
-    return pending.join(ahead, "root", "left").selectExpr(
+    return join_salted(pending, ahead, ["root"], spread_by="node", how="left").selectExpr(
         "node",
         "parent",
         "coalesce(next_root, root) AS root",
@@ -106,13 +121,14 @@ def _stars(edges: DataFrame, pass_no: int, edges_per_block: int) -> DataFrame:
     """
     ranks = {f"{end}_rank": F.xxhash64(F.lit(pass_no), end) for end in "ab"}
     cores = edges.sparkSession.sparkContext.defaultParallelism
+    kind = edges.schema["a"].dataType.simpleString()
     lowest_first = Window.partitionBy("node").orderBy("rank", "leader")
     return (
         _in_ranges(edges, cores if pass_no == 0 else 1)
         .withColumns(ranks)
         .mapInArrow(
             functools.partial(subgraphs.elect_leaders, limit=edges_per_block),
-            "node string, leader string, rank long",
+            f"node {kind}, leader {kind}, rank long",
         )
         .select(
             "node",
@@ -123,8 +139,9 @@ def _stars(edges: DataFrame, pass_no: int, edges_per_block: int) -> DataFrame:
     )
 
 
-def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by what they were merged into, if anything."""
-    renaming = merge.select(F.col("node").alias(column), F.col("component").alias("merged"))
-    merged = rows.join(renaming, column, "left")
+def _relabel(pairs: DataFrame, column: str, stars: DataFrame) -> DataFrame:
+    """Replace the nodes in one ``column`` of ``pairs`` by what they merged into, if anything."""
+    (other,) = set(pairs.columns) - {column}
+    renaming = stars.where("is_lowest").selectExpr(f"node AS {column}", "component AS merged")
+    merged = join_salted(pairs, renaming, [column], spread_by=other, how="left")
     return merged.withColumn(column, F.coalesce("merged", column)).drop("merged")

@@ -40,19 +40,39 @@ def join_summary(
     """Hand the figures of each key back to its rows. A window would do that in one task per key.
 
     ``summary`` is a saved table with one row per key, whose column ``count`` says how many of
-    ``rows`` have that key. While it is within the session's broadcast threshold, ``rows`` stay
-    where they are. Beyond that, a key with more than one task's share is salted: its rows are
-    dealt out by their column ``spread_by``, and each part meets its own copy of the summary row.
+    ``rows`` have that key.
+    """
+    counts = summary.select(*key, F.col(count).alias("count"))
+    return join_salted(rows, summary, key, counts=counts, spread_by=spread_by, how=how)
+
+
+def join_salted(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    *,
+    spread_by: str,
+    counts: DataFrame | None = None,
+    how: str = "inner",
+) -> DataFrame:
+    """Join ``rows``, of which any number may share a key, with a saved table that has few per key.
+
+    While ``table`` is within the session's broadcast threshold, ``rows`` stay where they are.
+    Beyond that, a key with more than one task's share is salted: its rows are dealt out by their
+    column ``spread_by``, and each part meets its own copy of the table's rows. ``counts`` has the
+    ``count`` of rows per key, and is worked out if not given.
     """
     key, spark = list(key), rows.sparkSession
-    if estimated_bytes(summary) <= broadcast_threshold(spark):
-        return rows.join(summary, key, how)
+    if estimated_bytes(table) <= broadcast_threshold(spark):
+        return rows.join(table, key, how)
+    if counts is None:
+        counts = rows.groupBy(*key).count()
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shares = F.col(count) * tasks / summary.agg(F.sum(count)).scalar()
-    parted = summary.withColumn("_parts", F.ceil(shares))
+    shares = F.col("count") * tasks / counts.agg(F.sum("count")).scalar()
     # Fewer than ``tasks`` keys can each have more than one task's share.
-    hot = F.broadcast(parted.where(F.col("_parts") > 1).select(*key, "_parts"))
-    salt = F.pmod(F.xxhash64(spread_by), F.coalesce("_parts", F.lit(1)))
-    salted = rows.join(hot, key, "left").withColumn("_salt", salt).drop("_parts")
-    copies = parted.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
-    return salted.join(copies, [*key, "_salt"], how).drop("_salt", "_parts")
+    hot = F.broadcast(counts.select(*key, F.ceil(shares).alias("_parts")).where("_parts > 1"))
+    parts = F.coalesce("_parts", F.lit(1))
+    salted = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), parts))
+    salts = F.explode(F.sequence(F.lit(0), parts - 1))
+    copies = table.join(hot, key, "left").withColumn("_salt", salts)
+    return salted.drop("_parts").join(copies.drop("_parts"), [*key, "_salt"], how).drop("_salt")

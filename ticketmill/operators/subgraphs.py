@@ -36,12 +36,12 @@ def elect_leaders(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.
         nodes = pa.concat_tables(ends).group_by(["node", "rank"], use_threads=False).aggregate([])
         nodes = nodes.sort_by([("rank", "ascending"), ("node", "ascending")])
         a, b = (pc.index_in(edges[end], nodes["node"]).to_numpy() for end in "ab")
-        leaders = nodes.take(_lowest_connected(a, b, len(nodes)))
+        leaders = nodes.take(lowest_connected(a, b, len(nodes)))
         elected = {"node": nodes["node"], "leader": leaders["node"], "rank": leaders["rank"]}
         yield from pa.table(elected).to_batches()
 
 
-def _lowest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+def lowest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
     """For each of ``count`` numbers, the lowest one that the pairs ``(a, b)`` connect it to."""
     lowest = np.arange(count)
     while (lowest[a] != lowest[b]).any():

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketmill.sources.filesystem import Location
+from ticketmill.sources.filesystem import Location, escape_glob
 
 _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -69,6 +69,7 @@ class Scratch:
         self._folder = Location(spark, self.path)
         self._folder.fs.mkdirs(self._folder.handle)
         self._folder.fs.deleteOnExit(self._folder.handle)
+        self._saved: dict[DataFrame, str] = {}
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once into a table and return that table.
@@ -78,7 +79,14 @@ class Scratch:
         """
         path = f"{self.path}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        table = self.spark.read.schema(rows.schema).parquet(escape_glob(path))
+        self._saved[table] = path
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`save` returned and that nothing will read again."""
+        for table in tables:
+            self._folder.fs.delete(Location(self.spark, self._saved.pop(table)).handle, True)
 
     def discard(self) -> None:
         """Remove the folder now. Tables saved in it can no longer be read."""
