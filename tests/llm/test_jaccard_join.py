@@ -131,9 +131,9 @@ def test_texts_at_the_very_limit_share_a_routing_key(shared, threshold, rng):
     assert set(keys[: counts[0]]) & set(keys[counts[0] :])
 
 
-def test_a_very_common_key_sends_two_holders_to_its_shard():
+def test_a_very_common_key_sends_three_holders_to_its_shard():
     keys = np.array([7] * 1000 + [2**63], np.uint64)
     packed = buckets.pack_by_shard(keys, np.arange(1001), shards=4).to_pylist()
     sizes = {row["shard"]: len(row["keys"]) // 8 for row in packed}
-    assert {shard: size for shard, size in sizes.items() if shard >= 0} == {0: 2, 2: 1}
+    assert {shard: size for shard, size in sizes.items() if shard >= 0} == {0: 3, 2: 1}
     assert sum(sizes.values()) == 1001

@@ -24,7 +24,8 @@ KEYS_PER_SHARD = 2**19
 def shared_buckets(texts: DataFrame, keys_of: KeyFunction, expected_keys: float) -> DataFrame:
     """A row ``(bucket, fingerprint)`` for each key of a text that some other text has too.
 
-    ``texts`` has a ``text`` and its 64-bit ``fingerprint``. Rows of the result may repeat.
+    ``texts`` has a ``text`` and its 64-bit ``fingerprint``. All keys that belong to the same two
+    texts and no third become one bucket. Rows of the result may repeat.
     ``expected_keys`` is a rough total, and only decides into how many shards keys are dealt.
     """
     cores = texts.sparkSession.sparkContext.defaultParallelism
@@ -57,13 +58,13 @@ def _pack_keys(
 def pack_by_shard(keys: np.ndarray, fingerprints: np.ndarray, shards: int) -> pa.RecordBatch:
     """One row per shard.
 
-    Two holders are enough to show a shard that a key is shared. Any further ones go to an
-    arbitrary shard with a negative number, so that a very common key overloads no task.
+    Three holders are enough to show a shard that a key belongs to more than a pair. Further ones
+    go to an arbitrary shard with a negative number, so that a very common key overloads no task.
     """
     order = np.argsort(keys)
     keys, fingerprints = keys[order], fingerprints[order]
     shard = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
-    shard[2:][keys[2:] == keys[:-2]] = -1 - fingerprints.sum() % shards
+    shard[3:][keys[3:] == keys[:-3]] = -1 - fingerprints.sum() % shards
     order = np.concatenate([np.flatnonzero(shard < 0), np.flatnonzero(shard >= 0)])
     first = np.flatnonzero(hashing.differs_from_previous(shard[order]))
     offsets = pa.py_buffer(np.append(first, len(keys)).astype(np.int32) * 8)
@@ -84,7 +85,23 @@ def _unpack_shared(shard: pa.Table) -> pa.Table:
         keys, fingerprints = keys[order], fingerprints[order]
         new_key = hashing.differs_from_previous(keys)
         new_holder = hashing.differs_from_previous(fingerprints) | new_key
-        key_no = np.cumsum(new_key) - 1
-        shared = new_holder & (np.bincount(key_no[new_holder]) > 1)[key_no]
-        keys, fingerprints = keys[shared], fingerprints[shared]
+        shared = new_holder & (_holders(new_key, new_holder) > 1)
+        keys, fingerprints = _merge_pairs(keys[shared], fingerprints[shared])
     return pa.table({"bucket": keys, "fingerprint": fingerprints})
+
+
+def _holders(new_key: np.ndarray, new_holder: np.ndarray) -> np.ndarray:
+    """For each of some sorted postings, how many of its key's postings are marked as new."""
+    key_no = np.cumsum(new_key) - 1
+    return np.bincount(key_no[new_holder])[key_no]
+
+
+def _merge_pairs(keys: np.ndarray, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Name each bucket of two after its holders. Near copies share most of their keys."""
+    order = np.lexsort((fingerprints, keys))
+    keys, fingerprints = keys[order], fingerprints[order]
+    new_key = hashing.differs_from_previous(keys)
+    distinct = new_key | hashing.differs_from_previous(fingerprints)
+    paired = distinct & (_holders(new_key, distinct) == 2)
+    keys[paired] = np.repeat(fingerprints[paired].reshape(-1, 2).sum(axis=1), 2)
+    return keys[distinct], fingerprints[distinct]

@@ -40,7 +40,7 @@ def similarity_classes(
     A document's set holds its distinct runs of ``shingle_words`` words, with A-Z lower-cased; with
     fewer words, the whole sequence is its one shingle. Documents whose similarity reaches
     ``threshold`` are linked, and a class is named by the smallest ``doc_id`` (null first) that
-    links lead to. Shingles are compared by 64-bit hashes.
+    links lead to. Shingles are compared by hashes of more than 50 bits.
 
     A null or blank text has no shingles and is linked with nothing. Every row comes back, and is
     judged by its own text even if its ``doc_id`` repeats.

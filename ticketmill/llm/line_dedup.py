@@ -128,26 +128,29 @@ def verify(sets: TokenSets, left: np.ndarray, right: np.ndarray, threshold: Frac
         inside = slice(*sets.columns.searchsorted([column, column + slab]))
         matrix = np.zeros((len(sets.sizes), slab), np.float32)
         matrix[sets.rows[inside], sets.columns[inside] - column] = 1
-        overlaps += (matrix[left] @ matrix[right].T).astype(np.int64)
+        ours = matrix[left]
+        overlaps += (ours @ (ours if left is right else matrix[right]).T).astype(np.int64)
     i, j = is_similar(overlaps, sets.sizes[left, None] + sets.sizes[right], threshold).nonzero()
     return Matches(left[i], right[j], overlaps[i, j])
 
 
 def _without_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:
+    text = F.col("row.text")
+    line_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     n_lines, n_removed = (
-        F.coalesce(F.array_size(name), F.lit(0)).cast("long") for name in ("lines", "removed")
+        F.zeroifnull(count).cast("long") for count in (line_feeds + 1, F.array_size("removed"))
     )
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     rest = F.array_join(F.transform(staying, lambda line_no: F.get("lines", line_no)), "\n")
     result = (
         F.col("row")
-        .withField("text", F.when(n_removed > 0, rest).otherwise(F.col("row.text")))
+        .withField("text", F.when(n_removed > 0, rest).otherwise(text))
         .withField("n_lines", n_lines)
         .withField("n_removed", n_removed)
     )
     return (
         docs.select(F.struct("*").alias("row"), document_key().alias("document"))
         .join(removals, "document", "left")
-        .withColumn("lines", F.split("row.text", "\n"))
+        .withColumn("lines", F.when(n_removed > 0, F.split(text, "\n")))
         .select(F.inline(F.array(result)))
     )

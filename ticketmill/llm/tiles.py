@@ -25,12 +25,15 @@ class TokenSets(NamedTuple):
 
     @classmethod
     def of(cls, tokens: np.ndarray, counts: np.ndarray) -> "TokenSets":
-        """From the tokens of consecutive texts, which may repeat within a text."""
-        order = np.argsort(tokens, kind="stable")
-        rows = hashing.owners(counts)[order]
-        new_token = hashing.differs_from_previous(tokens[order])
-        distinct = new_token | hashing.differs_from_previous(rows)
-        rows, new_token = rows[distinct], new_token[distinct]
+        """From the 64-bit token hashes of consecutive texts, which may repeat within a text.
+
+        A hash gives up a few bits to make room for its row, so that one plain sort orders both.
+        """
+        row_bits = len(counts).bit_length()
+        entries = np.sort(tokens.view(np.int64) << row_bits | hashing.owners(counts))
+        entries = entries[hashing.differs_from_previous(entries)]
+        rows = entries & (1 << row_bits) - 1
+        new_token = hashing.differs_from_previous(entries >> row_bits)
         shared = ~new_token
         shared[:-1] |= ~new_token[1:]
         sizes = np.bincount(rows, minlength=len(counts))

@@ -15,6 +15,8 @@ _SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Where the other side of a join turns out small enough to hash, texts need not be sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The tables hold hashes and texts, for which a dictionary is built in vain.
+    "parquet.enable.dictionary": "false",
 }
 
 
@@ -22,16 +24,19 @@ class Workspace(Scratch):
     """Scratch space that frees a step's shuffle files as soon as its result is saved."""
 
     def save(self, rows: DataFrame) -> DataFrame:
-        before = {name: self.spark.conf.get(name) for name in _SETTINGS}
+        before = {name: self.spark.conf.get(name, None) for name in _SETTINGS}
         self._configure(_SETTINGS)
         try:
             return super().save(rows)
         finally:
             self._configure(before)
 
-    def _configure(self, settings: dict[str, str]) -> None:
+    def _configure(self, settings: dict[str, str | None]) -> None:
         for name, value in settings.items():
-            self.spark.conf.set(name, value)
+            if value is None:
+                self.spark.conf.unset(name)
+            else:
+                self.spark.conf.set(name, value)
 
 
 @contextmanager
