@@ -75,7 +75,7 @@ def similar_pairs(
     A text is represented by its first document. Every link between two different texts is listed
     once, and each further copy of a text once, as the ``other_id`` of its representative.
     """
-    with workspace(docs.sparkSession) as space:
+    with workspace(docs) as space:
         members, near = _forest(space, docs, shingle_words, threshold, chunk_texts)
         members = members.where("n_shingles > 0")
         figures = F.count("*").alias("copies"), F.min("place").alias("first")
@@ -158,7 +158,7 @@ class Router:
 
 def _classes(docs: DataFrame, width: int, threshold: float, chunk_texts: int) -> DataFrame:
     """Per row: its ``place``, ``n_shingles``, and the ``first`` place of its class."""
-    with workspace(docs.sparkSession) as space:
+    with workspace(docs) as space:
         members, near = _forest(space, docs, width, threshold, chunk_texts)
         classes = members.join(near.duplicates().distinct(), "place", "left")
         return keep(classes.selectExpr("place", "n_shingles", "coalesce(first, place) AS first"))
@@ -178,7 +178,7 @@ def _forest(
 
     texts = docs.select(document_key().alias("place"), text_or_empty().alias("text"))
     size = set_size("text").alias("n_shingles")
-    members = space.save(texts.select("place", *identities(F.col("text")), size))
+    members = space.save_large(texts.select("place", *identities(F.col("text")), size))
     count, total = members.agg(F.count("*"), F.zeroifnull(F.sum("n_shingles"))).first()
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(space, texts, width, total))
     router, keys = Router(width, limit, common), count + 1.5 * total * (1 / threshold - 1)

@@ -74,7 +74,7 @@ def train_language_filters(
     """
     labelled = docs.where(F.col("lang").isNotNull())
     labelled = labelled.select(F.col("lang").cast("string"), _readable(F.col("text")).alias("text"))
-    with workspace(docs.sparkSession) as space:
+    with workspace(docs) as space:
         counts = labelled.mapInArrow(_count_grams, "lang string, gram long, count long")
         counts = space.save(counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
         totals = F.sum("count").alias("size"), F.count("*").alias("grams")

@@ -102,13 +102,13 @@ def dedup_lines(
     """
     comparison = Comparison(minhash.shingles, verify, exact_threshold(threshold))
     lines = (
-        docs.select(document_key().alias("document"), F.split("text", "\n").alias("lines"))
-        .select("document", F.posexplode("lines").alias("line_no", "text"))
+        docs.select(document_key().alias("document"), "text")
+        .select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
         .where(has_word(F.col("text")))
         .select(F.struct("document.*", "line_no").alias("place"), "text")
     )
-    with workspace(docs.sparkSession) as space:
-        known = space.save(lines.select("place", *identities(F.col("text"))))
+    with workspace(docs) as space:
+        known = space.save_large(lines.select("place", *identities(F.col("text"))))
         keys = known.count() * minhash.bands
         near = Neighbourhoods(space, lines, known, minhash.band_keys, keys, comparison, chunk_texts)
         removals = keep(

@@ -62,11 +62,11 @@ class Neighbourhoods:
 
         fingerprint, _ = identities(F.col("text"))
         texts = texts.select("place", "text", fingerprint)
-        self._postings = space.save(shared_buckets(texts, keys_of, expected_keys).distinct())
+        self._postings = space.save_large(shared_buckets(texts, keys_of, expected_keys).distinct())
         rank = F.shiftleft(F.count("*"), 40) + F.shiftrightunsigned("fingerprint", 24)
         ranks = space.save(self._postings.groupBy("fingerprint").agg(rank.alias("rank")))
         found = join_salted(texts, ranks, ["fingerprint"], counts=self._repeated, spread_by="place")
-        self._texts = space.save(found.select("fingerprint", "rank", "text").distinct())
+        self._texts = space.save_large(found.select("fingerprint", "rank", "text").distinct())
         self._form_clusters(ranks)
 
     def duplicates(self) -> DataFrame:
@@ -136,7 +136,7 @@ class Neighbourhoods:
 
     def _outsiders(self) -> DataFrame:
         homes = self._members.select("fingerprint", "weight", "count", "cluster")
-        postings = self._space.save(self._postings.join(homes, "fingerprint"))
+        postings = self._space.save_large(self._postings.join(homes, "fingerprint"))
         present = postings.groupBy("bucket", "count", "cluster").agg(_count("holders"))
         others = self._space.save(
             present.join(self._buckets.selectExpr("bucket", "count AS all_holders"), "bucket")

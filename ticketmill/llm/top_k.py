@@ -51,7 +51,7 @@ def top_k(
     that scores might not fit into 64 bits. Shorter vectors count as filled up with zeros. Of rows
     with the same id, that with the lowest vector counts.
     """
-    with workspace(vectors.sparkSession) as space:
+    with workspace(vectors) as space:
         # Of equal vectors only the first k can be found, or k + 1 if the query is among them.
         copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
         vectors = _usable(vectors, "vec_id").withColumn("copy_no", copy_no)

@@ -5,8 +5,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketmill.session import Scratch
+from ticketmill.session import Scratch, estimated_bytes
 
+_SPLIT_BYTES = 128 * 2**20
 _SETTINGS = {
     # Once a table is saved, nothing can need the shuffles behind it. Spark would keep their files
     # until the next garbage collection, by when several corpus-sized ones may have piled up.
@@ -23,7 +24,16 @@ _SETTINGS = {
 class Workspace(Scratch):
     """Scratch space that frees a step's shuffle files as soon as its result is saved."""
 
+    def __init__(self, spark: SparkSession, max_files: int | None = None):
+        super().__init__(spark)
+        self._max_files = max_files
+
     def save(self, rows: DataFrame) -> DataFrame:
+        """Save a table of bookkeeping, gathered into ``max_files`` files."""
+        return self.save_large(rows.repartition(self._max_files) if self._max_files else rows)
+
+    def save_large(self, rows: DataFrame) -> DataFrame:
+        """Save a table from where its rows are."""
         before = {name: self.spark.conf.get(name, None) for name in _SETTINGS}
         self._configure(_SETTINGS)
         try:
@@ -40,9 +50,14 @@ class Workspace(Scratch):
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Workspace]:
-    """A :class:`Workspace` that is discarded when the block ends."""
-    space = Workspace(spark)
+def workspace(source: DataFrame) -> Iterator[Workspace]:
+    """A :class:`Workspace` for a job on ``source``, discarded when the block ends.
+
+    Its tables have a file per core, or per split of ``source`` if that is more. With a file per
+    shuffle partition, the many small tables of a job would cost more to open than to compute.
+    """
+    spark, splits = source.sparkSession, min(estimated_bytes(source) // _SPLIT_BYTES, 2**31 - 1)
+    space = Workspace(spark, max(spark.sparkContext.defaultParallelism, splits))
     try:
         yield space
     finally:
