@@ -133,6 +133,18 @@ def test_a_cause_depends_on_the_whole_description_and_not_on_its_case(spark):
     assert tuples(triage.infer_causes(frame(spark, new), SPLIT), "predicted_cause") == [(None,)] * 5
 
 
+def test_neither_words_nor_causes_are_limited_in_number(spark):
+    number = F.col("id") % 21_000
+    word = F.translate(number.cast("string"), "0123456789", "abcdefghij")
+    rows = spark.range(42_000).select(
+        F.col("id").cast("string").alias("incident_code"),
+        F.expr("make_timestamp_ntz(2022 + id div 21000, 6, 1, 0, 0, 0)").alias("modified_at"),
+        *(F.lit(1).alias(name) for name in ("file_path", "row_no")),
+        *(word.alias(name) for name in ("incident_description", "inc_type")),
+    )
+    assert triage.infer_causes(rows, SPLIT).where("inc_type = predicted_cause").count() == 21_000
+
+
 def test_the_closing_team_is_usually_among_the_three_suggested(spark, sample_dir):
     rows = tuples(predictions.support_group_routing(spark, sample_dir))
     assert [row[:2] for row in rows] == held_out(sample_dir, "closed", "support_group")
@@ -207,3 +219,9 @@ def test_every_ticket_is_counted_under_one_theme(spark, sample_dir):
     tickets = raised.agg(F.count_distinct("incident_code")).first()[0]
     assert sum(month["tickets"] for month in months) == tickets
     assert sum(month["tickets"] for month in months if month["theme"]) >= 0.7 * tickets
+
+
+def test_no_theme_is_filler_or_another_theme_with_a_word_more(spark, sample_dir):
+    found = {month["theme"] for month in records(predictions.description_themes(spark, sample_dir))}
+    assert len(found) > 50 and not found & {"no funciona", "revisar favor"}
+    assert not [theme for theme in found if theme and theme.partition(" ")[2] in found]

@@ -2,9 +2,12 @@
 
 A description mixes its complaint with greetings, sign-offs and pasted logs, and those recur even
 more. What sets a complaint apart is that some tickets say nothing else. So a *theme* is a phrase,
-reduced to its content words, that many tickets contain and that some consist of.
+reduced to its content words, that many tickets contain, unless it is too common never to have
+stood alone, says nothing specific, or is a commoner theme with one more word.
 """
 
+from collections.abc import Set
+
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,32 +18,54 @@ from ticketmill.functions.times import month_of, parse_timestamp
 from ticketmill.operators.frames import union_all
 from ticketmill.operators.joins import join_summary
 from ticketmill.operators.precedence import ASCENDING, DESCENDING, first_per_key, latest_tickets
-from ticketmill.session import materialize
+from ticketmill.session import Scratch
 
 _LANGUAGES = ("spanish", "english")
 # Stop words that change what a complaint means.
 _NEGATIONS = {"no", "sin", "not"}
-_MIN_STANDALONE_SHARE = 0.005
+# Words with which any ticket may say that something is wrong, without saying what.
+VAGUE_WORDS = frozenset(
+    "ayer hoy urgente favor gracias ayuda revisar funciona da error fallo problema comportamiento "
+    "extraño yesterday today urgent please thanks help check works working problem issue".split()
+)
+MIN_TICKETS = 5
+MIN_STANDALONE_SHARE = 0.005
 _TICKET = ("incident_code", "month_year", "inc_type")
 
 
-def ticket_themes(raised_rows: DataFrame, min_tickets: int = 5) -> DataFrame:
-    """Every ticket with its month, its cause and its commonest ``theme``, null if it has none."""
-    tickets = materialize(_with_phrases(latest_tickets(raised_rows)))
-    uses = tickets.select(*_TICKET, "sole_phrase", F.explode("phrases").alias("theme"))
-    themes = materialize(
-        uses.groupBy("theme")
-        .agg(
-            F.count("*").alias("support"),
-            F.count_if(F.col("theme") == F.col("sole_phrase")).alias("standalone"),
-        )
-        .where(F.col("support") >= min_tickets)
+def ticket_themes(
+    raised_rows: DataFrame,
+    min_tickets: int = MIN_TICKETS,
+    min_standalone_share: float = MIN_STANDALONE_SHARE,
+    vague_words: Set[str] = VAGUE_WORDS,
+) -> DataFrame:
+    """Every ticket with its month, its cause and its most specific ``theme``, null if it has none.
+
+    A theme occurs in ``min_tickets`` or more, and is all that about ``min_standalone_share`` of
+    them or more say. The most specific is one that has been seen alone, and then the rarest.
+    """
+    scratch = Scratch(raised_rows.sparkSession)
+    tickets = scratch.save(_with_phrases(latest_tickets(raised_rows)))
+    uses = tickets.withColumn("theme", F.explode("phrases"))
+    is_clause = F.array_contains("clauses", F.col("theme"))
+    phrases = uses.groupBy("theme").agg(
+        F.count("*").alias("support"),
+        F.count_if(is_clause).alias("as_clause"),
+        F.count_if(is_clause & (F.size("clauses") == 1)).alias("standalone"),
+    )
+    specific_words = F.array_except(F.split("theme", " "), F.lit(sorted(vague_words | _NEGATIONS)))
+    complaints = scratch.save(
+        phrases.where((F.col("support") >= min_tickets) & (F.col("as_clause") > 0))
+        .where(F.col("standalone") + 1 > F.col("support") * min_standalone_share)
+        .where(F.size(specific_words) > 0)
     )
+    themes = _without_variants(complaints).withColumn("alone", F.col("standalone") > 0)
+    themes = scratch.save(themes)
+    uses = uses.select(*_TICKET, "theme")
     candidates = join_summary(uses, themes, ["theme"], count="support", spread_by="incident_code")
-    complaints = candidates.where(F.col("standalone") >= F.col("support") * _MIN_STANDALONE_SHARE)
-    commonest_first = {"support": DESCENDING, "theme": ASCENDING}
-    choices = union_all(complaints, tickets.select(*_TICKET))
-    return first_per_key(choices, ["incident_code"], commonest_first).select(*_TICKET, "theme")
+    specific_first = {"alone": DESCENDING, "support": ASCENDING, "theme": ASCENDING}
+    choices = union_all(candidates, tickets.select(*_TICKET))
+    return first_per_key(choices, ["incident_code"], specific_first).select(*_TICKET, "theme")
 
 
 def monthly_themes(tickets: DataFrame) -> DataFrame:
@@ -77,8 +102,16 @@ def monthly_themes(tickets: DataFrame) -> DataFrame:
     )
 
 
+def _without_variants(phrases: DataFrame) -> DataFrame:
+    """Drop each phrase that is a commoner clause with a word before or after it."""
+    cores = phrases.selectExpr("theme AS core", "as_clause AS core_as_clause")
+    shortened = phrases.withColumn("core", F.explode(_phrasings(F.split("theme", " "))))
+    variants = shortened.join(cores, "core").where("core_as_clause > as_clause")
+    return phrases.join(variants.select("theme"), "theme", "anti")
+
+
 def _with_phrases(tickets: DataFrame) -> DataFrame:
-    """Each ticket's distinct ``phrases``, and its ``sole_phrase`` if it has just one clause."""
+    """Each ticket's ``clauses`` as text, and the distinct ``phrases`` in them."""
     stop_words = {w for name in _LANGUAGES for w in StopWordsRemover.loadDefaultStopWords(name)}
     ignored = sorted(stop_words - _NEGATIONS)
 
@@ -86,14 +119,13 @@ def _with_phrases(tickets: DataFrame) -> DataFrame:
         return F.filter(words(clause), lambda word: ~word.isin(ignored))
 
     content = F.transform(clauses("incident_description"), content_words)
-    only_clause = F.when(F.size("clauses") == 1, F.array_join(F.get("clauses", 0), " "))
     return (
         tickets.withColumn("clauses", F.filter(content, lambda clause: F.size(clause) > 0))
         .withColumn("month_year", month_of(parse_timestamp("creation_tstamp")))
         .select(
             *_TICKET,
-            only_clause.alias("sole_phrase"),
             F.array_distinct(F.flatten(F.transform("clauses", _phrasings))).alias("phrases"),
+            F.transform("clauses", lambda clause: F.array_join(clause, " ")).alias("clauses"),
         )
     )
 

@@ -1,27 +1,24 @@
 """Suggesting a new ticket's cause and support team from what its reporter wrote.
 
-Naive Bayes needs only counts, so training is two aggregations however many tickets there are.
+The model is naive Bayes, kept as a table with a row for each term and label that occur together.
+Training is an aggregation and scoring a join, so neither terms nor labels are limited in number.
 A term counts once per ticket, which keeps a pasted log from drowning out the complaint above it.
 """
 
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketmill.functions.text import words
 from ticketmill.functions.times import wall_clock
+from ticketmill.operators.joins import as_lookup, join_salted
 from ticketmill.operators.precedence import latest_tickets
-from ticketmill.session import materialize, run_together
+from ticketmill.session import Scratch, run_together, spread
 
-# The model goes to every task, so its size is bounded: labels times terms stay within this.
-_MAX_WEIGHTS = 4_000_000
-_MAX_LABELS = 20_000
-_MAX_TERMS = 20_000
-_MIN_TICKETS_PER_TERM = 2
+_SMOOTHING = 0.5
+# Evidence is added up in whole numbers of this unit, so that the order of the sum does not matter.
+_UNIT = 1e-9
 _ROUTING_FIELDS = ("inc_category", "client_loc")
 # The words of a sentence largely repeat each other's evidence, so a field counts as several.
 _FIELD_WEIGHT = 4
@@ -51,44 +48,56 @@ def _description_terms() -> Column:
 def _rank_labels(
     rows: DataFrame, label: str, terms: Column, split: datetime, top: int
 ) -> DataFrame:
-    """Learn from labelled tickets uploaded before ``split``; give the others a ``ranking``."""
+    """Learn from labelled tickets uploaded before ``split``; give the others a ``ranking``.
+
+    A ticket's candidates are the labels that share a term with it, and the ``top`` commonest.
+    """
+    spark, scratch = rows.sparkSession, Scratch(rows.sparkSession)
     is_example = F.col(label).isNotNull() & (F.col("modified_at") < wall_clock(split))
-    tickets = materialize(
+    tickets = scratch.save(
         latest_tickets(rows).select(
             "incident_code", label, terms.alias("terms"), is_example.alias("is_example")
         )
     )
-    examples, others = tickets.where("is_example"), tickets.where("NOT is_example")
-    labels, vocabulary = run_together(
-        rows.sparkSession,
-        lambda: _commonest(examples, F.col(label), 1, _MAX_LABELS + 1),
-        lambda: _commonest(examples, F.explode("terms"), _MIN_TICKETS_PER_TERM, _MAX_TERMS),
+    examples = tickets.where("is_example").withColumnRenamed(label, "label")
+    others = tickets.where("NOT is_example")
+    sizes = F.count("*").alias("tickets"), F.sum(F.size("terms")).alias("label_terms")
+    labels, weights = run_together(
+        spark,
+        lambda: scratch.save(examples.groupBy("label").agg(*sizes)),
+        lambda: scratch.save(_term_weights(examples)),
     )
-    if not labels:
-        return others.withColumn("ranking", F.array().cast("array<string>"))
-    if len(labels) > _MAX_LABELS:
-        raise ValueError(
-            f"{label} has over {_MAX_LABELS} values, too many to be a list of classes."
-        )
-    # With no terms at all, the labels are ranked by how common they are.
-    vocabulary = vocabulary[: _MAX_WEIGHTS // len(labels)] or [""]
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    indexer = StringIndexerModel.from_labels(labels, label, "label")
-    model = NaiveBayes(smoothing=0.5).fit(counter.transform(indexer.transform(examples)))
-    scored = model.transform(counter.transform(others))
-    return scored.withColumn("scores", vector_to_array("rawPrediction")).withColumn(
-        "ranking", _best(F.lit(labels), F.col("scores"), top)
+    commonest = [row.label for row in labels.orderBy(F.desc("tickets"), "label").take(top)]
+    vocabulary_size = max(1, weights.where("label IS NULL").count())
+
+    uses = spread(others).select("incident_code", F.explode("terms").alias("term"))
+    matched = join_salted(uses, weights, ["term"], spread_by="incident_code").drop("term")
+    fallback = F.explode(F.lit(commonest).cast("array<string>")).alias("label")
+    ticket = Window.partitionBy("incident_code")
+    known_terms = F.zeroifnull(F.max(F.when(F.isnull("label"), F.col("weight"))).over(ticket))
+    dilution = F.col("known_terms") * F.log(F.col("label_terms") / _SMOOTHING + vocabulary_size)
+    score = F.log("tickets") + F.col("weight") * _UNIT - dilution
+    rankings = (
+        matched.unionByName(others.select("incident_code", fallback, F.lit(0).alias("weight")))
+        .groupBy("incident_code", "label")
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("known_terms", known_terms)
+        .join(as_lookup(labels), "label")
+        .withColumn("rank", F.row_number().over(ticket.orderBy(score.desc(), "label")))
+        .where(F.col("rank") <= top)
+        .groupBy("incident_code")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "label")))["label"].alias("ranking"))
     )
+    ranking = F.coalesce("ranking", F.array().cast("array<string>"))
+    return others.join(rankings, "incident_code", "left").withColumn("ranking", ranking)
 
 
-def _best(labels: Column, scores: Column, top: int) -> Column:
-    """The ``top`` labels by score, ties in their given order. Only plain numbers are sorted."""
-    highest = F.array_distinct(F.slice(F.reverse(F.sort_array(scores)), 1, top))
-    holders = F.transform(highest, lambda score: F.filter(labels, lambda _, n: scores[n] == score))
-    return F.slice(F.flatten(holders), 1, top)
-
+def _term_weights(examples: DataFrame) -> DataFrame:
+    """The log of how much likelier a term is under a label than if they had never met.
 
-def _commonest(rows: DataFrame, value: Column, at_least: int, limit: int) -> list[str]:
-    counts = rows.select(value.alias("value")).groupBy("value").count()
-    top = counts.where(F.col("count") >= at_least).orderBy(F.desc("count"), "value").take(limit)
-    return [row.value for row in top]
+    Each term also has a row of weight 1 without a label, which counts the terms that are known.
+    """
+    pairs = examples.select("label", F.explode("terms").alias("term")).groupBy("term", "label")
+    weight = F.round(F.log1p(F.count("*") / _SMOOTHING) / _UNIT).cast("long")
+    weights = pairs.agg(weight.alias("weight"))
+    return weights.union(weights.selectExpr("term", "NULL", "1").distinct())

@@ -50,6 +50,12 @@ def raised_forecast(
     return forecast.raised_forecast(stored_raised(spark, data_dir), first_day, days)
 
 
-def description_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+def description_themes(
+    spark: SparkSession,
+    data_dir: str,
+    min_tickets: int = themes.MIN_TICKETS,
+    min_standalone_share: float = themes.MIN_STANDALONE_SHARE,
+) -> DataFrame:
     """Recurring complaints in ticket descriptions, by month, and how well causes cover them."""
-    return themes.monthly_themes(themes.ticket_themes(read_report_rows(spark, data_dir, RAISED)))
+    rows = read_report_rows(spark, data_dir, RAISED)
+    return themes.monthly_themes(themes.ticket_themes(rows, min_tickets, min_standalone_share))
