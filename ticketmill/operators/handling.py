@@ -1,7 +1,8 @@
 """How tickets were handled on their way to being closed, and what that did to their SLA.
 
-Both reports start from one row per ticket and upload time, so a window holds no more rows than
-there are uploads.
+A ticket's states are ordered by the month that their report is about, and only then by when they
+were first reported. So an old report that is sent again adds nothing and moves nothing. A ticket
+has one state per upload time at most, which bounds the windows.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,7 +11,25 @@ from pyspark.sql import functions as F
 from ticketmill.functions import named
 from ticketmill.functions.measures import percentage
 from ticketmill.functions.sla import is_closed, sla_met, sla_threshold
+from ticketmill.operators import reports
 from ticketmill.operators.history import states_over_time
+from ticketmill.operators.joins import as_lookup
+from ticketmill.operators.report_months import report_months
+from ticketmill.schemas import UPLOAD_KEY
+from ticketmill.session import materialize
+
+_STATE = "backlog_indicator", "priority", "support_group", "time_to_resolution", "sla_met"
+
+
+def ticket_states(rows: DataFrame) -> DataFrame:
+    """The distinct states of each ticket in each report month; ``held_at`` puts them in order."""
+    months = as_lookup(materialize(report_months(reports.scored_incidents(rows))))
+    return (
+        states_over_time(rows)
+        .join(months, list(UPLOAD_KEY))
+        .groupBy("incident_code", "report_month", *_STATE)
+        .agg(F.struct("report_month", F.min("modified_at")).alias("held_at"))
+    )
 
 
 def team_handoffs(rows: DataFrame) -> DataFrame:
@@ -20,14 +39,14 @@ def team_handoffs(rows: DataFrame) -> DataFrame:
     ticket's latest report, so a ticket counts once for each time that it was handed on.
     """
     ticket = Window.partitionBy("incident_code")
-    timeline = ticket.orderBy("modified_at")
+    timeline = ticket.orderBy("held_at")
     outcome = F.when(is_closed(), F.col("sla_met"))
-    moves = states_over_time(rows).select(
+    moves = ticket_states(rows).select(
         F.last("support_group", ignorenulls=True)
         .over(timeline.rowsBetween(Window.unboundedPreceding, -1))
         .alias("from_group"),
         F.col("support_group").alias("to_group"),
-        F.max_by(outcome, "modified_at").over(ticket).alias("outcome"),
+        F.max_by(outcome, "held_at").over(ticket).alias("outcome"),
     )
     measures = {
         "handoffs": F.count("*"),
@@ -42,24 +61,26 @@ def team_handoffs(rows: DataFrame) -> DataFrame:
     )
 
 
-def priority_changes(rows: DataFrame) -> DataFrame:
+def priority_changes(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Tickets whose latest priority is not their first, and the verdicts that this overturned.
 
     A ticket is judged by its latest priority alone. ``breaches_avoided`` met the SLA but would have
-    breached that of their first priority, and ``breaches_caused`` are the reverse.
+    breached that of their first priority, and ``breaches_caused`` are the reverse. The first
+    priority is that in the ``stored`` incident table, if the ticket is there.
     """
     latest = F.struct(
         F.col("priority").alias("last_priority"),
         F.when(is_closed(), F.col("time_to_resolution")).alias("hours"),
     )
     tickets = (
-        states_over_time(rows)
+        ticket_states(rows)
         .groupBy("incident_code")
         .agg(
-            F.min_by("priority", "modified_at").alias("first_priority"),
-            F.max_by(latest, "modified_at").alias("latest"),
+            F.min_by("priority", "held_at").alias("first_reported"),
+            F.max_by(latest, "held_at").alias("latest"),
         )
-        .select("first_priority", "latest.*")
+        .join(stored.select("incident_code", "priority"), "incident_code", "left")
+        .select(F.coalesce("priority", "first_reported").alias("first_priority"), "latest.*")
     )
     met_first = sla_met("hours", sla_threshold("first_priority"))
     met_last = sla_met("hours", sla_threshold("last_priority"))

@@ -56,7 +56,8 @@ def office_hours_compliance(
 
 def priority_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets whose priority was changed, and the SLA breaches that this avoided or caused."""
-    return handling.priority_changes(read_report_rows(spark, data_dir, CLOSED, BACKLOG))
+    rows = read_report_rows(spark, data_dir, CLOSED, BACKLOG)
+    return handling.priority_changes(rows, stored_incidents(spark, data_dir))
 
 
 def team_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,8 +86,18 @@ OFFICE_HOURS_COMPLIANCE = f"""
         avg(office_hours) AS office_mttr
     FROM timed GROUP BY ALL"""
 
-PRIORITY_CHANGES = f"""
-    WITH states AS {shared.STATES}
+_TICKET_LIVES = f"""
+    WITH states AS (
+        SELECT *, row_number() OVER (
+            PARTITION BY incident_code ORDER BY report_month, first_reported) AS step
+        FROM (
+            SELECT incident_code, report_month, backlog_indicator, priority, support_group,
+                time_to_resolution, sla_met, min(modified_at) AS first_reported
+            FROM {shared.STATES} JOIN {shared.REPORT_MONTHS} USING (file_path, modified_at)
+            GROUP BY ALL)),
+    late AS (SELECT * FROM states QUALIFY step = max(step) OVER (PARTITION BY incident_code))"""
+
+PRIORITY_CHANGES = f"""{_TICKET_LIVES}
     SELECT early.priority AS first_priority, late.priority AS last_priority, count(*) AS incidents,
         count(late.sla_met) FILTER (late.backlog_indicator = 'closed') AS closed_incidents,
         count(*) FILTER (late.backlog_indicator = 'closed' AND late.sla_met
@@ -95,22 +105,23 @@ PRIORITY_CHANGES = f"""
         count(*) FILTER (late.backlog_indicator = 'closed' AND NOT late.sla_met
             AND late.time_to_resolution <= early.sla_threshold) AS breaches_caused
     FROM (
-        SELECT * FROM states
-        QUALIFY modified_at = min(modified_at) OVER (PARTITION BY incident_code)) early
-    JOIN {shared.winners("states")} late USING (incident_code)
+        SELECT *, {shared.THRESHOLD} AS sla_threshold
+        FROM (
+            SELECT incident_code, coalesce(s.priority, states.priority) AS priority
+            FROM states LEFT JOIN stored_incidents s USING (incident_code) WHERE step = 1)) early
+    JOIN late USING (incident_code)
     WHERE early.priority <> late.priority GROUP BY ALL"""
 
-TEAM_HANDOFFS = f"""
-    WITH states AS {shared.STATES}
+TEAM_HANDOFFS = f"""{_TICKET_LIVES}
     SELECT from_group, to_group, count(*) AS handoffs, count(outcome) AS closed_handoffs,
         count(*) FILTER (outcome) AS met_handoffs, 100 * avg(outcome::INTEGER) AS met_pct
     FROM (
         SELECT incident_code, support_group AS to_group,
-            lag(support_group) OVER (PARTITION BY incident_code ORDER BY modified_at) AS from_group
+            lag(support_group) OVER (PARTITION BY incident_code ORDER BY step) AS from_group
         FROM states WHERE support_group IS NOT NULL)
     JOIN (
         SELECT incident_code, if(backlog_indicator = 'closed', sla_met, NULL) AS outcome
-        FROM {shared.winners("states")}) USING (incident_code)
+        FROM late) USING (incident_code)
     WHERE from_group <> to_group GROUP BY ALL"""
 
 WORST_BREACHES = """

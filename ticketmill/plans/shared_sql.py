@@ -91,6 +91,13 @@ STATES = f"""(
     QUALIFY row_number() OVER (
         PARTITION BY incident_code, modified_at ORDER BY {LATEST_STATE}) = 1)"""
 
+# The month in which most of each upload's usable rows were opened.
+REPORT_MONTHS = f"""(
+    SELECT file_path, modified_at, {month("created")} AS report_month FROM {scored()}
+    GROUP BY 1, 2, 3
+    QUALIFY row_number() OVER (
+        PARTITION BY file_path, modified_at ORDER BY count(*) DESC, report_month DESC) = 1)"""
+
 
 def fact(rows: str = REPORT_ROWS) -> str:
     """The incident columns and the origin of every usable row."""
