@@ -162,3 +162,21 @@ def test_many_small_changes_are_merged_without_a_snapshot(table, rows, many, tmp
     assert kinds_of_write(tmp_path) == ["snapshot", *["changes"] * 3, "merged", "changes"]
     assert tuples(table.read().where("stamp > 1"), "key", "stamp") == [("1", 5), ("2", 4)]
     assert table.read().count() == 5000
+
+
+def test_a_large_write_is_folded_in_at_once(table, many, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "LARGE_WRITE_BYTES", 1000)
+    table.upsert(many)
+    table.upsert(many)
+    assert kinds_of_write(tmp_path) == ["snapshot", "changes", "snapshot"]
+
+
+def test_a_write_between_reading_and_rewriting_is_not_lost(table, rows):
+    def overtaken(before):
+        table.upsert(rows(("b", 0, 1, "quick")))
+        return before
+
+    table.upsert(rows(("a", 0, 1, "old")))
+    with pytest.raises(ConcurrentWriteError):
+        table.rewrite(overtaken)
+    assert tuples(table.read(), "key") == [("a",), ("b",)]

@@ -9,7 +9,7 @@ from tests.builders import frame
 from tests.comparison import assert_matches_sql, assert_same_rows, statement, tuples
 from tests.example_month import TICKETS
 from ticketmill.jobs.load import load_report_rows
-from ticketmill.operators import charts, grids, joins, reports
+from ticketmill.operators import charts, graphs, grids, joins, reports
 from ticketmill.operators.requests import Request
 from ticketmill.plans import dashboard, ingest, steps
 from ticketmill.plans.catalog import all_queries
@@ -100,6 +100,32 @@ def test_a_filter_reaches_pending_changes_too(spark, sample_dir, departments, wa
     assert plan.count("EqualTo(inc_type,Red)") == 3 and "Window" not in plan
 
 
+def test_a_month_is_read_without_the_changes_to_other_months(
+    spark, sample_dir, departments, warehouse
+):
+    warehouse.incidents.adopt(f"{sample_dir}/stored_incidents.parquet")
+    load_report_rows(frame(spark, TICKETS), departments, warehouse)
+    plan = plan_of(warehouse.incidents.read().where("month_year_opened = DATE '2021-05-01'"))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert len(scans) == 3 and all("2021-05-01" in scan for scan in scans)
+
+
+def test_the_children_of_one_hot_parent_are_spread_over_tasks(as_if_large, monkeypatch):
+    as_if_large.conf.set("spark.sql.shuffle.partitions", "16")
+    largest, join_salted = [], graphs.join_salted
+
+    def measuring(*arguments, **options):
+        joined = join_salted(*arguments, **options)
+        sizes = joined.groupBy(F.spark_partition_id()).agg(F.count(F.struct("*")).alias("rows"))
+        largest.extend(tuples(sizes, "rows")[-1:])
+        return joined
+
+    monkeypatch.setattr(graphs, "join_salted", measuring)
+    links = as_if_large.range(1, 30_000).selectExpr("id AS node", "IF(id % 3 = 0, 0, -id) AS parent")
+    assert graphs.chain_roots(links).where("root = 0").count() == 9_999
+    assert max(largest) < (6_000,)
+
+
 def test_the_widest_stage_is_small_enough_for_the_jvm_to_compile(spark, awkward_dir):
     grid = read_table(spark, awkward_dir, "sheet_grids")
     rows = grids.report_rows(grid, materialize(grids.inspect_grids(grid)))

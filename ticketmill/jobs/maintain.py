@@ -13,8 +13,7 @@ def remap_departments(departments: DataFrame, warehouse: Warehouse) -> DataFrame
     A load only names the incidents that it brings, so the rest keep their old names after a
     reorganisation until this job runs.
     """
-    before = warehouse.incidents.read()
-    warehouse.incidents.replace(lookup_department(before, departments))
+    before = warehouse.incidents.rewrite(lambda rows: lookup_department(rows, departments))
     return renamed_incidents(before, departments)
 
 

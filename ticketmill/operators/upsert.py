@@ -44,10 +44,17 @@ def with_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFra
     return rows.join(_as_others(others, *key), _same_key(key), "semi")
 
 
-def not_replaced(rows: DataFrame, others: DataFrame, key: Sequence[str], version: str) -> DataFrame:
-    """The rows whose key does not occur in ``others`` with a higher ``version``."""
+def not_replaced(
+    rows: DataFrame, others: DataFrame, key: Sequence[str], place: Sequence[str], version: str
+) -> DataFrame:
+    """The rows whose key and ``place`` do not occur in ``others`` with a higher ``version``.
+
+    Places are never null, and are compared with the plain equality that Spark carries filters over.
+    """
+    same_place = [F.col(name) == F.col(f"_other_{name}") for name in place]
     is_later = F.col(f"_other_{version}") > F.col(version)
-    return rows.join(_as_others(others, *key, version), [*_same_key(key), is_later], "anti")
+    others = _as_others(others, *others.columns)
+    return rows.join(others, [*_same_key(key), *same_place, is_later], "anti")
 
 
 def _as_others(others: DataFrame, *columns: str) -> DataFrame:

@@ -35,8 +35,9 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self.fs.getContentSummary(self.handle).getLength()
 
-    def modified_millis(self) -> int:
-        return self.fs.getFileStatus(self.handle).getModificationTime()
+    def qualified(self) -> str:
+        """The absolute path with its scheme."""
+        return self.fs.makeQualified(self.handle).toString()
 
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match ``pattern``, in order."""

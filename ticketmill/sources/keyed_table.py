@@ -4,7 +4,7 @@ Parquet files cannot be changed in place, and a job must not overwrite what it i
 write goes to a new numbered folder, and counts only once a marker file has been put there:
 
     00000000-adopted/     names an existing Parquet table to start from; nothing is copied
-    00000001-changes/     the rows that one upsert inserted or replaced
+    00000001-changes/     the rows that one upsert brought, and where those that it replaced lie
     00000002-merged/      all changes so far in one, once there are many
     00000003-snapshot/    the whole table
 
@@ -13,7 +13,7 @@ writes that report's rows, not the table. A write that stops half way has no mar
 keep seeing the previous state and the job can simply be repeated. One job may write at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -29,11 +29,14 @@ from ticketmill.sources.tables import empty_table
 from ticketmill.sources.versions import Version, VersionedFolder
 
 _ADOPTED, _SNAPSHOT, _CHANGES, _MERGED = "adopted", "snapshot", "changes", "merged"
+_REPLACED = "replaced"
 
 # Readers pay for pending changes. Large ones are folded into a snapshot; many small ones are only
 # merged, so that a stream of single reports never has to rewrite a huge table.
 MAX_PENDING_SHARE = 0.2
 MAX_PENDING_WRITES = 64
+# A write of this size may bring on a snapshot by itself; a smaller one leaves that to the next.
+LARGE_WRITE_BYTES = 2**18
 
 
 @dataclass(frozen=True)
@@ -41,6 +44,7 @@ class TableSpec:
     """What a keyed table holds and how its snapshots are laid out.
 
     Of two rows with one ``key``, the first by ``precedence`` stays; on a tie, the one written last.
+    Columns in ``partition_by`` are never null. Without any, files are ranges of ``sort_by``.
     """
 
     schema: StructType
@@ -85,6 +89,10 @@ class KeyedTable:
         """The number of the latest write; ``None`` before the first."""
         return max((version.number for version in self._folder.versions()), default=None)
 
+    def labels(self) -> list[str]:
+        """The labels of all writes that had one, oldest first."""
+        return [version.label for version in self._folder.versions() if version.label]
+
     def read_since(self, version: int) -> DataFrame:
         """The current rows that were written, or rewritten, after ``version``."""
         later = [write for write in self._folder.versions() if write.number > version]
@@ -96,7 +104,7 @@ class KeyedTable:
         position = [version.label for version in versions].index(label)
         written = self._read(_State.after([versions[position]]))
         before = self._read(_State.after(versions[:position]))
-        return with_keys(before, written, self.spec.key), written
+        return self._replaced_by(written, before), written
 
     def adopt(self, path: str) -> None:
         """Start from the Parquet table at ``path``, which is read in place and never changed.
@@ -108,7 +116,7 @@ class KeyedTable:
         with self._folder.new_version(_ADOPTED) as version:
             source = Location(self.spark, path)
             source.require()
-            self._source_note(version).create(source.fs.makeQualified(source.handle).toString())
+            self._source_note(version).create(source.qualified())
 
     def upsert(self, rows: DataFrame, *, label: str = "", rewrite: bool = False) -> None:
         """Insert ``rows`` or replace whole rows by key. ``rows`` may repeat a key.
@@ -123,33 +131,32 @@ class KeyedTable:
         state = _State.after(versions)
         merge = (self._read(state), self._conform(rows), self.spec.key, self.spec.precedence)
         if rewrite or state.base is None:
-            self.replace(upsert(*merge), label=label)
+            self._write_snapshot(upsert(*merge), versions, label)
         else:
-            self._add_changes(prevailing_rows(*merge), state, label)
+            self._add_changes(prevailing_rows(*merge), versions, label)
 
     def put(self, rows: DataFrame) -> None:
-        """Insert or replace ``rows``, whose keys must be unique, without comparing or shuffling."""
-        state = self._state()
-        if state.base is None:
-            self.replace(rows)
+        """Insert or replace ``rows``, whose keys must be unique, whatever their precedence."""
+        if versions := self._folder.versions():
+            self._add_changes(self._conform(rows), versions)
         else:
-            self._add_changes(self._conform(rows), state)
+            self._write_snapshot(rows, versions)
 
-    def replace(self, rows: DataFrame, *, label: str = "") -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, whose keys must be unique, the whole table."""
-        rows = self._conform(rows)
-        if self.spec.partition_by:
-            # Unlike repartition, rebalance splits a partition value that holds many of the rows.
-            rows = rows.hint("rebalance", *self.spec.partition_by)
-            rows = rows.sortWithinPartitions(*self.spec.partition_by, *self.spec.sort_by)
-        with self._folder.new_version(_SNAPSHOT, label) as version:
-            rows.write.parquet(version.path, partitionBy=list(self.spec.partition_by) or None)
+        self._write_snapshot(rows, self._folder.versions())
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace the table by what ``change`` makes of it, and return it as it was."""
+        versions = self._folder.versions()
+        before = self._read(_State.after(versions))
+        self._write_snapshot(change(before), versions)
+        return before
 
     def compact(self) -> None:
         """Fold pending changes into a new snapshot."""
-        state = self._state()
-        if state.changes:
-            self.replace(self._read(state))
+        if self._state().changes:
+            self.rewrite(lambda rows: rows)
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer need. They are left to a retention policy.
@@ -164,30 +171,73 @@ class KeyedTable:
     def _state(self) -> _State:
         return _State.after(self._folder.versions())
 
-    def _add_changes(self, rows: DataFrame, state: _State, label: str = "") -> None:
-        """Write ``rows``, then tidy up if the changes before them had reached a limit."""
-        self._write_changes(rows, _CHANGES, label)
-        pending = sum(map(self._size, state.changes))
+    def _write_snapshot(self, rows: DataFrame, based_on: list[Version], label: str = "") -> None:
+        partitions, rows = list(self.spec.partition_by), self._conform(rows)
+        if partitions:
+            # Unlike repartition, rebalance splits a partition value that holds many of the rows.
+            rows = rows.hint("rebalance", *partitions)
+        elif self.spec.sort_by:
+            rows = rows.repartitionByRange(*self.spec.sort_by)
+        with self._folder.new_version(_SNAPSHOT, label, based_on) as version:
+            self._sorted(rows).write.parquet(version.path, partitionBy=partitions or None)
+
+    def _add_changes(self, rows: DataFrame, based_on: list[Version], label: str = "") -> None:
+        """Write ``rows``, then tidy up if the changes have reached a limit."""
+        state = _State.after(based_on)
+        written = self._write_changes(rows, state, _CHANGES, based_on, label)
+        pending, added = sum(map(self._size, state.changes)), self._size(written)
+        pending += added if added >= LARGE_WRITE_BYTES else 0
         if pending and pending > MAX_PENDING_SHARE * self._size(state.base):
             self.compact()
         elif len(state.changes) >= MAX_PENDING_WRITES:
-            self._write_changes(self.read_since(state.base.number).hint("rebalance"), _MERGED)
-
-    def _write_changes(self, rows: DataFrame, kind: str, label: str = "") -> None:
-        with self._folder.new_version(kind, label) as version:
-            rows.withColumn("_version", F.lit(version.number)).write.parquet(version.path)
+            merged = self.read_since(state.base.number).hint("rebalance", *self.spec.partition_by)
+            self._write_changes(merged, _State(state.base, []), _MERGED, [*based_on, written])
+
+    def _write_changes(
+        self, rows: DataFrame, onto: _State, kind: str, based_on: list[Version], label: str = ""
+    ) -> Version:
+        with self._folder.new_version(kind, label, based_on) as version:
+            number = F.lit(version.number).alias("_version")
+            self._sorted(rows).select("*", number).write.parquet(version.path)
+            old = self._replaced_by(self._scan(self.spec.schema, version.path), self._read(onto))
+            old = old.select(*self._address.names, number).hint("rebalance")
+            old.write.parquet(f"{version.path}/{_REPLACED}")
+        return version
+
+    def _replaced_by(self, written: DataFrame, before: DataFrame) -> DataFrame:
+        """The rows of ``before`` that have a key of ``written``, looked for in their range only."""
+        leading = F.col(self.spec.key[0])
+        low, high = (written.agg(bound(leading)).scalar() for bound in (F.min, F.max))
+        nearby = before.where(leading.between(low, high) | leading.isNull())
+        return with_keys(nearby, written, self.spec.key)
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        order = [*self.spec.partition_by, *self.spec.sort_by]
+        return rows.sortWithinPartitions(*order) if order else rows
+
+    @property
+    def _address(self) -> StructType:
+        """The columns that say which row is meant and where it lies."""
+        names = {*self.spec.key, *self.spec.partition_by}
+        return StructType([column for column in self.spec.schema if column.name in names])
 
     def _read(self, state: _State) -> DataFrame:
-        """Every row that no later write replaced. Unlike a window, a join lets filters through."""
+        """Every row that no later write replaced.
+
+        Unlike a window, a join lets filters through. One on a partition column also reaches the
+        addresses of the replaced rows, so reading a month costs what changed in that month.
+        """
         base = self._read_base(state.base)
         if not state.changes:
             return base
         columns = schema(self.spec.schema, _version=INT)
-        *earlier, last = [change.path for change in state.changes]
+        *earlier, last = paths = [change.path for change in state.changes]
         rows = base.withColumn("_version", F.lit(-1))
         if earlier:
             rows = rows.unionByName(self._scan(columns, *earlier))
-        kept = not_replaced(rows, self._scan(columns, *earlier, last), self.spec.key, "_version")
+        addresses = [f"{path}/{_REPLACED}" for path in paths]
+        replaced = self._scan(schema(self._address, _version=INT), *addresses)
+        kept = not_replaced(rows, replaced, self.spec.key, self.spec.partition_by, "_version")
         return kept.unionByName(self._scan(columns, last)).drop("_version")
 
     def _read_base(self, base: Version | None) -> DataFrame:

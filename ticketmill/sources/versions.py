@@ -2,7 +2,7 @@
 
 import logging
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -28,6 +28,10 @@ class Version(NamedTuple):
     label: str
     path: str
 
+    @property
+    def name(self) -> str:
+        return posixpath.basename(self.path)
+
     @classmethod
     def at(cls, path: str) -> "Version":
         number, _, rest = posixpath.basename(path).partition("-")
@@ -48,17 +52,20 @@ class VersionedFolder:
         return [Version.at(posixpath.dirname(marker)) for marker in markers]
 
     @contextmanager
-    def new_version(self, kind: str, label: str = "") -> Iterator[Version]:
+    def new_version(
+        self, kind: str, label: str = "", based_on: Sequence[Version] | None = None
+    ) -> Iterator[Version]:
         """An unused place to write to, marked complete if the block ends without an error.
 
         This is no lock, but a write that another one overtook is refused rather than undoing it.
+        ``based_on`` are the versions that there were when the writer began to read.
         """
-        before = self.versions()
+        before = self.versions() if based_on is None else based_on
         begun = Location(self.spark, self.path).glob(_NUMBERED)
         number = Version.at(begun[-1]).number + 1 if begun else 0
         version = Version.at(f"{self.path}/{number:08}-{kind}" + (f"-{label}" if label else ""))
         yield version
-        if set(self.versions()) - set(before):
+        if {now.name for now in self.versions()} - {then.name for then in before}:
             raise ConcurrentWriteError(f"{self.path} was changed by another job.")
         Location(self.spark, f"{version.path}/{_MARKER}").create()
         _log.info("Wrote %s", version.path)
