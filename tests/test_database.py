@@ -1,21 +1,25 @@
 """Upserts over JDBC, into an embedded database that only this process sees."""
 
 import json
+from datetime import datetime
 
 import pytest
 
-from tests.builders import frame, ticket
+from tests.builders import file_row, frame, report, ticket, upload, write_tables
 from tests.comparison import tuples
 from tests.example_month import TICKETS
 from ticketmill.jobs.dashboard import dashboard_response
-from ticketmill.jobs.load import load_report_rows
+from ticketmill.jobs.load import load_latest_upload, load_report_rows
 from ticketmill.jobs.publish import (
     SUMMARY_INCIDENTS,
     SUMMARY_RAISED,
     import_summaries,
     publish_reports,
     publish_warehouse,
+    read_calendar,
+    read_summaries,
 )
+from ticketmill.plans import live
 from ticketmill.schemas import DATE, LONG, TEXT, schema
 from ticketmill.sources.database import Database, SqlTable, embedded_database
 from ticketmill.sources.tables import read_table
@@ -98,7 +102,7 @@ def test_publishing_sends_only_what_has_changed(
 
 
 @pytest.mark.parametrize("months", [0, 1, 3, 13])
-def test_a_table_made_elsewhere_is_read_whole_but_not_written(spark, database, months):
+def test_a_table_made_elsewhere_is_read_whole(spark, database, months):
     table = SqlTable("legacy", schema(id=LONG, opened=DATE), ("id",), "opened")
     rows = spark.range(months + 1).selectExpr(
         "id", "add_months(DATE '2021-01-01', int(nullif(id, 0))) AS opened"
@@ -110,8 +114,60 @@ def test_a_table_made_elsewhere_is_read_whole_but_not_written(spark, database, m
     as_text.where("OPENED IS NULL").drop("OPENED").write.jdbc(database.url, "legacy", "append")
 
     assert tuples(database.read(table)) == tuples(rows)
-    with pytest.raises(ValueError, match="can only be read"):
-        database.upsert(table, rows)
+
+
+def execute(database, statement):
+    connection = database.spark._jvm.java.sql.DriverManager.getConnection(database.url)
+    connection.createStatement().executeUpdate(statement)
+    connection.close()
+
+
+def test_a_keyed_table_made_elsewhere_is_upserted(spark, database):
+    execute(database, "CREATE TABLE notes (code VARCHAR(20) PRIMARY KEY, note VARCHAR(20))")
+    execute(database, "INSERT INTO notes VALUES ('a', 'old'), ('b', 'kept')")
+    database.upsert(NOTES, notes(spark, ("a", None), ("c", "new")))
+    assert tuples(database.read(NOTES)) == [("a", None), ("b", "kept"), ("c", "new")]
+
+
+def test_seeding_can_be_restarted_and_reverts_nothing(spark, database):
+    seed = notes(spark, ("a", "seed"), ("b", "seed"))
+    with pytest.raises(Exception, match="stop"):
+        database.seed(NOTES, seed.selectExpr("code", "string(raise_error('stop')) AS note"))
+    assert not database.has(NOTES)
+    database.seed(NOTES, seed)
+    database.upsert(NOTES, notes(spark, ("a", "newer")))
+    database.seed(NOTES, seed)
+    assert tuples(database.read(NOTES)) == [("a", "newer"), ("b", "seed")]
+
+
+def test_an_upload_reaches_the_dashboard_with_the_databases_own_calendar(
+    database, warehouse, map_file, tmp_path
+):
+    rows = [ticket("I1", "raised", customer_company_group=group) for group in ("A", "A ", "a")]
+    upload(tmp_path / "in" / "a.xlsx", report(rows), datetime(2022, 3, 1))
+    load_latest_upload(str(tmp_path / "in"), map_file, warehouse, database=database)
+    execute(database, "CREATE TABLE calendar_table (date DATE, week_date DATE, month_date DATE)")
+    execute(database, "INSERT INTO calendar_table VALUES ('2022-01-03', '2022-01-02', NULL)")
+
+    request = "2022-01-01", "2022-01-01", ["A"], "week"
+    response = dashboard_response(*read_summaries(database), *request, read_calendar(database))
+    assert json.loads(response)["summary_data"][0]["value"] == 1
+    assert json.loads(response)["raised_TS_prio"]["clean_date"] == ["02-01-2022"]
+
+
+def test_each_arriving_file_is_credited_with_the_rows_that_it_won(spark, tmp_path):
+    first = report([ticket("I1"), ticket("I2"), *[ticket("I1", "raised")] * 3])
+    files = [
+        file_row("first.xlsx", first, datetime(2022, 2, 1)),
+        file_row("second.xlsx", report([ticket("I2", "backlog")]), datetime(2022, 3, 1)),
+        file_row("empty.xlsx", b""),
+    ]
+    assert tuples(live.publish_on_arrival(spark, write_tables(tmp_path, workbook_files=files))) == [
+        (None, None, 0, 0, 0, 0),
+        ("empty.xlsx", "empty", 0, 0, 0, 0),
+        ("first.xlsx", None, 1, 1, 2, 3),
+        ("second.xlsx", None, 1, 0, 0, 0),
+    ]
 
 
 def test_importing_keeps_what_uploads_wrote(spark, database, departments, warehouse):
@@ -132,4 +188,9 @@ def test_settings_come_from_the_session_and_are_not_shown(spark):
     database = Database.from_session(session)
     assert database.properties == {"password": "made-up"}
     assert "made-up" not in repr(database)
-    assert "PRIMARY KEY (key_hash, incident_code)" in database.create_statement(SUMMARY_INCIDENTS)
+    create, *indexes = database.create_statements(SUMMARY_INCIDENTS)
+    assert "PRIMARY KEY (incident_code)" in create
+    assert [index.partition("(")[2] for index in indexes] == [
+        "month_year_opened, customer_company_group)",
+        "month_year_closed, customer_company_group)",
+    ]

@@ -11,10 +11,10 @@ from pyspark.errors import StreamingQueryException
 from tests.awkward import awkward_tables
 from tests.builders import arrow_table, report, ticket, upload, write_tables
 from tests.comparison import assert_matches_sql, tuples
-from ticketmill.jobs.load import load_upload_folder
+from ticketmill.jobs.load import load_new_uploads, load_raised, load_upload_folder
 from ticketmill.plans import inputs, live_sql
 from ticketmill.schemas import TABLES
-from ticketmill.sources.tables import stream_report_rows
+from ticketmill.sources.tables import read_report_rows, stream_report_rows
 from ticketmill.streaming import feeds, views
 
 DELIVERIES = 4
@@ -101,6 +101,47 @@ def test_compliance_feed_takes_back_replaced_rows(feed, monkeypatch):
     assert_matches_sql(table, live_sql.STREAM_SLA_COMPLIANCE, feed.data_dir)
 
 
+def use_new_checkpoints(feed, monkeypatch) -> None:
+    monkeypatch.setattr(feed.warehouse, "checkpoint", lambda name: f"{feed.inbox}-new/{name}")
+
+
+def test_batch_loads_streams_and_new_checkpoints_all_end_in_the_same_rollup(feed, monkeypatch):
+    def batch():
+        load_raised(read_report_rows(feed.spark, feed.data_dir, "raised"), feed.warehouse)
+
+    def stream(*deliveries):
+        for number in deliveries:
+            feed.deliver(number)
+        feeds.wait_for(feeds.feed_raised(feed.rows("raised"), feed.warehouse))
+
+    def assert_complete():
+        table = inputs.raised_table(feed.warehouse)
+        assert_matches_sql(table, live_sql.STREAM_RAISED_UPSERT, feed.data_dir)
+
+    stream(0)
+    use_new_checkpoints(feed, monkeypatch)
+    stream(1, 2)
+    batch()
+    assert_complete()
+    stream(3)
+    assert_complete()
+
+
+def test_compliance_survives_a_stop_followed_by_a_new_checkpoint(feed, monkeypatch):
+    def stream(*deliveries):
+        for number in deliveries:
+            feed.deliver(number)
+        feeds.wait_for(feeds.feed_compliance(feed.rows("closed", "backlog"), feed.warehouse))
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        die_after_writing(feed.warehouse.outcomes, patch)
+        stream(0, 1)
+    use_new_checkpoints(feed, monkeypatch)
+    stream(2, 3)
+    table = views.live_compliance(feed.warehouse)
+    assert_matches_sql(table, live_sql.STREAM_SLA_COMPLIANCE, feed.data_dir)
+
+
 def test_alert_feed_keeps_the_earliest_report(feed, monkeypatch):
     def start():
         return [feeds.feed_overdue_alerts(feed.rows("backlog"), feed.warehouse)]
@@ -116,7 +157,7 @@ def test_a_watched_folder_loads_late_files_without_undoing_newer_ones(
     folder = tmp_path / "up loads [x]"
 
     def catch_up():
-        feeds.watch_upload_folder(str(folder), map_file, warehouse).awaitTermination()
+        load_new_uploads(str(folder), map_file, warehouse)
 
     upload(
         folder / "a" / "may.xlsx",
@@ -124,7 +165,7 @@ def test_a_watched_folder_loads_late_files_without_undoing_newer_ones(
         datetime(2022, 5, 1),
     )
     upload(folder / "a" / "junk.xlsx", b"made-up junk", datetime(2022, 5, 2))
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         die_after_writing(warehouse.raised, patch)
         catch_up()
     catch_up()
@@ -141,7 +182,7 @@ def test_a_watched_folder_loads_late_files_without_undoing_newer_ones(
 
 def test_a_correction_under_the_same_name_is_loaded_once(warehouse, map_file, tmp_path):
     def catch_up():
-        feeds.wait_for(feeds.watch_upload_folder(str(tmp_path / "in"), map_file, warehouse))
+        load_new_uploads(str(tmp_path / "in"), map_file, warehouse)
 
     upload(tmp_path / "in" / "a.xlsx", report([ticket("I1", "backlog")]), datetime(2022, 3, 1))
     catch_up()
@@ -162,7 +203,7 @@ def test_a_watch_does_not_repeat_a_backfill(warehouse, map_file, tmp_path):
     load_upload_folder(str(tmp_path / "in"), map_file, warehouse)
     version = warehouse.incidents.version()
     upload(tmp_path / "in" / "b.xlsx", report([ticket("I2")]), datetime(2022, 2, 1))
-    feeds.wait_for(feeds.watch_upload_folder(str(tmp_path / "in"), map_file, warehouse))
+    load_new_uploads(str(tmp_path / "in"), map_file, warehouse)
     assert tuples(warehouse.incidents.read_since(version), "incident_code") == [("I2",)]
 
 

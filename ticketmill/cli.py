@@ -27,13 +27,14 @@ _OPTIONS = {
     "--departments": {"help": "department map: an xlsx file or a Parquet table"},
     "--skip-rows": {"type": int, "default": 0, "help": "top rows that are never the header"},
     "--every": {"type": int, "metavar": "SECONDS", "help": "keep polling at this interval"},
+    "--publish": {"action": "store_true", "help": "send each load on to the database"},
     "--incidents": {"help": "existing incident table in Parquet"},
     "--raised": {"help": "existing daily rollup in Parquet"},
     "--start": {"help": "first month, as yyyy-MM-dd"},
     "--end": {"help": "last month, as yyyy-MM-dd"},
     "--group": {"action": "append", "help": "customer group; may be repeated"},
     "--granularity": {"choices": ["day", "week", "month"], "default": "day"},
-    "--calendar": {"help": "calendar table in Parquet; by default weeks start on Monday"},
+    "--calendar": {"help": "calendar in Parquet; by default the database's, or Monday weeks"},
     "--to": {"help": "folder for the export"},
     "--data": {"help": "folder of input tables"},
     "--output": {"help": "new folder for the result in Parquet; by default a few rows are shown"},
@@ -46,6 +47,7 @@ _PARSERS = {
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
     int: int,
+    float: float,
     Request: Request.from_json,
 }
 
@@ -82,9 +84,9 @@ def _parser() -> argparse.ArgumentParser:
     command("adopt", _adopt, "--incidents --raised --warehouse")
     command("import", _import, "--warehouse")
     command("check", _check, "workbooks --departments", "--output")
-    command("load-latest", _load_latest, loading, "--skip-rows")
-    command("backfill", _backfill, loading, "--skip-rows")
-    command("watch", _watch, loading, "--skip-rows --every")
+    command("load-latest", _load_latest, loading, "--skip-rows --publish")
+    command("backfill", _backfill, loading, "--skip-rows --publish")
+    command("watch", _watch, loading, "--skip-rows --publish --every")
     command("feed", _feed, "--data --departments --warehouse", "--every")
     command("dashboard", _dashboard, request, "--granularity --calendar --warehouse")
     command("show", _show, "table --warehouse", "--output")
@@ -120,23 +122,30 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load_latest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the most recently uploaded workbook."""
-    places = options.uploads, options.departments, Warehouse(spark, options.warehouse)
-    load.load_latest_upload(*places, skip_rows=options.skip_rows)
+    load.load_latest_upload(**_load_settings(spark, options))
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load every workbook of a folder."""
-    places = options.uploads, options.departments, Warehouse(spark, options.warehouse)
-    load.load_upload_folder(*places, skip_rows=options.skip_rows)
+    load.load_upload_folder(**_load_settings(spark, options))
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the workbooks that have arrived or changed since the last time."""
-    places = options.uploads, options.departments, Warehouse(spark, options.warehouse)
     if options.every:
-        feeds.poll_upload_folder(*places, options.every, skip_rows=options.skip_rows)
+        feeds.poll_upload_folder(**_load_settings(spark, options), every=options.every)
     else:
-        feeds.wait_for(feeds.watch_upload_folder(*places, skip_rows=options.skip_rows))
+        load.load_new_uploads(**_load_settings(spark, options))
+
+
+def _load_settings(spark: SparkSession, options: argparse.Namespace) -> dict[str, object]:
+    return {
+        "upload_folder": options.uploads,
+        "department_map": options.departments,
+        "warehouse": Warehouse(spark, options.warehouse),
+        "skip_rows": options.skip_rows,
+        "database": _database(spark) if options.publish else None,
+    }
 
 
 def _feed(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -160,12 +169,13 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the JSON that answers one request, from a warehouse or else from the database."""
     if options.warehouse:
         warehouse = Warehouse.existing(spark, options.warehouse)
-        tables = warehouse.raised.read(), warehouse.incidents.read()
+        tables, calendar = (warehouse.raised.read(), warehouse.incidents.read()), None
     else:
         database = _database(spark)
-        tables = database.read(publish.SUMMARY_RAISED), database.read(publish.SUMMARY_INCIDENTS)
+        tables, calendar = publish.read_summaries(database), publish.read_calendar(database)
+    if options.calendar:
+        calendar = spark.read.schema(CALENDAR).parquet(options.calendar)
     request = options.start, options.end, options.group, options.granularity
-    calendar = spark.read.schema(CALENDAR).parquet(options.calendar) if options.calendar else None
     print(dashboard.dashboard_response(*tables, *request, calendar))
 
 

@@ -5,68 +5,67 @@ none: after a stop at any point, running the same load again completes all of th
 
 ``rewrite`` marks a backfill, which writes the two summary tables anew. Without it only the changed
 rows are written. ``skip_rows`` is for desks whose banner is wide enough to pass for a header.
+With a ``database``, what a load has changed is published there at once.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketmill.jobs.publish import publish_uploads
 from ticketmill.operators import grids, reports
-from ticketmill.operators.uploads import has_workbook_name, inspect_workbooks
+from ticketmill.operators.uploads import has_workbook_name, inspect_workbooks, latest_file
 from ticketmill.schemas import UPLOAD_KEY
 from ticketmill.session import run_together, scratch_space
+from ticketmill.sources.database import Database
 from ticketmill.sources.department_map import read_departments
-from ticketmill.sources.uploads import read_latest_upload, read_uploads
+from ticketmill.sources.uploads import list_uploads, with_contents
 from ticketmill.sources.warehouse import Warehouse
 from ticketmill.sources.workbooks import decode_workbooks
 
 
 def load_latest_upload(
-    upload_folder: str, department_map: str, warehouse: Warehouse, *, skip_rows: int = 0
+    upload_folder: str,
+    department_map: str,
+    warehouse: Warehouse,
+    *,
+    skip_rows: int = 0,
+    database: Database | None = None,
 ) -> None:
     """The upload handler: load the newest file. If it is unsound, no older file is tried."""
-    newest = read_latest_upload(warehouse.spark, upload_folder)
-    departments = read_departments(warehouse.spark, department_map)
-    load_workbooks(newest, departments, warehouse, skip_rows=skip_rows)
+    _load_chosen(latest_file, upload_folder, department_map, warehouse, skip_rows)
+    publish_uploads(warehouse, database)
 
 
 def load_upload_folder(
-    upload_folder: str, department_map: str, warehouse: Warehouse, *, skip_rows: int = 0
+    upload_folder: str,
+    department_map: str,
+    warehouse: Warehouse,
+    *,
+    skip_rows: int = 0,
+    database: Database | None = None,
 ) -> None:
     """The backfill: load every file, with the same result as loading them one by one."""
-    files = read_uploads(warehouse.spark, upload_folder)
-    departments = read_departments(warehouse.spark, department_map)
-    load_workbooks(files, departments, warehouse, rewrite=True, skip_rows=skip_rows)
+    _load_chosen(lambda listing: listing, upload_folder, department_map, warehouse, skip_rows)
+    publish_uploads(warehouse, database)
 
 
-def load_unseen_uploads(
-    files: DataFrame, department_map: str, warehouse: Warehouse, *, skip_rows: int = 0
+def load_new_uploads(
+    upload_folder: str,
+    department_map: str,
+    warehouse: Warehouse,
+    *,
+    skip_rows: int = 0,
+    database: Database | None = None,
 ) -> None:
-    """Load those of ``files`` that no job has yet loaded or set aside."""
-    unseen = files.join(warehouse.seen_uploads(), list(UPLOAD_KEY), "anti")
-    departments = read_departments(warehouse.spark, department_map)
-    load_workbooks(unseen, departments, warehouse, skip_rows=skip_rows)
+    """Load the files, new or corrected, that no job has yet seen. No other file is opened."""
 
+    def unseen(listing: DataFrame) -> DataFrame:
+        return listing.join(warehouse.seen_uploads(), list(UPLOAD_KEY), "anti")
 
-def load_overwritten_uploads(
-    upload_folder: str, department_map: str, warehouse: Warehouse, *, skip_rows: int = 0
-) -> None:
-    """Load what a file stream misses: corrections under a known path, and files without bytes."""
-    spark, seen = warehouse.spark, warehouse.seen_uploads()
-    known_paths = seen.select("file_path", F.lit(True).alias("is_known")).distinct()
-    with scratch_space(spark) as scratch:
-        missed = scratch.save(
-            read_uploads(spark, upload_folder)
-            .join(seen, list(UPLOAD_KEY), "anti")
-            .join(known_paths, "file_path", "left")
-            .where(F.col("is_known") | (F.col("file_size") == 0))
-            .select(*UPLOAD_KEY)
-        )
-        (earliest,) = missed.agg(F.min("modified_at")).first()
-        if earliest:
-            recent = read_uploads(spark, upload_folder, since=earliest)
-            files = recent.join(missed, list(UPLOAD_KEY), "semi")
-            departments = read_departments(spark, department_map)
-            load_workbooks(files, departments, warehouse, skip_rows=skip_rows)
+    _load_chosen(unseen, upload_folder, department_map, warehouse, skip_rows)
+    publish_uploads(warehouse, database)
 
 
 def decode_uploads(files: DataFrame) -> DataFrame:
@@ -151,6 +150,20 @@ def set_aside(uploads: DataFrame, warehouse: Warehouse) -> None:
     warehouse.rejected_uploads.put(rejected)
 
 
+def _load_chosen(
+    choose: Callable[[DataFrame], DataFrame],
+    upload_folder: str,
+    department_map: str,
+    warehouse: Warehouse,
+    skip_rows: int,
+) -> None:
+    with scratch_space(warehouse.spark) as scratch:
+        chosen = scratch.save(choose(list_uploads(upload_folder, scratch)))
+        if not chosen.isEmpty():
+            departments = read_departments(warehouse.spark, department_map, scratch)
+            load_workbooks(with_contents(chosen), departments, warehouse, skip_rows=skip_rows)
+
+
 def _load_inspected(
     grid: DataFrame, uploads: DataFrame, departments: DataFrame, warehouse: Warehouse, rewrite: bool
 ) -> None:

@@ -12,10 +12,10 @@ from ticketmill.jobs.load import decode_uploads
 from ticketmill.operators import grids, reports
 from ticketmill.operators.frames import union_all
 from ticketmill.operators.uploads import inspect_workbooks
-from ticketmill.session import materialize
+from ticketmill.session import Scratch, materialize
 from ticketmill.sources.department_map import read_departments
 from ticketmill.sources.filesystem import Location
-from ticketmill.sources.uploads import read_uploads
+from ticketmill.sources.uploads import list_uploads, with_contents
 
 
 @dataclass(frozen=True)
@@ -85,7 +85,7 @@ def summarise_paths(
 ) -> WorkbookSummaries:
     """Summarise the workbooks at ``paths``. An absent one has the problem ``not_found``."""
     found = {path: Location(spark, path).exists() for path in paths}
-    files = read_uploads(spark, [path for path in found if found[path]])
+    files = with_contents(list_uploads([path for path in found if found[path]], Scratch(spark)))
     summaries = summarise_workbooks(files, read_departments(spark, department_map))
     absent = spark.createDataFrame(
         [(path, "not_found") for path in found if not found[path]], summaries.files.schema

@@ -44,7 +44,9 @@ class Request:
 
     def in_groups(self) -> Column:
         """Whether a row belongs to one of the groups, spelled exactly."""
-        return F.col(GROUP).isin(self._groups())
+        group, groups = F.col(GROUP), self._groups()
+        # A database that is handed the first test may be lax about case and spaces.
+        return group.isin(groups) & F.array_contains(F.lit(groups).cast("array<string>"), group)
 
     def as_table(self, spark: SparkSession) -> DataFrame:
         """This request as a table of saved requests with one row, whose id is 0."""

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticketmill.jobs import publish
 from ticketmill.jobs.load import load_report_rows
 from ticketmill.operators import charts, comparison, payload
 from ticketmill.operators.charts import CAUSE, DEPARTMENT
 from ticketmill.operators.requests import Request
-from ticketmill.plans.inputs import departments, open_warehouse
+from ticketmill.plans.inputs import departments, open_database, open_warehouse
+from ticketmill.session import materialize
 from ticketmill.sources.tables import read_report_rows, read_table, read_tables
 
 EXAMPLE_REQUEST = Request(
@@ -93,12 +95,27 @@ def dashboard_after_load(
 ) -> DataFrame:
     """From end to end: load all sheet rows, then answer every saved request from the warehouse."""
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    load_report_rows(read_report_rows(spark, data_dir), departments(spark, data_dir), warehouse)
+    rows = read_report_rows(spark, data_dir)
+    load_report_rows(rows, departments(spark, data_dir), warehouse, rewrite=True)
     raised, incidents = warehouse.raised.read(), warehouse.incidents.read()
     requests = read_table(spark, data_dir, "dashboard_requests")
     return payload.dashboard_payload(raised, incidents, requests, _calendar(spark, data_dir))
 
 
+def dashboard_from_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every saved request from a database's two summaries and its calendar.
+
+    Only the tables that the database lacks are filled from the data folder.
+    """
+    stored = read_tables(spark, data_dir, "stored_incidents", "stored_raised")
+    requests = read_table(spark, data_dir, "dashboard_requests")
+    with open_database(spark) as database:
+        publish.seed_summaries(*stored, database)
+        publish.seed_calendar(_calendar(spark, data_dir), database)
+        summaries, calendar = publish.read_summaries(database), publish.read_calendar(database)
+        return materialize(payload.dashboard_payload(*summaries, requests, materialize(calendar)))
+
+
 def period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved request's volume, compliance and mean hours beside those of the period before."""
     tables = read_tables(spark, data_dir, "stored_raised", "stored_incidents", "dashboard_requests")

@@ -153,6 +153,8 @@ DASHBOARD_PAYLOAD = f"""
         {_listed("cause_ranking", _RANKED)} AS cause_raised_total
     FROM dashboard_requests r"""
 
+DASHBOARD_FROM_DATABASE = DASHBOARD_PAYLOAD
+
 DASHBOARD_AFTER_LOAD = f"""
     WITH loaded_incidents AS ({loaded_incidents()}), loaded_raised AS ({loaded_raised()})
     SELECT * FROM ({DASHBOARD_PAYLOAD.replace("stored_", "loaded_")})"""

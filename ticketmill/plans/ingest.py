@@ -4,18 +4,19 @@ The sheet tables hold about as much as is stored, so loading them writes the sum
 and workbooks are a small part of the whole, so only the rows that they change are written.
 """
 
-from contextlib import nullcontext
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketmill.jobs import load, maintain, publish
+from ticketmill.jobs import load, maintain, publish, withdraw
 from ticketmill.jobs.summarise import summarise_workbooks
 from ticketmill.operators import grids, reports, uploads
 from ticketmill.plans.inputs import (
     both_tables_by_day,
     departments,
     incident_table,
+    open_database,
     open_warehouse,
     raised_table,
     stored_incidents,
@@ -25,9 +26,11 @@ from ticketmill.policy import BACKLOG, CLOSED, RAISED
 from ticketmill.schemas import ORIGIN
 from ticketmill.session import Scratch, materialize
 from ticketmill.sources import text_export, workbooks
-from ticketmill.sources.database import Database, embedded_database
+from ticketmill.sources.filesystem import escape_glob
 from ticketmill.sources.tables import read_report_rows, read_table
 
+_log = logging.getLogger(__name__)
+
 
 def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sheet row of every readable workbook, as text cells.
@@ -151,13 +154,15 @@ def summarise_local_workbooks(
 ) -> DataFrame:
     """Check each workbook strictly and count its two summaries, without loading anything.
 
-    The summaries themselves are written to ``summary_dir``, if one is given.
+    The summaries themselves are written to ``summary_dir``, or else to a scratch folder that lasts
+    as long as the session.
     """
     files = read_table(spark, data_dir, "workbook_files")
     summaries = summarise_workbooks(files, departments(spark, data_dir))
-    if summary_dir:
-        summaries.write(summary_dir)
-    return summaries.overview()
+    folder = summary_dir or Scratch(spark).path
+    summaries.write(folder)
+    _log.info("Wrote the summaries to %s", folder)
+    return spark.read.parquet(escape_glob(f"{folder}/overview"))
 
 
 def department_remap(
@@ -178,15 +183,24 @@ def incident_text_export(
 
 
 def database_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the stored tables and then the sheets into a database, and count what it holds.
+    """Upsert the sheets into a database, and count what it holds.
 
-    The database is the one in the session's ``spark.ticketmill.jdbc.*`` settings. Without them it
-    is a throwaway embedded one, which needs a local session.
+    A database that lacks the summary tables starts with the stored ones.
     """
     stored = stored_incidents(spark, data_dir), stored_raised(spark, data_dir)
     rows = read_report_rows(spark, data_dir)
-    configured = Database.from_session(spark)
-    with nullcontext(configured) if configured else embedded_database(spark) as database:
-        publish.publish_summaries(*stored, database)
+    with open_database(spark) as database:
+        publish.seed_summaries(*stored, database)
         publish.publish_reports(rows, departments(spark, data_dir), database)
         return materialize(publish.monthly_contents(database))
+
+
+def withdraw_stale_uploads(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load the sheets, undo old reports that were sent again, and list the incidents repaired."""
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
+    reported = read_report_rows(spark, data_dir), departments(spark, data_dir)
+    stored = stored_incidents(spark, data_dir), stored_raised(spark, data_dir)
+    load.load_report_rows(*reported, warehouse, rewrite=True)
+    return withdraw.withdraw_uploads(warehouse, *reported, *stored).incidents

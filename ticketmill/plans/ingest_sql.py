@@ -103,3 +103,20 @@ DATABASE_UPSERT = f"""
         SELECT 'summary_raised', month_year, customer_company_group, total_raised
         FROM ({INGEST_RAISED}))
     GROUP BY ALL"""
+
+_STALE = f"""(
+    SELECT file_path, modified_at FROM {shared.REPORT_MONTHS} own
+    WHERE EXISTS (
+        SELECT 1 FROM {shared.REPORT_MONTHS} other
+        WHERE other.modified_at < own.modified_at AND other.report_month > own.report_month))"""
+_NOT_STALE = f"""(
+    SELECT * FROM {shared.REPORT_ROWS} ANTI JOIN stale USING (file_path, modified_at))"""
+
+WITHDRAW_STALE_UPLOADS = f"""
+    WITH stale AS MATERIALIZED {_STALE}
+    SELECT incident_code, if(heir.priority IS NULL, 'removed', 'restored') AS action,
+        lost.file_path AS withdrawn_path, heir.* EXCLUDE (incident_code)
+    FROM (
+        SELECT * FROM {shared.winners(shared.fact())}
+        SEMI JOIN stale USING (file_path, modified_at)) lost
+    LEFT JOIN ({shared.loaded_incidents(_NOT_STALE)}) heir USING (incident_code)"""

@@ -1,6 +1,7 @@
 """The inputs and result views that several groups of queries share."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from ticketmill.operators.departments import current_departments
 from ticketmill.operators.frames import union_all
 from ticketmill.schemas import INCIDENTS, RAISED_COUNTS, RAISED_KEY, RAISED_ROLLUP
 from ticketmill.session import Scratch
+from ticketmill.sources.database import Database, embedded_database
 from ticketmill.sources.tables import read_table, table_path
 from ticketmill.sources.warehouse import Warehouse
 
@@ -48,6 +50,15 @@ def open_warehouse(
     return warehouse
 
 
+def open_database(spark: SparkSession) -> AbstractContextManager[Database]:
+    """The database in the session's ``spark.ticketmill.jdbc.*`` settings.
+
+    Without them it is a throwaway embedded one, which needs a local session.
+    """
+    configured = Database.from_session(spark)
+    return nullcontext(configured) if configured else embedded_database(spark)
+
+
 def incident_table(warehouse: Warehouse) -> DataFrame:
     """All incidents, with the ``file_path`` that last wrote each; null if no upload did."""
     return warehouse.incidents.read().select(*INCIDENTS.names, "file_path")

@@ -3,16 +3,16 @@
 Spark can only append over JDBC. So executors append to a staging table in parallel, and the
 database then swaps those rows into the target with set-based statements.
 
-Every table leads with ``key_hash``, a hash of its exact key, which serves two ends. Databases tend
-to ignore case or trailing spaces when they compare text, and the hash keeps such keys apart. It
-also cuts any table into even index ranges, for bounded transactions and for parallel reads.
+Databases tend to ignore case or trailing spaces when they compare text, so keys are matched byte
+for byte. A staged row carries a hash of its key, which cuts the work into bounded transactions. The
+target needs nothing but its own columns, and may have been made by another program.
 """
 
 import hashlib
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
@@ -32,41 +32,52 @@ _HASH = "key_hash"
 class SqlTable:
     """The name, columns and key of a table, and the column of its months, if it has one.
 
-    Key values must not be null.
+    Key values must not be null. ``indexes`` lists the columns by which readers filter.
     """
 
     name: str
     schema: StructType
     key: tuple[str, ...]
     month: str | None = None
+    indexes: tuple[tuple[str, ...], ...] = ()
 
 
 @dataclass(frozen=True)
 class _Dialect:
-    """The column types in which databases differ."""
+    """The column types and statements in which databases differ."""
 
     key_text: str
     text: str
     staged_text: str
     time: str
+    # What two equal texts must also agree in to be the same.
+    exact: str = "{}"
+    rename: str = "RENAME TABLE {} TO {}"
+    has_exact_keys: bool = True
 
-    def type_of(self, column: StructField, is_key: bool, staged: bool) -> str:
+    def type_of(self, column: StructField, is_indexed: bool, staged: bool) -> str:
         if column.dataType == TEXT:
-            return self.key_text if is_key else self.staged_text if staged else self.text
+            return self.key_text if is_indexed else self.staged_text if staged else self.text
         name = column.dataType.simpleString()
         return self.time if name == "timestamp_ntz" else name.upper()
 
 
 _DIALECTS = {
-    # Spark sends null text to Derby as a CLOB, which a VARCHAR column refuses.
-    "derby": _Dialect("VARCHAR(32672)", "VARCHAR(32672)", "CLOB", "TIMESTAMP"),
+    # Spark sends null text to Derby as a CLOB, which a VARCHAR column refuses. Derby pads text with
+    # spaces to compare it, so a primary key would refuse keys that differ only in those.
+    "derby": _Dialect(
+        "VARCHAR(32672)", "VARCHAR(32672)", "CLOB", "TIMESTAMP", "LENGTH({})", has_exact_keys=False
+    ),
     "mysql": _Dialect(
         "VARCHAR(700) CHARACTER SET utf8mb4 COLLATE utf8mb4_0900_bin",
         "MEDIUMTEXT CHARACTER SET utf8mb4 COLLATE utf8mb4_0900_bin",
         "MEDIUMTEXT CHARACTER SET utf8mb4 COLLATE utf8mb4_0900_bin",
         "DATETIME",
+        "CAST(CONVERT({} USING utf8mb4) AS BINARY)",
+    ),
+    "postgresql": _Dialect(
+        "TEXT", "TEXT", "TEXT", "TIMESTAMP", rename="ALTER TABLE {} RENAME TO {}"
     ),
-    "postgresql": _Dialect("TEXT", "TEXT", "TEXT", "TIMESTAMP"),
 }
 
 
@@ -109,13 +120,27 @@ class Database:
     def read(self, table: SqlTable) -> DataFrame:
         """The table, read over several connections. Filters and projections are pushed down.
 
-        A table that another program made has no ``key_hash`` and is cut by month instead. Its
-        dates and times may be ISO text.
+        The table is cut by month. Its dates and times may be ISO text.
         """
-        parts = _hash_ranges(self.connections) if self._is_hashed(table) else self._periods(table)
-        rows = self._scan(table.name, parts)
+        rows = self._scan(table.name, self._periods(table))
         return rows.select(*[F.col(c.name).cast(c.dataType).alias(c.name) for c in table.schema])
 
+    def has(self, table: SqlTable) -> bool:
+        """Whether the table exists."""
+        with self._connect() as connection:
+            return _exists(connection, table.name)
+
+    def seed(self, table: SqlTable, rows: DataFrame) -> None:
+        """Create the table with ``rows``, unless the database has it already.
+
+        It is filled under another name first, so a table that exists is never half seeded.
+        """
+        unfinished = replace(table, name=f"{table.name}_seeding")
+        with self._connect() as connection:
+            if not _exists(connection, table.name):
+                self.upsert(unfinished, rows)
+                _transact(connection, self._dialect.rename.format(unfinished.name, table.name))
+
     def upsert(self, table: SqlTable, rows: DataFrame) -> None:
         """Insert ``rows``, whose keys must be unique, or replace whole rows by key.
 
@@ -123,40 +148,48 @@ class Database:
         was stopped can be repeated.
         """
         staging = f"{table.name}_{uuid.uuid4().hex[:12]}"
+        staged = SqlTable(staging, schema(table.schema, **{_HASH: LONG}), (*table.key, _HASH))
         with self._connect() as connection:
             if not _exists(connection, table.name):
-                _transact(connection, self.create_statement(table))
-            elif not self._is_hashed(table):
-                raise ValueError(f"{table.name} has no {_HASH} column, so it can only be read.")
-            _transact(connection, self.create_statement(table, staging))
+                _transact(connection, *self.create_statements(table))
+            create, *indexes = self.create_statements(staged, staged=True)
+            _transact(connection, create)
             try:
                 self._stage(table, rows, staging)
-                _transact(connection, f"CREATE INDEX {staging}_hash ON {staging} ({_HASH})")
+                _transact(connection, *indexes)
                 parts = 1 + _count(connection, staging) // self.rows_per_transaction
                 for part in _hash_ranges(parts):
                     _transact(connection, *self.swap_statements(table, staging, part))
             finally:
                 _transact(connection, f"DROP TABLE {staging}")
 
-    def create_statement(self, table: SqlTable, staging: str | None = None) -> str:
-        """The DDL of a table, or of its unkeyed ``staging`` twin."""
-        key = (_HASH, *table.key)
+    def create_statements(self, table: SqlTable, staged: bool = False) -> list[str]:
+        """The DDL of a table, and then of its indexes. Keys may repeat in a ``staged`` one."""
+        is_keyed = self._dialect.has_exact_keys and not staged
+        indexed = set(table.key).union(*table.indexes)
         parts = [
-            f"{column.name} {self._dialect.type_of(column, column.name in key, bool(staging))}"
-            + (" NOT NULL" if column.name in key else "")
-            for column in _stored_columns(table)
+            f"{column.name} {self._dialect.type_of(column, column.name in indexed, staged)}"
+            + (" NOT NULL" if column.name in table.key else "")
+            for column in table.schema
+        ]
+        if is_keyed:
+            parts.append(f"PRIMARY KEY ({', '.join(table.key)})")
+        return [f"CREATE TABLE {table.name} ({', '.join(parts)})"] + [
+            f"CREATE INDEX {table.name}_{number} ON {table.name} ({', '.join(columns)})"
+            for number, columns in enumerate(table.indexes + (() if is_keyed else (table.key,)))
         ]
-        if not staging:
-            parts.append(f"PRIMARY KEY ({', '.join(key)})")
-        return f"CREATE TABLE {staging or table.name} ({', '.join(parts)})"
 
     def swap_statements(self, table: SqlTable, staging: str, part: str) -> list[str]:
         """The statements that move one range of staged rows into the table.
 
         A task that is lost after committing runs again and stages its rows twice, hence DISTINCT.
         """
-        columns = _stored_columns(table)
-        same_key = " AND ".join(f"s.{name} = {table.name}.{name}" for name in (_HASH, *table.key))
+        columns, exact = table.schema, self._dialect.exact.format
+        same_key = " AND ".join(
+            f"{form(f's.{name}')} = {form(f'{table.name}.{name}')}"
+            for name in table.key
+            for form in ((str, exact) if columns[name].dataType == TEXT else (str,))
+        )
         text = self._dialect.text
         needs_cast = self._dialect.staged_text != text
         values = [
@@ -164,8 +197,8 @@ class Database:
             for c in columns
         ]
         return [
-            f"DELETE FROM {table.name} WHERE {part}"
-            f" AND EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})",
+            f"DELETE FROM {table.name}"
+            f" WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key} AND {part})",
             f"INSERT INTO {table.name} ({', '.join(columns.names)})"
             f" SELECT DISTINCT {', '.join(values)} FROM {staging} WHERE {part}",
         ]
@@ -182,9 +215,6 @@ class Database:
         properties = {**self.properties, "preferTimestampNTZ": "true", "fetchsize": "10000"}
         return self.spark.read.jdbc(self.url, source, predicates=parts, properties=properties)
 
-    def _is_hashed(self, table: SqlTable) -> bool:
-        return _HASH in map(str.lower, self._scan(table.name).columns)
-
     def _periods(self, table: SqlTable) -> list[str] | None:
         """Conditions that cut a table at month starts and between them cover every row."""
         month = table.month
@@ -242,10 +272,6 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
                 raise
 
 
-def _stored_columns(table: SqlTable) -> StructType:
-    return schema(schema(**{_HASH: LONG}), table.schema)
-
-
 def _hash_ranges(count: int) -> list[str]:
     """Conditions that cut the 64-bit hash values into ``count`` equal ranges."""
     edges = [2**64 * index // count - 2**63 for index in range(count + 1)]

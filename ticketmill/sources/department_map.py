@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from ticketmill.operators.departments import current_departments
 from ticketmill.schemas import ORG_MAP
-from ticketmill.session import materialize
+from ticketmill.session import Scratch
 from ticketmill.sources.filesystem import escape_glob
-from ticketmill.sources.uploads import read_uploads
+from ticketmill.sources.uploads import list_uploads, with_contents
 from ticketmill.sources.workbooks import decode_workbooks
 
 # The headings of the map's sheet, by the column of ORG_MAP that each one fills.
@@ -17,17 +17,20 @@ HEADINGS = {
 }
 
 
-def read_departments(spark: SparkSession, path: str) -> DataFrame:
-    """One ``department_name`` per ``department_code``, from a workbook or a Parquet table."""
+def read_departments(spark: SparkSession, path: str, scratch: Scratch | None = None) -> DataFrame:
+    """One ``department_name`` per ``department_code``, from a workbook or a Parquet table.
+
+    A workbook is decoded once into ``scratch``, by default for the rest of the session.
+    """
     if path.lower().endswith(".xlsx"):
-        return current_departments(_read_first_sheet(spark, path))
+        return current_departments(_read_first_sheet(path, scratch or Scratch(spark)))
     return current_departments(spark.read.schema(ORG_MAP).parquet(escape_glob(path)))
 
 
-def _read_first_sheet(spark: SparkSession, path: str) -> DataFrame:
+def _read_first_sheet(path: str, scratch: Scratch) -> DataFrame:
     """The rows below the sheet's first row, whose headings say where each column is."""
-    decoded = decode_workbooks(read_uploads(spark, path))
-    sheet = materialize(decoded.where((F.col("sheet_no") == 1) & F.col("cells").isNotNull()))
+    decoded = decode_workbooks(with_contents(list_uploads(path, scratch)))
+    sheet = scratch.save(decoded.where((F.col("sheet_no") == 1) & F.col("cells").isNotNull()))
     header = sheet.orderBy("row_no").first()
     if header is None:
         raise ValueError(f"The department map {path} is empty or not a workbook.")

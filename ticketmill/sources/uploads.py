@@ -1,87 +1,54 @@
 """Upload folders on local disk or object storage, as rows of ``WORKBOOK_FILES``.
 
+Spark's own file sources pass over empty files and names that begin with ``_`` or ``.``, and keep
+their listing in one process. Here tasks list the folders into a table, and fetch the bytes of only
+those files that a job has chosen from it.
+
 ``modified_at`` is the file's modification time in UTC, so the order of uploads does not depend on
 the session's time zone.
 """
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
-from urllib.parse import unquote
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.operators.uploads import latest_file
+from ticketmill.operators.frames import union_all
 from ticketmill.schemas import WORKBOOK_FILES
-from ticketmill.sources.filesystem import Location, escape_glob
-from ticketmill.sources.tables import FILE_STREAM_OPTIONS, empty_table
-
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-
-
-def read_uploads(
-    spark: SparkSession, paths: str | Sequence[str], since: datetime | None = None
-) -> DataFrame:
-    """Every file at or below ``paths``, or only those modified at or after ``since``.
-
-    Content is only fetched if ``file_bytes`` is used, and never for a file before ``since``.
-    """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    if not paths:
-        return empty_table(spark, WORKBOOK_FILES)
-    for path in paths:
-        Location(spark, path).require()
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = _with_empty_files(reader.load([escape_glob(path) for path in paths]))
-    if since:
-        files = files.where(F.col("modificationTime") >= since.replace(tzinfo=UTC))
-    return _as_uploads(files)
-
-
-def read_latest_upload(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest file below ``folder``, chosen from the listing; no other file is opened."""
-    newest = latest_file(read_uploads(spark, folder).drop("file_bytes")).first()
-    return read_uploads(spark, [newest.file_path] if newest else [])
-
-
-def stream_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below ``folder`` as a stream. Each path is delivered once, if it has any bytes."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    reader = reader.options(recursiveFileLookup=True, **FILE_STREAM_OPTIONS)
-    return _as_uploads(reader.load(escape_glob(folder)))
-
-
-def _utc_wall_clock(instant: Column) -> Column:
-    since_epoch = F.unix_millis(instant) * F.expr("INTERVAL 1 MILLISECOND")
-    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch
+from ticketmill.session import Scratch
+from ticketmill.sources import stores
+from ticketmill.sources.filesystem import Location
 
+cloudpickle.register_pickle_by_value(stores)
 
-def _as_uploads(scan: DataFrame) -> DataFrame:
-    return scan.select(
-        F.col("path").alias("file_path"),
-        _utc_wall_clock(F.col("modificationTime")).alias("modified_at"),
-        F.col("length").alias("file_size"),
-        F.col("content").alias("file_bytes"),
-    )
+_BYTES_PER_TASK = 32 * 2**20
 
 
-def _with_empty_files(scan: DataFrame) -> DataFrame:
-    """Spark lists files without bytes but leaves them out of a scan; they must still be judged.
+def list_uploads(paths: str | Sequence[str], scratch: Scratch) -> DataFrame:
+    """``file_path``, ``modified_at`` and ``file_size`` of every file at or below ``paths``.
 
-    Only names are handled here, from the listing that the session already holds.
+    Each level of folders is listed by one job and saved in ``scratch``. No file is opened.
     """
-    spark = scan.sparkSession
-    listed = [unquote(uri).replace("file:///", "file:/", 1) for uri in scan.inputFiles()]
-    if len(listed) == scan.count():
-        return scan
-    skipped = spark.createDataFrame(pa.table({"path": listed})).join(scan, "path", "anti")
-    paths = skipped.toArrow()["path"]
-    millis = pa.array([Location(spark, path).modified_millis() for path in paths.to_pylist()])
-    empty = spark.createDataFrame(pa.table({"path": paths, "millis": millis.cast("int64")})).select(
-        "path",
-        F.timestamp_millis("millis").alias("modificationTime"),
-        F.lit(0).cast("long").alias("length"),
-        F.lit(b"").alias("content"),
-    )
-    return scan.unionByName(empty)
+    spark = scratch.spark
+    places = [Location(spark, path) for path in ([paths] if isinstance(paths, str) else paths)]
+    for place in places:
+        place.require()
+    roots = F.lit([place.qualified() for place in places]).cast("array<string>")
+    folders, levels = spark.range(1).select(F.explode(roots).alias("file_path")), []
+    count = max(1, len(places))
+    while count:
+        dealt = folders.repartition(min(count, spark.sparkContext.defaultParallelism))
+        levels.append(scratch.save(dealt.mapInArrow(stores.list_entries, stores.ENTRIES)))
+        folders = levels[-1].where("is_folder").select("file_path")
+        count = folders.count()
+    return union_all(*levels).where("NOT is_folder").drop("is_folder")
+
+
+def with_contents(listing: DataFrame) -> DataFrame:
+    """The files of a listing with their ``file_bytes``, dealt out to tasks before they are read."""
+    listing = listing.select(*WORKBOOK_FILES.names[:-1])
+    files, size = listing.agg(F.count("*"), F.zeroifnull(F.sum("file_size"))).first()
+    tasks = max(listing.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
+    dealt = listing.repartition(max(1, min(files, tasks)))
+    return dealt.mapInArrow(stores.add_contents, WORKBOOK_FILES.toNullable())

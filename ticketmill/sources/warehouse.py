@@ -1,5 +1,7 @@
 """The warehouse: every table that the jobs keep, under one folder."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.operators.precedence import EARLIEST_ROW, LATEST_STATE, LATEST_UPLOAD
@@ -40,7 +42,8 @@ _RAISED = TableSpec(
     partition_by=("month_year",),
     sort_by=(GROUP, "clean_date"),
 )
-_LOADED_UPLOADS = TableSpec(UPLOAD, UPLOAD_KEY)
+_RAISED_BY_UPLOAD = replace(_RAISED, key=(*RAISED_KEY, *UPLOAD_KEY), precedence={})
+_UPLOADS = TableSpec(UPLOAD, UPLOAD_KEY)
 _REJECTED_UPLOADS = TableSpec(schema(UPLOAD, problem=TEXT, error=TEXT), UPLOAD_KEY)
 _REJECTED_ROWS = TableSpec(
     schema(
@@ -72,6 +75,7 @@ _OUTCOMES = TableSpec(
     ),
     INCIDENT_KEY,
     LATEST_STATE,
+    sort_by=INCIDENT_KEY,
 )
 _COMPLIANCE = TableSpec(
     schema(
@@ -80,7 +84,8 @@ _COMPLIANCE = TableSpec(
         closed_incidents=LONG,
         met_incidents=LONG,
     ),
-    (GROUP, "month_year_closed"),
+    ("month_year_closed", GROUP),
+    partition_by=("month_year_closed",),
 )
 _ALERTS = TableSpec(
     schema(
@@ -106,6 +111,7 @@ class Warehouse:
         incidents: the current state of every incident.
         raised: raised incidents per day and customer group.
         loaded_uploads: files whose rows have reached all tables.
+        withdrawn_uploads: files whose rows have been taken out of both summary tables again.
         rejected_uploads: files that were not loaded, with their problem.
         rejected_rows: report rows that were not loaded, with all their cells and a reason.
         history: the versions of each incident, with validity periods.
@@ -120,7 +126,8 @@ class Warehouse:
         self.tables: dict[str, KeyedTable] = {}
         self.incidents = self._table("incidents", _INCIDENTS)
         self.raised = self._table("raised", _RAISED)
-        self.loaded_uploads = self._table("loaded_uploads", _LOADED_UPLOADS)
+        self.loaded_uploads = self._table("loaded_uploads", _UPLOADS)
+        self.withdrawn_uploads = self._table("withdrawn_uploads", _UPLOADS)
         self.rejected_uploads = self._table("rejected_uploads", _REJECTED_UPLOADS)
         self.rejected_rows = self._table("rejected_rows", _REJECTED_ROWS)
         self.history = self._table("history", _HISTORY)
@@ -142,6 +149,10 @@ class Warehouse:
         """Where a feed records its progress: beside the tables, whose state it must match."""
         return f"{self.root}/checkpoints/{feed}"
 
+    def raised_so_far(self, feed: str) -> KeyedTable:
+        """What a feed has counted per upload, day and group. It goes when its checkpoint goes."""
+        return KeyedTable(self.spark, f"{self.checkpoint(feed)}/counted", _RAISED_BY_UPLOAD)
+
     def _table(self, name: str, spec: TableSpec) -> KeyedTable:
         self.tables[name] = KeyedTable(self.spark, f"{self.root}/{name}", spec)
         return self.tables[name]
