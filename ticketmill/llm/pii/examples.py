@@ -65,10 +65,11 @@ def plant_examples(docs: DataFrame, count: int = 8000, seed: int = 0) -> DataFra
     width = F.lit(CONTEXT_CHARS)
     start = F.length("left")
     span = F.struct("kind", start.alias("start"), (start + F.length("value")).alias("end"))
-    passage = F.get("passages", (F.col("id") % F.greatest(F.size("passages"), F.lit(1))))
+    passage, step = F.col("passage"), F.greatest(F.size("passages"), F.lit(1)).alias("step")
     return (
         _passages(docs, count, seed)
-        .withColumn("id", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+        .select(step, F.posexplode_outer("passages").alias("first", "passage"))
+        .withColumn("id", F.explode(F.sequence(F.zeroifnull("first"), F.lit(count - 1), "step")))
         .select(
             "id",
             kind.alias("kind"),
