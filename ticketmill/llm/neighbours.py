@@ -65,6 +65,7 @@ class Neighbourhoods:
         self._postings = space.save_large(shared_buckets(texts, keys_of, expected_keys).distinct())
         rank = F.shiftleft(F.count("*"), 40) + F.shiftrightunsigned("fingerprint", 24)
         ranks = space.save(self._postings.groupBy("fingerprint").agg(rank.alias("rank")))
+        texts = _possibly_among(texts, ranks)
         found = join_salted(texts, ranks, ["fingerprint"], counts=self._repeated, spread_by="place")
         self._texts = space.save_large(found.select("fingerprint", "rank", "text").distinct())
         self._form_clusters(ranks)
@@ -170,6 +171,19 @@ class Neighbourhoods:
         )
 
 
+def _possibly_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop texts whose fingerprint is surely not ``wanted``, so that they need not be shuffled.
+
+    The test is a broadcast bit table of at most 2**20 words. The fuller it is, the more texts it
+    lets through to the exact join that follows.
+    """
+    word_no = F.shiftrightunsigned("fingerprint", 64 - 20)
+    bit = F.expr("shiftleft(1L, int(fingerprint & 63))")
+    table = wanted.groupBy(word_no.alias("word_no")).agg(F.bit_or(bit).alias("word"))
+    is_set = (word_no == F.col("word_no")) & (F.col("word").bitwiseAND(bit) != 0)
+    return texts.join(F.broadcast(table), is_set, "semi")
+
+
 def _with_summary(
     rows: DataFrame,
     summary: DataFrame,
