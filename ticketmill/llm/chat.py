@@ -89,7 +89,9 @@ def prefix_target_examples(
     transcripts = _transcripts(turns, template, target_role, train_turn_end, keep_unanswered)
     count = F.size("examples")
     short = transcripts.where(count <= EXAMPLES_PER_TASK).withColumn("first", F.lit(0))
-    firsts = F.explode(F.sequence(F.lit(0), count - 1, F.lit(EXAMPLES_PER_TASK)))
+    # Generated code would buffer every copy of a transcript; a lambda makes them come one by one.
+    shares = F.sequence(F.lit(0), ((count - 1) / EXAMPLES_PER_TASK).cast("int"))
+    firsts = F.explode(F.transform(shares, lambda number: number * EXAMPLES_PER_TASK))
     long = transcripts.where(count > EXAMPLES_PER_TASK).withColumn("first", firsts)
     share = F.slice("examples", F.col("first") + 1, EXAMPLES_PER_TASK)
     example_no = F.col("first") + F.col("position")
