@@ -73,8 +73,8 @@ def test_series_bucket_by_the_calendar_and_name_only_a_missing_department(run):
         "calendar_table": [{"cal_date": MONDAY.date(), "week_date": date(2022, 1, 2)}],
         "dashboard_requests": weekly_request(),
     }
-    for query, missing in (("department_series", "No Department Specified"), ("cause_series", None)):
-        assert run(query, **tables) == [
+    for chart, missing in (("department", "No Department Specified"), ("cause", None)):
+        assert run(f"{chart}_series", **tables) == [
             (1, None, None, missing, 1, 0, 0, 0, 1, 1),
             (1, date(2022, 1, 2), "02-01-2022", "IT", 1, 0, 1, 0, 0, 2),
         ]
@@ -134,7 +134,7 @@ def test_sending_an_old_report_again_invents_no_handoff_or_priority_change(run,
     tables = {
         "stored_incidents": [stored("I2", priority="Crítica")],
         "backlog_sheet": [
-            ticket("I1", "backlog", support_group="desk", **sent(month)) for month in january_sent_in
+            ticket("I1", "backlog", support_group="desk", **sent(n)) for n in january_sent_in
         ],
         "closed_sheet": [
             ticket("I1", support_group="network", **late),

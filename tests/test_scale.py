@@ -121,7 +121,8 @@ def test_the_children_of_one_hot_parent_are_spread_over_tasks(as_if_large, monke
         return joined
 
     monkeypatch.setattr(graphs, "join_salted", measuring)
-    links = as_if_large.range(1, 30_000).selectExpr("id AS node", "IF(id % 3 = 0, 0, -id) AS parent")
+    nodes = as_if_large.range(1, 30_000)
+    links = nodes.selectExpr("id AS node", "IF(id % 3 = 0, 0, -id) AS parent")
     assert graphs.chain_roots(links).where("root = 0").count() == 9_999
     assert max(largest) < (6_000,)
 

@@ -5,4 +5,4 @@ them into an incident table and a daily rollup, answers the dashboard from those
 reports on service levels, backlog and the quality of the uploads.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

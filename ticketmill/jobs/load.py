@@ -68,10 +68,10 @@ def load_new_uploads(
     publish_uploads(warehouse, database)
 
 
-def decode_uploads(files: DataFrame) -> DataFrame:
+def decode_uploads(files: DataFrame, dealt_out: bool = False) -> DataFrame:
     """Decode files for loading. One that its name already rules out is not opened."""
     content = F.when(has_workbook_name(), F.col("file_bytes"))
-    return decode_workbooks(files.withColumn("file_bytes", content))
+    return decode_workbooks(files.withColumn("file_bytes", content), dealt_out=dealt_out)
 
 
 def load_workbooks(
@@ -81,10 +81,11 @@ def load_workbooks(
     *,
     rewrite: bool = False,
     skip_rows: int = 0,
+    dealt_out: bool = False,
 ) -> None:
     """Load the sound workbooks among ``files`` and set the others aside. Each is decoded once."""
     with scratch_space(warehouse.spark) as scratch:
-        decoded = scratch.save(decode_uploads(files))
+        decoded = scratch.save(decode_uploads(files, dealt_out))
         uploads = scratch.save(inspect_workbooks(decoded, skip_rows=skip_rows))
         _load_inspected(decoded, uploads, departments, warehouse, rewrite)
 
@@ -161,7 +162,8 @@ def _load_chosen(
         chosen = scratch.save(choose(list_uploads(upload_folder, scratch)))
         if not chosen.isEmpty():
             departments = read_departments(warehouse.spark, department_map, scratch)
-            load_workbooks(with_contents(chosen), departments, warehouse, skip_rows=skip_rows)
+            files = with_contents(chosen)
+            load_workbooks(files, departments, warehouse, skip_rows=skip_rows, dealt_out=True)
 
 
 def _load_inspected(

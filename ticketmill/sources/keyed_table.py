@@ -205,7 +205,7 @@ class KeyedTable:
         return version
 
     def _replaced_by(self, written: DataFrame, before: DataFrame) -> DataFrame:
-        """The rows of ``before`` that have a key of ``written``, looked for in their range only."""
+        """The rows of ``before`` with a key of ``written``, looked for in their range only."""
         leading = F.col(self.spec.key[0])
         low, high = (written.agg(bound(leading)).scalar() for bound in (F.min, F.max))
         nearby = before.where(leading.between(low, high) | leading.isNull())
