@@ -53,8 +53,8 @@ def test_every_value_survives_in_several_transactions(spark, database, awkward_d
 
 
 def test_rows_staged_twice_by_a_repeated_task_arrive_once(spark, database):
-    database.upsert(NOTES, notes(spark, ("a", "1"), ("a", "1")))
-    assert tuples(database.read(NOTES)) == [("a", "1")]
+    database.upsert(NOTES, notes(spark, ("a", "1"), ("a", "1"), ("a ", "1")))
+    assert tuples(database.read(NOTES)) == [("a", "1"), ("a ", "1")]
 
 
 def test_a_rerun_completes_both_tables(spark, database, departments, monkeypatch):

@@ -24,7 +24,11 @@ def test_query_matches_its_sql(spark, request, name, tables):
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not statement(name)])
 def test_query_without_sql_copes_with_empty_tables(spark, empty_dir, name):
-    always_present = {"dashboard_response_json": 8, "distinct_incidents_approx": 1}
+    always_present = {
+        "dashboard_response_json": 8,
+        "distinct_incidents_approx": 1,
+        "publish_on_arrival": 1,
+    }
     assert len(records(QUERIES[name](spark, empty_dir))) == always_present.get(name, 0)
 
 

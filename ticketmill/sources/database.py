@@ -183,6 +183,7 @@ class Database:
         """The statements that move one range of staged rows into the table.
 
         A task that is lost after committing runs again and stages its rows twice, hence DISTINCT.
+        The hash keeps it from merging rows whose keys differ only in case or spaces.
         """
         columns, exact = table.schema, self._dialect.exact.format
         same_key = " AND ".join(
@@ -193,14 +194,15 @@ class Database:
         text = self._dialect.text
         needs_cast = self._dialect.staged_text != text
         values = [
-            f"CAST({c.name} AS {text})" if needs_cast and c.dataType == TEXT else c.name
+            f"CAST({c.name} AS {text}) AS {c.name}" if needs_cast and c.dataType == TEXT else c.name
             for c in columns
         ]
+        names = ", ".join(columns.names)
         return [
             f"DELETE FROM {table.name}"
             f" WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key} AND {part})",
-            f"INSERT INTO {table.name} ({', '.join(columns.names)})"
-            f" SELECT DISTINCT {', '.join(values)} FROM {staging} WHERE {part}",
+            f"INSERT INTO {table.name} ({names}) SELECT {names}"
+            f" FROM (SELECT DISTINCT {_HASH}, {', '.join(values)} FROM {staging} WHERE {part}) s",
         ]
 
     @property
