@@ -39,7 +39,8 @@ def test_a_changed_priority_can_overturn_the_verdict_either_way(spark):
         reported(3, "raised", "closed", priority="Alta", **a_day_later),
         reported(3, "unchanged", "closed", **a_day_later),
     ]
-    assert tuples(handling.priority_changes(frame(spark, rows))) == [
+    changes = handling.priority_changes(frame(spark, rows), frame(spark, [], INCIDENTS))
+    assert tuples(changes) == [
         ("Alta", "Baja", 2, 1, 1, 0),
         ("Media", "Alta", 1, 1, 0, 1),
     ]
