@@ -4,7 +4,7 @@ import io
 import os
 import zipfile
 from collections.abc import Mapping, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from xml.sax.saxutils import escape, quoteattr
 
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from ticketmill.policy import SHEET_NAMES
 from ticketmill.schemas import SHEET_COLUMNS, TABLES, TEXT, schema, sheet_schema
 
+JANUARY, MONDAY = date(2022, 1, 1), datetime(2022, 1, 3)
 REPORT_ROWS = schema(sheet_schema("raised"), sheet_kind=TEXT)
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -50,6 +51,42 @@ def ticket(incident_code: str | None, kind: str = "closed", **cells) -> dict:
     } | cells
 
 
+def stored(incident_code: str, created: datetime = MONDAY, **cells) -> dict:
+    """A closed row of the incident table without an outcome, but for the ``cells`` given."""
+    return {
+        "incident_code": incident_code,
+        "clean_date": created.date(),
+        "month_year_opened": created.date().replace(day=1),
+        "month_year_closed": JANUARY,
+        "customer_company_group": "A",
+        "creation_tstamp": created,
+        "priority": "Alta",
+        "sla_threshold": 8,
+        "backlog_indicator": "closed",
+    } | cells
+
+
+def rollup(day: date, group: str, total: int, critical: int = 0) -> dict:
+    """A row of the daily rollup."""
+    counts = (total, critical, 0, 0, 0)
+    return dict(zip(TABLES["stored_raised"].names, (day.replace(day=1), day, group, *counts)))
+
+
+def sent(month: int) -> dict:
+    """The upload on the first day of a month of 2022."""
+    return {"file_path": f"{month}.xlsx", "modified_at": datetime(2022, month, 1)}
+
+
+def periods(*entries: tuple) -> list[dict]:
+    """Opening periods from ``(site, weekday, opening minute, closing minute)``."""
+    return [dict(zip(TABLES["site_hours"].names, (n, *row))) for n, row in enumerate(entries)]
+
+
+def holidays(*entries: tuple) -> list[dict]:
+    """Holidays from ``(site, day)``."""
+    return [dict(zip(TABLES["site_holidays"].names, (n, *row))) for n, row in enumerate(entries)]
+
+
 def arrow_table(rows: Sequence[dict], columns: StructType) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(columns))
 

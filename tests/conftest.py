@@ -6,6 +6,8 @@ import pytest
 
 from tests import builders, example_month
 from tests.awkward import awkward_tables
+from tests.comparison import tuples
+from ticketmill.plans.catalog import all_queries
 from ticketmill.session import build_session
 from ticketmill.sources.warehouse import Warehouse
 
@@ -45,6 +47,17 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture
+def run(spark, tmp_path_factory):
+    """Runs a ready-made query on the tables given, and returns its sorted rows."""
+
+    def query(name, **tables):
+        folder = builders.write_tables(tmp_path_factory.mktemp("tables"), **tables)
+        return tuples(all_queries()[name](spark, folder))
+
+    return query
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "ware house [1]")

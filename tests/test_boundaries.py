@@ -4,34 +4,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from tests.builders import ticket, write_tables
-from tests.comparison import tuples
-from ticketmill.plans.catalog import all_queries
-
-JANUARY, MONDAY = date(2022, 1, 1), datetime(2022, 1, 3)
-
-
-@pytest.fixture
-def run(spark, tmp_path_factory):
-    def query(name, **tables):
-        folder = write_tables(tmp_path_factory.mktemp("tables"), **tables)
-        return tuples(all_queries()[name](spark, folder))
-
-    return query
-
-
-def stored(code, created=MONDAY, **cells):
-    return {
-        "incident_code": code,
-        "clean_date": created.date(),
-        "month_year_opened": created.date().replace(day=1),
-        "month_year_closed": JANUARY,
-        "customer_company_group": "A",
-        "creation_tstamp": created,
-        "priority": "Alta",
-        "sla_threshold": 8,
-        "backlog_indicator": "closed",
-    } | cells
+from tests.builders import MONDAY, sent, stored, ticket
 
 
 def weekly_request():
@@ -39,10 +12,6 @@ def weekly_request():
     return [{"request_id": 1, "customer_group": ["A", "A"], "granularity": "week", **bounds}]
 
 
-def sent(month):
-    return {"file_path": f"{month}.xlsx", "modified_at": datetime(2022, month, 1)}
-
-
 def minute(number):
     return MONDAY + timedelta(minutes=number)
 
