@@ -8,7 +8,7 @@ customer group each hold about a third of the rows.
 import random
 from datetime import date, datetime, timedelta
 
-from tests.builders import code, file_row, report_sheets, workbook
+from tests.builders import code, file_row, holidays, periods, report_sheets, workbook
 
 _GROUPS = ["GRUPO ALVORETH"] * 3 + ["O'DRAVEK HANDLING", "b", "B", "B ", "", None]
 _LIMITS = {"Crítica": 4, "Alta": 8, "Media": 120, "Baja": 360}
@@ -17,6 +17,7 @@ _CAUSES = ["Red", "red", "B.D.", "No Cause Specified", "clean_date", "\uff21", "
 _NAMES = ["IT", "it", "R.H.", "No Department Specified", ' a,"b"\\\n', "", None]
 _DEPARTMENT_CELLS = ["Sys (OPS)", "Pay (101)", "X (GONE)", "X (LAW)", "Y (LAW)", "Sys(OPS)"]
 _DEPARTMENT_CELLS += ["A (N) (OPS)", "Plain", "X ( OPS )", " (", "", None]
+_SITES = ["Office", "Night", "Always", "office", "Unsound", "Unlisted", None, "Office"]
 _BAD_TIMES = ["31/02/2022 10:00", "05/03/22 09:07", "05/03/2022 09:07:30", "05/03/2022 24:00"]
 _BAD_TIMES += ["2022-03-05 09:07", "05/03/2022 09:07 ", "1/1/0000 0:0", "05/03/2022", "", None]
 _UPLOADS = [
@@ -42,7 +43,7 @@ _DURATIONS = [-1500, -30, 0, 1, 30, 60, 240, 299, 300, 480, 540, 7200, 7260, 216
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    """All ten tables."""
+    """All tables."""
     dice = random.Random(seed)
     reports = _reports(dice)
     return {
@@ -54,6 +55,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "org_map": _org_map(),
         "calendar_table": _calendar(dice),
         "dashboard_requests": _requests(dice),
+        "site_hours": _site_hours(),
+        "site_holidays": _site_holidays(),
     }
 
 
@@ -87,6 +90,7 @@ def _ticket(dice: random.Random, kind: str) -> dict:
         "tower_group": dice.choice(["T", None]),
         "domain_group": dice.choice(["D", "d", None]),
         "support_group": dice.choice(["North", "South", None]),
+        "client_loc": _SITES[number % len(_SITES)],
         "client_dept": dice.choice(_DEPARTMENT_CELLS),
         "last_mod_date": dice.choice(["1/2/2022", " 1/02/2023", " 11/2/2022", "1/2/2022 ", None]),
         "incident_description": dice.choice([f"see x{other}", f"{other}1", *["broken", None] * 12]),
@@ -238,3 +242,27 @@ def _requests(dice: random.Random) -> list[dict]:
         }
         for number in range(40)
     ]
+
+
+def _site_hours() -> list[dict]:
+    office = [(480, 780), (480, 780), (500, 510), (700, 840), (900, 1140), (1140, 1141)]
+    unsound = [(0, 0, 60), (8, 0, 60), (None, 0, 60), (1, 60, 60), (1, 90, 60), (1, -1, 60)]
+    unsound += [(1, 0, 1441), (1, None, 60), (1, 0, None)]
+    return periods(
+        *(("Office", day, *span) for day in range(1, 6) for span in office),
+        *(("Night", day, *span) for day in (1, 4, 7) for span in ((0, 30), (1381, 1440))),
+        *(("Always", day, 0, 1440) for day in range(1, 8)),
+        *((site, *period) for site in ("Office", "Unsound") for period in unsound),
+        (None, 1, 0, 60),
+    )
+
+
+def _site_holidays() -> list[dict]:
+    return holidays(
+        *((site, date(2022, 1, 1)) for site in (None, None, "Always", "Unsound")),
+        *(("Office", date(2022, 1, 20) + timedelta(days=n)) for n in range(14)),
+        ("Night", date(2022, 3, 31)),
+        (None, date(2022, 3, 27)),
+        ("Office ", date(2022, 3, 1)),
+        ("Office", None),
+    )

@@ -5,16 +5,27 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketmill.plans import audit, dashboard, ingest, live, patterns, predictions, service, steps
+from ticketmill.plans import (
+    audit,
+    dashboard,
+    ingest,
+    live,
+    opening_hours,
+    patterns,
+    predictions,
+    service,
+    steps,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
+_MODULES = ingest, dashboard, audit, service, opening_hours, patterns, live, predictions, steps
 
 
 def all_queries() -> dict[str, Query]:
     """Every public function of the query modules."""
     return {
         name: query
-        for module in (ingest, dashboard, audit, service, patterns, live, predictions, steps)
+        for module in _MODULES
         for name, query in vars(module).items()
         if inspect.isfunction(query)
         and query.__module__ == module.__name__

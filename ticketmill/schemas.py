@@ -31,6 +31,7 @@ def schema(*parts: StructType, **fields: DataType) -> StructType:
 
 
 GROUP = "customer_company_group"
+SITE = "client_loc"
 
 # The columns of the raised sheet, left to right. The other two sheets lack only "urgency".
 REPORT_COLUMNS = (
@@ -107,6 +108,11 @@ REQUESTS = schema(
     customer_group=ArrayType(TEXT),
     granularity=TEXT,
 )
+# Weekdays count from Monday as 1, and minutes from midnight. A holiday without a site shuts all.
+SITE_HOURS = schema(
+    period_id=LONG, client_loc=TEXT, weekday_no=INT, opens_minute=INT, closes_minute=INT
+)
+SITE_HOLIDAYS = schema(holiday_id=LONG, client_loc=TEXT, holiday_date=DATE, holiday_name=TEXT)
 
 
 def sheet_schema(kind: str) -> StructType:
@@ -125,4 +131,6 @@ TABLES = {
     "org_map": ORG_MAP,
     "calendar_table": CALENDAR,
     "dashboard_requests": REQUESTS,
+    "site_hours": SITE_HOURS,
+    "site_holidays": SITE_HOLIDAYS,
 }
