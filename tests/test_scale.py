@@ -68,6 +68,22 @@ def test_a_lookup_is_only_broadcast_while_it_is_small(spark):
         assert ("BroadcastExchange" in plan_of(joined)) == is_broadcast
 
 
+@pytest.mark.parametrize(("groups", "is_broadcast"), [(2, True), (2_000, False)])
+def test_requests_are_broadcast_by_their_exploded_size(spark, awkward_dir, groups, is_broadcast):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    requests = session.range(100).selectExpr(
+        "id AS request_id",
+        *(f"'2022-01-01' AS {bound}_date" for bound in ("start", "end")),
+        f"CAST(sequence(1, {groups}) AS array<string>) AS customer_group",
+        "'day' AS granularity",
+    )
+    requests = materialize(requests)
+    totals = charts.raised_totals(read_table(session, awkward_dir, "stored_raised"), requests)
+    assert joins.is_small_lookup(requests)
+    assert bool(re.search("BroadcastHashJoin.*requested_group", plan_of(totals))) == is_broadcast
+
+
 def test_scoring_rows_needs_no_shuffle_and_parses_each_time_once(spark, awkward_dir):
     plan = plan_of(steps.sla_met(spark, awkward_dir))
     assert "Exchange" not in plan and "incident_description" not in plan

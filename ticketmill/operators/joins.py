@@ -19,6 +19,16 @@ def is_small_lookup(table: DataFrame) -> bool:
     return estimated_bytes(table) <= LOOKUP_LIMIT_BYTES
 
 
+def is_small_expanded(rows: DataFrame) -> bool:
+    """Whether rows that were exploded from a small lookup may still be broadcast.
+
+    Parquet packs lists of repeated names into next to nothing, so the rows themselves are measured.
+    """
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
+    row_bytes = sum(texts, F.lit(8 * len(rows.columns)))
+    return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= LOOKUP_LIMIT_BYTES
+
+
 def as_lookup(table: DataFrame) -> DataFrame:
     """``table``, ready to be joined onto far more rows.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ticketmill.functions import named
 from ticketmill.functions.times import parse_iso_date
-from ticketmill.operators.joins import is_small_lookup
+from ticketmill.operators.joins import is_small_expanded, is_small_lookup
 from ticketmill.schemas import GROUP
 
 
@@ -107,7 +107,7 @@ def summarise_for_requests(
     covered = (F.col(GROUP) == F.col("requested_group")) & F.col(month_column).between(
         F.col("first_month"), F.col("last_month")
     )
-    if is_small_lookup(requests):
+    if is_small_lookup(requests) and is_small_expanded(scopes):
         # Dropping what nobody asks for only pays while that needs no shuffle of its own.
         scopes = F.broadcast(scopes)
         rows = rows.join(scopes, covered, "semi")
