@@ -13,7 +13,9 @@ from ticketmill.llm.line_dedup import dedup_lines
 from ticketmill.llm.mixing import mix_sources
 from ticketmill.llm.packing import packed_sequences
 from ticketmill.llm.text import has_word
-from ticketmill.llm.workspace import Workspace
+from ticketmill.llm.workspace import Workspace, corpus_settings
+from ticketmill.sources.filesystem import escape_glob
+from ticketmill.sources.versions import VersionedFolder
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -67,3 +69,23 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
         if previous is not source:
             tables.release(previous)
     return docs
+
+
+def run_resumably(spark: SparkSession, data_dir: str, stages_dir: str) -> DataFrame:
+    """Like :func:`run`, but every stage's table stays in ``stages_dir``.
+
+    A run that was stopped goes on after its last complete stage; a half-written table is ignored.
+    Nothing is overwritten, so a changed corpus needs a new ``stages_dir``.
+    """
+    folder = VersionedFolder(spark, stages_dir)
+    tables = {version.label: version.path for version in folder.versions()}
+    docs = queries.read(spark, data_dir, "documents")
+    for name, stage in STAGES:
+        if name not in tables:
+            with folder.new_version("stage", name) as version:
+                result = stage(spark, docs, data_dir)
+                with corpus_settings(spark):
+                    result.write.parquet(version.path)
+            tables[name] = version.path
+        docs = spark.read.parquet(escape_glob(tables[name]))
+    return docs

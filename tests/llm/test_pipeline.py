@@ -3,6 +3,9 @@
 import random
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.comparison import records, tuples
 from tests.llm import corpus
@@ -61,3 +64,22 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     sequences = corpus_pipeline.run(spark, write(spark, tmp_path, [], []))
     assert sequences.isEmpty() and "doc_ids" in sequences.columns
+
+
+def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    folder, started = write(spark, tmp_path, [(1, "raw")], []), []
+
+    def stage(name):
+        def mark(spark, docs, data_dir):
+            started.append(name)
+            suffix = F.raise_error("stopped") if started == ["a", "b"] else F.lit(name)
+            return docs.withColumn("text", F.concat_ws(" ", "text", suffix))
+
+        return name, mark
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*map(stage, "abc")])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_resumably(spark, folder, tmp_path / "stages [1]")
+    for _ in range(2):
+        result = corpus_pipeline.run_resumably(spark, folder, tmp_path / "stages [1]")
+        assert tuples(result, "text") == [("raw a b c",)] and started == ["a", "b", "b", "c"]

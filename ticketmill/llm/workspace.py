@@ -34,19 +34,27 @@ class Workspace(Scratch):
 
     def save_large(self, rows: DataFrame) -> DataFrame:
         """Save a table from where its rows are."""
-        before = {name: self.spark.conf.get(name, None) for name in _SETTINGS}
-        self._configure(_SETTINGS)
-        try:
+        with corpus_settings(self.spark):
             return super().save(rows)
-        finally:
-            self._configure(before)
 
-    def _configure(self, settings: dict[str, str | None]) -> None:
+
+@contextmanager
+def corpus_settings(spark: SparkSession) -> Iterator[None]:
+    """Tune the session for writing a table of texts, until the block ends."""
+
+    def configure(settings: dict[str, str | None]) -> None:
         for name, value in settings.items():
             if value is None:
-                self.spark.conf.unset(name)
+                spark.conf.unset(name)
             else:
-                self.spark.conf.set(name, value)
+                spark.conf.set(name, value)
+
+    before = {name: spark.conf.get(name, None) for name in _SETTINGS}
+    configure(_SETTINGS)
+    try:
+        yield
+    finally:
+        configure(before)
 
 
 @contextmanager
