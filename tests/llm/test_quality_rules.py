@@ -10,12 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparison import records, tuples
 from tests.llm import corpus
 from ticketmill.llm import queries
-from ticketmill.llm.quality_rules import (
-    References,
-    Rules,
-    apply_quality_rules,
-    learn_references,
-)
+from ticketmill.llm.quality_rules import Rules, apply_quality_rules, learn_references
 
 
 def base_figures(text):
@@ -58,10 +53,10 @@ def test_base_figures_equal_plain_python(spark):
     assert not any(base_failed and kept for *_, base_failed, kept, _, _ in found)
 
 
-def test_distances_by_hand(spark):
+def test_distances_by_hand(spark, references):
     # Classes: upper case, digits, punctuation, ! and ?, symbols, the rest, lower case, white space.
     chars = [0.1, 0, 0.1, 0, 0, 0, 0.6, 0.2]
-    known = References({"x": {"a": 0.25, "b": 0.25}}, {"x": [float(share) for share in chars]})
+    known = corpus.table(spark, references.schema, [("x", 4, ["a", "b"], [0.25, 0.25, 0.5], chars)])
     judged = apply_quality_rules(corpus.documents(spark, [(1, "a a a Cd7#", "x")]), known)
     (row,) = records(judged)
     assert row["word_distance"] == pytest.approx(distance([0.75, 0, 0.25], [0.25, 0.25, 0.5]))
@@ -89,6 +84,32 @@ def test_each_histogram_catches_its_own_kind_of_junk(spark, references):
     assert apply_quality_rules(docs, references, guarded).where("NOT kept").isEmpty()
 
 
+def test_every_one_of_hundreds_of_languages_is_judged_by_its_own_words(spark, no_broadcasts):
+    rows = []
+    for number in range(300):
+        article = chr(0x4E00 + number)
+        for per_ten in (3, 4, 0):
+            text = (article if n % 10 < per_ten else f"word{n}" for n in range(100))
+            rows.append((len(rows), " ".join(text), article if number else None))
+    judged = apply_quality_rules(corpus.documents(spark, rows))
+    assert tuples(judged, "doc_id", "kept") == [(n, n % 3 != 2) for n in range(900)]
+    assert not corpus.runs_python(judged)
+
+
+def test_a_language_with_hardly_any_common_words_excuses_no_junk_of_another(spark):
+    rng = random.Random(14)
+
+    def keywords():
+        return " ".join(word for word in corpus.prose(rng, 400).split() if len(word) > 4)
+
+    cases = [(corpus.prose(rng, 300), "aa", True) for _ in range(10)]
+    cases += [(keywords() + " a", "sparse", True), (keywords(), "bare", True)]
+    cases += [(keywords(), "aa", False)]
+    docs = corpus.documents(spark, [(n, *case[:2]) for n, case in enumerate(cases)])
+    found = tuples(apply_quality_rules(docs), "doc_id", "kept")
+    assert found == [(n, case[2]) for n, case in enumerate(cases)]
+
+
 def test_an_empty_corpus_gives_no_rows(spark):
     assert apply_quality_rules(corpus.documents(spark, [])).isEmpty()
 

@@ -1,19 +1,23 @@
 """Rule-based quality filtering by distribution divergence, with DataFrame functions alone.
 
 Prose uses its language's common words and kinds of characters in stable proportions; menus, spam
-and debris do not. A document's two histograms are compared with those of each language by their
-Jensen-Shannon distance, and the nearest language counts, so a wrong label does no harm. All figures
-of a document are computed inside its own row: no text is shuffled.
+and debris do not. A document's two histograms are compared with those of its own language and of
+the largest ones by their Jensen-Shannon distance. The nearest counts, so a wrong label does little
+harm. All figures of a document are computed inside its own row.
+
+The *references* are a table with a row per language, so there may be any number of languages, and
+the cost of a document does not grow with it.
 """
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ticketmill.llm.text import has_word, text_or_empty, words
-from ticketmill.session import Scratch, scratch_space
+from ticketmill.operators.joins import join_salted
+from ticketmill.session import Scratch, materialize, scratch_space
 
 SYMBOLS = "[#*$%&|<>]"
 # Letters that are not upper case, and white space, make up nearly all of a text.
@@ -35,25 +39,30 @@ class Rules:
     # A histogram of fewer observations says too little, and is not judged.
     guard_words: int = 50
     guard_chars: int = 200
+    # A language's common words are its commonest short ones that consist of letters.
+    common_words: int = 24
+    max_word_chars: int = 4
+    # So many of the largest languages stand in for a wrong label. Their common words must have this
+    # share of all words, or they would excuse any text that has no common words at all.
+    stand_ins: int = 8
+    min_stand_in_share: float = 0.15
 
 
-@dataclass(frozen=True)
-class References:
-    """Per language: its common words' shares of all words, and the shares of character classes."""
-
-    words: Mapping[str | None, Mapping[str, float]]
-    chars: Mapping[str | None, list[float]]
-
+def learn_references(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """References from the ``text`` and ``lang`` of a corpus, to be stored and to judge others by.
 
-def learn_references(docs: DataFrame, rules: Rules = Rules()) -> References:
-    """References from the ``text`` and ``lang`` of a corpus, by which to judge other corpora."""
-    references = References(common_words(docs), {})
+    One row per ``lang`` that has words: their number (``size``), its ``common_words``, the
+    ``word_shares`` of these and then of all others together, and the ``char_shares`` of the classes
+    of characters. The last are null if none of its documents passes the rules on words.
+    """
     with scratch_space(docs.sparkSession) as scratch:
-        return _with_char_shares(references, _profiles(docs, references, rules, scratch))
+        references = _word_references(docs, rules, scratch)
+        profiles = _profiles(docs, references, rules, scratch)
+        return materialize(_with_char_shares(references, profiles))
 
 
 def apply_quality_rules(
-    docs: DataFrame, references: References | None = None, rules: Rules = Rules()
+    docs: DataFrame, references: DataFrame | None = None, rules: Rules = Rules()
 ) -> DataFrame:
     """Judge every row of ``docs``, by default against references learned from all of them.
 
@@ -63,19 +72,17 @@ def apply_quality_rules(
     too repetitive. It is ``kept`` if it is not, and neither its ``word_distance`` nor its
     ``char_distance`` is too great.
 
-    A null text is empty, and has no distances. Null is a language like any other. A document whose
-    ``lang`` has no reference has no distances either, and only the base rules apply to it.
+    A null text is empty, and has no distances. Null is a language like any other. If the given
+    ``references`` lack a document's ``lang``, it has no distances and only the base rules apply.
     """
-    known = references or References(common_words(docs), {})
-    profiles = _profiles(docs, known, rules, Scratch(docs.sparkSession))
-    references = references or _with_char_shares(known, profiles)
-    shares = F.transform("classes", lambda count: count / F.col("n_chars"))
-    expected = F.lit(list(references.chars.values())).cast("array<array<double>>")
-    nearest = F.array_min(F.transform(expected, lambda own: jensen_shannon(shares, own)))
-    distance = F.when(_is_known(references.chars) & (F.col("n_chars") > 0), nearest)
-    diverges = _diverges("char", _CLASS_COUNT, rules.max_char_distance, rules.guard_chars)
+    scratch, is_learned = Scratch(docs.sparkSession), references is None
+    references = _word_references(docs, rules, scratch) if is_learned else scratch.save(references)
+    profiles = _profiles(docs, references, rules, scratch)
+    if is_learned:
+        references = scratch.save(_with_char_shares(references, profiles))
+    diverges = _diverges("char", F.lit(_CLASS_COUNT), rules.max_char_distance, rules.guard_chars)
     kept = (F.col("plausible") & ~diverges).alias("kept")
-    return profiles.withColumn("char_distance", distance).select(
+    return _with_char_distance(profiles, references, rules).select(
         "doc_id", *_COUNTS, "base_failed", kept, "word_distance", "char_distance"
     )
 
@@ -90,45 +97,44 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(_total(terms) / 2, F.lit(0.0)))
 
 
-def common_words(
-    docs: DataFrame, per_language: int = 24, max_word_chars: int = 4, max_languages: int = 256
-) -> dict[str | None, dict[str, float]]:
-    """For each of the largest languages, its commonest short words of letters, with shares."""
-    word = F.when(F.length("word") <= max_word_chars, F.col("word")).alias("word")
+def _word_references(docs: DataFrame, rules: Rules, scratch: Scratch) -> DataFrame:
+    """The references without their ``char_shares``. Long words are only counted together."""
+    word = F.when(F.length("word") <= rules.max_word_chars, F.col("word")).alias("word")
     occurrences = docs.select("lang", F.explode(words(F.col("text"))).alias("word"))
+    counts = scratch.save(occurrences.groupBy(F.col("lang"), word).count())
     commonest_first = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    with scratch_space(docs.sparkSession) as scratch:
-        counts = scratch.save(occurrences.groupBy(F.col("lang"), word).count())
-        sizes = counts.groupBy(F.struct("lang").alias("key")).agg(F.sum("count").alias("size"))
-        largest = sizes.orderBy(F.desc("size"), "key").limit(max_languages)
-        shares = (
-            counts.where(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"))
-            .withColumn("rank", F.row_number().over(commonest_first))
-            .where(F.col("rank") <= per_language)
-            .join(F.broadcast(largest), F.struct("lang") == F.col("key"))
-            .select("lang", "word", F.col("count") / F.col("size"), "rank")
-            .collect()
-        )
-    found: dict[str | None, dict[str, float]] = {}
-    for lang, common, share, _ in sorted(shares, key=lambda row: row.rank):
-        found.setdefault(lang, {})[common] = share
-    return found
-
-
-def _profiles(docs: DataFrame, references: References, rules: Rules, scratch: Scratch) -> DataFrame:
+    commonest = (
+        counts.where(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"))
+        .withColumn("rank", F.row_number().over(commonest_first))
+        .where(F.col("rank") <= rules.common_words)
+        .groupBy(_language())
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("commonest"))
+    )
+    top, size = F.coalesce("commonest", F.array()), F.col("size")
+    bins = F.array_append(top["count"], (size - _total(top["count"])).cast("long"))
+    shares = F.transform(bins, lambda count: count / size).alias("word_shares")
+    references = scratch.save(
+        counts.groupBy(_language())
+        .agg(F.sum("count").alias("size"))
+        .join(commonest, "language", "left")
+        .select("language.lang", size, top["word"].alias("common_words"), shares)
+    )
+    scratch.release(counts)
+    return references
+
+
+def _profiles(docs: DataFrame, references: DataFrame, rules: Rules, scratch: Scratch) -> DataFrame:
     """All that needs the text. A document is ``plausible`` if it passes the rules on its words.
 
     The result is saved, because Spark would push a later filter into these steps, and then compute
     each list anew for every element of the next.
     """
     rows = docs.select("doc_id", "lang", text_or_empty().alias("text"))
-    rows = _with_repeats(_with_counts(rows.withColumn("words", words(F.col("text")))))
-    rows = _with_word_distance(rows, references)
+    rows = _with_repeats(_with_counts(_with_word_distance(rows, references, rules)))
     base_failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     )
-    bins = 1 + max(map(len, references.words.values()), default=0)
-    diverges = _diverges("word", bins, rules.max_word_distance, rules.guard_words)
+    diverges = _diverges("word", F.size("word_shares"), rules.max_word_distance, rules.guard_words)
     verdicts = base_failed.alias("base_failed"), (~base_failed & ~diverges).alias("plausible")
     figures = *_COUNTS, "n_chars", "classes", "word_distance"
     return scratch.save(rows.select("doc_id", "lang", *figures, *verdicts))
@@ -140,7 +146,6 @@ def _with_counts(rows: DataFrame) -> DataFrame:
     counts = {
         "n_chars": F.length("text"),
         "n_rare": F.length("rare"),
-        "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
         "n_symbols": F.regexp_count("rare", F.lit(SYMBOLS)),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
@@ -194,10 +199,8 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
     )
 
 
-def _with_word_distance(rows: DataFrame, references: References) -> DataFrame:
-    """A word histogram has a bin for each common word of a language, and one for the rest."""
-    if not references.words:
-        return rows.withColumn("word_distance", F.lit(None).cast("double"))
+def _with_word_distance(rows: DataFrame, references: DataFrame, rules: Rules) -> DataFrame:
+    """Splits texts into ``words``. A histogram has a bin per common word and one for the rest."""
 
     def occurrences(word: Column) -> Column:
         at = F.array_position("present", word).cast("int")
@@ -208,39 +211,71 @@ def _with_word_distance(rows: DataFrame, references: References) -> DataFrame:
         counts = F.array_append(counts, (F.col("n_words") - _total(counts)).cast("long"))
         return jensen_shannon(F.transform(counts, lambda n: n / F.col("n_words")), expected)
 
-    lists = [list(shares) for shares in references.words.values()]
-    shares = [[*own.values(), max(0.0, 1 - sum(own.values()))] for own in references.words.values()]
-    vocabulary = sorted({word for own in lists for word in own})
+    stand_ins = _stand_ins(references, rules)
+    lists = F.lit([row.common_words for row in stand_ins]).cast("array<array<string>>")
+    shares = F.lit([row.word_shares for row in stand_ins]).cast("array<array<double>>")
+    vocabulary = sorted({word for row in stand_ins for word in row.common_words})
+    # Words are looked up in a hash set, and only those that it lacks are searched for in a list.
+    further = F.filter("common_words", lambda word: ~word.isin(vocabulary))
+    references = references.withColumn("further_words", further)
+
+    def is_common(word: Column) -> Column:
+        return word.isin(vocabulary) | F.array_contains("further_words", word)
+
     firsts = F.transform("present", lambda word: F.array_position("common", word))
-    nearest = F.array_min(F.zip_with(F.lit(lists), F.lit(shares), distance))
-    is_measurable = _is_known(references.words) & (F.col("n_words") > 0)
+    own = distance(F.col("common_words"), F.col("word_shares"))
+    nearest = F.least(own, F.array_min(F.zip_with(lists, shares, distance)))
+    is_measurable = F.col("word_shares").isNotNull() & (F.col("n_words") > 0)
     return (
-        rows.withColumn("common", F.sort_array(F.filter("words", lambda w: w.isin(vocabulary))))
+        _with_own_reference(rows, references, "common_words", "word_shares", "further_words")
+        .withColumn("words", words(F.col("text")))
+        .withColumn("n_words", F.size("words").cast("long"))
+        .withColumn("common", F.sort_array(F.filter("words", is_common)))
         .withColumn("present", F.array_distinct("common"))
         .withColumn("firsts", F.array_append(firsts, (F.size("common") + 1).cast("long")))
         .withColumn("word_distance", F.when(is_measurable, nearest))
     )
 
 
-def _with_char_shares(references: References, profiles: DataFrame) -> References:
+def _with_char_distance(profiles: DataFrame, references: DataFrame, rules: Rules) -> DataFrame:
+    others = [row.char_shares for row in _stand_ins(references, rules) if row.char_shares]
+    expected = F.array_append(F.lit(others).cast("array<array<double>>"), F.col("char_shares"))
+    shares = F.transform("classes", lambda count: count / F.col("n_chars"))
+    nearest = F.array_min(F.transform(expected, lambda one: jensen_shannon(shares, one)))
+    is_measurable = F.col("char_shares").isNotNull() & (F.col("n_chars") > 0)
+    rows = _with_own_reference(profiles, references, "char_shares")
+    return rows.withColumn("char_distance", F.when(is_measurable, nearest))
+
+
+def _with_char_shares(references: DataFrame, profiles: DataFrame) -> DataFrame:
     """Only plausible documents count, so that junk does not shift the standard it is held to."""
     totals = (F.sum(F.col("classes")[n]) / F.sum("n_chars") for n in range(_CLASS_COUNT))
     known = profiles.where(F.col("plausible") & F.col("word_distance").isNotNull())
-    shares = known.groupBy("lang").agg(F.array(*totals)).collect()
-    return replace(references, chars=dict(shares))
+    shares = known.groupBy(_language()).agg(F.array(*totals).alias("char_shares"))
+    return references.select("*", _language()).join(shares, "language", "left").drop("language")
+
+
+def _with_own_reference(rows: DataFrame, references: DataFrame, *columns: str) -> DataFrame:
+    rows, table = rows.select("*", _language()), references.select(_language(), *columns)
+    return join_salted(rows, table, ["language"], spread_by="doc_id", how="left").drop("language")
 
 
-def _diverges(unit: str, bins: int, limit: float, guard: int) -> Column:
+def _stand_ins(references: DataFrame, rules: Rules) -> list[Row]:
+    telling = references.where(1 - F.element_at("word_shares", -1) >= rules.min_stand_in_share)
+    return telling.orderBy(F.desc("size"), "lang").limit(rules.stand_ins).collect()
+
+
+def _language() -> Column:
+    """The language inside a struct, where null joins like any other value."""
+    return F.struct("lang").alias("language")
+
+
+def _diverges(unit: str, bins: Column, limit: float, guard: int) -> Column:
     """Chance alone puts ``n`` observations a squared distance of ``0.18 (bins - 1) / n`` away."""
     size, distance = F.col(f"n_{unit}s"), F.col(f"{unit}_distance")
-    too_far = distance**2 > limit**2 + F.try_divide(F.lit(0.18 * (bins - 1)), size)
+    too_far = distance**2 > limit**2 + F.try_divide(0.18 * (bins - 1), size)
     return F.coalesce((size >= guard) & too_far, F.lit(False))
 
 
-def _is_known(languages: Mapping) -> Column:
-    named = F.col("lang").isin([lang for lang in languages if lang is not None])
-    return F.when(F.isnull("lang"), None in languages).otherwise(named)
-
-
 def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
