@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketmill.llm.copies import in_shares
 from ticketmill.llm.text import text_or_empty
 
 # A conversation's examples grow with the square of its length, so one task writes only so many.
@@ -88,15 +89,11 @@ def prefix_target_examples(
     """
     transcripts = _transcripts(turns, template, target_role, train_turn_end, keep_unanswered)
     count = F.size("examples")
-    short = transcripts.where(count <= EXAMPLES_PER_TASK).withColumn("first", F.lit(0))
-    # Generated code would buffer every copy of a transcript; a lambda makes them come one by one.
-    shares = F.sequence(F.lit(0), ((count - 1) / EXAMPLES_PER_TASK).cast("int"))
-    firsts = F.explode(F.transform(shares, lambda number: number * EXAMPLES_PER_TASK))
-    long = transcripts.where(count > EXAMPLES_PER_TASK).withColumn("first", firsts)
-    share = F.slice("examples", F.col("first") + 1, EXAMPLES_PER_TASK)
-    example_no = F.col("first") + F.col("position")
+    first = F.col("first").cast("int")
+    share = F.slice("examples", first + 1, EXAMPLES_PER_TASK)
+    example_no = first + F.col("position")
     return (
-        short.unionByName(long.repartition("conv_id", "first"))
+        in_shares(transcripts, "conv_id", count, EXAMPLES_PER_TASK)
         .select("*", F.posexplode(share).alias("position", "example"))
         .select(
             "conv_id",

@@ -18,7 +18,6 @@ from ticketmill.llm.neighbours import CHUNK_TEXTS, Neighbourhoods, identities
 from ticketmill.llm.text import document_key, has_word
 from ticketmill.llm.tiles import Comparison, Matches, TokenSets, exact_threshold, is_similar
 from ticketmill.llm.workspace import keep, workspace
-from ticketmill.operators.joins import join_summary
 
 _EMPTY_BIN = np.uint32(2**32 - 1)
 _MATRIX_CELLS = 2**22

@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketmill.llm.copies import numbered_copies
 from ticketmill.llm.text import document_key, text_or_empty, word_count
 from ticketmill.operators.joins import join_summary
 from ticketmill.session import Scratch, materialize, scratch_space
@@ -39,8 +40,9 @@ def plan_mix(
 
     One row per row of ``docs``: ``doc_id``, ``size`` (words), ``source_size``, ``target``,
     ``taken`` (words), ``source``, ``copies`` and the ``inclusion`` probability of the last copy.
-    Null is a source like any other, and a text without words is never taken. The same rows and
-    ``seed`` give the same plan.
+    Null is a source like any other, a null text has no words, and a text without words is never
+    taken. Repeated rows are drawn independently, like different documents. The same rows and
+    ``seed`` give the same plan, and no rows give an empty one.
     """
     plan = _plan(docs, weights, budget, max_copies, preference, seed)
     taken = (F.col("copies") * F.col("size")).alias("taken")
@@ -62,14 +64,14 @@ def mix_sources(
     """
     key = ["document", "stratum"]
     plan = _plan(docs, weights, budget, max_copies, preference, seed).where("copies > 0")
-    return (
+    plan = materialize(plan.groupBy(*key).agg(F.sum("copies").alias("copies")))
+    taken = (
         docs.select(F.struct("*").alias("row"), document_key().alias("document"), _stratum())
         .withColumn("repeat_no", F.row_number().over(Window.partitionBy(*key).orderBy(*key)))
         .where("repeat_no = 1")
-        .join(plan.groupBy(*key).agg(F.sum("copies").alias("copies")), key)
-        .withColumn("copy_no", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("row.*")
+        .join(plan, key)
     )
+    return numbered_copies(taken, "document", F.col("copies")).select("row.*")
 
 
 def _plan(
@@ -81,7 +83,7 @@ def _plan(
     seed: int,
 ) -> DataFrame:
     with scratch_space(docs.sparkSession) as scratch:
-        sizes = scratch.save(_sizes(docs, preference))
+        sizes = scratch.save(_with_draws(_sizes(docs, preference), seed))
         # Decimals add up to the same total in any order.
         liking = F.sum((F.col("size") * F.col("preference")).cast("decimal(38, 9)")).cast("double")
         sources = sizes.groupBy("stratum").agg(
@@ -92,14 +94,14 @@ def _plan(
         )
         sources = scratch.save(_with_weights(scratch, scratch.save(sources), weights))
         sources = sources.withColumn("target", _target(sources, budget, max_copies))
-        rows = join_summary(sizes, sources, ["stratum"], count="documents", spread_by="document")
+        rows = join_summary(sizes, sources, ["stratum"], count="documents", spread_by="draw")
 
         rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
         rows = rows.withColumn("certain", F.floor(rate))
         rows = rows.withColumn("inclusion", _inclusion(rate - F.col("certain")))
-        draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "document"), 12) + 0.5) / 2**52
-        rank = F.try_divide(draw * (1 - F.col("inclusion")), (1 - draw) * F.col("inclusion"))
-        rows = rows.withColumns({"rank": F.coalesce(rank, F.lit(float("inf"))), "draw": draw})
+        draw, inclusion = F.col("draw"), F.col("inclusion")
+        rank = F.try_divide(draw * (1 - inclusion), (1 - draw) * inclusion)
+        rows = rows.withColumn("rank", F.coalesce(rank, F.lit(float("inf"))))
         rows = _with_total_before(scratch, rows, ["stratum"], ["rank", "draw"], F.col("size"))
 
         wanted = F.col("target") - F.col("certain") * F.col("source_size")
@@ -125,6 +127,14 @@ def _sizes(docs: DataFrame, preference: Column | None) -> DataFrame:
     return sizes.withColumn("preference", cleaned).drop("given")
 
 
+def _with_draws(sizes: DataFrame, seed: int) -> DataFrame:
+    """Add a random ``draw`` between 0 and 1. Equal rows are numbered, so that each has its own."""
+    rows = numbered_copies(sizes.groupBy(*sizes.columns).count(), "document", F.col("count"))
+    bits = F.xxhash64(F.lit(seed), "document", "copy_no")
+    draw = (F.shiftrightunsigned(bits, 12) + 0.5) / 2**52
+    return rows.select(*sizes.columns, draw.alias("draw"))
+
+
 def _with_weights(scratch: Scratch, sources: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
         named = [((source,), float(weight)) for source, weight in weights.items()]

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ticketmill.llm import tiles
 from ticketmill.llm.buckets import KeyFunction, shared_buckets
+from ticketmill.llm.copies import deal_out
 from ticketmill.llm.text import digest
 from ticketmill.llm.workspace import Workspace
 from ticketmill.operators.graphs import connected_components
@@ -159,11 +160,10 @@ class Neighbourhoods:
         """Gather the texts of each tile into one row, the pivot first, and apply ``task``."""
         item = digest(F.col("text")).alias("item")
         seat = F.struct("follows", "fingerprint", "visiting", item, "text")
-        tasks = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        seated = seats.join(self._texts, "fingerprint")
+        seated = seated.select("cluster", F.explode("tiles").alias("tile"), seat.alias("seat"))
         return (
-            seats.join(self._texts, "fingerprint")
-            .select("cluster", F.explode("tiles").alias("tile"), seat.alias("seat"))
-            .repartition(tasks, "cluster", "tile")
+            deal_out(seated, "cluster", "tile")
             .groupBy("cluster", "tile")
             .agg(F.sort_array(F.collect_list("seat")).alias("seats"))
             .select("seats")

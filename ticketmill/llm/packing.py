@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ticketmill.llm.copies import COPIES_PER_SHARE, deal_out, numbered_copies
 from ticketmill.llm.text import document_key, has_word, text_or_empty, word_count
 from ticketmill.session import materialize
 
@@ -80,8 +81,7 @@ def packed_sequences(
     fields = "doc_id", "start", "length", "text"
     lists = [F.col("pieces")[name].alias(f"{name}s") for name in fields]
     return (
-        _placements(docs, costs, None, pieces_per_shard)
-        .join(texts, "document")
+        _with_texts(materialize(_placements(docs, costs, None, pieces_per_shard)), texts)
         .select("sequence_id", "capacity", piece)
         .repartition("sequence_id")
         .groupBy("sequence_id", "capacity")
@@ -140,9 +140,7 @@ def _placements(
     total = sizes.agg(F.sum(F.ceil(F.col("size") / longest))).first()[0] or 1
     shards = math.ceil(total / pieces_per_shard)
     pieces = (
-        sizes.groupBy("document", "size")
-        .count()
-        .withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+        numbered_copies(sizes.groupBy("document", "size").count(), "document", F.col("count"))
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(longest))))
         .withColumn("length", F.least(F.col("size") - F.col("start"), F.lit(longest)))
         .withColumn("draw", F.xxhash64("document", "copy_no", "start"))
@@ -155,6 +153,15 @@ def _placements(
     return pieces.groupBy("shard").applyInArrow(_shard_packer(dict(costs), shards), schema)
 
 
+def _with_texts(placed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Join by ``document``. Each share of its copies after the first gets a text of its own."""
+    share = F.floor(F.col("copy_no") / COPIES_PER_SHARE)
+    first, further = placed.where(share == 0), placed.where(share > 0).withColumn("share", share)
+    key = ["document", "share"]
+    handed_out = deal_out(further.select(*key).distinct().join(texts, "document"), *key)
+    return first.join(texts, "document").unionByName(further.join(handed_out, key).drop("share"))
+
+
 def _shard_packer(costs: dict[int, float], shards: int) -> Callable[[pa.Table], pa.Table]:
     def pack(pieces: pa.Table) -> pa.Table:
         pieces = pieces.sort_by([("length", "descending"), ("draw", "ascending")])

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketmill.llm.copies import deal_out
 from ticketmill.llm.workspace import keep, workspace
 
 # Below this squared length, no sum or difference of two scores overflows 64 bits.
@@ -109,8 +110,7 @@ class _Grid:
     @staticmethod
     def _run(queries: DataFrame, vectors: DataFrame, task: "_Task", *more_keys: str) -> DataFrame:
         key = "query_block", "vec_block", *more_keys
-        tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        left, right = (side.repartition(tasks, *key).groupBy(*key) for side in (queries, vectors))
+        left, right = (deal_out(side, *key).groupBy(*key) for side in (queries, vectors))
         return left.cogroup(right).applyInArrow(*task)
 
 
