@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +41,18 @@ def test_ties_copies_and_large_scores_in_many_blocks(spark, spread, slices, excl
     assert found == brute_force(asked, vectors, 5, exclude_self)
 
 
+def test_a_tile_of_several_slabs(spark):
+    matrix = np.random.default_rng(0).integers(-9, 10, (2500, 6))
+    scores = matrix @ matrix.T
+    expected = [
+        (query_id, rank, vec_id, scores[query_id, vec_id])
+        for query_id, best in enumerate(np.argsort(-scores, kind="stable")[:, :3])
+        for rank, vec_id in enumerate(best, start=1)
+    ]
+    vectors = list(enumerate(matrix.tolist()))
+    assert search(spark, vectors, vectors, 3, exclude_self=False) == expected
+
+
 def test_a_winner_that_leads_in_no_slice_is_found(spark):
     vectors = [(1, [10, -9]), (2, [-9, 10]), (3, [4, 4])]
     assert search(spark, [(0, [1, 1])], vectors, 1) == [(0, 1, 3, 8)]

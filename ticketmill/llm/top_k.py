@@ -8,10 +8,13 @@ vectors. A sum can only reach a bar if one of its parts reaches the bar divided
    k-th best neighbour is sure to reach.
 2. The cutoff goes to every task, and they report all partial scores that reach it.
 3. The vectors whose upper bound still reaches the bar are scored exactly, and ranked.
+
+Every vector is sent once per block of queries, so blocks are large. A task works through its tile
+in slabs of queries, and holds neither all of its scores nor all that it reports.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,7 @@ from ticketmill.llm.workspace import keep, workspace
 # Below this squared length, no sum or difference of two scores overflows 64 bits.
 _MAX_SQUARED_LENGTH = 2.0**61
 _NO_BAR = -(2**62)
+_SCORES_PER_SLAB = 2**21
 
 
 def quantize(vector: Column, scale: int = 256) -> Column:
@@ -39,8 +43,8 @@ def top_k(
     *,
     exclude_self: bool = True,
     slices: int = 2,
-    queries_per_block: int = 512,
-    vectors_per_block: int = 4096,
+    queries_per_block: int = 8192,
+    vectors_per_block: int = 8192,
 ) -> DataFrame:
     """Each query's ``k`` best inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -109,12 +113,23 @@ class _Grid:
 
     @staticmethod
     def _run(queries: DataFrame, vectors: DataFrame, task: "_Task", *more_keys: str) -> DataFrame:
+        report, schema = task
+
+        def in_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tile = pa.Table.from_batches(batches)
+            asking = tile.filter(tile["query_id"].is_valid())
+            block = tile.filter(tile["vec_id"].is_valid()).sort_by("vec_id")
+            if len(block):
+                step = math.ceil(_SCORES_PER_SLAB / len(block))
+                for start in range(0, len(asking), step):
+                    yield from report(asking.slice(start, step), block).to_batches()
+
         key = "query_block", "vec_block", *more_keys
-        left, right = (deal_out(side, *key).groupBy(*key) for side in (queries, vectors))
-        return left.cogroup(right).applyInArrow(*task)
+        both = queries.unionByName(vectors, allowMissingColumns=True)
+        return deal_out(both, *key).groupBy(*key).applyInArrow(in_slabs, schema)
 
 
-# A function of a block of queries and a block of vectors, and the schema of what it returns.
+# A function of some queries and a block of vectors in order of id, and the schema of its result.
 _Task = tuple[Callable[[pa.Table, pa.Table], pa.Table], str]
 
 
@@ -175,7 +190,6 @@ def _sufficient_entries(slices: int, exclude_self: bool) -> _Task:
 
 
 def _exact_scores(queries: pa.Table, vectors: pa.Table) -> pa.Table:
-    vectors = vectors.sort_by("vec_id")
     left, right = _matrices(queries, vectors)
     wanted = queries["wanted"].combine_chunks()
     rows = np.searchsorted(vectors["vec_id"].to_numpy(), wanted.flatten().to_numpy())
@@ -192,8 +206,7 @@ _EXACT_SCORES: _Task = _exact_scores, "query_id long, vec_id long, score long"
 def _partial_scores(
     queries: pa.Table, vectors: pa.Table, exclude_self: bool
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The ids of a tile, vectors ascending; its scores; and which of its pairs may be found."""
-    vectors = vectors.sort_by("vec_id")
+    """The ids of a slab, its scores, and which of its pairs may be found."""
     left, right = _matrices(queries, vectors)
     largest = int(np.abs(left).sum(axis=1).max(initial=0)) * int(np.abs(right).max(initial=0))
     # Floating-point products are many times faster, and exact while all sums stay below 2**53.
