@@ -2,6 +2,7 @@
 
 Every stage takes the session, the documents that its predecessor kept, and the data folder. All but
 the last return the columns that they were given, so any of them can be stored and inspected.
+Further columns pass through whatever their names, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,35 +20,50 @@ from ticketmill.sources.versions import VersionedFolder
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that the quality classifier accepts. Without labels, all stay."""
+    """Keep the documents that the quality classifier accepts. Without labels, all stay.
+
+    The whole text alone decides, so repeated rows stay or go together. Null counts as empty.
+    """
     return queries.quality_model(spark, docs, data_dir).keep_good(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one of each set of similar lines, and drop the documents that lose all their words.
 
-    ``n_chars`` follows the new text. A text that was null or blank already stays as it is.
+    ``n_chars`` follows the new text. A text that was null or blank already stays as it is. Of
+    similar lines the first by ``doc_id`` (null first) stays, in every repeat of its row.
     """
     others = F.struct("*").dropFields("text").alias("row")
     deduped = dedup_lines(docs.select("doc_id", "text", others))
-    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return deduped.where((F.col("n_removed") == 0) | has_word(F.col("text"))).select(
-        *(changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns)
+    changed = {"text": F.col("text"), "n_chars": F.length("text")}
+    columns = (
+        changed.get(field.name, F.col("row")[field.name]).cast(field.dataType).alias(field.name)
+        for field in docs.schema
     )
+    return deduped.where((F.col("n_removed") == 0) | has_word(F.col("text"))).select(*columns)
 
 
 def drop_similar_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group with a five-word similarity of 0.8 or more."""
+    """Keep the first document of each group with a five-word similarity of 0.8 or more.
+
+    A null ``doc_id`` comes first, and of repeated rows one stays. Null and blank texts match none.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat and leave out documents until the sources' words follow their weights."""
+    """Repeat and leave out documents until the sources' words follow their weights.
+
+    Null is a source of its own, repeated rows all count, and texts without words are left out.
+    """
     return mix_sources(docs, queries.SOURCE_WEIGHTS)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One row per training sequence, with the ids and texts of its documents."""
+    """One row per training sequence, with the ids and texts of its documents.
+
+    Every repeat is packed. A text too long for any sequence is cut, and one without words left out.
+    """
     return packed_sequences(docs)
 
 

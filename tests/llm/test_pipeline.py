@@ -61,6 +61,44 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
     assert packed == {doc_id: copies * words[doc_id] for doc_id, copies in mixed.items()}
 
 
+@pytest.fixture
+def odd_stage(spark, tmp_path):
+    """Applies one stage to odd texts, one of them twice, and a row without an id."""
+    rows = [*enumerate(corpus.ODD_TEXTS), (3, corpus.ODD_TEXTS[3]), (None, "no id")]
+    docs = corpus.documents(spark, rows).withColumn("n_chars", F.length("text"))
+
+    def apply(name):
+        result = dict(corpus_pipeline.STAGES)[name](spark, docs, write(spark, tmp_path, [], []))
+        assert name == "best_fit_packing" or result.dtypes == docs.dtypes
+        return docs, result
+
+    return apply
+
+
+@pytest.mark.parametrize("name", ["quality_classifier", "line_dedup"])
+def test_odd_rows_that_break_no_rule_pass_unchanged(odd_stage, name):
+    docs, result = odd_stage(name)
+    assert tuples(result) == tuples(docs)
+
+
+def test_of_odd_rows_only_the_repeat_is_a_near_duplicate(odd_stage):
+    docs, result = odd_stage("jaccard_join")
+    assert tuples(result) == tuples(docs.distinct())
+
+
+def test_the_only_source_gives_each_odd_row_with_words_once(odd_stage):
+    docs, result = odd_stage("source_mixing")
+    assert tuples(result) == [row for row in tuples(docs) if corpus.split_words(row[1])]
+
+
+def test_all_words_of_odd_rows_are_packed(odd_stage):
+    def words(texts):
+        return Counter(word for (text,) in tuples(texts) for word in corpus.split_words(text))
+
+    docs, result = odd_stage("best_fit_packing")
+    assert words(result.select(F.explode("texts"))) == words(docs.select("text"))
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     sequences = corpus_pipeline.run(spark, write(spark, tmp_path, [], []))
     assert sequences.isEmpty() and "doc_ids" in sequences.columns
