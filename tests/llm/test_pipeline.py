@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.comparison import records, tuples
 from tests.llm import corpus
+from ticketmill.llm.text import document_key
 from ticketmill.session import materialize
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, row string"
@@ -99,6 +100,12 @@ def test_all_words_of_odd_rows_are_packed(odd_stage):
     assert words(result.select(F.explode("texts"))) == words(docs.select("text"))
 
 
+def test_texts_that_lie_by_their_key_join_saved_keys_where_they_are(sample_docs, no_broadcasts):
+    texts = sample_docs.select(document_key().alias("document"), "text")
+    joined = texts.repartition("document").join(materialize(texts.select("document")), "document")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     sequences = corpus_pipeline.run(spark, write(spark, tmp_path, [], []))
     assert sequences.isEmpty() and "doc_ids" in sequences.columns

@@ -37,7 +37,10 @@ def document_key() -> Column:
 
     Keys sort by ``doc_id``, nulls first.
     """
-    return F.struct("doc_id", F.xxhash64(text_or_empty()).alias("text_hash"))
+    # try_add makes the field nullable, as it is once saved. A join with saved keys would otherwise
+    # cast this one, and shuffle texts again that are already partitioned by it.
+    text_hash = F.try_add(F.xxhash64(text_or_empty()), F.lit(0))
+    return F.struct("doc_id", text_hash.alias("text_hash"))
 
 
 def fold(folds: int) -> Column:
