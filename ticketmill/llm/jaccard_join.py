@@ -57,12 +57,13 @@ def drop_near_duplicates(
     Of rows with the same ``doc_id`` and text, one stays.
     """
     classes = _classes(docs, shingle_words, threshold, CHUNK_TEXTS)
+    later = classes.where("place != first").select("place").distinct()
     repeat_no = F.row_number().over(Window.partitionBy("place").orderBy("place"))
     return (
         docs.select(F.struct("*").alias("row"), document_key().alias("place"))
         .withColumn("repeat_no", repeat_no)
         .where("repeat_no = 1")
-        .join(classes.where("place != first"), "place", "left_anti")
+        .join(later, "place", "left_anti")
         .select("row.*")
     )
 
