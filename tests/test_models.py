@@ -1,6 +1,10 @@
 """Accuracy on held-out tickets, and that nothing leaks from them. Ticket texts are made up."""
 
+import math
+import random
+from collections import Counter
 from datetime import date, datetime, timedelta
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -9,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, ticket
 from tests.comparison import connect, records, tuples
-from ticketmill.models import forecast, outcomes, themes, triage
+from ticketmill.models import evidence, forecast, outcomes, themes, triage
 from ticketmill.plans import predictions, shared_sql
 from ticketmill.schemas import RAISED_ROLLUP
 from ticketmill.sources.tables import read_report_rows, read_table
@@ -158,6 +162,41 @@ def test_with_two_teams_both_are_suggested_busiest_first(spark):
     assert tuples(suggested) == [("new", None, ["b", "a"])]
 
 
+@pytest.mark.parametrize("block_terms", [50, 10**6])
+def test_suggestions_are_those_of_plain_naive_bayes_in_any_blocks(spark, monkeypatch, block_terms):
+    monkeypatch.setattr(triage, "_BLOCK_TERMS", block_terms)
+    monkeypatch.setattr(evidence, "_SLAB_WEIGHTS", block_terms)
+    draw, letters = random.Random(1), "abcdefghijklmnopqrstuvwxyz"
+    # Teams come in twins with the same tickets, whose scores tie.
+    twins = [("z", "ñ"), ("a", "A"), ("b ", "b"), ("", "😀"), ("c", "d"), ("e", "f")]
+    texts = [(draw.choice(twins), draw.sample(letters[:20], draw.randrange(5))) for _ in range(30)]
+    past = [(team, text) for pair, text in texts for team in pair]
+    new = [(None, draw.sample(letters, draw.randrange(6))) for _ in range(300)]
+    tickets = Counter(team for team, _ in past)
+    lengths = Counter(team for team, text in past for _ in text)
+    met = Counter((team, word) for team, text in past for word in text)
+    vocabulary = {word for _, word in met}
+    busiest = sorted(tickets, key=lambda team: (-tickets[team], team))[:3]
+
+    def best(text):
+        known = sorted(vocabulary.intersection(text))
+        scores = {
+            team: Fraction(count)
+            * math.prod(2 * met[team, word] + 1 for word in known)
+            / (2 * lengths[team] + len(vocabulary)) ** len(known)
+            for team, count in tickets.items()
+            if team in busiest or any(met[team, word] for word in known)
+        }
+        return sorted(scores, key=lambda team: (-scores[team], team))[:3]
+
+    rows = [
+        ticket(f"{n:03}", support_group=team, incident_description=" ".join(text))
+        for n, (team, text) in enumerate(new + past)
+    ]
+    expected = [(f"{n:03}", None, best(text)) for n, (_, text) in enumerate(new)]
+    assert tuples(triage.suggest_teams(frame(spark, rows), SPLIT)) == expected
+
+
 def test_the_forecast_beats_last_months_mean(spark, sample_dir):
     days = predictions.raised_forecast(spark, sample_dir).toArrow().to_pandas()
     flat = ask(

@@ -1,6 +1,7 @@
 """What keeps the jobs fast on large tables: pruned scans, few shuffles and split hot keys."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tests.builders import frame
 from tests.comparison import assert_matches_sql, assert_same_rows, statement, tuples
 from tests.example_month import TICKETS
 from ticketmill.jobs.load import load_report_rows
+from ticketmill.models import triage
 from ticketmill.operators import charts, graphs, grids, joins, reports
 from ticketmill.operators.requests import Request
 from ticketmill.plans import dashboard, ingest, steps
@@ -21,6 +23,17 @@ def plan_of(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def most_rows(step) -> int:
+    """The most rows that any step of an executed plan has put out."""
+    if step.nodeName() == "AdaptiveSparkPlan":
+        return most_rows(step.executedPlan())
+    if step.nodeName().endswith("QueryStage"):
+        return most_rows(step.plan())
+    rows, children = step.metrics().get("numOutputRows"), step.children()
+    below = [most_rows(children.apply(index)) for index in range(children.size())]
+    return max([rows.get().value() if rows.isDefined() else 0, *below])
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """A session in which no table is small enough to be broadcast."""
@@ -143,6 +156,20 @@ def test_the_children_of_one_hot_parent_are_spread_over_tasks(as_if_large, monke
     assert max(largest) < (6_000,)
 
 
+def test_routing_makes_no_row_per_ticket_and_team(spark):
+    tickets, teams = 3_000, 60
+    rows = spark.range(2 * tickets).selectExpr(
+        "string(id) AS incident_code",
+        f"make_timestamp_ntz(2022 + id div {tickets}, 6, 1, 0, 0, 0) AS modified_at",
+        *(f"1 AS {name}" for name in ("file_path", "row_no")),
+        *(f"'no hay red' AS {name}" for name in ("incident_description", "inc_category")),
+        *(f"string(id % {teams}) AS {name}" for name in ("client_loc", "support_group")),
+    )
+    result = triage.suggest_teams(rows, datetime(2023, 1, 1))
+    assert sum(team == suggested[0] for _, team, suggested in result.collect()) == tickets
+    assert tickets <= most_rows(result._jdf.queryExecution().executedPlan()) < tickets * teams / 4
+
+
 def test_the_widest_stage_is_small_enough_for_the_jvm_to_compile(spark, awkward_dir):
     grid = read_table(spark, awkward_dir, "sheet_grids")
     rows = grids.report_rows(grid, materialize(grids.inspect_grids(grid)))

@@ -5,20 +5,25 @@ Training is an aggregation and scoring a join, so neither terms nor labels are l
 A term counts once per ticket, which keeps a pasted log from drowning out the complaint above it.
 """
 
+import functools
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.functions.text import words
 from ticketmill.functions.times import wall_clock
-from ticketmill.operators.joins import as_lookup, join_salted
+from ticketmill.models import evidence
+from ticketmill.operators.joins import as_lookup
 from ticketmill.operators.precedence import latest_tickets
-from ticketmill.session import Scratch, run_together, spread
+from ticketmill.session import Scratch, run_together
+
+cloudpickle.register_pickle_by_value(evidence)
 
 _SMOOTHING = 0.5
-# Evidence is added up in whole numbers of this unit, so that the order of the sum does not matter.
-_UNIT = 1e-9
+# About how many terms the tickets of one block have between them. A task holds a block at a time.
+_BLOCK_TERMS = 250_000
 _ROUTING_FIELDS = ("inc_category", "client_loc")
 # The words of a sentence largely repeat each other's evidence, so a field counts as several.
 _FIELD_WEIGHT = 4
@@ -67,37 +72,46 @@ def _rank_labels(
         lambda: scratch.save(examples.groupBy("label").agg(*sizes)),
         lambda: scratch.save(_term_weights(examples)),
     )
-    commonest = [row.label for row in labels.orderBy(F.desc("tickets"), "label").take(top)]
-    vocabulary_size = max(1, weights.where("label IS NULL").count())
-
-    uses = spread(others).select("incident_code", F.explode("terms").alias("term"))
-    matched = join_salted(uses, weights, ["term"], spread_by="incident_code").drop("term")
-    fallback = F.explode(F.lit(commonest).cast("array<string>")).alias("label")
-    ticket = Window.partitionBy("incident_code")
-    known_terms = F.zeroifnull(F.max(F.when(F.isnull("label"), F.col("weight"))).over(ticket))
-    dilution = F.col("known_terms") * F.log(F.col("label_terms") / _SMOOTHING + vocabulary_size)
-    score = F.log("tickets") + F.col("weight") * _UNIT - dilution
-    rankings = (
-        matched.unionByName(others.select("incident_code", fallback, F.lit(0).alias("weight")))
-        .groupBy("incident_code", "label")
-        .agg(F.sum("weight").alias("weight"))
-        .withColumn("known_terms", known_terms)
-        .join(as_lookup(labels), "label")
-        .withColumn("rank", F.row_number().over(ticket.orderBy(score.desc(), "label")))
-        .where(F.col("rank") <= top)
-        .groupBy("incident_code")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "label")))["label"].alias("ranking"))
+    vocabulary_size = max(1, weights.select("term").distinct().count())
+    priors = labels.select(
+        "label",
+        F.log("tickets").alias("prior"),
+        F.log(F.col("label_terms") / _SMOOTHING + vocabulary_size).alias("dilution"),
+    )
+    commonest = labels.orderBy(F.desc("tickets"), "label").limit(top)
+    fallback = commonest.select(F.lit(evidence.ANY_TICKET), "label", F.lit(0))
+    model = (
+        weights.union(fallback)
+        .join(as_lookup(priors), "label")
+        .groupBy("term")
+        .agg(F.collect_list(F.struct("label", "weight", "prior", "dilution")).alias("labels"))
     )
-    ranking = F.coalesce("ranking", F.array().cast("array<string>"))
-    return others.join(rankings, "incident_code", "left").withColumn("ranking", ranking)
+    return _rank_in_blocks(others.drop("is_example"), model, top)
 
 
-def _term_weights(examples: DataFrame) -> DataFrame:
-    """The log of how much likelier a term is under a label than if they had never met.
+def _rank_in_blocks(tickets: DataFrame, model: DataFrame, top: int) -> DataFrame:
+    """Replace the ``terms`` of each ticket by a ``ranking``, from the ``labels`` of each ``term``.
 
-    Each term also has a row of weight 1 without a label, which counts the terms that are known.
+    A common term has met nearly every label, so joining tickets with the model would make a row
+    for each ticket, term and label. Tickets are dealt into blocks instead, and a block is sent
+    each term that it uses once, however many of its tickets share that term.
     """
+    cores = tickets.sparkSession.sparkContext.defaultParallelism
+    columns = f"{tickets.drop('terms').schema.toDDL()}, ranking array<string>"
+    tickets = tickets.withColumn("terms", F.array_append("terms", evidence.ANY_TICKET))
+    uses = tickets.agg(F.zeroifnull(F.sum(F.size("terms")))).first()[0]
+    block = F.pmod(F.xxhash64("incident_code"), F.lit(max(cores, 1 + uses // _BLOCK_TERMS)))
+    needed = tickets.select(block.alias("block"), F.explode("terms").alias("term")).distinct()
+    return (
+        tickets.withColumn("block", block)
+        .groupBy("block")
+        .cogroup(needed.join(model, "term").groupBy("block"))
+        .applyInArrow(functools.partial(evidence.rank_block, top=top), columns)
+    )
+
+
+def _term_weights(examples: DataFrame) -> DataFrame:
+    """The log of how much likelier a term is under a label than if they had never met."""
     pairs = examples.select("label", F.explode("terms").alias("term")).groupBy("term", "label")
-    weight = F.round(F.log1p(F.count("*") / _SMOOTHING) / _UNIT).cast("long")
-    weights = pairs.agg(weight.alias("weight"))
-    return weights.union(weights.selectExpr("term", "NULL", "1").distinct())
+    weight = F.round(F.log1p(F.count("*") / _SMOOTHING) / evidence.UNIT).cast("long")
+    return pairs.agg(weight.alias("weight"))
