@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from tests.comparison import assert_same_rows, tuples
 from tests.llm import corpus
+from tests.shuffles import shuffles, watch_saved_tables
 from ticketmill.llm import buckets, queries, signature_tree
 from ticketmill.llm.jaccard_join import (
     Router,
@@ -83,6 +84,26 @@ def test_one_document_of_each_class_stays_and_the_threshold_is_inclusive(spark):
     assert tuples(kept, "doc_id", "text") == expected
 
 
+def test_only_compared_texts_are_shuffled_and_only_twice(spark, no_broadcasts, monkeypatch):
+    rng = random.Random(2)
+    texts = [corpus.prose(rng, 100) for _ in range(60)]
+    twins = texts[:20] + [f"{text} end" for text in texts[:20]]
+    rows = list(enumerate(twins * 3 + texts[20:]))
+    steps = watch_saved_tables(monkeypatch)
+    found = similarity_classes(corpus.documents(spark, rows))
+    assert tuples(found) == expected_classes(rows, 5, "0.8")
+    assert sum(n for columns, n in shuffles(steps) if "STRING" in columns) == 2 * len(twins)
+
+
+def test_rows_with_null_or_repeated_ids_are_linked_by_their_own_texts(spark, no_broadcasts):
+    one, other = (" ".join(f"{letter}{n}" for n in range(24)) for letter in "ab")
+    rows = [(None, one), (None, one), (1, f"{one} end"), (1, other), (1, other), (1, None)]
+    rows += [(2, f"{other} end"), (3, other), (None, "")]
+    expected = [(None, 20, None), (None, 20, None), (1, 21, None), (1, 20, 1), (1, 20, 1)]
+    expected += [(1, 0, 1), (2, 21, 1), (3, 20, 1), (None, 0, None)]
+    assert_same_rows(tuples(similarity_classes(corpus.documents(spark, rows))), expected)
+
+
 def test_a_threshold_of_zero_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         similarity_classes(corpus.documents(spark, []), threshold=0)

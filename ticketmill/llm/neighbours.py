@@ -11,6 +11,7 @@ and compared in two rounds of tiles:
 
 So two texts that share a bucket are either compared or already known to be connected. Texts are
 routed by a 64-bit ``fingerprint``, which is cheap, and linked by their longer digest, the ``item``.
+Clusters are formed without the texts, which are only fetched once it is known where they go.
 """
 
 import functools
@@ -35,8 +36,9 @@ _PAIRS_PER_TILE = 16
 
 
 def identities(text: Column) -> list[Column]:
-    """The ``fingerprint`` and the ``item`` of a text."""
-    return [F.xxhash64(text).alias("fingerprint"), digest(text).alias("item")]
+    """The ``fingerprint`` and the ``item`` of a text, and its length in ``bytes``."""
+    length = F.octet_length(text).alias("bytes")
+    return [F.xxhash64(text).alias("fingerprint"), digest(text).alias("item"), length]
 
 
 class Neighbourhoods:
@@ -61,15 +63,15 @@ class Neighbourhoods:
         copies = occurrences.groupBy("fingerprint", "item").count()
         self._repeated = space.save(copies.where("count > 1"))
 
-        fingerprint, _ = identities(F.col("text"))
-        texts = texts.select("place", "text", fingerprint)
-        self._postings = space.save_large(shared_buckets(texts, keys_of, expected_keys).distinct())
+        fingerprint, *_ = identities(F.col("text"))
+        marked = texts.select("text", fingerprint)
+        self._postings = space.save_large(shared_buckets(marked, keys_of, expected_keys).distinct())
         rank = F.shiftleft(F.count("*"), 40) + F.shiftrightunsigned("fingerprint", 24)
         ranks = space.save(self._postings.groupBy("fingerprint").agg(rank.alias("rank")))
-        texts = _possibly_among(texts, ranks)
-        found = join_salted(texts, ranks, ["fingerprint"], counts=self._repeated, spread_by="place")
-        self._texts = space.save_large(found.select("fingerprint", "rank", "text").distinct())
         self._form_clusters(ranks)
+        texts = _possibly_among(texts.select("place", "text"), self._members, "place")
+        found = self._members.join(texts.dropDuplicates(["place"]), "place")
+        self._texts = space.save_large(found.drop("place", "rank", "weight"))
 
     def duplicates(self) -> DataFrame:
         """Each ``place`` whose text has a copy or a link, with the ``first`` place of its class.
@@ -100,14 +102,23 @@ class Neighbourhoods:
         return found.where("a != b").select(*ends, "intersection", "union").distinct()
 
     def _form_clusters(self, ranks: DataFrame) -> None:
-        """A cluster is named by the highest rank in the buckets of its members."""
+        """A cluster is named by the highest rank in the buckets of its members.
+
+        A member has the first ``place`` at which its text occurs.
+        """
         save = self._space.save
         ranked = self._postings.join(ranks, "fingerprint")
         self._buckets = save(ranked.groupBy("bucket").agg(F.max("rank").alias("best"), _count()))
-        share = F.least(F.octet_length("text") / CHUNK_BYTES, F.lit(1))
-        weighed = self._texts.withColumn("weight", F.ceil(share * self._chunk_texts)).drop("text")
+        share = F.least(F.max("bytes") / CHUNK_BYTES, F.lit(1))
+        weighed = (
+            _possibly_among(self._occurrences, ranks, "fingerprint")
+            .groupBy("fingerprint", "item")
+            .agg(F.min("place").alias("place"), F.ceil(share * self._chunk_texts).alias("weight"))
+            .drop("item")
+        )
         homes = _with_summary(self._postings, self._buckets, "bucket").groupBy("fingerprint")
-        homes = save(homes.agg(F.max("best").alias("cluster")).join(weighed, "fingerprint"))
+        homes = homes.agg(F.max("best").alias("cluster")).join(ranks, "fingerprint")
+        homes = save(homes.join(weighed, "fingerprint"))
         pivot = F.max_by("fingerprint", "rank").alias("pivot")
         self._clusters = save(homes.groupBy("cluster").agg(pivot, self._parts("chunks"), _count()))
         self._members = save(_with_summary(homes, self._clusters, "cluster"))
@@ -121,7 +132,8 @@ class Neighbourhoods:
         is_pooled = (F.col("count") == 2) & (F.col("chunks") == 1)
         pool = F.col("cluster") % (self._clusters.count() // _PAIRS_PER_TILE + 1)
         host = F.when(is_pooled, -1 - pool).otherwise(F.col("cluster"))
-        return _seats(self._members.where("count > 1").withColumn("cluster", host), own_chunks)
+        hosted = self._texts.where("count > 1").withColumn("cluster", host)
+        return _seats(hosted, own_chunks, "text")
 
     def _second_round(self, own_visitors: DataFrame) -> DataFrame:
         """Visitors come in ``parties``, and there is one tile for each chunk and party."""
@@ -134,7 +146,9 @@ class Neighbourhoods:
         chunks, parties = F.col("chunks"), F.col("parties")
         row = F.sequence(_part("chunks") * parties, (_part("chunks") + 1) * parties - 1)
         column = F.sequence(_part("parties"), chunks * parties - 1, parties)
-        return _seats(hosts, row).unionByName(_seats(visitors, column, visiting=True))
+        seats = save(_seats(hosts, row).unionByName(_seats(visitors, column, visiting=True)))
+        texts = _possibly_among(self._texts.select("fingerprint", "text"), seats, "fingerprint")
+        return seats.join(texts, "fingerprint")
 
     def _outsiders(self) -> DataFrame:
         homes = self._members.select("fingerprint", "weight", "count", "cluster")
@@ -160,8 +174,7 @@ class Neighbourhoods:
         """Gather the texts of each tile into one row, the pivot first, and apply ``task``."""
         item = digest(F.col("text")).alias("item")
         seat = F.struct("follows", "fingerprint", "visiting", item, "text")
-        seated = seats.join(self._texts, "fingerprint")
-        seated = seated.select("cluster", F.explode("tiles").alias("tile"), seat.alias("seat"))
+        seated = seats.select("cluster", F.explode("tiles").alias("tile"), seat.alias("seat"))
         return (
             deal_out(seated, "cluster", "tile")
             .groupBy("cluster", "tile")
@@ -171,17 +184,17 @@ class Neighbourhoods:
         )
 
 
-def _possibly_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop texts whose fingerprint is surely not ``wanted``, so that they need not be shuffled.
+def _possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop rows whose ``key`` is surely not ``wanted``, so that they need not be shuffled.
 
-    The test is a broadcast bit table of at most 2**20 words. The fuller it is, the more texts it
+    The test is a broadcast bit table of at most 2**20 words. The fuller it is, the more rows it
     lets through to the exact join that follows.
     """
-    word_no = F.shiftrightunsigned("fingerprint", 64 - 20)
-    bit = F.expr("shiftleft(1L, int(fingerprint & 63))")
+    word_no = F.shiftrightunsigned(F.xxhash64(key), 64 - 20)
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
     table = wanted.groupBy(word_no.alias("word_no")).agg(F.bit_or(bit).alias("word"))
     is_set = (word_no == F.col("word_no")) & (F.col("word").bitwiseAND(bit) != 0)
-    return texts.join(F.broadcast(table), is_set, "semi")
+    return rows.join(F.broadcast(table), is_set, "semi")
 
 
 def _with_summary(
@@ -194,9 +207,9 @@ def _with_summary(
     return join_summary(rows, summary, [key], count=count, spread_by=spread_by)
 
 
-def _seats(rows: DataFrame, tile_numbers: Column, visiting: bool = False) -> DataFrame:
+def _seats(rows: DataFrame, tile_numbers: Column, *more: str, visiting: bool = False) -> DataFrame:
     roles = _follows().alias("follows"), F.lit(visiting).alias("visiting")
-    return rows.select("cluster", "fingerprint", tile_numbers.alias("tiles"), *roles)
+    return rows.select("cluster", "fingerprint", tile_numbers.alias("tiles"), *roles, *more)
 
 
 def _follows() -> Column:
