@@ -95,6 +95,24 @@ def test_only_compared_texts_are_shuffled_and_only_twice(spark, no_broadcasts, m
     assert sum(n for columns, n in shuffles(steps) if "STRING" in columns) == 2 * len(twins)
 
 
+def test_the_corpus_is_shingled_once_for_its_counts_and_once_for_its_keys(spark, monkeypatch):
+    rng, tables = random.Random(3), []
+    footer = " ".join(f"w{n}" for n in range(12))
+    rows = list(enumerate([f"{n} {footer}" for n in range(30)] + [corpus.prose(rng, 50), None]))
+
+    def router(width, threshold, common):
+        tables.append(common.value)
+        return Router(width, threshold, common)
+
+    monkeypatch.setattr("ticketmill.llm.jaccard_join.Router", router)
+    steps = watch_saved_tables(monkeypatch)
+    found = similarity_classes(corpus.documents(spark, rows))
+    assert tuples(found) == expected_classes(rows, 5, "0.8")
+    inputs = [step.child().schema().fieldNames() for step in steps if "Arrow" in step.nodeName()]
+    assert sum("text" in list(columns) for columns in inputs) == 2
+    assert np.bitwise_count(tables[0].view(np.uint64)).sum() == len(shingles(footer, 5))
+
+
 def test_rows_with_null_or_repeated_ids_are_linked_by_their_own_texts(spark, no_broadcasts):
     one, other = (" ".join(f"{letter}{n}" for n in range(24)) for letter in "ab")
     rows = [(None, one), (None, one), (1, f"{one} end"), (1, other), (1, other), (1, None)]

@@ -7,7 +7,6 @@ share, and only trees that have a key in common are traversed together.
 """
 
 import functools
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -172,16 +171,17 @@ def _forest(
     limit = exact_threshold(threshold)
     shingles_of = functools.partial(word_shingles, width=width)
 
-    @F.arrow_udf("long")
-    def set_size(texts: pa.Array) -> pa.Array:
-        sets = (hashing.distinct_per_text(*shingles_of(some)) for some in hashing.pieces(texts))
-        return pa.array(np.concatenate([sizes for _, sizes in sets]))
+    @F.arrow_udf("n_shingles long, recurring map<long, long>")
+    def census(texts: pa.Array) -> pa.Array:
+        return _count_shingles(texts, width)
 
     texts = docs.select(document_key().alias("place"), text_or_empty().alias("text"))
-    size = set_size("text").alias("n_shingles")
-    members = space.save_large(texts.select("place", *identities(F.col("text")), size))
+    counted = texts.select("place", *identities(F.col("text")), census("text").alias("census"))
+    counted = space.save_large(counted.select("*", "census.*").drop("census"))
+    members, recurring = counted.drop("recurring"), counted.select(F.explode("recurring"))
     count, total = members.agg(F.count("*"), F.zeroifnull(F.sum("n_shingles"))).first()
-    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(space, texts, width, total))
+    common = _common_shingles(space, recurring.toDF("shingle", "count"), total)
+    common = docs.sparkSession.sparkContext.broadcast(common)
     router, keys = Router(width, limit, common), count + 1.5 * total * (1 / threshold - 1)
     texts, linkable = texts.where(has_word(F.col("text"))), members.where("n_shingles > 0")
     comparison = Comparison(shingles_of, signature_tree.join, limit)
@@ -189,19 +189,28 @@ def _forest(
     return members, near
 
 
-def _common_shingles(space: Workspace, texts: DataFrame, width: int, total: int) -> np.ndarray:
-    """A bit table of the shingles that keep recurring within batches of documents."""
-
-    def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [word_shingles(some, width)[0] for some in hashing.pieces(batch["text"])]
-            shingles, counts = np.unique(np.concatenate(found).view(np.int64), return_counts=True)
-            yield pa.record_batch({"shingle": shingles[counts > 2], "count": counts[counts > 2]})
+def _count_shingles(texts: pa.Array, width: int) -> pa.StructArray:
+    """Each text's ``n_shingles``, and the counts of the shingles ``recurring`` in this batch.
 
+    Shingling is the costliest step of the join, so one pass yields both. The counts belong to the
+    batch as a whole, and are listed with its first text.
+    """
+    found, sizes = [], []
+    for some in hashing.pieces(texts):
+        shingles, lengths = word_shingles(some, width)
+        found.append(shingles)
+        sizes.append(hashing.distinct_per_text(shingles, lengths)[1])
+    shingles, counts = np.unique(np.concatenate(found).view(np.int64), return_counts=True)
+    shingles, counts = shingles[counts > 2], counts[counts > 2]
+    recurring = pa.MapArray.from_arrays([0] + [len(counts)] * len(texts), shingles, counts)
+    columns = pa.array(np.concatenate(sizes)), recurring
+    return pa.StructArray.from_arrays(columns, names=["n_shingles", "recurring"])
+
+
+def _common_shingles(space: Workspace, recurring: DataFrame, total: int) -> np.ndarray:
+    """A bit table of the shingles that keep recurring within batches of documents."""
     words = space.save(
-        texts.select("text")
-        .mapInArrow(recurring, "shingle long, count long")
-        .groupBy("shingle")
+        recurring.groupBy("shingle")
         .agg(F.sum("count").alias("count"))
         .where(F.col("count") > total // _MOST_COMMON)
         .select(F.shiftrightunsigned("shingle", 64 - _COMMON_BITS).cast("int").alias("bit"))
