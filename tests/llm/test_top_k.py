@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import tuples
 from tests.llm import corpus
+from tests.shuffles import shuffles, watch_saved_tables
 from ticketmill.llm import queries
 from ticketmill.llm.top_k import quantize, top_k
 
@@ -53,6 +54,20 @@ def test_a_tile_of_several_slabs(spark):
     assert search(spark, vectors, vectors, 3, exclude_self=False) == expected
 
 
+def test_no_shuffle_carries_a_row_per_partial_score(spark, monkeypatch):
+    vectors = list(enumerate(np.random.default_rng(1).integers(-99, 100, (600, 16)).tolist()))
+    asked, steps = vectors[::6], watch_saved_tables(monkeypatch)
+    assert search(spark, asked, vectors, 5) == brute_force(asked, vectors, 5)
+    assert max(shuffle.rows for shuffle in shuffles(steps)) == len(vectors) + len(asked)
+    assert sum("Arrow" in step.nodeName() for step in steps) == 2
+
+
+def test_a_repeated_id_counts_by_its_lowest_usable_vector_and_slices_may_be_empty(spark):
+    vectors = [(1, None), (1, [None]), (1, [-(2**40)]), (1, [7]), (1, [2]), (2, []), (3, [-1])]
+    expected = [(0, 1, 1, 6), (0, 2, 2, 0), (0, 3, 3, -3), (2, 1, 1, 0), (2, 2, 3, 0)]
+    assert search(spark, [(0, [3]), (0, [4]), (2, [])], vectors, 3, slices=3) == expected
+
+
 def test_a_winner_that_leads_in_no_slice_is_found(spark):
     vectors = [(1, [10, -9]), (2, [-9, 10]), (3, [4, 4])]
     assert search(spark, [(0, [1, 1])], vectors, 1) == [(0, 1, 3, 8)]

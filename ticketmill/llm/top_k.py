nearest_vectors: keep all slices of a tile in one task

Symptom: A search over 0.02 GB of embeddings took 988 CPU seconds a GB, most of them in the JVM, which does none of the arithmetic.
Evidence: The vectors went to Python four times, were cut into slices by an interpreted lambda twice, and 916,057 partial scores were shuffled and summed as rows for a result of 5,130.
Fix: A task now holds every slice of its tile. The three phases are the same, but leaders and upper bounds are worked out and scored exactly where the vectors already are, and only exact scores leave the task.
Effect: at 0.6 GB of input CPU 242 -> 168 s, shuffle 0.18 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.07 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 72 -> 68 MB; at 6 GB of input CPU 1373 -> 765 s, shuffle 4.91 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.74 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 369 -> 120 MB; with hot keys, at 0.6 GB of input CPU 201 -> 142 s, shuffle 0.15 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.07 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 76 -> 68 MB.

@@ -1,16 +1,17 @@
 """Exact top-k search by inner product, with the three-phase uniform threshold algorithm.
 
 The method is that of Cao and Wang (2004). The dimensions are dealt into ``slices``, so a score is a
-sum of partial scores, and each task knows one slice of them for a block of queries and a block of
-vectors. A sum can only reach a bar if one of its parts reaches the bar divided by their number.
+sum of partial scores. A sum can only reach a bar if one of its parts reaches the bar divided by
+their number.
 
-1. Every task reports its best partial scores. Their exact scores give each query a bar that its
+1. Every slice names its best partial scores. Their exact scores give each query a bar that its
    k-th best neighbour is sure to reach.
-2. The cutoff goes to every task, and they report all partial scores that reach it.
+2. The cutoff goes to every slice, and they name all partial scores that reach it.
 3. The vectors whose upper bound still reaches the bar are scored exactly, and ranked.
 
-Every vector is sent once per block of queries, so blocks are large. A task works through its tile
-in slabs of queries, and holds neither all of its scores nor all that it reports.
+A task has all slices of one tile, a block of queries against a block of vectors, so partial scores
+are never shuffled. Every vector is sent once per block of queries, so blocks are large. A task
+works in slabs of queries, and holds neither all of its scores nor all that it reports.
 """
 
 import math
@@ -64,19 +65,14 @@ def top_k(
         queries = space.save(_usable(queries, "query_id"))
         grid = _Grid(queries, vectors, queries_per_block, vectors_per_block)
 
-        leaders = grid.scan(queries, slices, _local_leaders(k, exclude_self))
-        kth = _ranked(grid.resolve(leaders), k).where(F.col("rank") == k)
+        leaders = grid.scan(queries, _local_leaders(k, slices, exclude_self))
+        kth = _ranked(leaders, k).where(F.col("rank") == k)
         bars = kth.selectExpr("query_id", "score AS bar", "vec_id AS bar_id")
         barred = queries.join(bars, "query_id", "left")
         barred = space.save(barred.fillna({"bar": _NO_BAR, "bar_id": 0}))
 
-        entries = grid.scan(barred, slices, _sufficient_entries(slices, exclude_self))
-        hopeful = (
-            entries.groupBy("query_id", "vec_id", "shortfall")
-            .agg(F.sum("surplus").alias("surplus"))
-            .where("surplus >= shortfall")
-        )
-        return keep(_ranked(grid.resolve(hopeful), k).select("query_id", "rank", "vec_id", "score"))
+        hopeful = grid.scan(barred, _reaching_the_bar(slices, exclude_self))
+        return keep(_ranked(hopeful, k).select("query_id", "rank", "vec_id", "score"))
 
 
 class _Grid:
@@ -85,23 +81,15 @@ class _Grid:
     def __init__(
         self, queries: DataFrame, vectors: DataFrame, queries_per_block: int, vectors_per_block: int
     ):
-        self._queries = queries
         self._blocks = {
             "query": max(1, math.ceil(queries.count() / queries_per_block)),
             "vec": max(1, math.ceil(vectors.count() / vectors_per_block)),
         }
         self._vectors = self._to_every("query", self._to_own("vec", vectors))
 
-    def scan(self, queries: DataFrame, slices: int, task: "_Task") -> DataFrame:
-        """Run ``task`` on every slice of every block of queries and block of vectors."""
-        queries = self._to_every("vec", self._to_own("query", queries))
-        return self._run(_sliced(queries, slices), _sliced(self._vectors, slices), task, "slice")
-
-    def resolve(self, pairs: DataFrame) -> DataFrame:
-        """The exact ``score`` of each distinct pair of ``query_id`` and ``vec_id``."""
-        wanted = self._to_own("vec", pairs).groupBy("query_id", "vec_block")
-        wanted = wanted.agg(F.collect_set("vec_id").alias("wanted")).join(self._queries, "query_id")
-        return self._run(self._to_own("query", wanted), self._vectors, _EXACT_SCORES)
+    def scan(self, queries: DataFrame, task: "_Task") -> DataFrame:
+        """Run ``task`` on every block of queries and block of vectors."""
+        return self._run(self._to_every("vec", self._to_own("query", queries)), self._vectors, task)
 
     def _to_own(self, side: str, rows: DataFrame) -> DataFrame:
         block = F.pmod(F.xxhash64(f"{side}_id"), F.lit(self._blocks[side])).cast("int")
@@ -112,9 +100,7 @@ class _Grid:
         return rows.withColumn(f"{side}_block", F.explode(blocks))
 
     @staticmethod
-    def _run(queries: DataFrame, vectors: DataFrame, task: "_Task", *more_keys: str) -> DataFrame:
-        report, schema = task
-
+    def _run(queries: DataFrame, vectors: DataFrame, report: "_Task") -> DataFrame:
         def in_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tile = pa.Table.from_batches(batches)
             asking = tile.filter(tile["query_id"].is_valid())
@@ -124,13 +110,13 @@ class _Grid:
                 for start in range(0, len(asking), step):
                     yield from report(asking.slice(start, step), block).to_batches()
 
-        key = "query_block", "vec_block", *more_keys
+        key, schema = ("query_block", "vec_block"), "query_id long, vec_id long, score long"
         both = queries.unionByName(vectors, allowMissingColumns=True)
         return deal_out(both, *key).groupBy(*key).applyInArrow(in_slabs, schema)
 
 
-# A function of some queries and a block of vectors in order of id, and the schema of its result.
-_Task = tuple[Callable[[pa.Table, pa.Table], pa.Table], str]
+# From some queries and a block of vectors in order of id to the exact scores of chosen pairs.
+_Task = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 def _usable(rows: DataFrame, id_column: str) -> DataFrame:
@@ -141,79 +127,83 @@ def _usable(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.withColumn("repeat_no", repeat_no).where("repeat_no = 1").drop("repeat_no")
 
 
-def _sliced(rows: DataFrame, slices: int) -> DataFrame:
-    def every_nth(first: int) -> Column:
-        return F.filter("vector", lambda _, position: position % slices == first)
-
-    parts = F.posexplode(F.array(*map(every_nth, range(slices)))).alias("slice", "part")
-    return rows.select("*", parts).drop("vector").withColumnRenamed("part", "vector")
-
-
 def _ranked(scores: DataFrame, k: int) -> DataFrame:
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return scores.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
 
 
-def _local_leaders(k: int, exclude_self: bool) -> _Task:
+def _local_leaders(k: int, slices: int, exclude_self: bool) -> _Task:
+    """Scores the ``k`` leaders of every slice, and one more if a query may find itself there."""
+
     def report(queries: pa.Table, vectors: pa.Table) -> pa.Table:
-        query_ids, vec_ids, scores, allowed = _partial_scores(queries, vectors, exclude_self)
-        scores[~allowed] = _NO_BAR
-        leading = np.zeros_like(allowed)
-        for _ in range(min(k, len(vec_ids))):
-            best = np.arange(len(query_ids)), scores.argmax(axis=1)
-            leading[best], scores[best] = True, _NO_BAR
-        i, j = (leading & allowed).nonzero()
-        return pa.table({"query_id": query_ids[i], "vec_id": vec_ids[j]})
+        slab = _Slab(queries, vectors, exclude_self)
+        leading = np.zeros((len(queries), len(vectors)), bool)
+        for scores in slab.partial_scores(slices):
+            for _ in range(min(k + exclude_self, len(vectors))):
+                best = np.arange(len(queries)), scores.argmax(axis=1)
+                leading[best], scores[best] = True, _NO_BAR
+        return slab.exact_scores(*_marked(leading))
 
-    return report, "query_id long, vec_id long"
+    return report
 
 
-def _sufficient_entries(slices: int, exclude_self: bool) -> _Task:
-    """Reports each partial score that reaches the cutoff, as its ``surplus`` over a miss.
+def _reaching_the_bar(slices: int, exclude_self: bool) -> _Task:
+    """Scores the pairs whose upper bound reaches the bar, and reports those that really do.
 
-    A vector none of whose partial scores reaches the cutoff misses the bar by ``shortfall`` or
-    more, so its surpluses have to make up for that. A vector that would lose a tie must exceed
-    the bar.
+    A partial score that reaches the cutoff counts by its ``surplus`` over the best possible miss.
+    A vector that would lose a tie must exceed the bar.
     """
 
     def report(queries: pa.Table, vectors: pa.Table) -> pa.Table:
-        query_ids, vec_ids, scores, allowed = _partial_scores(queries, vectors, exclude_self)
-        bars = queries["bar"].to_numpy()
-        i, j = ((scores > ((bars - 1) // slices)[:, None]) & allowed).nonzero()
-        needed = bars[i] + (vec_ids[j] > queries["bar_id"].to_numpy()[i])
-        unreported = (needed - 1) // slices
-        surplus = scores[i, j] - unreported
-        entries = {"query_id": query_ids[i], "vec_id": vec_ids[j], "surplus": surplus}
-        return pa.table(entries | {"shortfall": needed - slices * unreported}).filter(surplus > 0)
-
-    return report, "query_id long, vec_id long, surplus long, shortfall long"
-
-
-def _exact_scores(queries: pa.Table, vectors: pa.Table) -> pa.Table:
-    left, right = _matrices(queries, vectors)
-    wanted = queries["wanted"].combine_chunks()
-    rows = np.searchsorted(vectors["vec_id"].to_numpy(), wanted.flatten().to_numpy())
-    per_query = np.split(rows, np.cumsum(wanted.value_lengths().to_numpy()))
-    scores = [np.empty(0, np.int64), *(right[own] @ query for query, own in zip(left, per_query))]
-    query_ids = queries["query_id"].take(wanted.value_parent_indices())
-    pairs = {"query_id": query_ids, "vec_id": wanted.flatten()}
-    return pa.table(pairs | {"score": np.concatenate(scores)})
-
-
-_EXACT_SCORES: _Task = _exact_scores, "query_id long, vec_id long, score long"
-
-
-def _partial_scores(
-    queries: pa.Table, vectors: pa.Table, exclude_self: bool
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The ids of a slab, its scores, and which of its pairs may be found."""
-    left, right = _matrices(queries, vectors)
-    largest = int(np.abs(left).sum(axis=1).max(initial=0)) * int(np.abs(right).max(initial=0))
-    # Floating-point products are many times faster, and exact while all sums stay below 2**53.
-    dtype = np.float64 if largest < 2**53 else np.int64
-    scores = (left.astype(dtype) @ right.astype(dtype).T).astype(np.int64)
-    query_ids, vec_ids = queries["query_id"].to_numpy(), vectors["vec_id"].to_numpy()
-    return query_ids, vec_ids, scores, (query_ids[:, None] != vec_ids) | (not exclude_self)
+        slab = _Slab(queries, vectors, exclude_self)
+        bars, bar_ids = queries["bar"].to_numpy(), queries["bar_id"].to_numpy()
+        miss = (bars - 1) // slices
+        surplus = np.zeros((len(queries), len(vectors)), np.int64)
+        for scores in slab.partial_scores(slices):
+            i, j = _marked(scores > miss[:, None])
+            surplus[i, j] += scores[i, j].astype(np.int64) - miss[i]
+        i, j = _marked(surplus > 0)
+        needed = bars[i] + (slab.vec_ids[j] > bar_ids[i])
+        hopeful = slices * miss[i] + surplus[i, j] >= needed
+        return slab.exact_scores(i[hopeful], j[hopeful], at_least=needed[hopeful])
+
+    return report
+
+
+class _Slab:
+    """Some queries against a block of vectors. Pairs are row numbers ``i`` and ``j`` in the two."""
+
+    def __init__(self, queries: pa.Table, vectors: pa.Table, exclude_self: bool):
+        self.query_ids, self.vec_ids = queries["query_id"].to_numpy(), vectors["vec_id"].to_numpy()
+        self._left, self._right = _matrices(queries, vectors)
+        self._exclude_self = exclude_self
+
+    def partial_scores(self, slices: int) -> Iterator[np.ndarray]:
+        """The scores of all pairs in one slice after the other, each overwriting the last."""
+        reach = np.abs(self._left).sum(axis=1).max(initial=0)
+        largest = int(reach) * int(np.abs(self._right).max(initial=0))
+        # Floating-point products are many times faster, and exact while all sums stay below 2**53.
+        dtype = np.float64 if largest < 2**53 else np.int64
+        scores = np.empty((len(self._left), len(self._right)), dtype)
+        for first in range(slices):
+            left, right = (m[:, first::slices].astype(dtype) for m in (self._left, self._right))
+            yield np.matmul(left, right.T, out=scores)
+
+    def exact_scores(
+        self, i: np.ndarray, j: np.ndarray, at_least: np.ndarray | int = _NO_BAR
+    ) -> pa.Table:
+        """The pairs that may be found and that score ``at_least`` so much. ``i`` ascends."""
+        per_query = np.split(j, np.searchsorted(i, np.arange(1, len(self._left))))
+        products = [self._right[own] @ query for query, own in zip(self._left, per_query)]
+        query_ids, vec_ids, scores = self.query_ids[i], self.vec_ids[j], np.concatenate(products)
+        allowed = (query_ids != vec_ids) | (not self._exclude_self)
+        found = pa.table({"query_id": query_ids, "vec_id": vec_ids, "score": scores})
+        return found.filter(allowed & (scores >= at_least))
+
+
+def _marked(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of the true cells. ``nonzero`` is far slower in two dimensions."""
+    return np.divmod(np.flatnonzero(pairs), pairs.shape[1])
 
 
 def _matrices(*blocks: pa.Table) -> list[np.ndarray]:
