@@ -6,12 +6,13 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame
+from tests.builders import frame, ticket
 from tests.comparison import assert_matches_sql, assert_same_rows, statement, tuples
 from tests.example_month import TICKETS
+from tests.shuffles import executed_steps, shuffles, watch_saved_tables
 from ticketmill.jobs.load import load_report_rows
 from ticketmill.models import triage
-from ticketmill.operators import charts, graphs, grids, joins, reports
+from ticketmill.operators import bursts, charts, graphs, grids, joins, reports
 from ticketmill.operators.requests import Request
 from ticketmill.plans import dashboard, ingest, steps
 from ticketmill.plans.catalog import all_queries
@@ -73,6 +74,54 @@ def test_a_hot_key_is_spread_over_tasks_and_loses_no_row(as_if_large):
     assert max(tuples(per_task, "rows")) < (4_000,)
 
 
+def raised_rows(spark, count, element, minute):
+    """Made-up tickets, whose element and minute of 2022 are expressions of their ``id``."""
+    created = f"TIMESTAMP '2022-01-01' + make_dt_interval(0, 0, int({minute}))"
+    return spark.range(count).selectExpr(
+        "string(id) AS incident_code",
+        "'A' AS customer_company_group",
+        f"string({element}) AS inc_element",
+        f"date_format({created}, 'dd/MM/yyyy HH:mm') AS creation_tstamp",
+        *(f"1 AS {name}" for name in ("modified_at", "file_path", "row_no")),
+    )
+
+
+def test_ordinary_tickets_are_shuffled_once_by_code_and_once_by_fault(as_if_large, monkeypatch):
+    saved = watch_saved_tables(monkeypatch)
+    repeats = bursts.recurring_incidents(raised_rows(as_if_large, 5_000, "id % 50", "id"))
+    moved = [shuffle.rows for shuffle in shuffles(saved + executed_steps(repeats))]
+    assert repeats.count() == 4_950
+    assert [rows for rows in moved if rows > 2_500] == [5_000, 5_000]
+
+
+def test_a_crowd_of_tickets_reaches_its_timeline_as_minutes(as_if_large, monkeypatch):
+    crowd, day = 45_000, 24 * 60
+    # Three tickets, the first in an earlier block, and a crowd within two minutes of the fifth day.
+    minute = f"CASE id WHEN 0 THEN 0 WHEN 1 THEN 3 WHEN 2 THEN 6 ELSE 4 END * {day}"
+    rows = raised_rows(as_if_large, crowd + 3, "1", f"{minute} + {17 * day} + id % 2")
+    saved = watch_saved_tables(monkeypatch)
+    repeats = bursts.recurring_incidents(rows)
+    assert tuples(repeats.groupBy("forerunners", "minutes_since_last").count()) == [
+        (1, 3 * day + 1, 1),
+        (2, day - 1, crowd // 2),
+        (2 + crowd // 2, 1, crowd // 2),
+        (2 + crowd, 2 * day - 1, 1),
+    ]
+    assert [n for columns, n in shuffles(saved) if "block" in columns] == [6]
+
+
+def test_repeats_are_counted_from_the_last_row_of_a_code_if_it_is_complete(as_if_large):
+    def at(code, clock, **cells):
+        usual = {"inc_element": "APP", "creation_tstamp": f"31/12/1969 {clock}"}
+        return ticket(code, "raised", **usual | cells)
+
+    rows = [at("first", "8:00"), at("first", "8:00"), at("twin", "8:00"), at(None, "8:01")]
+    rows += [at("withdrawn", "8:02"), at("withdrawn", "8:02", row_no=2, inc_element=None)]
+    rows += [at("nobody's", "8:03", customer_company_group=None), at("untimed", "25:00")]
+    repeats = bursts.recurring_incidents(frame(as_if_large, [*rows, at("", "8:09")]))
+    assert tuples(repeats) == [("", "A", "APP", datetime(1969, 12, 31, 8, 9), 2, 9)]
+
+
 def test_a_lookup_is_only_broadcast_while_it_is_small(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

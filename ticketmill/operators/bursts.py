recurring_incidents: count per minute only where tickets crowd

Symptom: The query wrote and read 109 MB of shuffle for 31 MB of raised rows.
Evidence: After the shuffle by code (32 MB), tickets were counted per minute (19 MB), which merged only 628,069 rows into about 627,000. The counts then went to the window (25 MB) and were joined back to all tickets (33 MB).
Fix: Tickets now pass through the window themselves. Only blocks of a fault that would burden a task are still counted per minute and joined back. They are found in hash buckets, of which fewer than four per task are broadcast at any size.
Effect: at 1 GB of input CPU 322 -> 312 s, shuffle 1.21 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.34 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1120 -> 756 s, shuffle 7.24 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 2.55 -> 2.31 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 413 -> 341 s, shuffle 1.19 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.33 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -1,8 +1,8 @@
 """Patterns in time: spikes, recurring faults, ticket storms and outages.
 
 One customer, or one of its applications, may account for a third of all tickets. No window here
-runs over tickets. They are first counted per day, slot or minute, and timelines of minutes are cut
-into blocks, so the rows that one task sorts are bounded by the clock and not by the data.
+runs over so many. They are first counted per day, slot or minute, and timelines of minutes are cut
+into blocks, so the rows that they bring to one task are bounded by the clock and not by the data.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ticketmill.functions import named
 from ticketmill.functions.measures import default_zero, sums
 from ticketmill.functions.times import minute_number, parse_timestamp, time_of_minute
-from ticketmill.operators.frames import with_required
+from ticketmill.operators.frames import union_all, with_required
 from ticketmill.operators.joins import join_summary
 from ticketmill.operators.precedence import latest_tickets
 from ticketmill.policy import CRITICAL
@@ -20,6 +20,9 @@ from ticketmill.session import materialize
 
 _FAULT = (GROUP, "inc_element")
 _BLOCK_MINUTES = 28 * 24 * 60
+# Crowds are looked for in so many buckets per task, and start at this part of a task's tickets.
+_BUCKETS_PER_TASK = 16
+_CROWD_SHARE = 1 / 4
 
 
 def raised_spikes(
@@ -68,39 +71,42 @@ def raised_spikes(
 def recurring_incidents(raised_rows: DataFrame, within_hours: int = 168) -> DataFrame:
     """Tickets that follow others on the same customer's element within ``within_hours``.
 
-    Forerunners are counted from running sums per minute; tickets are never paired. Each block of
-    time borrows the last minutes of the block before it, so blocks are independent.
+    Forerunners are counted from running sums; tickets are never paired. Each block of time borrows
+    the last minutes of the block before it, so blocks are independent. Each ticket is an entry of
+    its timeline, but a crowded block has one entry per minute, which is joined back to the tickets.
     """
     reach = within_hours * 60
     block_minutes = max(_BLOCK_MINUTES, reach)
-    listed = ["incident_code", *_FAULT, "creation_tstamp"]
-    tickets = materialize(_fault_tickets(raised_rows).select(*listed, "minute"))
-    minute = F.col("minute")
+    key = [*_FAULT, "minute"]
+    tickets = materialize(_fault_tickets(raised_rows).select("incident_code", *key))
+    minute, code = F.col("minute"), F.col("incident_code")
     own_block = F.floor(minute / block_minutes)
     blocks_reached = F.sequence(own_block, F.floor((minute + reach) / block_minutes))
     timeline = Window.partitionBy(*_FAULT, "block").orderBy("minute")
 
-    def until(minutes_ago: int) -> Column:
-        frame = timeline.rangeBetween(Window.unboundedPreceding, -minutes_ago)
-        return default_zero(F.sum("count").over(frame))
+    def until(minutes_ago: int, measure: Column) -> Column:
+        return measure.over(timeline.rangeBetween(Window.unboundedPreceding, -minutes_ago))
 
+    earlier, too_early = (default_zero(until(ago, F.sum("count"))) for ago in (1, reach + 1))
+    ordinary, crowded = _split_crowds(tickets, [*_FAULT, own_block], more_than=block_minutes)
     is_repeat = F.col("forerunners") > 0
-    minutes = materialize(
-        tickets.groupBy(*_FAULT, "minute")
-        .count()
+    entries = materialize(
+        union_all(ordinary.withColumn("count", F.lit(1)), crowded.groupBy(*key).count())
         .withColumn("block", F.explode(blocks_reached))
         .withColumns(
             {
-                "forerunners": until(1) - until(reach + 1),
-                "minutes_since_last": minute - F.lag(minute).over(timeline),
+                "forerunners": earlier - too_early,
+                "minutes_since_last": minute - until(1, F.max(minute)),
             }
         )
         # A crowded minute stays even without forerunners, so that the join knows to split it.
         .where((F.col("block") == own_block) & (is_repeat | (F.col("count") > 1)))
     )
-    key = [*_FAULT, "minute"]
-    counted = join_summary(tickets, minutes, key, count="count", spread_by="incident_code")
-    return counted.where(is_repeat).select(*listed, "forerunners", "minutes_since_last")
+    minutes = entries.where(code.isNull()).drop("incident_code")
+    counted = join_summary(crowded, minutes, key, count="count", spread_by="incident_code")
+    repeats = union_all(entries.where(code.isNotNull()), counted).where(is_repeat)
+    created = time_of_minute(minute).alias("creation_tstamp")
+    return repeats.select(code, *_FAULT, created, "forerunners", "minutes_since_last")
 
 
 def incident_storms(raised_rows: DataFrame, gap_minutes: int = 30, at_least: int = 3) -> DataFrame:
@@ -192,6 +198,22 @@ def _fault_tickets(raised_rows: DataFrame) -> DataFrame:
     return timed.withColumn("minute", minute_number("creation_tstamp"))
 
 
+def _split_crowds(
+    tickets: DataFrame, key: list[Column | str], more_than: int
+) -> tuple[DataFrame, DataFrame]:
+    """Of saved tickets, those whose ``key`` is sure to be no burden to one task, and the others.
+
+    Keys are counted in hash buckets. Only the crowded buckets are broadcast, and there are fewer
+    than ``1 / _CROWD_SHARE`` of them per task, however many tickets there are.
+    """
+    tasks = int(tickets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = max(more_than, tickets.count() / tasks * _CROWD_SHARE)
+    dealt = tickets.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(tasks * _BUCKETS_PER_TASK)))
+    crowds = materialize(dealt.groupBy("bucket").count().where(F.col("count") > limit))
+    ordinary, crowded = (dealt.join(F.broadcast(crowds), "bucket", how) for how in ("anti", "semi"))
+    return ordinary.drop("bucket"), crowded.drop("bucket")
+
+
 def _merge_runs(
     spans: DataFrame, key: tuple[str, ...], gap: int, measures: dict[str, Column]
 ) -> DataFrame:
