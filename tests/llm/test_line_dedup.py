@@ -8,6 +8,7 @@ import pytest
 
 from tests.comparison import tuples
 from tests.llm import corpus
+from tests.shuffles import shuffles, watch_saved_tables
 from ticketmill.llm import queries
 from ticketmill.llm.line_dedup import MinHash, dedup_lines
 
@@ -84,3 +85,11 @@ def test_banding_has_the_recall_that_it_promises(shared):
     keys = minhash.band_keys(pa.array(lines))[0].reshape(2000, 2, -1)
     assert (keys[:, 0] == keys[:, 1]).any(axis=1).mean() >= minhash.recall(0.8) - 0.01
     assert len(np.unique(keys[:, 0])) == keys[:, 0].size
+
+
+def test_compared_lines_are_shuffled_only_twice(spark, no_broadcasts, monkeypatch):
+    line = corpus.prose(random.Random(4), 60)
+    steps = watch_saved_tables(monkeypatch)
+    deduped = dedup_lines(corpus.documents(spark, [(1, f"{line}\n{line}!"), (2, line)]))
+    assert tuples(deduped, "doc_id", "text") == [(1, line), (2, "")]
+    assert sum(n for columns, n in shuffles(steps) if "STRING" in columns) == 2 * 2

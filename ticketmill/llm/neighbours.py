@@ -69,7 +69,9 @@ class Neighbourhoods:
         rank = F.shiftleft(F.count("*"), 40) + F.shiftrightunsigned("fingerprint", 24)
         ranks = space.save(self._postings.groupBy("fingerprint").agg(rank.alias("rank")))
         self._form_clusters(ranks)
-        texts = _possibly_among(texts.select("place", "text"), self._members, "place")
+        # Saving makes the fields of a place nullable. A cast left to the join costs a shuffle.
+        place = F.col("place").cast(self._members.schema["place"].dataType).alias("place")
+        texts = _possibly_among(texts.select(place, "text"), self._members, "place")
         found = self._members.join(texts.dropDuplicates(["place"]), "place")
         self._texts = space.save_large(found.drop("place", "rank", "weight"))
 
